@@ -1,24 +1,31 @@
 """Calendar and clock arithmetic. Everything is local time; no time zone is ever applied."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: object) -> Column:
+    """Like ``lit``, which on its own shifts or rejects the ancient dates that typos produce."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
+
+
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The Gregorian date with these parts, or null if there is none, as for 30 February."""
     first_of_month = F.make_date(_within(year, 1, 9999), _within(month, 1, 12), F.lit(1))
-    date = F.date_add(first_of_month, _within(day, 1, 31) - 1)
-    return F.when(F.dayofmonth(date) == day, date)
+    counted_on = F.date_add(first_of_month, _within(day, 1, 31) - 1)
+    return F.when(F.dayofmonth(counted_on) == day, counted_on)
 
 
-def month_start(date: Column | str) -> Column:
+def month_start(day: Column | str) -> Column:
     """The first day of the date's month, named ``month_start``."""
-    return F.trunc(date, "month").alias("month_start")
+    return F.trunc(day, "month").alias("month_start")
 
 
-def week_start(date: Column | str) -> Column:
+def week_start(day: Column | str) -> Column:
     """The Monday on or before the date, named ``week_start``."""
-    return F.trunc(date, "week").alias("week_start")
+    return F.trunc(day, "week").alias("week_start")
 
 
 def months_spanned(start: Column, end: Column) -> Column:

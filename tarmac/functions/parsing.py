@@ -1,7 +1,5 @@
 """Text to typed values. Anything that does not fit becomes null, even in ANSI mode."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +13,17 @@ _TIMESTAMP = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_TIME_OF_DAY}{_ZONE}\z"
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal such as ``-5.00`` or ``1e3`` as a double; spaces may surround it."""
-    number = _as_double(text)
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+    """A decimal such as ``-5.00`` or ``1e3``, maybe between spaces. It can overflow to infinity."""
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+
 
+def finite(number: Column) -> Column:
+    """The number unless it is infinite or NaN."""
+    return F.when(F.abs(number) < float("inf"), number)
 
-def parse_whole_number(text: Column) -> Column:
-    """A whole 32-bit value, also when written ``0452`` or ``452.0``."""
-    number = _as_double(text)
+
+def whole(number: Column) -> Column:
+    """The number as a 32-bit integer if it is one, as ``452.0`` is and ``452.5`` is not."""
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
@@ -35,15 +36,16 @@ def parse_flight_date(text: Column) -> Column:
     return year_first.try_cast("date")
 
 
+def is_timestamp(text: Column) -> Column:
+    """Whether this is a real moment written like ``2025-01-03T00:54:00``, in any time zone."""
+    return text.rlike(_TIMESTAMP) & written_date(text).isNotNull()
+
+
 def written_date(timestamp: Column) -> Column:
-    """The date of a real ``2025-01-03T00:54:00`` as written, whatever zone suffix follows."""
-    return F.when(timestamp.rlike(_TIMESTAMP), F.substring(timestamp, 1, 10)).try_cast("date")
+    """The date of a timestamp as written, without converting its zone."""
+    return F.substring(timestamp, 1, 10).try_cast("date")
 
 
 def written_hour(timestamp: Column) -> Column:
-    """The hour of a timestamp that :func:`written_date` accepts."""
+    """The hour of a timestamp as written, without converting its zone."""
     return F.substring(timestamp, 12, 2).try_cast("int")
-
-
-def _as_double(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")

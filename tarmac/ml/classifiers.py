@@ -26,6 +26,9 @@ BOOSTED = "boosted_trees"
 _WEIGHT = "_weight"
 _CLASS_PROBABILITIES = "_class_probabilities"
 
+# MLlib takes split candidates from maxBins squared rows, which should include the small airports.
+_TREE_SETTINGS = {"seed": SEED, "maxBins": 256, "checkpointInterval": 5}
+
 # A fit makes up to thousands of passes, so its tasks should be even, few and still fit in memory.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
@@ -43,12 +46,12 @@ def _logistic_regression(training_rows: int) -> Estimator:
 def _random_forest(training_rows: int) -> Estimator:
     # Cached node ids spare every pass from shipping the growing forest to every task.
     return RandomForestClassifier(
-        numTrees=200, maxDepth=15, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True
+        numTrees=200, maxDepth=15, featureSubsetStrategy="sqrt", cacheNodeIds=True, **_TREE_SETTINGS
     )
 
 
 def _boosted_trees(training_rows: int) -> Estimator:
-    return GBTClassifier(maxIter=400, maxDepth=6, stepSize=0.1, seed=SEED)
+    return GBTClassifier(maxIter=400, maxDepth=6, stepSize=0.1, **_TREE_SETTINGS)
 
 
 class ModelKind(NamedTuple):
@@ -113,13 +116,8 @@ class TrainingSet:
         if balanced:
             delayed, on_time = (kind.class_weight(self.classes, label) for label in (True, False))
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
-        estimator = kind.estimator(self.classes.total).setParams(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            weightCol=_WEIGHT,
-            probabilityCol=_CLASS_PROBABILITIES,
-            **mllib_params,
-        )
+        estimator = kind.estimator(self.classes.total).setProbabilityCol(_CLASS_PROBABILITIES)
+        estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT, **mllib_params)
         classifier = estimator.fit(self._vectors.withColumn(_WEIGHT, weight))
         return DelayModel(name, self.preparation, classifier)
 

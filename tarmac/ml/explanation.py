@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.classifiers import LOGISTIC, DelayModel, MissingClassError, TrainingSet
-from tarmac.operators.ordering import top
 from tarmac.runtime import empty_frame, small_frame
 from tarmac.schemas import DOUBLE, INT, STRING, record
 
@@ -20,8 +19,9 @@ def feature_importance(model: DelayModel, count: int = 20) -> DataFrame:
     named = _per_slot(model, shares).select(
         F.col("slot_name").alias("feature"), F.col("value").alias("importance")
     )
-    ranked = top(named, count, [F.desc("importance"), "feature"], "importance_rank")
-    return ranked.select("importance_rank", "feature", "importance")
+    largest_first = F.desc("importance"), "feature"
+    rank = F.row_number().over(Window.orderBy(*largest_first)).alias("importance_rank")
+    return named.orderBy(*largest_first).limit(count).select(rank, "feature", "importance")
 
 
 def odds_ratios(model: DelayModel) -> DataFrame:

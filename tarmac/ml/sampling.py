@@ -8,13 +8,12 @@ needs no sort, and gives the same rows on any file layout and after any task ret
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.ml.frame import is_delayed
-from tarmac.runtime import materialize, run_side_by_side, shuffle_width
+from tarmac.runtime import materialize, run_side_by_side, shuffle_width, stack
 
 SEED = 42
 TEST_PERCENT = 20
@@ -36,12 +35,11 @@ def samples_by_size(rows: DataFrame, sizes: Sequence[int], seed: int = SEED) ->
     """One sample per ``sample_size``. Each smaller sample is part of the larger ones."""
     numbered = number_copies(rows)
 
-    def membership(size: int) -> Column:
+    def sample(size: int) -> DataFrame:
         drawn = _draw(numbered, f"sample:{seed}", F.lit(True), lambda counts: {True: size})
-        return F.when(drawn, size)
+        return numbered.where(drawn).select(F.lit(size).alias("sample_size"), *rows.columns)
 
-    samples = F.array_compact(F.array(*run_side_by_side(rows.sparkSession, membership, sizes)))
-    return numbered.select(F.explode(samples).alias("sample_size"), *rows.columns)
+    return stack(run_side_by_side(rows.sparkSession, sample, sizes))
 
 
 def held_out_counts(counts: dict[bool, int], test_percent: int = TEST_PERCENT) -> dict[bool, int]:

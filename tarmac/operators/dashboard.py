@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.ordering import top
 from tarmac.operators.summaries import (
     avg_arr_delay,
     cancellation_rate,
@@ -42,20 +41,20 @@ def delay_causes(flights: DataFrame) -> DataFrame:
     return minutes_by_cause(flights).withColumn("display_order", position.cast("int"))
 
 
-def worst_airline_and_airport(flights: DataFrame, min_airport_flights: int = 10) -> DataFrame:
-    """The airline and the origin with the highest delay rate, one row per ``kind``."""
+def worst_airline_and_airport(
+    flights: DataFrame, min_airport_flights: int = 10, floor_first: bool = True
+) -> DataFrame:
+    """The airline and the origin with the highest delay rate, one row per ``kind``.
+
+    Unless ``floor_first``, a worst airport with too few flights is hidden rather than passed over.
+    """
     # Both rankings start from this aggregate, so Spark reuses its shuffle and scans once.
     pairs = summarize(flights, "airline", "origin")
 
     def worst(kind: str, dimension: str, min_flights: int) -> DataFrame:
-        code = F.col(dimension).alias("code")
-        return (
-            summarize(pairs, dimension)
-            .where(F.col("total_flights") >= min_flights)
-            .select(F.lit(kind).alias("kind"), code, "total_flights", delay_rate())
-            .orderBy(F.desc("delay_rate"), "code")
-            .limit(1)
-        )
+        rates = _delay_rates(pairs, dimension, "code")
+        winner = _leading(rates, [F.desc("delay_rate"), "code"], 1, min_flights, floor_first)
+        return winner.select(F.lit(kind).alias("kind"), *rates.columns)
 
     return worst("airline", "airline", 1).union(worst("airport", "origin", min_airport_flights))
 
@@ -66,21 +65,24 @@ def top_airports(
     shown_airports: DataFrame | None = None,
     min_flights: int = 100,
     count: int = 20,
+    alphabetical: bool = False,
+    floor_first: bool = True,
 ) -> DataFrame:
     """The busy airports with the highest delay rate on one ``side``, ``origin`` or ``dest``.
 
     ``shown_airports`` limits the candidates to the codes it lists for the sheet of that name.
+    ``alphabetical`` picks the first codes instead of the worst. Unless ``floor_first``, airports
+    with too few flights are hidden only after the pick, so they use up places.
     """
-    candidates = (
-        summarize(flights, side)
-        .where(F.col("total_flights") >= min_flights)
-        .select(F.col(side).alias("airport"), "total_flights", delay_rate())
-    )
+    rates = _delay_rates(flights, side, "airport")
     if shown_airports is not None:
         shown = shown_airports.where(F.col("sheet") == side)
         codes = shown.select(F.col("airport_code").alias("airport")).distinct()
-        candidates = candidates.join(codes, "airport")
-    return top(candidates, count, [F.desc("delay_rate"), "airport"], "delay_rank")
+        rates = rates.join(codes, "airport")
+    worst_first = [F.desc("delay_rate"), "airport"]
+    order = ["airport"] if alphabetical else worst_first
+    picked = _leading(rates, order, count, min_flights, floor_first)
+    return picked.withColumn("delay_rank", F.row_number().over(Window.orderBy(*worst_first)))
 
 
 def route_risk(predictions: DataFrame, *by: str) -> DataFrame:
@@ -139,5 +141,19 @@ def dashboard_sheets(
     return stack(sheets)
 
 
+def _delay_rates(flights: DataFrame, dimension: str, name: str) -> DataFrame:
+    summary = summarize(flights, dimension)
+    return summary.select(F.col(dimension).alias(name), "total_flights", delay_rate())
+
+
+def _leading(
+    rates: DataFrame, order: list[Column | str], count: int, min_flights: int, floor_first: bool
+) -> DataFrame:
+    is_busy = F.col("total_flights") >= min_flights
+    if floor_first:
+        return rates.where(is_busy).orderBy(*order).limit(count)
+    return rates.orderBy(*order).limit(count).where(is_busy)
+
+
 def _sheet(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).toDF("sheet", "item", "amount", "display_order")

@@ -8,19 +8,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.runtime import materialize, shuffle_width
+from tarmac.functions.dates import literal
+from tarmac.runtime import materialize, shuffle_width, stack
 
 BAND = "band"
 MAX_BANDS = 16_384
 MAX_ROWS_SORTED_IN_ONE_TASK = 1_000_000
 
 
-def top(rows: DataFrame, count: int, order: Sequence[Column | str], rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in ``rank``. Only those rows reach the window."""
-    leading = rows.orderBy(*order).limit(count)
-    return leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
 def band_count(rows: DataFrame) -> int:
     """The most bands that :func:`with_bands` makes in this session."""
     return min(4 * shuffle_width(rows.sparkSession), MAX_BANDS)
@@ -52,26 +47,27 @@ def running_totals(
     """Add ``running_<amount>`` (this row included) and ``total_<amount>`` within each group.
 
     ``banded`` has one row per group and ``order`` value, and a ``band`` that rises with that
-    value. Each band is summed on its own and then shifted by the totals of the bands before it,
-    so the only window over a whole group sees one row per band.
+    value. Each band is summed on its own, starting from an opening row that carries the sum of
+    the bands before it. The only window over a whole group thus sees one row per band.
     """
     direction = F.desc if descending else F.asc
-    # A struct key lets groups with null values find each other in the join.
-    rows = banded.withColumn("_cell", F.struct(*by, BAND))
-
-    group = Window.partitionBy(*(f"_cell.{name}" for name in by))
-    up_to_band = group.orderBy(direction(f"_cell.{BAND}")).rowsBetween(Window.unboundedPreceding, 0)
-    band_sums = rows.groupBy("_cell").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = band_sums.select(
-        "_cell",
+    group = Window.partitionBy(*by)
+    up_to_band = group.orderBy(direction(BAND)).rowsBetween(Window.unboundedPreceding, 0)
+    band_sums = banded.groupBy(*by, BAND).agg(*(F.sum(name).alias(name) for name in amounts))
+    openings = band_sums.select(
+        *by,
+        BAND,
+        F.lit(True).alias("_opens_band"),
         *((F.sum(n).over(up_to_band) - F.col(n)).alias(f"running_{n}") for n in amounts),
         *(F.sum(n).over(group).alias(f"total_{n}") for n in amounts),
     )
+    rows = stack([banded.withColumns({f"running_{n}": F.col(n) for n in amounts}), openings])
 
-    in_band = Window.partitionBy("_cell").orderBy(direction(order))
+    in_band = Window.partitionBy(BAND, *by).orderBy(F.desc("_opens_band"), direction(order))
     up_to_row = in_band.rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(up_to_row) for n in amounts}
-    return rows.join(offsets, "_cell").withColumns(running).drop("_cell", BAND)
+    sums = [f"{kind}_{name}" for kind in ("running", "total") for name in amounts]
+    summed = rows.withColumns({name: F.sum(name).over(up_to_row) for name in sums})
+    return summed.where(F.col("_opens_band").isNull()).drop("_opens_band", BAND)
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -100,7 +96,7 @@ class SortKey(NamedTuple):
     def order(self) -> Column:
         return F.desc(self.name) if self.descending else F.asc(self.name)
 
-    def comes_before(self, value: object) -> Column:
+    def comes_before(self, value: Column) -> Column:
         return F.col(self.name) > value if self.descending else F.col(self.name) < value
 
 
@@ -121,8 +117,8 @@ def first_rows(
         cut = _value_at_rank(rows.where(tied), key, wanted)
         if cut is None:
             return rows.where(certain | tied) if limit > 0 else rows.limit(0)
-        certain |= tied & key.comes_before(cut.value)
-        tied &= F.col(key.name) == cut.value
+        certain |= tied & key.comes_before(literal(cut.value))
+        tied &= F.col(key.name) == literal(cut.value)
         wanted -= cut.rows_before
         if cut.rows <= max_sorted_rows:
             rest = rows.where(tied).orderBy([key.order() for key in keys]).limit(wanted)

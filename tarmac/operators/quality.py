@@ -1,9 +1,12 @@
-"""Checks on the landing table, for finding out why rows go missing or count twice."""
+"""Checks on flight records, for finding out why rows go missing, count twice or mislead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.dates import minute_of_day
 from tarmac.operators.cleaning import cleaning_rules
+from tarmac.runtime import stack
+from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
 
 # The columns that the cleaning rules look at, and the cancellation flag.
 INSPECTED_COLUMNS = (
@@ -34,3 +37,48 @@ def example_rows(raw: DataFrame, count: int = 3) -> DataFrame:
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of ``copies``."""
     return raw.groupBy(raw.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
+def delivery_overlap(delivered: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per delivered file, how many rows loading it would double.
+
+    A row is ``already_stored`` if the landing table has an equal one, and otherwise
+    ``in_earlier_file`` if a file whose name sorts first has. Rows are counted per file before they
+    are compared, so the comparison sees each distinct row once per file however often it repeats.
+    """
+    columns = FLIGHTS_RAW.names
+    counts = stack([delivered, raw]).groupBy(*columns, "file_name").agg(F.count("*").alias("rows"))
+    # Stored rows have no file name, and nulls sort first.
+    first_source = F.first("file_name").over(Window.partitionBy(columns).orderBy("file_name"))
+    sourced = counts.withColumn("source", first_source).where(F.col("file_name").isNotNull())
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    return sourced.groupBy("file_name").agg(
+        F.sum("rows").alias("data_rows"),
+        rows_where(F.col("source").isNull()).alias("already_stored"),
+        rows_where(F.col("source") != F.col("file_name")).alias("in_earlier_file"),
+        rows_where(F.col("source") == F.col("file_name")).alias("new_rows"),
+    )
+
+
+def contradictions_by_airline(clean: DataFrame) -> DataFrame:
+    """Per airline, the flights that pass cleaning although their own fields disagree."""
+    day = F.col("flight_date")
+    codes = F.concat("op_unique_carrier", "origin", "dest")
+    attributed_minutes = sum(map(F.col, CAUSE_COLUMNS))
+    contradictions = {
+        "wrong_month": F.col("month") != F.month(day),
+        "wrong_weekday": F.col("day_of_week") != F.weekday(day) + 1,
+        "unusable_departure_time": minute_of_day(F.col("crs_dep_time")).isNull(),
+        "cancelled_but_arrived": F.col("cancelled") & F.col("arr_delay").isNotNull(),
+        "flown_without_arrival": ~F.col("cancelled") & F.col("arr_delay").isNull(),
+        "causes_do_not_add_up": F.col("is_arrival_delayed")
+        & (F.abs(F.col("arr_delay") - attributed_minutes) >= 1),
+        "untidy_codes": codes.rlike("[a-z ]"),
+    }
+    return clean.groupBy(F.col("op_unique_carrier").alias("airline")).agg(
+        F.count("*").alias("total_flights"),
+        *(F.count_if(found).alias(name) for name, found in contradictions.items()),
+    )

@@ -15,7 +15,7 @@ from tarmac.functions.dates import month_start
 from tarmac.functions.ratios import percent
 from tarmac.operators.features import route
 from tarmac.runtime import materialize
-from tarmac.schemas import DELAY_CAUSES, DOUBLE, LONG
+from tarmac.schemas import CAUSE_COLUMNS, DELAY_CAUSES, DOUBLE, LONG
 
 CAUSE_MINUTES = tuple(f"{cause}_minutes" for cause in DELAY_CAUSES)
 
@@ -28,6 +28,7 @@ _AGGREGATES = {
     "sum_arr_delay": "sum(arr_delay)",
     **{f"{cause}_minutes": f"sum({cause}_delay)" for cause in DELAY_CAUSES},
 }
+MEASURE_INPUTS = ("is_arrival_delayed", "cancelled", "arr_delay", *CAUSE_COLUMNS)
 MEASURES = {name: LONG if name.endswith("_flights") else DOUBLE for name in _AGGREGATES}
 
 

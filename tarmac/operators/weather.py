@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import month_start, months_spanned
 from tarmac.functions.ratios import percent
 from tarmac.operators.features import join_weather
+from tarmac.runtime import broadcast_if_small
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, WEATHER_KEY, WEATHER_MEASURES, record
 
 # The weather service's name for each of our measures.
@@ -61,7 +62,8 @@ def hourly_weather(records: DataFrame, stations: DataFrame) -> DataFrame:
 def unseen_hours(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming weather rows whose key is not stored yet, with NaN turned into null."""
     no_nan = {name: F.nanvl(name, F.lit(None).cast("double")) for name in WEATHER_MEASURES}
-    return incoming.join(stored, list(WEATHER_KEY), "left_anti").withColumns(no_nan)
+    stored_keys = broadcast_if_small(stored.select(*WEATHER_KEY))
+    return incoming.join(stored_keys, list(WEATHER_KEY), "left_anti").withColumns(no_nan)
 
 
 def resolve_stations(stations: DataFrame, airports: Sequence[str] | None) -> DataFrame:
@@ -163,3 +165,39 @@ def weather_coverage(clean: DataFrame, weather: DataFrame, stations: DataFrame)
             F.col("station_id").isNotNull().alias("has_station"),
         )
     )
+
+
+def weather_gaps(weather: DataFrame) -> DataFrame:
+    """Each stretch of hours that is missing between two stored hours of an airport-month.
+
+    The backfill takes such a month for done, so only inserting new weather closes these gaps.
+    """
+    hour_of_month = (F.dayofmonth("obs_date") - 1) * 24 + F.col("obs_hour")
+    hours = weather.select("airport_code", month_start("obs_date"), hour_of_month.alias("hour"))
+    following = F.lead("hour").over(Window.partitionBy(AIRPORT_MONTH).orderBy("hour"))
+    first_missing = F.col("hour") + 1
+    return hours.select(
+        "airport_code",
+        F.date_add("month_start", (first_missing / 24).cast("int")).alias("first_missing_date"),
+        (first_missing % 24).alias("first_missing_hour"),
+        (following - first_missing).alias("missing_hours"),
+    ).where(F.col("missing_hours") > 0)
+
+
+def revised_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored measures for which the pages now give another value, which loading never applies."""
+    pairs = [
+        F.struct(
+            F.lit(measure).alias("measure_name"),
+            F.col(f"stored.{measure}").alias("stored_value"),
+            F.col(f"incoming.{measure}").alias("revised_value"),
+        )
+        for measure in WEATHER_MEASURES
+    ]
+    revised = F.col("revised_value")
+    return (
+        incoming.alias("incoming")
+        .join(broadcast_if_small(stored).alias("stored"), list(WEATHER_KEY))
+        .select(*WEATHER_KEY, F.inline(F.array(*pairs)))
+        .where(revised.isNotNull() & ~revised.eqNullSafe(F.col("stored_value")))
+    )

@@ -57,7 +57,7 @@ def backfill(
     in_whole_months = F.col("obs_date").between(first_day, F.last_day(F.lit(window.end)))
     stored = weather.read().where(in_whole_months)
     pending = materialize(pending_months(served, stored, window.start, window.end))
-    lookup = broadcast_if_small(pending, pending.count())
+    lookup = broadcast_if_small(pending)
 
     records = page_records(pages.join(lookup, "station_id", "left_semi"))
     hours = hourly_weather(records.where(F.col("obs_date").between(first_day, window.end)), served)

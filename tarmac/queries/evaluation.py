@@ -17,6 +17,14 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_default.select("model_name", "scored_flights", "threshold", *RATES, "roc_auc")
 
 
+def metrics_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's quality per airline, to find weak spots that the overall figures hide."""
+    by = ["model_name", "airline"]
+    scored = _outcomes(spark, data_dir).withColumnRenamed("op_unique_carrier", "airline")
+    at_default = ScoreCurve(scored, by).metrics_at()
+    return at_default.select(*by, "scored_flights", "prevalence", "precision", "recall", "roc_auc")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted delays per model, at the default and the tuned threshold."""
     cuts = {"default": metric_reports.DEFAULT_THRESHOLD, "tuned": None}

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import quality
+from tarmac.operators import cleaning, quality
 from tarmac.plans import flights, warehouse
 from tarmac.plans.weather import WeatherWindow
 from tarmac.queries.inputs import Inputs, new_warehouse
@@ -78,6 +78,18 @@ def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_rows(Inputs(spark, data_dir).table("flights_raw"))
 
 
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading, how many rows of each delivered file are already stored or delivered."""
+    inputs = Inputs(spark, data_dir)
+    delivery = FlightDelivery.in_folder(spark, inputs.delivery_folder())
+    return quality.delivery_overlap(delivery.flights(), inputs.table("flights_raw"))
+
+
+def contradictory_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airlines report flights that pass cleaning but contradict themselves."""
+    return quality.contradictions_by_airline(Inputs(spark, data_dir).clean_flights())
+
+
 def rebuild_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean flight with its route and the weather at its scheduled departure."""
     inputs, features = Inputs(spark, data_dir), new_warehouse(spark).features
@@ -102,7 +114,9 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFr
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the landing rows reach each later table, without storing any."""
-    return warehouse.stage_counts(_warehouse_views(Inputs(spark, data_dir)))
+    tables = _warehouse_views(Inputs(spark, data_dir))
+    repaired = cleaning.repair_dates(tables["flights_raw"])
+    return warehouse.stage_counts(tables | {"flights_raw": repaired})
 
 
 def sql_over_tables(

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.ml import balance, frame, preparation, sampling, scoring
+from tarmac.ml import balance, drift, frame, preparation, sampling, scoring
 from tarmac.ml.frame import CODE_FEATURES, LABEL
 from tarmac.ml.preparation import Preparation
 from tarmac.queries.inputs import Inputs
-from tarmac.runtime import scratch_folder
+from tarmac.runtime import materialize, scratch_folder
 from tarmac.schemas import WEATHER_MEASURES
 
 # Statistics are learned from the flights before this day and applied to all.
@@ -23,8 +23,9 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`model_frame` with each flight's ``flight_date``."""
-    return frame.model_frame(Inputs(spark, data_dir).flight_features(), keep=["flight_date"])
+    """:func:`model_frame` with ``flight_date``, stored so that the weather is joined only once."""
+    features = Inputs(spark, data_dir).flight_features()
+    return materialize(frame.model_frame(features, keep=["flight_date"]))
 
 
 def is_training() -> Column:
@@ -50,10 +51,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_weather_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing weather filled with the training period's medians instead of fixed values."""
     features = Inputs(spark, data_dir).flight_features()
-    flights = features.select(
-        "flight_date", "origin", "dep_hour", is_training().alias("is_training"), *WEATHER_MEASURES
-    )
-    return preparation.impute_medians(features.where(is_training()), flights, WEATHER_MEASURES)
+    departure = ("flight_date", "origin", "dep_hour", is_training().alias("is_training"))
+    flights = materialize(features.select(*departure, *WEATHER_MEASURES))
+    return preparation.impute_medians(flights.where(is_training()), flights, WEATHER_MEASURES)
 
 
 def standardize_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.where(F.lit(saved.has_training_rows))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved since the training period, as a cue to retrain."""
+    return drift.feature_drift(dated_model_frame(spark, data_dir), is_training())
+
+
 def recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200,000 newest flights, ready for scoring."""
     return scoring.recent_flights(Inputs(spark, data_dir).flight_features())

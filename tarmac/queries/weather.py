@@ -62,6 +62,17 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of missing hours inside airport-months that count as loaded."""
+    return weather.weather_gaps(Inputs(spark, data_dir).table("airport_weather"))
+
+
+def revised_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings that the saved pages contradict."""
+    stored = Inputs(spark, data_dir).table("airport_weather")
+    return weather.revised_readings(hourly_weather(spark, data_dir), stored)
+
+
 def _stored_weather(inputs: Inputs) -> Table:
     table = new_warehouse(inputs.spark).weather
     table.replace(inputs.table("airport_weather"))

@@ -19,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 200_000
 
 _shared_folder_lock = threading.Lock()
@@ -59,9 +59,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for a narrow lookup of counted size; a larger one is joined by shuffle."""
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Have a narrow lookup broadcast if its rows are few, and sort-merge joined otherwise.
+
+    The rows are counted unless their number is given. Spark itself would go by file size, and a
+    few megabytes of well-compressed Parquet can hold many millions of rows.
+    """
+    row_count = lookup.count() if row_count is None else row_count
+    return lookup.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
 
 
 def collect_summary(summary: DataFrame, what: str) -> list[Row]:

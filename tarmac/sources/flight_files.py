@@ -13,9 +13,8 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from tarmac.functions.parsing import parse_decimal, parse_flight_date, parse_whole_number
+from tarmac.functions.parsing import finite, parse_decimal, parse_flight_date, whole
 from tarmac.runtime import broadcast_if_small, empty_frame, materialize, small_frame
 from tarmac.schemas import DATE, DOUBLE, FLIGHTS_RAW, FLIGHTS_RAW_BY_FILE, INT, STRING, record
 
@@ -78,12 +77,7 @@ class FlightDelivery:
             F.col("_metadata.file_path").alias("path"), F.array(by_position.names).alias("fields")
         )
         layouts = broadcast_if_small(loadable.withColumn("file_name", _file_name()), files)
-        texts = [
-            F.get("fields", (F.col("positions")[index] - 1).cast("int")).alias(name)
-            for index, name in enumerate(FLIGHTS_RAW.names)
-        ]
-        named = fields.join(layouts, "path").select("file_name", *texts)
-        return named.select("file_name", *map(_typed, FLIGHTS_RAW))
+        return _typed_columns(fields.join(layouts, "path"))
 
     @cached_property
     def _layouts(self) -> DataFrame:
@@ -103,9 +97,8 @@ class FlightDelivery:
         named = files.withColumn("names", column_names(F.col("header")))
         positions = F.transform(F.lit(FLIGHTS_RAW.names), lambda n: F.array_position("names", n))
         data_rows = F.col("filled_lines") - _is_filled(F.col("header")).cast("long")
-        return materialize(
-            named.select("path", positions.alias("positions"), data_rows.alias("data_rows"))
-        )
+        layouts = named.select("path", positions.cast("array<int>"), data_rows)
+        return materialize(layouts.toDF("path", "positions", "data_rows"))
 
     def _warn_of_flaws(self) -> None:
         flawed = _audit(self._layouts).where(F.col("is_skipped") | (F.col("missing_columns") != ""))
@@ -125,7 +118,7 @@ def column_names(header: Column) -> Column:
         return F.regexp_replace(F.lower(trimmed), r"(?U)\s+", "_")
 
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
-    without_byte_order_mark = F.regexp_replace(header, r"\A﻿", "")
+    without_byte_order_mark = F.regexp_replace(header, r"\A\x{FEFF}", "")
     fields = F.regexp_extract_all(
         F.concat(without_byte_order_mark, F.lit(",")), F.lit(_FIELD_AND_COMMA)
     )
@@ -149,14 +142,25 @@ def _audit(layouts: DataFrame) -> DataFrame:
     )
 
 
-def _typed(column: StructField) -> Column:
-    parsers = {
-        INT: parse_whole_number,
-        DOUBLE: parse_decimal,
-        DATE: parse_flight_date,
-        STRING: lambda text: F.when(~text.isin(*MISSING_VALUES), text),
-    }
-    return parsers[column.dataType](F.col(column.name)).alias(column.name)
+def _typed_columns(lines: DataFrame) -> DataFrame:
+    """Pick our columns out of each line's ``fields`` by its file's ``positions``, and type them."""
+    texts = [
+        F.get("fields", F.col("positions")[index] - 1).alias(name)
+        for index, name in enumerate(FLIGHTS_RAW.names)
+    ]
+    rows = lines.select("file_name", *texts)
+    parsers = {INT: parse_decimal, DOUBLE: parse_decimal, DATE: parse_flight_date, STRING: _word}
+    for step in (parsers, {INT: whole, DOUBLE: finite}):
+        rows = rows.withColumns(
+            {f.name: step[f.dataType](F.col(f.name)) for f in FLIGHTS_RAW if f.dataType in step}
+        )
+    return rows
+
+
+def _word(text: Column) -> Column:
+    # Unlike isin, a lambda keeps the parsers out of whole-stage code generation. Fused, they make
+    # one method too long for the JVM to compile, and loading takes twice as long.
+    return F.when(F.forall(F.lit(list(MISSING_VALUES)), lambda missing: text != missing), text)
 
 
 def _is_filled(line: Column) -> Column:

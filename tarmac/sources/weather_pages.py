@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tarmac.functions.documents import with_document
-from tarmac.functions.parsing import parse_decimal, written_date, written_hour
+from tarmac.functions.parsing import finite, is_timestamp, parse_decimal, written_date, written_hour
 from tarmac.schemas import LONG, STRING, WEATHER_PAGES, record
 
 # Values that stand for zero: nothing measured, or "T" for a trace of precipitation.
@@ -37,8 +37,9 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.posexplode_outer("document.results").alias("record_no", "record"),
     )
     timestamp, value = F.col("record.date"), F.col("record.value")
-    reading = F.when(value.isNull() | value.isin(*ZERO_VALUES), 0.0).otherwise(parse_decimal(value))
-    return records.select(
+    number = F.when(value.isNull() | value.isin(*ZERO_VALUES), 0.0).otherwise(parse_decimal(value))
+    dated = records.where(is_timestamp(timestamp)).withColumn("number", number)
+    return dated.select(
         "page_id",
         "page_offset",
         "record_no",
@@ -46,8 +47,8 @@ def page_records(pages: DataFrame) -> DataFrame:
         written_date(timestamp).alias("obs_date"),
         written_hour(timestamp).alias("obs_hour"),
         "record.datatype",
-        reading.alias("reading"),
-    ).where(F.col("obs_date").isNotNull())
+        finite(F.col("number")).alias("reading"),
+    )
 
 
 def page_progress(pages: DataFrame) -> DataFrame:

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.functions.dates import literal
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.features import build_features
 from tarmac.operators.reports import monthly_airline_rank
-from tarmac.operators.summaries import MEASURES, avg_arr_delay, delay_rate_pct, summarize
+from tarmac.operators.summaries import (
+    MEASURE_INPUTS,
+    MEASURES,
+    avg_arr_delay,
+    delay_rate_pct,
+    summarize,
+)
 from tarmac.runtime import materialize
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tarmac.sources.flight_files import CSV_FILES, FlightDelivery
@@ -92,7 +99,9 @@ class DailyOriginDelays:
             changes = materialize(summarize(clean, *_ORIGIN_DAY))
             self.table.merge(changes, lambda days: summarize(days, *_ORIGIN_DAY), batch)
 
-        return for_each_batch(clean_flights(raw), store, progress)
+        # Spark cannot prune columns from inside a batch function, so the stream names them.
+        needed = clean_flights(raw).select(*_ORIGIN_DAY, *MEASURE_INPUTS)
+        return for_each_batch(needed, store, progress)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -137,5 +146,5 @@ class MonthlyAirlineRank:
 
 def _batch_features(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Join a batch to the weather of its own dates, not to the whole history."""
-    first, last = clean.agg(F.min("flight_date"), F.max("flight_date")).first()
+    first, last = map(literal, clean.agg(F.min("flight_date"), F.max("flight_date")).first())
     return build_features(clean, weather.where(F.col("obs_date").between(first, last)))
