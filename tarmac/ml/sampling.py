@@ -80,15 +80,15 @@ def number_copies(rows: DataFrame, copies_per_task: int = _COPIES_PER_TASK) -> D
     """
     counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")))
     copies, first = F.col("_copies"), F.col("_first")
+    is_common = copies > copies_per_task
 
-    ordinary = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(1))
-    common = (
-        counted.where(copies > copies_per_task)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-        .repartition(shuffle_width(rows.sparkSession), "_first", *rows.columns)
-    )
+    runs = counted.where(~is_common).withColumn("_first", F.lit(1).cast("long"))
+    if counted.where(is_common).count():
+        firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task)))
+        common = counted.where(is_common).withColumn("_first", firsts)
+        runs = runs.union(common.repartition(shuffle_width(rows.sparkSession), *common.columns))
     numbers = F.sequence(first, F.least(first + (copies_per_task - 1), copies))
-    return ordinary.unionByName(common).select(*rows.columns, F.explode(numbers).alias(_COPY))
+    return runs.select(*rows.columns, F.explode(numbers).alias(_COPY))
 
 
 def _draw(distinct_rows: DataFrame, salt: str, stratum: Column, quotas_for: Quotas) -> Column:

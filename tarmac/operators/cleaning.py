@@ -1,7 +1,5 @@
 """From landing rows to clean flights."""
 
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,26 +13,25 @@ DELAY_MINUTES = 15
 
 
 class Rule(NamedTuple):
-    """A condition that every clean flight meets; a null outcome counts as a failure."""
+    """A SQL condition that every clean flight meets; a null outcome counts as a failure."""
 
     name: str
     failure: str
-    passes: Column
+    condition: str
 
 
-def cleaning_rules() -> list[Rule]:
-    """The one list that cleaning, the quarantine and the diagnosis all work from."""
-    diverted = F.col("diverted")
-    return [
-        Rule("not_diverted", "diverted", diverted.isNull() | (diverted == 0)),
-        Rule("positive_distance", "bad_distance", F.col("distance") > 0),
-        Rule("valid_month", "bad_month", F.col("month").between(1, 12)),
-        Rule("valid_day_of_week", "bad_day_of_week", F.col("day_of_week").between(1, 7)),
-        Rule("has_date", "no_date", F.col("fl_date").isNotNull()),
-        Rule("has_carrier", "no_carrier", F.col("op_unique_carrier").isNotNull()),
-        Rule("has_origin", "no_origin", F.col("origin").isNotNull()),
-        Rule("has_dest", "no_dest", F.col("dest").isNotNull()),
-    ]
+# The one list that cleaning, the quarantine and the diagnosis all work from.
+CLEANING_RULES = (
+    Rule("not_diverted", "diverted", "diverted IS NULL OR diverted = 0"),
+    Rule("positive_distance", "bad_distance", "distance > 0"),
+    Rule("valid_month", "bad_month", "month BETWEEN 1 AND 12"),
+    Rule("valid_day_of_week", "bad_day_of_week", "day_of_week BETWEEN 1 AND 7"),
+    Rule("has_date", "no_date", "fl_date IS NOT NULL"),
+    Rule("has_carrier", "no_carrier", "op_unique_carrier IS NOT NULL"),
+    Rule("has_origin", "no_origin", "origin IS NOT NULL"),
+    Rule("has_dest", "no_dest", "dest IS NOT NULL"),
+)
+_IS_VALID = " AND ".join(f"({rule.condition})" for rule in CLEANING_RULES)
 
 
 def repair_dates(raw: DataFrame) -> DataFrame:
@@ -45,15 +42,13 @@ def repair_dates(raw: DataFrame) -> DataFrame:
 
 def valid_flights(raw: DataFrame) -> DataFrame:
     """The landing rows that pass every rule once their dates are repaired."""
-    return repair_dates(raw).where(reduce(and_, (rule.passes for rule in cleaning_rules())))
+    return repair_dates(raw).where(_IS_VALID)
 
 
 def rejected_flights(raw: DataFrame) -> DataFrame:
     """The rows that :func:`valid_flights` drops, each with all the ``reasons`` why."""
-    rules = cleaning_rules()
-    is_valid = reduce(and_, (rule.passes for rule in rules))
-    reasons = [F.when(~rule.passes.eqNullSafe(True), rule.failure) for rule in rules]
-    rejected = repair_dates(raw).where(~is_valid.eqNullSafe(True))
+    reasons = [F.when(_fails(rule.condition), rule.failure) for rule in CLEANING_RULES]
+    rejected = repair_dates(raw).where(_fails(_IS_VALID))
     return rejected.withColumn("reasons", F.concat_ws(",", *reasons))
 
 
@@ -66,9 +61,15 @@ def clean_flights(raw: DataFrame, delay_minutes: float = DELAY_MINUTES) -> DataF
         "flight_date": F.col("fl_date"),
         "dep_hour": clock_hour(F.col("crs_dep_time")),
         "arr_hour": clock_hour(F.col("crs_arr_time")),
-        "cancelled": F.col("cancelled").eqNullSafe(1),
-        "is_arrival_delayed": (F.col("arr_delay") >= delay_minutes).eqNullSafe(True),
-        "is_departure_delayed": (F.col("dep_delay") >= delay_minutes).eqNullSafe(True),
     }
-    flights = valid_flights(raw).withColumns(derived).fillna(0.0, CAUSE_COLUMNS)
-    return flights.select(FLIGHTS_CLEAN.names)
+    flags = {
+        "cancelled": F.col("cancelled") == 1,
+        "is_arrival_delayed": F.col("arr_delay") >= delay_minutes,
+        "is_departure_delayed": F.col("dep_delay") >= delay_minutes,
+    }
+    if_unknown = dict.fromkeys(flags, False) | dict.fromkeys(CAUSE_COLUMNS, 0.0)
+    return valid_flights(raw).withColumns(derived | flags).fillna(if_unknown).to(FLIGHTS_CLEAN)
+
+
+def _fails(condition: str) -> Column:
+    return F.expr(f"({condition}) IS NOT TRUE")

@@ -32,7 +32,7 @@ def join_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 def build_features(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """One feature row per clean flight; the measures are null where no weather matches."""
-    return join_weather(clean, weather).withColumn("route", route()).select(FLIGHT_FEATURES.names)
+    return join_weather(clean, weather).withColumn("route", route()).to(FLIGHT_FEATURES)
 
 
 def renew_weather(features: DataFrame, weather: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 
 class SortKey(NamedTuple):
-    """A column without nulls, and the direction to sort it in."""
+    """A column and the direction to sort it in. As in Spark, null is the lowest value."""
 
     name: str
     descending: bool = False
@@ -97,7 +97,8 @@ class SortKey(NamedTuple):
         return F.desc(self.name) if self.descending else F.asc(self.name)
 
     def comes_before(self, value: Column) -> Column:
-        return F.col(self.name) > value if self.descending else F.col(self.name) < value
+        lower, higher = (value, F.col(self.name)) if self.descending else (F.col(self.name), value)
+        return (lower < higher) | (lower.isNull() & higher.isNotNull())
 
 
 def first_rows(
@@ -118,7 +119,7 @@ def first_rows(
         if cut is None:
             return rows.where(certain | tied) if limit > 0 else rows.limit(0)
         certain |= tied & key.comes_before(literal(cut.value))
-        tied &= F.col(key.name) == literal(cut.value)
+        tied &= F.col(key.name).eqNullSafe(literal(cut.value))
         wanted -= cut.rows_before
         if cut.rows <= max_sorted_rows:
             rest = rows.where(tied).orderBy([key.order() for key in keys]).limit(wanted)

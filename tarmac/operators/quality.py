@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
-from tarmac.operators.cleaning import cleaning_rules
+from tarmac.operators.cleaning import CLEANING_RULES
 from tarmac.runtime import stack
 from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
 
@@ -24,7 +24,7 @@ INSPECTED_COLUMNS = (
 
 def rule_pass_counts(raw: DataFrame) -> DataFrame:
     """All rows, and the rows that pass each cleaning rule on its own, counted in one scan."""
-    passing = [F.count_if(rule.passes).alias(rule.name) for rule in cleaning_rules()]
+    passing = [F.count_if(F.expr(rule.condition)).alias(rule.name) for rule in CLEANING_RULES]
     counts = raw.agg(F.count("*").alias("total_rows"), *passing)
     return counts.unpivot([], counts.columns, "check_name", "passing_rows")
 

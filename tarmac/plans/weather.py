@@ -37,6 +37,10 @@ class WeatherWindow:
     end: date
     airports: Sequence[str] = ()
 
+    def months(self) -> list[date]:
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.end))
+        return [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
+
 
 def backfill(
     pages: DataFrame,
@@ -53,18 +57,16 @@ def backfill(
     served = resolve_stations(stations, window.airports)
     _warn_of_unknown_airports(served, window.airports)
 
-    first_day = window.start.replace(day=1)
-    in_whole_months = F.col("obs_date").between(first_day, F.last_day(F.lit(window.end)))
-    stored = weather.read().where(in_whole_months)
+    stored = weather.read(window.months())
     pending = materialize(pending_months(served, stored, window.start, window.end))
     lookup = broadcast_if_small(pending)
 
-    records = page_records(pages.join(lookup, "station_id", "left_semi"))
-    hours = hourly_weather(records.where(F.col("obs_date").between(first_day, window.end)), served)
-    by_month = hours.withColumn("month_start", month_start("obs_date"))
-    weather.append(by_month.join(lookup, AIRPORT_MONTH, "left_semi"), batch)
+    in_window = F.col("obs_date").between(window.start.replace(day=1), window.end)
+    records = page_records(pages.join(lookup, "station_id", "left_semi")).where(in_window)
+    hours = hourly_weather(records, served).withColumn("month_start", month_start("obs_date"))
+    weather.append(hours.join(lookup, AIRPORT_MONTH, "left_semi"), batch)
 
-    still_empty = without_stored_months(pending, weather.read().where(in_whole_months))
+    still_empty = without_stored_months(pending, weather.read(window.months()))
     _warn_of_empty_months(still_empty)
     return still_empty
 

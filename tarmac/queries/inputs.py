@@ -8,6 +8,7 @@ from tarmac.operators.features import build_features
 from tarmac.runtime import scratch_folder
 from tarmac.sources.replay import restore_files
 from tarmac.sources.warehouse import Warehouse
+from tarmac.sources.weather_pages import read_pages
 
 INPUT_TABLES = {
     "flights_raw": schemas.FLIGHTS_RAW,
@@ -35,6 +36,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
+    def weather_pages(self) -> DataFrame:
+        return read_pages(self.spark, self.path("weather_pages"))
+
     def clean_flights(self) -> DataFrame:
         return clean_flights(self.table("flights_raw"))
 

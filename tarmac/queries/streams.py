@@ -29,7 +29,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, built up from arriving flights."""
     inputs, features = Inputs(spark, data_dir), new_warehouse(spark).features
-    raw, weather = _replayed(inputs, "flights_raw"), inputs.table("airport_weather")
+    raw, weather = _replayed(inputs.table("flights_raw")), inputs.table("airport_weather")
     flights.append_features(raw, weather, features, _new_progress(spark)).awaitTermination()
     return features.read()
 
@@ -38,7 +38,7 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then give each arriving flight its delay probability."""
     inputs, predictions = Inputs(spark, data_dir), new_warehouse(spark).predictions
     models, progress = saved_baseline(inputs.flight_features()), _new_progress(spark)
-    raw, weather = _replayed(inputs, "flights_raw"), inputs.table("airport_weather")
+    raw, weather = _replayed(inputs.table("flights_raw")), inputs.table("airport_weather")
     flights.append_predictions(raw, weather, models, predictions, progress).awaitTermination()
     return predictions.read()
 
@@ -46,7 +46,7 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily delays and cancellations, kept current from arriving flights."""
     daily = flights.DailyOriginDelays(spark, scratch_folder(spark, "daily-origin-delays"))
-    raw = _replayed(Inputs(spark, data_dir), "flights_raw")
+    raw = _replayed(Inputs(spark, data_dir).table("flights_raw"))
     daily.follow(raw, _new_progress(spark)).awaitTermination()
     return daily.read()
 
@@ -54,7 +54,7 @@ def stream_daily_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_airline_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly airline ranking, kept current from arriving flights."""
     ranking = flights.MonthlyAirlineRank(spark, scratch_folder(spark, "monthly-airline-rank"))
-    raw = _replayed(Inputs(spark, data_dir), "flights_raw")
+    raw = _replayed(Inputs(spark, data_dir).table("flights_raw"))
     ranking.follow(raw, _new_progress(spark)).awaitTermination()
     return ranking.read()
 
@@ -63,13 +63,13 @@ def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather, kept current from arriving pages."""
     inputs = Inputs(spark, data_dir)
     weather = HourlyWeather(spark, scratch_folder(spark, "hourly-weather"))
-    pages, stations = _replayed(inputs, "weather_pages"), inputs.table("weather_stations")
+    pages, stations = _replayed(inputs.weather_pages()), inputs.table("weather_stations")
     weather.follow(pages, stations, _new_progress(spark)).awaitTermination()
     return weather.read()
 
 
-def _replayed(inputs: Inputs, table: str) -> DataFrame:
-    return replay_as_stream(inputs.table(table), scratch_folder(inputs.spark, "inbox"))
+def _replayed(rows: DataFrame) -> DataFrame:
+    return replay_as_stream(rows, scratch_folder(rows.sparkSession, "inbox"))
 
 
 def _new_progress(spark: SparkSession) -> Progress:

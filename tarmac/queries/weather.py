@@ -15,13 +15,13 @@ WINTER = WeatherWindow(date(2024, 11, 15), date(2025, 3, 10))
 
 def parse_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all saved pages as typed readings with their local date and hour."""
-    return page_records(Inputs(spark, data_dir).table("weather_pages")).drop("page_offset")
+    return page_records(Inputs(spark, data_dir).weather_pages()).drop("page_offset")
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved pages as one row per airport and hour, with each measure's last reading."""
     inputs = Inputs(spark, data_dir)
-    records = page_records(inputs.table("weather_pages"))
+    records = page_records(inputs.weather_pages())
     return weather.hourly_weather(records, inputs.table("weather_stations"))
 
 
@@ -31,7 +31,7 @@ def backfill_weather(
     """A copy of the weather table after loading the airport-months that it lacked."""
     inputs = Inputs(spark, data_dir)
     stored = _stored_weather(inputs)
-    backfill(inputs.table("weather_pages"), inputs.table("weather_stations"), stored, window)
+    backfill(inputs.weather_pages(), inputs.table("weather_stations"), stored, window)
     return stored.read()
 
 
@@ -50,7 +50,7 @@ def pending_weather_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_weather_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-months whose download failed or stopped early, yet might pass for finished."""
-    pages = Inputs(spark, data_dir).table("weather_pages")
+    pages = Inputs(spark, data_dir).weather_pages()
     return weather.incomplete_downloads(page_progress(pages))
 
 

@@ -59,6 +59,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of too few splits before costly per-row work. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
     """Have a narrow lookup broadcast if its rows are few, and sort-merge joined otherwise.
 

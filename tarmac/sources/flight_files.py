@@ -101,7 +101,7 @@ class FlightDelivery:
         return materialize(layouts.toDF("path", "positions", "data_rows"))
 
     def _warn_of_flaws(self) -> None:
-        flawed = _audit(self._layouts).where(F.col("is_skipped") | (F.col("missing_columns") != ""))
+        flawed = self.audit().where(F.col("is_skipped") | (F.col("missing_columns") != ""))
         for file in flawed.toLocalIterator():
             if file.is_skipped:
                 log.warning("Skipping %s: it has no flights or no known column", file.file_name)

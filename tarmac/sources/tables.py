@@ -131,8 +131,14 @@ class Table:
             rows.write.parquet(target)
             return [name]
         # Rebalancing gathers each month into few files, and splits a month too large for a task.
-        by_month = rows.withColumn(_MONTH_FOLDER, month_start(self.monthly_by))
-        by_month.hint("rebalance", _MONTH_FOLDER).write.partitionBy(_MONTH_FOLDER).parquet(target)
+        # The writer sorts by month anyway; adding the day lets date filters skip row groups.
+        (
+            rows.withColumn(_MONTH_FOLDER, month_start(self.monthly_by))
+            .hint("rebalance", _MONTH_FOLDER)
+            .sortWithinPartitions(_MONTH_FOLDER, self.monthly_by)
+            .write.partitionBy(_MONTH_FOLDER)
+            .parquet(target)
+        )
         names = Folder(self.spark, target).names()
         return [f"{name}/{month}" for month in names if month.startswith(_MONTH_FOLDER)]
 

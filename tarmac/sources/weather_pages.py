@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from tarmac.functions.documents import with_document
 from tarmac.functions.parsing import finite, is_timestamp, parse_decimal, written_date, written_hour
+from tarmac.runtime import use_all_cores
 from tarmac.schemas import LONG, STRING, WEATHER_PAGES, record
 
 # Values that stand for zero: nothing measured, or "T" for a trace of precipitation.
@@ -21,7 +22,8 @@ _PROGRESS = record(
 
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The downloader's log of fetched pages, stored as Parquet, ORC or JSON lines."""
-    return spark.read.schema(WEATHER_PAGES).load(str(path), file_format)
+    # Pages compress some thirty times, so even a single split can mean a lot of parsing.
+    return use_all_cores(spark.read.schema(WEATHER_PAGES).load(str(path), file_format))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

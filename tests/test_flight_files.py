@@ -65,6 +65,7 @@ def test_the_audit_lists_files_without_rows_and_loading_warns(spark, tmp_path, c
     assert delivery.flights().count() == 3
     assert "partial.csv lacks the columns fl_date,dest" in caplog.text
     assert "Skipping header_only.csv" in caplog.text
+    assert "Skipping zero_bytes.csv" in caplog.text
     assert "complete.csv" not in caplog.text
 
 

@@ -51,9 +51,10 @@ def test_medians_are_exact(spark):
 def test_first_rows_equal_a_sort_and_limit(spark, limit, max_sorted_rows):
     rng = random.Random(3)
     days = [date(2025, 1, 3), date(2025, 1, 2), date(25, 1, 1)]
-    rows = [(rng.choice(days), rng.choice("aBÖ"), rng.random() < 0.5) for _ in range(200)]
+    codes = [None, "B", "a", "Ö"]
+    rows = [(rng.choice(days), rng.choice(codes), rng.random() < 0.5) for _ in range(200)]
     rows += [(days[1], "a", True)] * 100
     keys = [SortKey("day", descending=True), SortKey("code"), SortKey("flag")]
     table = frame(spark, rows, "day date, code string, flag boolean")
-    wanted = sorted(rows, key=lambda row: (-row[0].toordinal(), *row[1:]))[:limit]
-    assert_same_rows(first_rows(table, keys, limit, max_sorted_rows), wanted)
+    wanted = sorted(rows, key=lambda row: (days.index(row[0]), codes.index(row[1]), row[2]))
+    assert_same_rows(first_rows(table, keys, limit, max_sorted_rows), wanted[:limit])
