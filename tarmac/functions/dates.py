@@ -13,9 +13,9 @@ def literal(value: object) -> Column:
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The Gregorian date with these parts, or null if there is none, as for 30 February."""
-    first_of_month = F.make_date(_within(year, 1, 9999), _within(month, 1, 12), F.lit(1))
-    counted_on = F.date_add(first_of_month, _within(day, 1, 31) - 1)
-    return F.when(F.dayofmonth(counted_on) == day, counted_on)
+    # make_date raises on such parts, and the optimizer may remove a condition that guards it.
+    text = F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day)
+    return F.when(year.between(1, 9999), text.try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:
@@ -42,7 +42,3 @@ def clock_hour(hhmm: Column) -> Column:
 def minute_of_day(hhmm: Column) -> Column:
     """Minutes since midnight of an HHMM time, or null if no clock shows it."""
     return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60), clock_hour(hhmm) * 60 + hhmm % 100)
-
-
-def _within(value: Column, lowest: int, highest: int) -> Column:
-    return F.when(value.between(lowest, highest), value)

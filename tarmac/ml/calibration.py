@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tarmac.joins import broadcast_if_small
 from tarmac.ml.frame import PROBABILITY, is_delayed
 from tarmac.ml.metrics import score_counts
 from tarmac.operators.ordering import BAND, band_count, with_bands
-from tarmac.runtime import broadcast_if_small, collect_summary, materialize, small_frame
+from tarmac.runtime import collect_summary, materialize, small_frame
 from tarmac.schemas import DOUBLE, LONG, STRING, record
 
 MAX_NEWTON_PASSES = 200

@@ -14,9 +14,10 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.joins import look_up
 from tarmac.ml.frame import CODE_FEATURES, NUMERIC_FEATURES
 from tarmac.operators.ordering import BAND, exact_medians, running_totals
-from tarmac.runtime import broadcast_if_small, materialize, small_frame
+from tarmac.runtime import materialize, small_frame
 from tarmac.schemas import INT, LONG, STRING, record
 from tarmac.sources.storage import Folder
 
@@ -213,7 +214,7 @@ class Preparation:
             lookup = self.vocabulary.where(F.col("feature") == feature).select(
                 F.col("category").alias(feature), F.col("slot_index").alias(_slot_column(feature))
             )
-            rows = rows.join(broadcast_if_small(lookup, codes), feature, "left")
+            rows = look_up(rows, lookup, [feature], codes)
         return rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.runtime import broadcast_if_small
+from tarmac.joins import look_up
 from tarmac.schemas import FLIGHT_FEATURES, WEATHER_KEY, WEATHER_MEASURES
 
 DEPARTURE_KEY = ("origin", "flight_date", "dep_hour")
@@ -20,14 +20,11 @@ def route() -> Column:
 def join_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the origin's weather in the scheduled departure hour, and ``has_weather``.
 
-    The weather key is unique, so every flight comes out exactly once. Weather grows with the
-    stations and the years, so it is broadcast only while a count shows it to be small. Beyond that
-    both sides shuffle on airport and hour, which spreads a hub over all tasks, and adaptive
-    execution splits any single hour that is still too large.
+    The weather key is unique, so every flight comes out exactly once.
     """
     at_departure = weather.withColumnsRenamed(dict(zip(WEATHER_KEY, DEPARTURE_KEY, strict=True)))
-    observed = broadcast_if_small(at_departure.withColumn("has_weather", F.lit(True)))
-    return flights.join(observed, list(DEPARTURE_KEY), "left").fillna({"has_weather": False})
+    observed = at_departure.withColumn("has_weather", F.lit(True))
+    return look_up(flights, observed, DEPARTURE_KEY).fillna({"has_weather": False})
 
 
 def build_features(clean: DataFrame, weather: DataFrame) -> DataFrame:

@@ -111,37 +111,37 @@ def first_rows(
 
     A plain sort and limit would send up to ``limit`` rows from every partition to one task. Here
     counts locate the key value at which the cut falls: rows before it pass through a filter, and
-    only the rows tied on it are sorted. While these are too many, the next key narrows them down.
+    only the rows tied on it are sorted. While these are too many, equal ones are merged and the
+    next key narrows the rest down.
     """
-    certain, tied, wanted = F.lit(False), F.lit(True), limit
+    taken, tied, wanted = [], rows.withColumn("_copies", F.lit(1).cast("long")), limit
     for key in keys:
-        cut = _value_at_rank(rows.where(tied), key, wanted)
+        per_value = tied.groupBy(key.name).agg(_all_copies(), F.count("*").alias("_entries"))
+        cut = _leading(per_value, [key], wanted).where("_holds_cut").first()
         if cut is None:
-            return rows.where(certain | tied) if limit > 0 else rows.limit(0)
-        certain |= tied & key.comes_before(literal(cut.value))
-        tied &= F.col(key.name).eqNullSafe(literal(cut.value))
-        wanted -= cut.rows_before
-        if cut.rows <= max_sorted_rows:
-            rest = rows.where(tied).orderBy([key.order() for key in keys]).limit(wanted)
+            return rows if limit > 0 else rows.limit(0)
+        value = literal(cut[key.name])
+        taken.append(tied.where(key.comes_before(value)))
+        tied, wanted = tied.where(F.col(key.name).eqNullSafe(value)), cut["_copies"]
+        if cut["_entries"] <= max_sorted_rows:
             break
-    else:
-        copies = F.explode(F.sequence(F.lit(1), F.lit(wanted)))
-        rest = rows.where(tied).distinct().withColumn("_copy", copies).drop("_copy")
-    return rows.where(certain).unionByName(rest)
-
-
-class _Cut(NamedTuple):
-    value: object
-    rows: int
-    rows_before: int
-
-
-def _value_at_rank(rows: DataFrame, key: SortKey, rank: int) -> _Cut | None:
-    """The key value of the row at ``rank``, counted from 1; none if there is no such row."""
-    counts = rows.groupBy(key.name).agg(F.count("*").alias("_rows"))
-    leading = counts.orderBy(key.order()).limit(rank)
-    reached = F.sum("_rows").over(Window.orderBy(key.order()))
-    ranges = leading.withColumn("_before", reached - F.col("_rows"))
-    holds_rank = F.lit(rank).between(F.col("_before") + 1, F.col("_before") + F.col("_rows"))
-    found = ranges.where(holds_rank).first()
-    return _Cut(*found) if found else None
+        tied = materialize(tied.groupBy(rows.columns).agg(_all_copies()))
+    counted = stack([*taken, _leading(tied, keys, wanted)])
+    return counted.select("*", F.explode(F.sequence(F.lit(1), "_copies"))).select(rows.columns)
+
+
+def _leading(counted: DataFrame, keys: Sequence[SortKey], wanted: int) -> DataFrame:
+    """The first entries that make up ``wanted`` copies, with the last one cut down to fit."""
+    order = [key.order() for key in keys]
+    reached = F.sum("_copies").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    fitting = F.least("_copies", wanted - reached + F.col("_copies"))
+    return (
+        counted.orderBy(order)
+        .limit(wanted)
+        .withColumns({"_copies": fitting, "_holds_cut": reached >= wanted})
+        .where(F.col("_copies") > 0)
+    )
+
+
+def _all_copies() -> Column:
+    return F.sum("_copies").alias("_copies")

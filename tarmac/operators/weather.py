@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.dates import month_start, months_spanned
 from tarmac.functions.ratios import percent
+from tarmac.joins import broadcast_if_small
 from tarmac.operators.features import join_weather
-from tarmac.runtime import broadcast_if_small
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, WEATHER_KEY, WEATHER_MEASURES, record
 
 # The weather service's name for each of our measures.

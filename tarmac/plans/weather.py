@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import month_start
+from tarmac.joins import broadcast_if_small
 from tarmac.operators.weather import (
     AIRPORT_MONTH,
     hourly_weather,
@@ -17,7 +18,7 @@ from tarmac.operators.weather import (
     unseen_hours,
     without_stored_months,
 )
-from tarmac.runtime import broadcast_if_small, materialize
+from tarmac.runtime import materialize
 from tarmac.sources.tables import Batch, Table, months_in
 from tarmac.sources.weather_pages import page_records
 

@@ -19,7 +19,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 200_000
 
 _shared_folder_lock = threading.Lock()
@@ -65,16 +64,6 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Have a narrow lookup broadcast if its rows are few, and sort-merge joined otherwise.
-
-    The rows are counted unless their number is given. Spark itself would go by file size, and a
-    few megabytes of well-compressed Parquet can hold many millions of rows.
-    """
-    row_count = lookup.count() if row_count is None else row_count
-    return lookup.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
-
-
 def collect_summary(summary: DataFrame, what: str) -> list[Row]:
     """Fetch an aggregate with one row per model, month or the like, and fail if it is not small."""
     rows = summary.repartition(1).take(MAX_COLLECTED_ROWS + 1)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import finite, parse_decimal, parse_flight_date, whole
-from tarmac.runtime import broadcast_if_small, empty_frame, materialize, small_frame
+from tarmac.joins import look_up
+from tarmac.runtime import empty_frame, materialize, small_frame
 from tarmac.schemas import DATE, DOUBLE, FLIGHTS_RAW, FLIGHTS_RAW_BY_FILE, INT, STRING, record
 
 log = logging.getLogger(__name__)
@@ -76,8 +77,8 @@ class FlightDelivery:
         fields = lines.select(
             F.col("_metadata.file_path").alias("path"), F.array(by_position.names).alias("fields")
         )
-        layouts = broadcast_if_small(loadable.withColumn("file_name", _file_name()), files)
-        return _typed_columns(fields.join(layouts, "path"))
+        placed = look_up(fields, loadable.withColumn("file_name", _file_name()), ["path"], files)
+        return _typed_columns(placed.where(F.col("positions").isNotNull()))
 
     @cached_property
     def _layouts(self) -> DataFrame:

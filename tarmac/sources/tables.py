@@ -130,11 +130,11 @@ class Table:
         if self.monthly_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers each month into few files, and splits a month too large for a task.
+        # Rebalancing gathers each day into few files, and splits a day too large for a task.
         # The writer sorts by month anyway; adding the day lets date filters skip row groups.
         (
             rows.withColumn(_MONTH_FOLDER, month_start(self.monthly_by))
-            .hint("rebalance", _MONTH_FOLDER)
+            .hint("rebalance", self.monthly_by)
             .sortWithinPartitions(_MONTH_FOLDER, self.monthly_by)
             .write.partitionBy(_MONTH_FOLDER)
             .parquet(target)

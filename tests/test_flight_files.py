@@ -79,7 +79,7 @@ def test_a_file_split_across_tasks_has_one_header(spark, tmp_path, monkeypatch):
     rows = [(number, f"A{number}") for number in range(3000)]
     text = "dep_time,origin\n" + "".join(f"{number},{code}\n" for number, code in rows)
     folder = write_files(tmp_path, {"large.csv": text})
-    monkeypatch.setattr("tarmac.runtime.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tarmac.joins.MAX_BROADCAST_ROWS", 0)
     with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         delivery = FlightDelivery.in_folder(spark, folder)
         assert_same_rows(delivery.flights().select("dep_time", "origin"), rows)

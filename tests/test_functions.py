@@ -64,8 +64,8 @@ def test_dates_from_parts_agree_with_the_calendar(spark):
     cases = {
         (year, month, day): real_date(year, month, day)
         for year in (None, 0, 1, 1900, 2000, 2024, 2025, 9999, 10_000)
-        for month in (None, 0, 2, 4, 12, 13)
-        for day in (None, -(2**31), 0, 1, 28, 29, 30, 31, 32)
+        for month in (None, -1, 0, 2, 4, 12, 13, 101)
+        for day in (None, -(2**31), -1, 0, 1, 28, 29, 30, 31, 32)
     }
     check(spark, dates.date_from_parts, "y int, m int, d int", cases)
 

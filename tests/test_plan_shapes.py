@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac import runtime
-from tarmac.operators.features import join_weather
+from tarmac import joins, runtime
 from tarmac.queries import dashboard, evaluation, loading, reports, weather
 from tarmac.queries.inputs import Inputs
-from tests.helpers import settings_changed
+from tests.helpers import assert_same_rows, expected, settings_changed
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -71,25 +70,27 @@ def test_curves_never_pass_through_one_partition(spark, data_dir):
     assert "SinglePartition" not in executed_plan(evaluation.roc_curve(spark, data_dir))
 
 
-def test_large_weather_is_not_broadcast_and_a_hot_hour_is_split(spark, data_dir, monkeypatch):
+def test_only_small_weather_is_broadcast(spark, data_dir, monkeypatch):
     inputs = Inputs(spark, data_dir)
     assert "BroadcastHashJoin" in executed_plan(inputs.flight_features())
 
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 1000)
-    flights = spark.range(0, 60_000, numPartitions=8).select(
-        "id",
-        F.when(F.col("id") % 2 == 0, "HUB").otherwise(F.col("id").cast("string")).alias("origin"),
-        F.to_date(F.lit("2025-01-06")).alias("flight_date"),
-        F.lit(9).alias("dep_hour"),
-    )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings_changed(spark, scaled_down):
-        plan = executed_plan(join_weather(flights, inputs.table("airport_weather")))
-    assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    features = inputs.flight_features()
+    assert "Broadcast" not in executed_plan(features)
+    assert_same_rows(features, expected("rebuild_flight_features", data_dir))
+
+
+def test_the_rows_of_a_hot_key_never_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, -1).when(number > 2, number)
+    rows = spark.range(0, 60_000, numPartitions=8).select("id", key.alias("key"))
+    lookup = spark.range(30_000).select(number.alias("key"), (number * 2).alias("value"))
+
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = joins.look_up(rows, lookup, ["key"])
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        assert max(joined.rdd.glom().map(len).collect()) < 6_000
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):

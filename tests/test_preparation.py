@@ -38,7 +38,7 @@ def test_class_weights():
 def test_a_saved_preparation_tells_frequent_rare_and_unseen_codes_apart(
     spark, tmp_path, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr("tarmac.runtime.MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr("tarmac.joins.MAX_BROADCAST_ROWS", broadcast_limit)
     train = [feature_row(origin="ZZZ")] * 50 + [feature_row(origin="AAA", dep_hour=20)] * 49
     Preparation.fit(modelled(spark, [*train, feature_row(origin="it's")])).save(str(tmp_path))
     saved = Preparation.load(spark, str(tmp_path))
