@@ -90,7 +90,7 @@ class ScoreCurve:
         best = self._totals(_best_cut(min_recall).alias("cut")).where(_has_both_classes())
         return best.select("*", "cut.*").select(*self._by, *_sweep_point())
 
-    def metrics_at(self, threshold: float | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    def metrics_at(self, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Confusion counts, accuracy, precision, recall, F1 and ROC AUC at a given threshold."""
         return self.metrics_by_cut({"fixed": threshold}).drop("cut")
 
@@ -100,14 +100,14 @@ class ScoreCurve:
         return tuned.where(F.col("roc_auc").isNotNull()).drop("cut")
 
     def metrics_by_cut(
-        self, cuts: dict[str, float | Column | None], min_recall: float = MIN_RECALL
+        self, cuts: dict[str, float | None], min_recall: float = MIN_RECALL
     ) -> DataFrame:
         """The metrics at several named thresholds, one row per group and ``cut``.
 
         ``None`` stands for the group's best threshold, or the default if it lacks a class.
         """
 
-        def counts_at(threshold: float | Column | None) -> Column:
+        def counts_at(threshold: float | None) -> Column:
             if threshold is None:
                 return F.coalesce(_best_cut(min_recall), _fixed_cut(DEFAULT_THRESHOLD))
             return _fixed_cut(threshold)
@@ -270,7 +270,7 @@ def _pr_area() -> Column:
     return F.try_divide(F.sum(mean_height * delayed), F.sum(delayed))
 
 
-def _fixed_cut(threshold: float | Column) -> Column:
+def _fixed_cut(threshold: float) -> Column:
     flagged = (F.col("threshold") >= threshold).cast("long")
     return F.struct(
         F.lit(threshold).cast("double").alias("threshold"),

@@ -2,8 +2,9 @@
 
 Flight records carry no tail number, so which aircraft flew on has to be inferred. A departure that
 blames a late aircraft is paired with the late arrival of the same airline at that airport that
-came in most recently and is not yet spoken for. Pairs that the schedule rules out are discarded.
-An aircraft flies one leg at a time, so the pairs form simple chains.
+came in most recently and is not yet spoken for. A pair is discarded if the schedule rules it out,
+or if more minutes are blamed than the arrival was late. An aircraft flies one leg at a time, so the
+pairs form simple chains.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -102,13 +103,14 @@ def _turnarounds(flights: DataFrame, min_turnaround: int, max_turnaround: int) -
         "minute", F.desc("change")
     )
     paired = movements.withColumn(
-        "inbound", F.lag(F.struct("flight", "minute", "due")).over(same_height)
+        "inbound", F.lag(F.struct("flight", "minute", "due", "lateness")).over(same_height)
     )
     on_ground = F.col("minute") - F.col("inbound.minute") + min_turnaround
     return paired.where(
         (F.col("change") < 0)
         & (on_ground <= max_turnaround)
         & (F.col("inbound.due") <= F.col("due"))
+        & (F.col("inbound.lateness") >= F.col("lateness"))
         & (F.col("inbound.flight.crs_dep_time") < F.col("flight.crs_dep_time"))
     ).select(
         *_AIRLINE_DAY,
@@ -125,6 +127,7 @@ def _ground_movements(flights: DataFrame, min_turnaround: int) -> DataFrame:
             "airport": F.col("flight.dest"),
             "due": F.col("due_in"),
             "minute": F.rint(F.col("due_in") + F.col("arr_delay")) + min_turnaround,
+            "lateness": F.col("arr_delay"),
             "change": F.lit(1),
         }
     )
@@ -133,10 +136,11 @@ def _ground_movements(flights: DataFrame, min_turnaround: int) -> DataFrame:
             "airport": F.col("flight.origin"),
             "due": F.col("due_out"),
             "minute": F.rint(F.col("due_out") + F.col("dep_delay")),
+            "lateness": F.col("late_aircraft_delay"),
             "change": F.lit(-1),
         }
     )
-    columns = [*_AIRLINE_DAY, "airport", "minute", "change", "flight", "due"]
+    columns = [*_AIRLINE_DAY, "airport", "minute", "change", "flight", "due", "lateness"]
     return ready.unionByName(leaving).select(columns).dropna(subset="minute")
 
 

@@ -8,36 +8,37 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import month_start
 from tarmac.operators import cleaning, quality
 from tarmac.operators.features import build_features
+from tarmac.runtime import empty_frame
 from tarmac.sources.flight_files import FlightDelivery
 from tarmac.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
 
-def ingest(folder: str, landing: Table, batch: Batch | None = None, repair: bool = False) -> None:
-    """Append a folder of CSV files to the landing table, as they are and without deduplication.
+def ingest(
+    folder: str, landing: Table, batch: Batch | None = None, *, repair: bool = False
+) -> DataFrame:
+    """Append a folder of CSV files to the landing table, and return the rows that this added.
 
-    With ``repair``, missing dates are recovered on the way in, which saves rewriting the table.
+    Nothing is validated or deduplicated. With ``repair``, missing dates are recovered on the way
+    in, which saves rewriting the table afterwards.
     """
     if landing.has(batch):
         log.info("%s is already loaded", batch)
-        return
+        return empty_frame(landing.spark, landing.schema)
     flights = FlightDelivery.in_folder(landing.spark, folder).flights()
-    landing.append(cleaning.repair_dates(flights) if repair else flights, batch)
+    return landing.append(cleaning.repair_dates(flights) if repair else flights, batch)
 
 
 def append_delivery(folder: str, landing: Table, batch: Batch | None = None) -> DataFrame:
     """:func:`ingest` a delivery, and count each month's landing rows before and after."""
-    before = landing.read()
-    ingest(folder, landing, batch)
-    states = before.select("fl_date", F.lit(False).alias("is_after")).union(
-        landing.read().select("fl_date", F.lit(True))
-    )
-    rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
-    return states.groupBy(month_start("fl_date")).agg(
-        rows_before.alias("rows_before"),
-        (rows_after - rows_before).alias("rows_added"),
-        rows_after.alias("rows_after"),
+    before = landing.read().withColumn("is_added", F.lit(False))
+    added = ingest(folder, landing, batch).withColumn("is_added", F.lit(True))
+    months = before.unionByName(added).groupBy(month_start("fl_date"))
+    return months.agg(
+        F.count_if(~F.col("is_added")).alias("rows_before"),
+        F.count_if("is_added").alias("rows_added"),
+        F.count("*").alias("rows_after"),
     )
 
 

@@ -44,15 +44,14 @@ def build_warehouse(warehouse: Warehouse, source: LoadInput) -> DataFrame:
 
 def load_stages(warehouse: Warehouse, source: LoadInput) -> dict[str, Stage]:
     """The stages from empty tables to the feature table."""
-    raw, clean, weather = warehouse.raw, warehouse.clean, warehouse.weather
+    folder, raw, clean = source.flight_folder, warehouse.raw, warehouse.clean
+    weather, features = warehouse.weather, warehouse.features
     return {
         "create tables": lambda _: warehouse.create_empty(),
-        "ingest and repair": lambda batch: flights.ingest(source.flight_folder, raw, batch, True),
+        "ingest and repair": lambda batch: flights.ingest(folder, raw, batch, repair=True),
         "clean": lambda _: flights.rebuild_clean(raw.read(), clean),
         "weather": lambda batch: load_weather(warehouse, source.weather, batch),
-        "features": lambda _: flights.rebuild_features(
-            clean.read(), weather.read(), warehouse.features
-        ),
+        "features": lambda _: flights.rebuild_features(clean.read(), weather.read(), features),
     }
 
 

@@ -78,10 +78,9 @@ def insert_new(incoming: DataFrame, weather: Table) -> DataFrame:
     Unlike :func:`backfill` this also closes gaps in months that already have rows.
     """
     incoming = materialize(incoming)
-    before, batch = weather.read(), weather.next_batch("inserted hours")
-    weather.append(unseen_hours(incoming, weather.read(months_in(incoming, "obs_date"))), batch)
-    added = weather.rows_of(batch).withColumn("is_new", F.lit(True))
-    return before.withColumn("is_new", F.lit(False)).unionByName(added)
+    before = weather.read().withColumn("is_new", F.lit(False))
+    added = weather.append(unseen_hours(incoming, weather.read(months_in(incoming, "obs_date"))))
+    return before.unionByName(added.withColumn("is_new", F.lit(True)))
 
 
 def _warn_of_unknown_airports(served: DataFrame, airports: Sequence[str]) -> None:

@@ -42,7 +42,10 @@ class FlightDelivery:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "FlightDelivery":
-        """The files named ``*.csv`` in a folder. It is an error if there are none."""
+        """The files named ``*.csv`` in a folder. It is an error if there are none.
+
+        As everywhere in Spark, a file whose name starts with ``.`` or ``_`` is hidden.
+        """
         try:
             return cls(spark, [f"{folder}/{CSV_FILES}"])
         except AnalysisException as error:
@@ -65,20 +68,25 @@ class FlightDelivery:
         """One typed landing row per data line, with its ``file_name``. Warns of flawed files."""
         self._warn_of_flaws()
         last_position = F.array_max("positions")
-        loadable = self._layouts.where(last_position > 0).select("path", "positions")
-        files, width = loadable.agg(F.count("*"), F.max(last_position)).first()
+        loadable = self._layouts.where(last_position > 0)
+        sizes = loadable.agg(F.count("*"), F.max(last_position), F.max("longest_line"))
+        files, width, longest_line = sizes.first()
         if not files:
             return empty_frame(self._spark, FLIGHTS_RAW_BY_FILE)
 
+        layouts = loadable.select("path", "positions", _file_name().alias("file_name"))
+        placed = look_up(self._fields(width, longest_line), layouts, ["path"], files)
+        return _typed_columns(placed.where(F.col("positions").isNotNull()))
+
+    def _fields(self, width: int, longest_line: int) -> DataFrame:
+        """The ``path`` and the first ``width`` ``fields`` of every data line."""
         by_position = record(**{f"field_{index}": STRING for index in range(width)})
-        lines = self._spark.read.schema(by_position).csv(
-            self._patterns, header=True, escape='"', recursiveFileLookup=True
-        )
-        fields = lines.select(
+        # Without room for them, one line with thousands of surplus fields would fail the read.
+        reader = self._spark.read.schema(by_position).option("maxColumns", longest_line + 1)
+        lines = reader.csv(self._patterns, header=True, escape='"', recursiveFileLookup=True)
+        return lines.select(
             F.col("_metadata.file_path").alias("path"), F.array(by_position.names).alias("fields")
         )
-        placed = look_up(fields, loadable.withColumn("file_name", _file_name()), ["path"], files)
-        return _typed_columns(placed.where(F.col("positions").isNotNull()))
 
     @cached_property
     def _layouts(self) -> DataFrame:
@@ -94,12 +102,17 @@ class FlightDelivery:
         files = lines.groupBy("path").agg(
             F.min_by(line, F.when(in_first_block, F.col("read_order"))).alias("header"),
             F.count_if(_is_filled(line)).alias("filled_lines"),
+            F.max(F.octet_length(line)).alias("longest_line"),
         )
-        named = files.withColumn("names", column_names(F.col("header")))
+        header = F.col("header")
         positions = F.transform(F.lit(FLIGHTS_RAW.names), lambda n: F.array_position("names", n))
-        data_rows = F.col("filled_lines") - _is_filled(F.col("header")).cast("long")
-        layouts = named.select("path", positions.cast("array<int>"), data_rows)
-        return materialize(layouts.toDF("path", "positions", "data_rows"))
+        layouts = files.withColumn("names", column_names(header)).select(
+            "path",
+            positions.cast("array<int>").alias("positions"),
+            (F.col("filled_lines") - _is_filled(header).cast("long")).alias("data_rows"),
+            "longest_line",
+        )
+        return materialize(layouts)
 
     def _warn_of_flaws(self) -> None:
         flawed = self.audit().where(F.col("is_skipped") | (F.col("missing_columns") != ""))

@@ -5,15 +5,21 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES_PER_PART = 1_000_000
+from tarmac.runtime import shuffle_width
 
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Add the files archived as ``(file_name, line_no, line_text)`` rows to a delivery folder.
 
     A file is written in parts that each repeat its header, so one task never has to write a
     whole large file.
     """
+    if lines_per_part is None:
+        share = lines.count() // (4 * shuffle_width(lines.sparkSession))
+        lines_per_part = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     openings = parted.groupBy("file_name", "part").agg(
         F.min(F.struct("line_no", "line_text")).alias("opening")

@@ -63,19 +63,14 @@ class Table:
         """Whether this batch, or a later one of its source, is already stored."""
         return _is_stored(batch, self._current()[1])
 
-    def next_batch(self, source: str) -> Batch:
-        """The batch that follows the latest stored one of ``source``."""
-        latest = self._current()[1]["batches"].get(source)
-        return Batch(source, latest["number"] + 1 if latest else 0)
-
     def rows_of(self, batch: Batch) -> DataFrame:
         """The rows written by the latest batch of this batch's source."""
         folder = self._current()[1]["batches"][batch.source]["folder"]
         return self._scan([f"{self.path}/{folder}"])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows by column name without touching the stored ones."""
-        self._write(rows, batch, supersedes=lambda folder: False)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows by column name without touching the stored ones, and read back those added."""
+        return self._scan(self._write(rows, batch, supersedes=lambda folder: False))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap all stored rows for ``rows``."""
@@ -113,10 +108,11 @@ class Table:
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, supersedes: Callable[[str], bool]
-    ) -> None:
+    ) -> list[str]:
+        """Store rows in place of the superseded folders, and return the new folders."""
         number, version = self._current()
         if _is_stored(batch, version):
-            return
+            return []
         name = f"write-{number + 1}-{uuid.uuid4().hex[:12]}"
         kept = [folder for folder in version["folders"] if not supersedes(folder)]
         written = self._write_parquet(conform(rows, self.schema), name)
@@ -124,6 +120,7 @@ class Table:
         if batch:
             batches[batch.source] = {"number": batch.number, "folder": name}
         self._versions.publish(number + 1, self._version(kept + written, batches))
+        return [f"{self.path}/{folder}" for folder in written]
 
     def _write_parquet(self, rows: DataFrame, name: str) -> list[str]:
         target = f"{self.path}/{name}"

@@ -34,6 +34,7 @@ def test_a_delay_is_followed_through_the_day(spark):
         leg("A", "J", 1900, 2000, 20.0, 20.0),
         leg("X", "Y", 2300, 500, 60.0),
         leg("Y", "Z", 600, 700, 30.0, 30.0),
+        leg("Z", "X", 745, 900, 90.0, 90.0),
     ]
     cascades = traced(spark, chain + bystanders)
     assert_same_rows(
@@ -61,7 +62,7 @@ def test_pairing_agrees_with_a_plain_stack(spark):
     flights = {
         (rng.randrange(300, 1200, 10), *rng.sample("ABC", 2)): (
             float(rng.randrange(0, 100, 5)),
-            rng.choice([0.0, 20.0, 20.0]),
+            rng.choice([0.0, 20.0, 40.0]),
         )
         for _ in range(200)
     }
@@ -78,7 +79,8 @@ def test_pairing_agrees_with_a_plain_stack(spark):
             waiting[airport].append((minute - 15, flight))
         elif waiting[airport]:
             landed, inbound = waiting[airport].pop()
-            if minute - landed <= 180 and inbound[0] + 60 <= flight[0]:
+            was_late_enough = flights[inbound][0] >= flights[flight][1]
+            if was_late_enough and minute - landed <= 180 and inbound[0] + 60 <= flight[0]:
                 inbound_of[flight] = inbound
 
     wanted = []

@@ -1,5 +1,7 @@
 """All CSV texts here are made up for the tests, including the deliberately malformed ones."""
 
+import csv
+import io
 import random
 from datetime import date
 
@@ -44,6 +46,26 @@ def test_quotes_missing_values_and_ragged_lines(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_a_trip_through_a_csv_writer(spark, tmp_path, quoting):
+    rng = random.Random(4)
+
+    def any_text() -> str:
+        return "".join(rng.choices(',,"""\\# \tab;\'Ö✈', k=rng.randrange(5)))
+
+    rows, text = [(any_text(), any_text(), any_text()) for _ in range(5000)], io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([("origin", "remarks", "dest"), *rows])
+    delivery = FlightDelivery.in_folder(spark, write_files(tmp_path, {"a.csv": text.getvalue()}))
+    wanted = [(origin or None, dest or None) for origin, _, dest in rows]
+    assert_same_rows(delivery.flights().select("origin", "dest"), wanted)
+
+
+def test_a_line_may_have_any_number_of_surplus_fields(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "origin,dest\nAAA,BBB" + ",x" * 50_000})
+    flights = FlightDelivery.in_folder(spark, folder).flights()
+    assert_same_rows(flights.select("origin", "dest"), [("AAA", "BBB")])
+
+
 def test_the_audit_lists_files_without_rows_and_loading_warns(spark, tmp_path, caplog):
     complete = ",".join(FLIGHTS_RAW.names)
     files = {

@@ -55,11 +55,10 @@ def test_a_failed_write_leaves_the_previous_rows(spark, table):
 
 def test_a_batch_is_stored_once(spark, table):
     batches = [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)]
-    for n, batch in enumerate(batches):
-        table.append(frame(spark, [(JANUARY, n)], SCHEMA), batch)
+    added = [table.append(frame(spark, [(JANUARY, n)], SCHEMA), b) for n, b in enumerate(batches)]
+    assert [rows.count() for rows in added] == [1, 1, 0, 0, 1]
     assert_same_rows(table.read().select("n"), [(0,), (1,), (4,)])
     assert_same_rows(table.rows_of(Batch("a", 1)), [(JANUARY, 1)])
-    assert table.next_batch("a") == Batch("a", 2)
 
     table.clear()
     assert table.read().isEmpty() and not table.has(Batch("a"))
