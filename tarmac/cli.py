@@ -1,4 +1,4 @@
-"""The batch jobs as commands: ``python -m tarmac WAREHOUSE COMMAND``, or via spark-submit."""
+"""The jobs as commands: ``python -m tarmac WAREHOUSE COMMAND``, or via spark-submit."""
 
 import argparse
 import logging
@@ -18,6 +18,8 @@ from tarmac.schemas import DASHBOARD_AIRPORTS
 from tarmac.sources.flight_files import FlightDelivery
 from tarmac.sources.tables import Batch
 from tarmac.sources.warehouse import Warehouse
+from tarmac.streaming.batches import Progress
+from tarmac.streaming.flights import load_files
 
 _ARGUMENTS = {
     "folder": {"help": "folder of flight CSV files"},
@@ -30,6 +32,8 @@ _ARGUMENTS = {
     "--end": {"type": date.fromisoformat, "help": "load weather up to this day"},
     "--airports": {"nargs": "+", "default": (), "help": "load weather for these airports only"},
     "--shown-airports": {"help": "Parquet table of the airports that each sheet may show"},
+    "--database": {"help": "catalog database in which to keep views of the results"},
+    "--interval": {"help": 'keep watching at this interval, such as "5 minutes"'},
     "--models": {"nargs": "+", "choices": MODEL_KINDS, "default": list(MODEL_KINDS)},
     "--sample-size": {"type": int, "help": "use this many flights instead of all"},
     "--limit": {"type": int, "default": RECENT_FLIGHTS, "help": "how many flights to score"},
@@ -58,6 +62,11 @@ class Commands:
         batch = Batch(self.options.delivery) if self.options.delivery else None
         return flights.append_delivery(self.options.folder, self.tables.raw, batch)
 
+    def watch(self) -> None:
+        """Append the CSV files that have appeared in a folder since the last look."""
+        progress = Progress(self._path("_watch"), self.options.interval)
+        load_files(self.options.folder, self.tables.raw, progress).awaitTermination()
+
     def diagnose(self) -> DataFrame:
         """Count the landing rows that pass each cleaning rule."""
         return flights.diagnose(self.tables.raw.read())
@@ -97,14 +106,15 @@ class Commands:
 
     def reports(self) -> DataFrame:
         """Publish the ten standard reports."""
-        return publishing.publish_reports(self.tables.features.read(), self._path("reports"))
+        features, database = self.tables.features.read(), self.options.database
+        return publishing.publish_reports(features, self._path("reports"), database)
 
     def dashboard(self) -> None:
         """Refresh the dashboard's data."""
-        path = self.options.shown_airports
+        path, target = self.options.shown_airports, self._path("dashboard")
         shown = self.spark.read.schema(DASHBOARD_AIRPORTS).parquet(path) if path else None
         features, predictions = self.tables.features.read(), self.tables.predictions.read()
-        publishing.refresh_dashboard(features, predictions, shown, self._path("dashboard"))
+        publishing.refresh_dashboard(features, predictions, shown, target, self.options.database)
 
     def train(self) -> DataFrame:
         """Compare the models and save the best."""
@@ -155,6 +165,7 @@ _COMMAND_ARGUMENTS = {
     Commands.create_tables: (),
     Commands.audit: ("folder",),
     Commands.ingest: ("folder", "--delivery"),
+    Commands.watch: ("folder", "--interval"),
     Commands.diagnose: (),
     Commands.repair: (),
     Commands.clean: (),
@@ -163,8 +174,8 @@ _COMMAND_ARGUMENTS = {
     Commands.build: ("folder", *_WEATHER),
     Commands.refresh: ("folder", "delivery", *_WEATHER),
     Commands.sql: ("statement_file",),
-    Commands.reports: (),
-    Commands.dashboard: ("--shown-airports",),
+    Commands.reports: ("--database",),
+    Commands.dashboard: ("--shown-airports", "--database"),
     Commands.train: ("--models", "--sample-size"),
     Commands.evaluate: ("--sample-size",),
     Commands.review: ("--sample-size",),

@@ -1,6 +1,7 @@
 """The three delay classifiers, fitted by MLlib on class-balanced training rows."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,8 +30,7 @@ _CLASS_PROBABILITIES = "_class_probabilities"
 # MLlib takes split candidates from maxBins squared rows, which should include the small airports.
 _TREE_SETTINGS = {"seed": SEED, "maxBins": 256, "checkpointInterval": 5}
 
-# A fit makes up to thousands of passes, so its tasks should be even, few and still fit in memory.
-_MIN_ROWS_PER_TASK = 5_000
+# MLlib caches a task's rows at a few kilobytes each.
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -55,15 +55,18 @@ def _boosted_trees(training_rows: int) -> Estimator:
 
 
 class ModelKind(NamedTuple):
+    """How to fit one kind of model. The cheaper its passes, the more rows make a task worth it."""
+
     estimator: Callable[[int], Estimator]
     class_weight: Callable[[ClassCounts, bool], float]
+    min_rows_per_task: int
 
 
 # In the order in which they win a tie.
 MODEL_KINDS = {
-    LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight),
-    FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight),
-    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight),
+    LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight, 100_000),
+    FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
+    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000),
 }
 
 
@@ -106,7 +109,9 @@ class TrainingSet:
             raise MissingClassError(f"Cannot fit a classifier on {self.classes}")
         self.preparation = Preparation.fit(train)
         inputs = train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL)
-        spread = inputs.repartition(_task_count(train.sparkSession, self.classes.total))
+        # A fit makes up to thousands of passes, which repays one shuffle into even tasks.
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        spread = inputs.repartition(max(cores, self.classes.total // _MAX_ROWS_PER_TASK))
         self._vectors = materialize(self.preparation.with_vector(spread).select(VECTOR, LABEL))
 
     def fit(self, name: str, balanced: bool = True, **mllib_params: object) -> DelayModel:
@@ -118,10 +123,6 @@ class TrainingSet:
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
         estimator = kind.estimator(self.classes.total).setProbabilityCol(_CLASS_PROBABILITIES)
         estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT, **mllib_params)
-        classifier = estimator.fit(self._vectors.withColumn(_WEIGHT, weight))
+        tasks = math.ceil(self.classes.total / kind.min_rows_per_task)
+        classifier = estimator.fit(self._vectors.coalesce(tasks).withColumn(_WEIGHT, weight))
         return DelayModel(name, self.preparation, classifier)
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worth_using = min(rows // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return max(1, worth_using, rows // _MAX_ROWS_PER_TASK)

@@ -35,6 +35,12 @@ def airline_scorecard(flights: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delay_by_airline(flights: DataFrame) -> DataFrame:
+    """Airlines by their total arrival delay, which follows their size; the mean does not."""
+    delays = airline_scorecard(flights).select("airline", "sum_arr_delay", "avg_arr_delay")
+    return delays.orderBy(F.desc("sum_arr_delay"), "airline")
+
+
 def delay_causes(flights: DataFrame) -> DataFrame:
     """Unrounded minutes per cause with the cause's ``display_order``."""
     position = F.array_position(F.lit(list(CAUSE_DISPLAY_ORDER)), F.col("delay_cause"))

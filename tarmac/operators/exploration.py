@@ -25,8 +25,9 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def airline_rates(flights: DataFrame) -> DataFrame:
-    """Every airline's delay rate."""
-    return summarize(flights, "airline").select("airline", "total_flights", delay_rate_pct())
+    """Every airline's delay rate, worst first."""
+    rates = _profile(flights, "airline").drop("avg_arr_delay")
+    return rates.orderBy(F.desc("delay_rate_pct"), "airline")
 
 
 def worst_busy_airports(flights: DataFrame, min_flights: int = 1000, count: int = 20) -> DataFrame:
@@ -41,7 +42,12 @@ def worst_busy_routes(flights: DataFrame, min_flights: int = 100, count: int = 2
 
 def hourly_profile(flights: DataFrame) -> DataFrame:
     """The delay rate and mean arrival delay of each scheduled departure hour."""
-    return _profile(flights, "dep_hour")
+    return _profile(flights, "dep_hour").orderBy("dep_hour")
+
+
+def cause_totals(flights: DataFrame) -> DataFrame:
+    """The delay minutes of each cause, largest first."""
+    return minutes_by_cause(flights).orderBy(F.desc("total_minutes"), "delay_cause")
 
 
 def explore_delays(flights: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def explore_delays(flights: DataFrame) -> DataFrame:
         "airport": worst_busy_airports(routes),
         "hour": hourly_profile(schedule),
         "route": worst_busy_routes(routes),
-        "cause": minutes_by_cause(schedule),
+        "cause": cause_totals(schedule),
     }
     labelled = []
     for section, rows in sections.items():

@@ -11,16 +11,18 @@ from tarmac.runtime import run_side_by_side, stack
 from tarmac.sources.tables import publish
 
 
-def publish_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def publish_all(
+    results: Mapping[str, DataFrame], folder: str, database: str | None = None
+) -> dict[str, DataFrame]:
     """Replace one table per named result under ``folder``, and return them as read back."""
     spark = next(iter(results.values())).sparkSession
     stored = run_side_by_side(
-        spark, lambda name: publish(results[name], f"{folder}/{name}").read(), results
+        spark, lambda name: publish(results[name], f"{folder}/{name}", database).read(), results
     )
     return dict(zip(results, stored, strict=True))
 
 
-def publish_reports(flights: DataFrame, folder: str) -> DataFrame:
+def publish_reports(flights: DataFrame, folder: str, database: str | None = None) -> DataFrame:
     """Store the ten standard reports, and list each with its rows and the flights it covers."""
 
     def contents(name: str, report: DataFrame) -> DataFrame:
@@ -32,12 +34,16 @@ def publish_reports(flights: DataFrame, folder: str) -> DataFrame:
             covered.cast("long").alias("flights_covered"),
         )
 
-    published = publish_all(standard_reports(flights), folder)
+    published = publish_all(standard_reports(flights), folder, database)
     return stack(contents(name, report) for name, report in published.items())
 
 
 def refresh_dashboard(
-    flights: DataFrame, predictions: DataFrame, shown_airports: DataFrame | None, path: str
+    flights: DataFrame,
+    predictions: DataFrame,
+    shown_airports: DataFrame | None,
+    path: str,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace the dashboard's data. All sheets share one table, so they always change together."""
-    return publish(dashboard_sheets(flights, predictions, shown_airports), path).read()
+    return publish(dashboard_sheets(flights, predictions, shown_airports), path, database).read()

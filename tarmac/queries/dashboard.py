@@ -20,6 +20,16 @@ def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.airline_scorecard(Inputs(spark, data_dir).clean_flights())
 
 
+def arrival_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines by the total minutes that they arrive late, beside the mean per flight."""
+    return dashboard.arrival_delay_by_airline(Inputs(spark, data_dir).clean_flights())
+
+
+def dashboard_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay minutes of each cause with its place on the dashboard."""
+    return dashboard.delay_causes(Inputs(spark, data_dir).clean_flights())
+
+
 def worst_airline_and_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one airline and the one origin that are late most often."""
     return dashboard.worst_airline_and_airport(Inputs(spark, data_dir).clean_flights())

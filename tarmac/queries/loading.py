@@ -56,6 +56,11 @@ def repair_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.repair_dates(raw, new_warehouse(spark).raw)
 
 
+def filter_valid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing rows that pass every cleaning rule, still in their landing form."""
+    return cleaning.valid_flights(Inputs(spark, data_dir).table("flights_raw"))
+
+
 def rebuild_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid, non-diverted flights with their hours, flags and cause minutes."""
     raw = Inputs(spark, data_dir).table("flights_raw")

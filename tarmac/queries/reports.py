@@ -64,8 +64,33 @@ def publish_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_reports(flights, scratch_folder(spark, "reports"))
 
 
+def eda_airline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airline's unrounded delay rate."""
+    return exploration.airline_rates(Inputs(spark, data_dir).clean_flights())
+
+
+def eda_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most delayed origins with at least a thousand flights, unrounded."""
+    return exploration.worst_busy_airports(Inputs(spark, data_dir).clean_flights())
+
+
+def eda_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded delay rate and mean delay of each departure hour."""
+    return exploration.hourly_profile(Inputs(spark, data_dir).clean_flights())
+
+
+def eda_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded delay minutes of each cause."""
+    return exploration.cause_totals(Inputs(spark, data_dir).clean_flights())
+
+
+def eda_worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most delayed routes with at least a hundred flights, ranked before rounding."""
+    return exploration.worst_busy_routes(Inputs(spark, data_dir).clean_flights())
+
+
 def explore_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrounded summaries by airline, airport, hour, route and cause in one table."""
+    """The five exploratory summaries above in one table, from one scan."""
     return exploration.explore_delays(Inputs(spark, data_dir).clean_flights())
 
 

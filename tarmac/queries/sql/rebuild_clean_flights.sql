@@ -1,4 +1,4 @@
--- uses: repair_flight_dates
+-- uses: filter_valid_flights
 SELECT
     fl_date AS flight_date, year, month, day_of_month, day_of_week, op_unique_carrier, origin, dest,
     crs_dep_time, ifnull(crs_dep_time // 100, 0) AS dep_hour, dep_time, dep_delay,
@@ -7,7 +7,4 @@ SELECT
     ifnull(COLUMNS('^(carrier|weather|nas|security|late_aircraft)_delay$'), 0) AS "\0",
     (arr_delay >= 15) IS TRUE AS is_arrival_delayed,
     (dep_delay >= 15) IS TRUE AS is_departure_delayed
-FROM repair_flight_dates
-WHERE (diverted <> 0) IS NOT TRUE AND distance > 0
-    AND month BETWEEN 1 AND 12 AND day_of_week BETWEEN 1 AND 7
-    AND COLUMNS(['fl_date', 'op_unique_carrier', 'origin', 'dest']) IS NOT NULL
+FROM filter_valid_flights

@@ -40,6 +40,12 @@ def insert_new_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_new(hourly_weather(spark, data_dir), _stored_weather(Inputs(spark, data_dir)))
 
 
+def resolve_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports and stations that each backfill request covers."""
+    table = Inputs(spark, data_dir).table
+    return weather.requested_stations(table("weather_requests"), table("weather_stations"))
+
+
 def pending_weather_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-months that each backfill request still has to download."""
     table = Inputs(spark, data_dir).table

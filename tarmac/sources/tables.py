@@ -44,6 +44,7 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.schema = schema
         self.monthly_by = monthly_by
         self._versions = Versions(spark, f"{self.path}/_versions")
@@ -158,10 +159,19 @@ class Table:
         return {"schema": self.schema.jsonValue(), "folders": folders, "batches": batches}
 
 
-def publish(rows: DataFrame, path: str) -> Table:
-    """Replace the table at ``path`` by a result, which also declares its schema."""
+def publish(rows: DataFrame, path: str, database: str | None = None) -> Table:
+    """Replace the table at ``path`` by a result, which also declares its schema.
+
+    With a ``database``, a catalog view there, named like the folder, is pointed at the new rows.
+    That gives BI tools and other SQL clients a name that does not change.
+    """
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
+    if database:
+        (folder,), name = table.folders(), table.name
+        rows.sparkSession.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}`"
+        )
     return table
 
 

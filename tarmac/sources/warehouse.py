@@ -28,7 +28,7 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         """The five main tables under the names that SQL knows them by."""
         main = (self.raw, self.clean, self.weather, self.features, self.predictions)
-        return {table.path.rpartition("/")[2]: table for table in main}
+        return {table.name: table for table in main}
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}

@@ -89,6 +89,12 @@ def test_published_results_can_be_read_without_their_schema(spark, tmp_path):
         read_table(spark, tmp_path / "nothing")
 
 
+def test_a_catalog_view_follows_each_publication(spark, tmp_path):
+    for n in (1, 2):
+        publish(frame(spark, [(JANUARY, n)], SCHEMA), tmp_path / "latest_result", "default")
+        assert_same_rows(spark.table("default.latest_result"), [(JANUARY, n)])
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     versions = Versions(spark, tmp_path)
     for number in range(1, 12):

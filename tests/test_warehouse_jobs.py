@@ -111,6 +111,8 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, februa
         ["create-tables"],
         ["audit", folder],
         ["ingest", folder, "--delivery", "first"],
+        ["watch", folder],
+        ["watch", folder],
         ["diagnose"],
         ["repair"],
         ["clean"],
@@ -121,7 +123,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, februa
     ):
         main([root, *command])
     assert "wind 30.0" in capsys.readouterr().out
-    assert Warehouse(spark, root).features.read().count() == 4
+    assert Warehouse(spark, root).features.read().count() == 6
 
     with pytest.raises(SystemExit, match="needs --pages"):
         main([root, "weather", *weather])
