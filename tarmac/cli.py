@@ -201,6 +201,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tarmac").config("spark.ui.enabled", "false").getOrCreate()
+    # Spark would warn about every CSV header, because the files are read by position.
+    spark.sparkContext.setLogLevel("ERROR")
     try:
         result = options.method(Commands(spark, options))
     except (FileNotFoundError, MissingClassError) as error:

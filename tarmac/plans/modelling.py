@@ -106,7 +106,9 @@ def refresh_predictions(
     if flights.isEmpty():
         log.warning("Predictions are not refreshed: there is no flight to score")
     else:
-        predictions.replace(predict(flights, saved.model, saved.threshold()))
+        threshold = saved.threshold()
+        predictions.replace(predict(flights, saved.model, threshold))
+        log.info("Stored the predictions of %s at threshold %.4f", saved.model.name, threshold)
     return predictions.read()
 
 

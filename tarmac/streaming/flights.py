@@ -117,7 +117,8 @@ class DailyOriginDelays:
 class MonthlyAirlineRank:
     """The monthly airline ranking, published anew after every batch.
 
-    There are few airlines and months, so their running counts stay in Spark's state store.
+    There are few airlines and months, so their running counts stay in Spark's state store. It has
+    one instance per shuffle partition, so this stream is best run in a session with few.
     """
 
     def __init__(self, spark: SparkSession, path: str):
