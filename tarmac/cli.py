@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.ml.classifiers import MODEL_KINDS, MissingClassError
+from tarmac.ml.classifiers import MODEL_KINDS, STANDARD_KINDS, MissingClassError
 from tarmac.ml.experiments import Candidates
 from tarmac.ml.scoring import RECENT_FLIGHTS
 from tarmac.ml.store import ModelStore
@@ -34,7 +34,7 @@ _ARGUMENTS = {
     "--shown-airports": {"help": "Parquet table of the airports that each sheet may show"},
     "--database": {"help": "catalog database in which to keep views of the results"},
     "--interval": {"help": 'keep watching at this interval, such as "5 minutes"'},
-    "--models": {"nargs": "+", "choices": MODEL_KINDS, "default": list(MODEL_KINDS)},
+    "--models": {"nargs": "+", "choices": MODEL_KINDS, "default": STANDARD_KINDS},
     "--sample-size": {"type": int, "help": "use this many flights instead of all"},
     "--limit": {"type": int, "default": RECENT_FLIGHTS, "help": "how many flights to score"},
 }

@@ -1,7 +1,8 @@
-"""The three delay classifiers, fitted by MLlib on class-balanced training rows."""
+"""The delay classifiers, fitted by MLlib on class-balanced training rows."""
 
 import logging
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +24,11 @@ log = logging.getLogger(__name__)
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 BOOSTED = "boosted_trees"
+# The kinds that training compares by default, in the order in which they win a tie.
+STANDARD_KINDS = (LOGISTIC, FOREST, BOOSTED)
+# Boosting visits every slot of every row in each pass. Splitting on the codes themselves takes
+# ten slots instead of hundreds, which suits very large tables at a small cost in accuracy.
+COMPACT_BOOSTED = "compact_boosted_trees"
 
 _WEIGHT = "_weight"
 _CLASS_PROBABILITIES = "_class_probabilities"
@@ -38,38 +44,6 @@ class MissingClassError(ValueError):
     """The rows do not include both delayed and on-time flights."""
 
 
-def _logistic_regression(training_rows: int) -> Estimator:
-    # MLlib averages the loss, so 1/n gives summed loss plus half the squared coefficients.
-    return LogisticRegression(maxIter=1000, regParam=1 / training_rows, standardization=False)
-
-
-def _random_forest(training_rows: int) -> Estimator:
-    # Cached node ids spare every pass from shipping the growing forest to every task.
-    return RandomForestClassifier(
-        numTrees=200, maxDepth=15, featureSubsetStrategy="sqrt", cacheNodeIds=True, **_TREE_SETTINGS
-    )
-
-
-def _boosted_trees(training_rows: int) -> Estimator:
-    return GBTClassifier(maxIter=400, maxDepth=6, stepSize=0.1, **_TREE_SETTINGS)
-
-
-class ModelKind(NamedTuple):
-    """How to fit one kind of model. The cheaper its passes, the more rows make a task worth it."""
-
-    estimator: Callable[[int], Estimator]
-    class_weight: Callable[[ClassCounts, bool], float]
-    min_rows_per_task: int
-
-
-# In the order in which they win a tie.
-MODEL_KINDS = {
-    LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight, 100_000),
-    FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
-    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000),
-}
-
-
 @dataclass(frozen=True)
 class DelayModel:
     """A fitted classifier together with the feature preparation it was trained with."""
@@ -88,15 +62,19 @@ class DelayModel:
         self.preparation.save(f"{path}/preparation")
         PipelineModel([self.classifier]).save(f"{path}/classifier")
 
+    def slots(self) -> DataFrame:
+        """What each position of the classifier's input vector stands for."""
+        return self.preparation.slots(MODEL_KINDS[self.name].one_hot)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each flight's ``probability`` of arriving late."""
-        classified = self.classifier.transform(self.preparation.with_vector(rows))
-        probability = vector_to_array(F.col(_CLASS_PROBABILITIES))[1]
-        return classified.select(*rows.columns, probability.alias(PROBABILITY))
+        vectors = self.preparation.with_vector(rows, MODEL_KINDS[self.name].one_hot)
+        probability = vector_to_array(F.col(_CLASS_PROBABILITIES))[1].alias(PROBABILITY)
+        return self.classifier.transform(vectors).select(*rows.columns, probability)
 
 
 class TrainingSet:
-    """Training rows prepared once for any number of fits.
+    """Training rows prepared once for any number of fits, which may run at the same time.
 
     The vectors are stored in the shared folder, where MLlib also checkpoints the state of long
     tree fits. A lost executor therefore costs a reread, not the work so far.
@@ -108,21 +86,71 @@ class TrainingSet:
         if not (self.classes.delayed and self.classes.on_time):
             raise MissingClassError(f"Cannot fit a classifier on {self.classes}")
         self.preparation = Preparation.fit(train)
-        inputs = train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL)
-        # A fit makes up to thousands of passes, which repays one shuffle into even tasks.
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        spread = inputs.repartition(max(cores, self.classes.total // _MAX_ROWS_PER_TASK))
-        self._vectors = materialize(self.preparation.with_vector(spread).select(VECTOR, LABEL))
+        self._rows = train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL)
+        self._stored_vectors: dict[bool, DataFrame] = {}
+        self._storing = threading.Lock()
 
     def fit(self, name: str, balanced: bool = True, **mllib_params: object) -> DelayModel:
         """Fit one of :data:`MODEL_KINDS`; ``mllib_params`` override its standard settings."""
         kind = MODEL_KINDS[name]
+        estimator = kind.estimator(self).setProbabilityCol(_CLASS_PROBABILITIES)
+        estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT, **mllib_params)
+
         weight = F.lit(1.0)
         if balanced:
             delayed, on_time = (kind.class_weight(self.classes, label) for label in (True, False))
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
-        estimator = kind.estimator(self.classes.total).setProbabilityCol(_CLASS_PROBABILITIES)
-        estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT, **mllib_params)
         tasks = math.ceil(self.classes.total / kind.min_rows_per_task)
-        classifier = estimator.fit(self._vectors.coalesce(tasks).withColumn(_WEIGHT, weight))
-        return DelayModel(name, self.preparation, classifier)
+        rows = self._vectors(kind.one_hot).coalesce(tasks).withColumn(_WEIGHT, weight)
+        return DelayModel(name, self.preparation, estimator.fit(rows))
+
+    def _vectors(self, one_hot: bool) -> DataFrame:
+        with self._storing:
+            if one_hot not in self._stored_vectors:
+                # A fit makes up to thousands of passes, which repays one shuffle into even tasks.
+                cores = self._rows.sparkSession.sparkContext.defaultParallelism
+                even = self._rows.repartition(max(cores, self.classes.total // _MAX_ROWS_PER_TASK))
+                vectors = self.preparation.with_vector(even, one_hot).select(VECTOR, LABEL)
+                self._stored_vectors[one_hot] = materialize(vectors)
+            return self._stored_vectors[one_hot]
+
+
+class ModelKind(NamedTuple):
+    """How to fit one kind of model. The cheaper its passes, the more rows make a task worth it."""
+
+    estimator: Callable[[TrainingSet], Estimator]
+    class_weight: Callable[[ClassCounts, bool], float]
+    min_rows_per_task: int
+    one_hot: bool = True
+
+
+def _logistic_regression(training: TrainingSet) -> Estimator:
+    # MLlib averages the loss, so 1/n gives summed loss plus half the squared coefficients.
+    penalty = 1 / training.classes.total
+    return LogisticRegression(maxIter=1000, regParam=penalty, standardization=False)
+
+
+def _random_forest(training: TrainingSet) -> Estimator:
+    # Cached node ids spare every pass from walking each row down all the trees again.
+    return RandomForestClassifier(
+        numTrees=200, maxDepth=15, featureSubsetStrategy="sqrt", cacheNodeIds=True, **_TREE_SETTINGS
+    )
+
+
+def _boosted_trees(training: TrainingSet) -> Estimator:
+    return GBTClassifier(maxIter=400, maxDepth=6, stepSize=0.1, **_TREE_SETTINGS)
+
+
+def _compact_boosted_trees(training: TrainingSet) -> Estimator:
+    estimator, levels = _boosted_trees(training), max(training.preparation.slot_counts.values()) + 1
+    return estimator.setMaxBins(max(estimator.getMaxBins(), levels))
+
+
+MODEL_KINDS = {
+    LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight, 100_000),
+    FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
+    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000),
+    COMPACT_BOOSTED: ModelKind(
+        _compact_boosted_trees, ClassCounts.boosting_weight, 50_000, one_hot=False
+    ),
+}

@@ -49,7 +49,7 @@ def converged_odds_ratios(train: DataFrame) -> DataFrame:
 
 
 def _per_slot(model: DelayModel, values: Iterable[float]) -> DataFrame:
-    slots = model.preparation.slots()
+    slots = model.slots()
     numbers = enumerate(map(float, values))
     return slots.join(
         small_frame(slots.sparkSession, numbers, record(slot_index=INT, value=DOUBLE)), "slot_index"

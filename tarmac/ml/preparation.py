@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.joins import look_up
 from tarmac.ml.frame import CODE_FEATURES, NUMERIC_FEATURES
 from tarmac.operators.ordering import BAND, exact_medians, running_totals
-from tarmac.runtime import materialize, small_frame
+from tarmac.runtime import materialize, small_frame, stack
 from tarmac.schemas import INT, LONG, STRING, record
 from tarmac.sources.storage import Folder
 
@@ -161,17 +161,15 @@ class Preparation:
     def has_training_rows(self) -> bool:
         return any(self.code_counts.values())
 
-    def slots(self) -> DataFrame:
-        """One row per slot; ``feature`` and ``training_rows`` are set for the one-hot slots."""
-        numeric = small_frame(
-            self.vocabulary.sparkSession,
-            enumerate(self.scales),
-            record(slot_index=INT, slot_name=STRING),
-        )
-        one_hot = self.vocabulary.groupBy("slot_index", "slot_name", "feature").agg(
-            F.sum("training_rows").alias("training_rows")
-        )
-        return numeric.unionByName(one_hot, allowMissingColumns=True)
+    def slots(self, one_hot: bool = True) -> DataFrame:
+        """One row per slot; the one-hot slots also have their ``feature`` and ``training_rows``."""
+        names = list(self.scales) if one_hot else [*self.scales, *self.slot_counts]
+        spark, columns = self.vocabulary.sparkSession, record(slot_index=INT, slot_name=STRING)
+        plain = small_frame(spark, enumerate(names), columns)
+        if not one_hot:
+            return plain
+        coded = self.vocabulary.groupBy("slot_index", "slot_name", "feature")
+        return stack([plain, coded.agg(F.sum("training_rows").alias("training_rows"))])
 
     def with_slot_lists(self, rows: DataFrame) -> DataFrame:
         """Add the vector as plain columns: ``vector_size``, ``slot_indices``, ``slot_values``."""
@@ -184,30 +182,36 @@ class Preparation:
             F.concat(F.array(*standardized(self.scales)), ones).alias("slot_values"),
         )
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the MLlib vector ``features``."""
+    def with_vector(self, rows: DataFrame, one_hot: bool = True) -> DataFrame:
+        """Add the MLlib vector ``features``. Unless ``one_hot``, a code is one categorical slot."""
+        inputs = [*standardized(self.scales), *self._levels()]
+        encoded = self._with_code_slots(rows).select("*", *inputs)
+        numbers = [f"z_{name}" for name in self.scales]
+        levels = [f"_{feature}_level" for feature in self.slot_counts]
+        if not one_hot:
+            assembler = VectorAssembler(inputCols=numbers + levels, outputCol=VECTOR)
+            return assembler.transform(encoded).select(*rows.columns, VECTOR)
+
+        encoder = OneHotEncoder(inputCols=levels, outputCols=[f"{name}_slots" for name in levels])
+        assembler = VectorAssembler(inputCols=numbers + encoder.getOutputCols(), outputCol=VECTOR)
+        assembled = assembler.transform(encoder.fit(encoded).transform(encoded))
+        # Trees treat undescribed slots as numbers: the same 0/1 splits, in MLlib's faster loop.
+        size_only = {"ml_attr": {"num_attrs": self.vector_size}}
+        return assembled.select(*rows.columns, F.col(VECTOR).alias(VECTOR, metadata=size_only))
+
+    def _levels(self) -> list[Column]:
+        """Each code's place among its feature's slots.
+
+        Unseen codes take an extra last level, which the one-hot encoder leaves as all zeros.
+        Declaring the number of levels spares MLlib a pass over the rows.
+        """
         levels, first_slot = [], len(self.scales)
         for feature, slots in self.slot_counts.items():
-            # Unseen codes take an extra last level, which the encoder leaves as all zeros.
-            # Declaring the number of levels spares the encoder a pass over the rows.
             level = F.coalesce(F.col(_slot_column(feature)) - first_slot, F.lit(slots))
             declared = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
             levels.append(level.alias(f"_{feature}_level", metadata=declared))
             first_slot += slots
-        encoded = self._with_code_slots(rows).select("*", *standardized(self.scales), *levels)
-
-        encoder = OneHotEncoder(
-            inputCols=[f"_{feature}_level" for feature in self.slot_counts],
-            outputCols=[f"_{feature}_one_hot" for feature in self.slot_counts],
-        )
-        assembler = VectorAssembler(
-            inputCols=[*(f"z_{name}" for name in self.scales), *encoder.getOutputCols()],
-            outputCol=VECTOR,
-        )
-        assembled = assembler.transform(encoder.fit(encoded).transform(encoded))
-        # Trees treat undescribed slots as numbers: the same 0/1 splits, found much faster.
-        size_only = {"ml_attr": {"num_attrs": self.vector_size}}
-        return assembled.select(*rows.columns, F.col(VECTOR).alias(VECTOR, metadata=size_only))
+        return levels
 
     def _with_code_slots(self, rows: DataFrame) -> DataFrame:
         for feature, codes in self.code_counts.items():

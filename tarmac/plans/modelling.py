@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.ml.balance import class_balance
 from tarmac.ml.classifiers import DelayModel
-from tarmac.ml.experiments import ALL_MODELS, Candidates, compare_models
+from tarmac.ml.experiments import STANDARD_MODELS, Candidates, compare_models
 from tarmac.ml.explanation import feature_importance
 from tarmac.ml.frame import model_frame
 from tarmac.ml.metrics import CONFUSION_COUNTS, ScoreCurve, confusion_counts, confusion_matrix
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 def train(
     features: DataFrame,
     store: ModelStore,
-    candidates: Candidates = ALL_MODELS,
+    candidates: Candidates = STANDARD_MODELS,
     sample_size: int | None = None,
 ) -> DataFrame:
     """Compare the candidates, save the winner with the report, and return everyone's metrics."""
@@ -113,7 +113,10 @@ def refresh_predictions(
 
 
 def files_to_risky_routes(
-    warehouse: Warehouse, store: ModelStore, source: LoadInput, candidates: Candidates = ALL_MODELS
+    warehouse: Warehouse,
+    store: ModelStore,
+    source: LoadInput,
+    candidates: Candidates = STANDARD_MODELS,
 ) -> DataFrame:
     """Load, train and score in one resumable run, and rank the twenty riskiest routes."""
     features, predictions = warehouse.features, warehouse.predictions

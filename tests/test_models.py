@@ -8,7 +8,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tarmac.ml.classifiers import BOOSTED, FOREST, LOGISTIC, MissingClassError, TrainingSet
+from tarmac.ml.classifiers import (
+    BOOSTED,
+    COMPACT_BOOSTED,
+    FOREST,
+    LOGISTIC,
+    MissingClassError,
+    TrainingSet,
+)
 from tarmac.ml.experiments import validate_by_month
 from tarmac.ml.explanation import feature_importance
 from tarmac.ml.frame import LABEL, model_frame
@@ -23,7 +30,12 @@ from tarmac.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, feature_row, frame, pairwise_auc
 
 # The rule is simple enough for small ensembles; test_model_queries fits them at full size.
-CANDIDATES = {LOGISTIC: {}, FOREST: {"numTrees": 10}, BOOSTED: {"maxIter": 5}}
+CANDIDATES = {
+    LOGISTIC: {},
+    FOREST: {"numTrees": 10},
+    BOOSTED: {"maxIter": 5},
+    COMPACT_BOOSTED: {"maxIter": 5},
+}
 
 
 def invented_flights(count: int, seed: int, late_in_the_evening: bool = True, **changes):
