@@ -13,6 +13,7 @@ from tarmac.runtime import materialize, shuffle_width, stack
 
 BAND = "band"
 MAX_BANDS = 16_384
+SAMPLED_ROWS_PER_BAND = 200
 MAX_ROWS_SORTED_IN_ONE_TASK = 1_000_000
 
 
@@ -24,13 +25,14 @@ def band_count(rows: DataFrame) -> int:
 def with_bands(rows: DataFrame, value: str) -> DataFrame:
     """Add ``band``, which rises with a non-null number and holds a small share of the rows.
 
-    Band edges are quantiles, so bands stay even however the values crowd together. The edges only
-    decide how work is divided; results do not depend on their accuracy. Equal values share a band,
-    so aggregate repeats first.
+    Band edges are quantiles of a sample, so bands stay even however the values crowd together.
+    The edges only decide how work is divided; results do not depend on them. Equal values share a
+    band, so aggregate repeats first.
     """
     rows = materialize(rows)
     bands = band_count(rows)
-    edges = rows.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
+    sample = rows.sample(min(1.0, bands * SAMPLED_ROWS_PER_BAND / max(rows.count(), 1)), seed=0)
+    edges = sample.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
     inner_edges = sorted(set(filter(math.isfinite, edges))) or [0.0]
     splits = [-math.inf, *inner_edges, math.inf]
     banded = Bucketizer(splits=splits, inputCol=value, outputCol=BAND).transform(rows)

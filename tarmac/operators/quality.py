@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
+from tarmac.joins import broadcast_if_small
 from tarmac.operators.cleaning import CLEANING_RULES
-from tarmac.runtime import stack
+from tarmac.runtime import materialize, stack
 from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
 
 # The columns that the cleaning rules look at, and the cancellation flag.
@@ -43,11 +44,14 @@ def delivery_overlap(delivered: DataFrame, raw: DataFrame) -> DataFrame:
     """Per delivered file, how many rows loading it would double.
 
     A row is ``already_stored`` if the landing table has an equal one, and otherwise
-    ``in_earlier_file`` if a file whose name sorts first has. Rows are counted per file before they
-    are compared, so the comparison sees each distinct row once per file however often it repeats.
+    ``in_earlier_file`` if a file whose name sorts first has. Only the delivered days of the
+    landing table are shuffled, and repeats within a file are counted before rows are compared.
     """
-    columns = FLIGHTS_RAW.names
-    counts = stack([delivered, raw]).groupBy(*columns, "file_name").agg(F.count("*").alias("rows"))
+    columns, delivered = FLIGHTS_RAW.names, materialize(delivered)
+    days = broadcast_if_small(delivered.select(F.col("fl_date").alias("day")).distinct())
+    stored = raw.join(days, F.col("fl_date").eqNullSafe(F.col("day")), "left_semi")
+    both = stack([delivered, stored])
+    counts = both.groupBy(*columns, "file_name").agg(F.count("*").alias("rows"))
     # Stored rows have no file name, and nulls sort first.
     first_source = F.first("file_name").over(Window.partitionBy(columns).orderBy("file_name"))
     sourced = counts.withColumn("source", first_source).where(F.col("file_name").isNotNull())

@@ -71,18 +71,22 @@ def minutes_by_cause(flights: DataFrame) -> DataFrame:
 
 
 def delay_rate() -> Column:
+    """A summary's delayed fraction."""
     return F.try_divide("delayed_flights", "total_flights").alias("delay_rate")
 
 
 def cancellation_rate() -> Column:
+    """A summary's cancelled fraction."""
     return F.try_divide("cancelled_flights", "total_flights").alias("cancellation_rate")
 
 
 def delay_rate_pct() -> Column:
+    """A summary's delayed percentage, unrounded."""
     return percent(F.col("delayed_flights"), F.col("total_flights")).alias("delay_rate_pct")
 
 
 def avg_arr_delay() -> Column:
+    """A summary's mean arrival delay, early flights included; null if none was measured."""
     return F.try_divide("sum_arr_delay", "measured_flights").alias("avg_arr_delay")
 
 

@@ -63,7 +63,7 @@ def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather, kept current from arriving pages."""
     inputs = Inputs(spark, data_dir)
     weather = HourlyWeather(spark, scratch_folder(spark, "hourly-weather"))
-    pages, stations = _replayed(inputs.weather_pages()), inputs.table("weather_stations")
+    pages, stations = _replayed(inputs.table("weather_pages")), inputs.table("weather_stations")
     weather.follow(pages, stations, _new_progress(spark)).awaitTermination()
     return weather.read()
 

@@ -61,7 +61,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of too few splits before costly per-row work. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def collect_summary(summary: DataFrame, what: str) -> list[Row]:

@@ -105,7 +105,7 @@ class FlightDelivery:
             F.max(F.octet_length(line)).alias("longest_line"),
         )
         header = F.col("header")
-        positions = F.transform(F.lit(FLIGHTS_RAW.names), lambda n: F.array_position("names", n))
+        positions = F.array([F.array_position("names", name) for name in FLIGHTS_RAW.names])
         layouts = files.withColumn("names", column_names(header)).select(
             "path",
             positions.cast("array<int>").alias("positions"),

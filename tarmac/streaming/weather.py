@@ -9,7 +9,7 @@ from tarmac.operators.weather import (
     merge_last_readings,
     reading_values,
 )
-from tarmac.runtime import materialize
+from tarmac.runtime import materialize, use_all_cores
 from tarmac.sources.tables import Batch, Table
 from tarmac.sources.weather_pages import page_records
 from tarmac.streaming.batches import Progress, for_each_batch
@@ -28,11 +28,12 @@ class HourlyWeather:
     def follow(self, pages: DataFrame, stations: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table current from a stream of pages."""
 
-        def store(records: DataFrame, batch: Batch) -> None:
+        def store(arrived: DataFrame, batch: Batch) -> None:
+            records = page_records(use_all_cores(arrived))
             changes = materialize(last_readings(records, stations))
             self.table.merge(changes, merge_last_readings, batch)
 
-        return for_each_batch(page_records(pages), store, progress)
+        return for_each_batch(pages, store, progress)
 
     def read(self) -> DataFrame:
         return reading_values(self.table.read())

@@ -6,7 +6,15 @@ import pandas as pd
 import pytest
 
 from tarmac.ml.calibration import fit_sigmoids, isotonic_steps
-from tarmac.ml.metrics import ScoreCurve, approximate_roc_auc, confusion_counts, confusion_matrix
+from tarmac.ml.metrics import (
+    CONFUSION_COUNTS,
+    RATES,
+    ScoreCurve,
+    approximate_roc_auc,
+    confusion_counts,
+    confusion_matrix,
+    with_rates,
+)
 from tarmac.queries import evaluation
 from tests.helpers import assert_same_rows, frame, pairwise_auc, rows_of
 
@@ -46,6 +54,13 @@ def test_the_recall_floor_can_overrule_the_best_f1(spark):
     assert thresholds == [0.9, 0.1, 0.9]
 
 
+def test_rates_follow_from_confusion_counts(spark):
+    columns = ", ".join(f"{name} long" for name in CONFUSION_COUNTS)
+    counts = frame(spark, [(12_209, 32_653, 7_031, 48_107), (0, 0, 0, 0)], columns)
+    wanted = [(0.6032, 0.2721, 0.6346, 0.3809), (0.0, 0.0, 0.0, 0.0)]
+    assert_same_rows(with_rates(counts).select(*RATES), wanted, tolerance=5e-5)
+
+
 def test_empty_cells_of_a_confusion_matrix_are_zero(spark):
     counts = confusion_counts(scored(spark, m=[(0.5, 1), (0.49, 1)]))
     assert rows_of(confusion_matrix(counts)) == [

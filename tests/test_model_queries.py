@@ -8,7 +8,8 @@ import pytest
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES
 from tarmac.queries import streams, training
 from tarmac.schemas import DELAY_PREDICTIONS
-from tests.helpers import assert_same_rows, expected, pairwise_auc
+from tests.awkward_inputs import FLIGHTS
+from tests.helpers import assert_same_rows, expected, pairwise_auc, write_inputs
 
 
 def scored_sides(query, spark, data_dir):
@@ -88,8 +89,18 @@ def test_odds_ratios_match_newtons_method(spark, request, inputs):
     assert_same_rows(training.logistic_odds_ratios(spark, folder), wanted, tolerance=0.002)
 
 
-def test_there_are_no_odds_ratios_without_training_rows(spark, empty_dir):
-    assert training.logistic_odds_ratios(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize(
+    "query", [training.logistic_odds_ratios, training.train_boosted, training.validate_by_month]
+)
+def test_no_flights_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
+def test_weather_gives_no_lift_if_none_is_loaded(spark, tmp_path):
+    inputs = write_inputs(tmp_path, flights_raw=FLIGHTS)
+    first, second = training.weather_feature_lift(spark, inputs).collect()
+    assert first.roc_auc == pytest.approx(second.roc_auc)
+    assert first.covered_roc_auc is None and second.covered_roc_auc is None
 
 
 def test_class_weights_trade_accuracy_for_recall(spark, data_dir):

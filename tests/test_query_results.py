@@ -16,8 +16,10 @@ from tarmac.queries import (
     streams,
     weather,
 )
-from tarmac.schemas import AIRPORT_WEATHER, FLIGHTS_RAW
-from tests.helpers import arrow_table, assert_same_rows, expected, rows_of
+from tarmac.queries.inputs import Inputs
+from tarmac.runtime import run_side_by_side
+from tests.awkward_inputs import MARCH
+from tests.helpers import arrow_table, assert_same_rows, expected, raw_flight, rows_of, write_inputs
 
 STATED_QUERIES = {
     name: getattr(module, name)
@@ -27,46 +29,76 @@ STATED_QUERIES = {
 }
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
-def inputs(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def on_all_inputs(spark, data_dir, awkward_dir, empty_dir):
+    """Run a check on the sample, the awkward and the empty tables, each in its own session."""
+    sessions = {folder: spark.newSession() for folder in (data_dir, awkward_dir, empty_dir)}
+
+    def run(check):
+        def check_one(folder):
+            try:
+                check(sessions[folder], folder)
+            except Exception as error:
+                raise AssertionError(f"Wrong for the tables in {folder}") from error
+
+        run_side_by_side(spark, check_one, sessions)
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_statement(spark, inputs, name):
-    result, wanted = STATED_QUERIES[name](spark, inputs), expected(name, inputs)
-    assert result.columns == wanted.column_names
-    assert_same_rows(result, wanted)
+def test_query_matches_its_statement(on_all_inputs, name):
+    def check(spark, inputs):
+        result, wanted = STATED_QUERIES[name](spark, inputs), expected(name, inputs)
+        assert result.columns == wanted.column_names
+        assert_same_rows(result, wanted)
+
+    on_all_inputs(check)
 
 
 def between(hours: pa.Table, first: date, last: date) -> pa.Table:
     return hours.filter((pc.field("obs_date") >= first) & (pc.field("obs_date") <= last))
 
 
-def test_warehouse_counts_follow_from_the_stages(spark, inputs):
-    loaded = {
-        "flights_raw": expected("ingest_flight_files", inputs),
-        "airport_weather": between(
-            expected("hourly_weather", inputs), date(2025, 1, 1), date(2025, 2, 28)
-        ),
-    }
-    wanted = expected("stage_row_counts", inputs, **loaded)
-    assert_same_rows(loading.build_warehouse(spark, inputs), wanted)
-
-
-def test_incremental_refresh_equals_a_full_rebuild(spark, inputs):
-    def with_more(table: str, more: pa.Table, schema) -> pa.Table:
-        stored = spark.read.parquet(f"{inputs}/{table}.parquet")
-        return arrow_table(rows_of(stored) + rows_of(more), schema)
-
-    delivery = expected("ingest_flight_files", inputs)
-    late_weather = between(
-        expected("weather_of_missing_months", inputs), date(2025, 2, 1), date(2025, 3, 31)
-    )
-    wanted = expected(
-        "rebuild_flight_features",
-        inputs,
-        flights_raw=with_more("flights_raw", delivery, FLIGHTS_RAW),
-        airport_weather=with_more("airport_weather", late_weather, AIRPORT_WEATHER),
-    )
-    assert_same_rows(loading.refresh_features_incrementally(spark, inputs), wanted)
+def test_warehouse_counts_follow_from_the_stages(on_all_inputs):
+    def check(spark, inputs):
+        raw, hours = expected("ingest_flight_files", inputs), expected("hourly_weather", inputs)
+        loaded = between(hours, date(2025, 1, 1), date(2025, 2, 28))
+        wanted = expected("stage_row_counts", inputs, flights_raw=raw, airport_weather=loaded)
+        assert_same_rows(loading.build_warehouse(spark, inputs), wanted)
+
+    on_all_inputs(check)
+
+
+def test_incremental_refresh_equals_a_full_rebuild(on_all_inputs):
+    def check(spark, inputs):
+        late_hours = expected("weather_of_missing_months", inputs)
+        arrived = {
+            "flights_raw": expected("ingest_flight_files", inputs),
+            "airport_weather": between(late_hours, date(2025, 2, 1), date(2025, 3, 31)),
+        }
+        stored = {name: Inputs(spark, inputs).table(name) for name in arrived}
+        grown = {
+            name: arrow_table(rows_of(rows) + rows_of(arrived[name]), rows.schema)
+            for name, rows in stored.items()
+        }
+        wanted = expected("rebuild_flight_features", inputs, **grown)
+        assert_same_rows(loading.refresh_features_incrementally(spark, inputs), wanted)
+
+    on_all_inputs(check)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "impute_weather_medians",
+        "standardize_numeric_features",
+        "encode_categories",
+        "assemble_features",
+        "feature_drift",
+        "class_balance",
+    ],
+)
+def test_preparation_of_a_single_flight_after_the_training_period(spark, tmp_path, name):
+    inputs = write_inputs(tmp_path, flights_raw=[raw_flight(**MARCH, arr_delay=20.0)])
+    assert_same_rows(STATED_QUERIES[name](spark, inputs), expected(name, inputs))
