@@ -81,9 +81,9 @@ class Commands:
         flights.rebuild_clean(raw, self.tables.clean)
         flights.rebuild_quarantine(raw, self.tables.quarantine)
 
-    def weather(self) -> None:
-        """Load the airport-months that the weather table lacks."""
-        warehouse.load_weather(self.tables, self._weather_input(required=True))
+    def weather(self) -> DataFrame | None:
+        """Load the airport-months that the weather table lacks, and show those still missing."""
+        return warehouse.load_weather(self.tables, self._weather_input(required=True))
 
     def features(self) -> None:
         """Rebuild the feature table."""

@@ -57,12 +57,13 @@ def load_stages(warehouse: Warehouse, source: LoadInput) -> dict[str, Stage]:
 
 def load_weather(
     warehouse: Warehouse, source: WeatherInput | None, batch: Batch | None = None
-) -> None:
-    """Backfill the warehouse's weather from stored pages, if there are any."""
-    if source is not None:
-        spark = warehouse.spark
-        stations = spark.read.schema(WEATHER_STATIONS).parquet(source.stations)
-        backfill(read_pages(spark, source.pages), stations, warehouse.weather, source.window, batch)
+) -> DataFrame | None:
+    """Backfill the warehouse's weather if there is a source, and return the months still empty."""
+    if source is None:
+        return None
+    pages = read_pages(warehouse.spark, source.pages)
+    stations = warehouse.spark.read.schema(WEATHER_STATIONS).parquet(source.stations)
+    return backfill(pages, stations, warehouse.weather, source.window, batch)
 
 
 def refresh_incrementally(warehouse: Warehouse, source: LoadInput, batch: Batch) -> DataFrame:
@@ -70,9 +71,11 @@ def refresh_incrementally(warehouse: Warehouse, source: LoadInput, batch: Batch)
 
     New flights are appended, and only the months that gained weather are rewritten. Each step
     reads what the one before it stored under ``batch``, so running the same batch again finishes
-    a stopped refresh and adds nothing twice.
+    a stopped refresh and adds nothing twice. Do that before any other job writes to the tables.
     """
     features, weather = warehouse.features, warehouse.weather
+    if features.has(batch):
+        return features.read()
     flights.ingest(source.flight_folder, warehouse.raw, batch, repair=True)
     warehouse.clean.append(clean_flights(warehouse.raw.rows_of(batch)), batch)
     load_weather(warehouse, source.weather, batch)

@@ -18,6 +18,7 @@ from tarmac.functions.dates import month_start
 from tarmac.runtime import collect_summary, empty_frame
 from tarmac.sources.storage import Folder, Versions
 
+_WRITE_FOLDER = "write-"
 _MONTH_FOLDER = "calendar_month"
 
 
@@ -103,9 +104,9 @@ class Table:
         A write that is still running is listed too, so ask while the table's writer is idle.
         """
         version = self._current()[1]
-        used = {folder.split("/")[0] for folder in version["folders"]} | {"_versions"}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        used = {folder.split("/")[0] for folder in version["folders"]}
+        writes = [n for n in Folder(self.spark, self.path).names() if n.startswith(_WRITE_FOLDER)]
+        return [f"{self.path}/{name}" for name in writes if name not in used]
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, supersedes: Callable[[str], bool]
@@ -114,7 +115,7 @@ class Table:
         number, version = self._current()
         if _is_stored(batch, version):
             return []
-        name = f"write-{number + 1}-{uuid.uuid4().hex[:12]}"
+        name = f"{_WRITE_FOLDER}{number + 1}-{uuid.uuid4().hex[:12]}"
         kept = [folder for folder in version["folders"] if not supersedes(folder)]
         written = self._write_parquet(conform(rows, self.schema), name)
         batches = version["batches"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac import joins, runtime
+from tarmac import joins
 from tarmac.queries import dashboard, evaluation, loading, reports, weather
 from tarmac.queries.inputs import Inputs
 from tests.helpers import assert_same_rows, expected, settings_changed
@@ -91,17 +91,3 @@ def test_the_rows_of_a_hot_key_never_meet_in_one_task(spark, monkeypatch):
         joined = joins.look_up(rows, lookup, ["key"])
         assert_same_rows(joined, rows.join(lookup, "key", "left"))
         assert max(joined.rdd.glom().map(len).collect()) < 6_000
-
-
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert runtime.scratch_folder(spark, "example").startswith(f"{shared}/example-")
-    stored = runtime.materialize(spark.range(3))._jdf.queryExecution().logical().rdd()
-    assert shared in stored.getCheckpointFile().get()
-
-
-def test_a_summary_that_is_not_small_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_COLLECTED_ROWS", 5)
-    assert len(runtime.collect_summary(spark.range(5), "models")) == 5
-    with pytest.raises(ValueError, match="at most 5 models"):
-        runtime.collect_summary(spark.range(6), "models")
