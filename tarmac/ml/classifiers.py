@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tarmac.ml.balance import ClassCounts
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY, is_delayed
-from tarmac.ml.preparation import VECTOR, Preparation
+from tarmac.ml.preparation import VECTOR, Layout, Preparation
 from tarmac.ml.sampling import SEED
-from tarmac.runtime import materialize
+from tarmac.runtime import materialize, run_side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +62,17 @@ class DelayModel:
         self.preparation.save(f"{path}/preparation")
         PipelineModel([self.classifier]).save(f"{path}/classifier")
 
+    @property
+    def layout(self) -> Layout:
+        return MODEL_KINDS[self.name].layout
+
     def slots(self) -> DataFrame:
-        """What each position of the classifier's input vector stands for."""
-        return self.preparation.slots(MODEL_KINDS[self.name].one_hot)
+        """The encoded features that the classifier was given."""
+        return self.preparation.slots(self.layout)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each flight's ``probability`` of arriving late."""
-        vectors = self.preparation.with_vector(rows, MODEL_KINDS[self.name].one_hot)
+        vectors = self.preparation.with_vector(rows, self.layout)
         probability = vector_to_array(F.col(_CLASS_PROBABILITIES))[1].alias(PROBABILITY)
         return self.classifier.transform(vectors).select(*rows.columns, probability)
 
@@ -81,13 +85,14 @@ class TrainingSet:
     """
 
     def __init__(self, train: DataFrame):
-        self.classes = ClassCounts.of(train)
+        self.classes, self.preparation = run_side_by_side(
+            train.sparkSession, lambda learn: learn(train), [ClassCounts.of, Preparation.fit]
+        )
         log.info("Training on %s", self.classes)
         if not (self.classes.delayed and self.classes.on_time):
             raise MissingClassError(f"Cannot fit a classifier on {self.classes}")
-        self.preparation = Preparation.fit(train)
         self._rows = train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL)
-        self._stored_vectors: dict[bool, DataFrame] = {}
+        self._stored_vectors: dict[Layout, DataFrame] = {}
         self._storing = threading.Lock()
 
     def fit(self, name: str, balanced: bool = True, **mllib_params: object) -> DelayModel:
@@ -101,18 +106,18 @@ class TrainingSet:
             delayed, on_time = (kind.class_weight(self.classes, label) for label in (True, False))
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
         tasks = math.ceil(self.classes.total / kind.min_rows_per_task)
-        rows = self._vectors(kind.one_hot).coalesce(tasks).withColumn(_WEIGHT, weight)
+        rows = self._vectors(kind.layout).coalesce(tasks).withColumn(_WEIGHT, weight)
         return DelayModel(name, self.preparation, estimator.fit(rows))
 
-    def _vectors(self, one_hot: bool) -> DataFrame:
+    def _vectors(self, layout: Layout) -> DataFrame:
         with self._storing:
-            if one_hot not in self._stored_vectors:
+            if layout not in self._stored_vectors:
                 # A fit makes up to thousands of passes, which repays one shuffle into even tasks.
                 cores = self._rows.sparkSession.sparkContext.defaultParallelism
                 even = self._rows.repartition(max(cores, self.classes.total // _MAX_ROWS_PER_TASK))
-                vectors = self.preparation.with_vector(even, one_hot).select(VECTOR, LABEL)
-                self._stored_vectors[one_hot] = materialize(vectors)
-            return self._stored_vectors[one_hot]
+                vectors = self.preparation.with_vector(even, layout).select(VECTOR, LABEL)
+                self._stored_vectors[layout] = materialize(vectors)
+            return self._stored_vectors[layout]
 
 
 class ModelKind(NamedTuple):
@@ -121,7 +126,7 @@ class ModelKind(NamedTuple):
     estimator: Callable[[TrainingSet], Estimator]
     class_weight: Callable[[ClassCounts, bool], float]
     min_rows_per_task: int
-    one_hot: bool = True
+    layout: Layout = Layout.ONE_HOT
 
 
 def _logistic_regression(training: TrainingSet) -> Estimator:
@@ -149,8 +154,8 @@ def _compact_boosted_trees(training: TrainingSet) -> Estimator:
 MODEL_KINDS = {
     LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight, 100_000),
     FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
-    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000),
+    BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000, Layout.PAIRED),
     COMPACT_BOOSTED: ModelKind(
-        _compact_boosted_trees, ClassCounts.boosting_weight, 50_000, one_hot=False
+        _compact_boosted_trees, ClassCounts.boosting_weight, 50_000, Layout.CATEGORICAL
     ),
 }

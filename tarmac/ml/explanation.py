@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.classifiers import LOGISTIC, DelayModel, MissingClassError, TrainingSet
-from tarmac.runtime import empty_frame, small_frame
+from tarmac.ml.preparation import Layout
+from tarmac.runtime import empty_frame, scratch_folder, small_frame
 from tarmac.schemas import DOUBLE, INT, STRING, record
 
 # Rankings settle long before the coefficients of rarely seen codes do.
@@ -15,8 +17,7 @@ CONVERGED_TOLERANCE = 1e-10
 
 def feature_importance(model: DelayModel, count: int = 20) -> DataFrame:
     """The encoded features with the largest share of a tree model's gain; none for a linear one."""
-    shares = [] if model.name == LOGISTIC else model.classifier.featureImportances.toArray()
-    named = _per_slot(model, shares).select(
+    named = _per_slot(model, _gain_shares(model)).select(
         F.col("slot_name").alias("feature"), F.col("value").alias("importance")
     )
     largest_first = F.desc("importance"), "feature"
@@ -48,6 +49,29 @@ def converged_odds_ratios(train: DataFrame) -> DataFrame:
     return odds_ratios(training.fit(LOGISTIC, tol=CONVERGED_TOLERANCE))
 
 
+def _gain_shares(model: DelayModel) -> Iterable[float]:
+    if model.name == LOGISTIC:
+        return []
+    if model.layout is Layout.PAIRED:
+        return _unpaired_gain_shares(model)
+    return model.classifier.featureImportances.toArray()
+
+
+def _unpaired_gain_shares(model: DelayModel) -> np.ndarray:
+    """MLlib sums the gain per position. In the saved trees, a threshold's sign tells the slot."""
+    spark = model.preparation.vocabulary.sparkSession
+    folder = scratch_folder(spark, "trees")
+    model.classifier.save(folder)
+    splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    is_high, weight = F.col("split.leftCategoriesOrThreshold")[0] > 0, F.col("impurityStats")[0]
+    sides = splits.groupBy("split.featureIndex", is_high).agg(F.sum(F.col("gain") * weight))
+
+    pairs, gains = model.preparation.slot_pairs(), np.zeros(model.preparation.vector_size)
+    for position, side, gain in sides.collect():
+        gains[pairs[position][side]] += gain
+    return gains / (gains.sum() or 1.0)
+
+
 def _per_slot(model: DelayModel, values: Iterable[float]) -> DataFrame:
     slots = model.slots()
     numbers = enumerate(map(float, values))

@@ -8,9 +8,10 @@ with the data.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ _VOCABULARY = record(
 )
 
 
+class Layout(Enum):
+    """How the airline and airport codes are laid out in the vector that a classifier reads.
+
+    ``ONE_HOT`` gives each slot its own position. ``PAIRED`` stores two one-hot slots of a feature
+    as -1 and +1 in one position. They never occur together, so its two thresholds offer a tree
+    exactly the one-hot splits, in half the positions. ``CATEGORICAL`` has one position per feature.
+    """
+
+    ONE_HOT = auto()
+    PAIRED = auto()
+    CATEGORICAL = auto()
+
+
 def impute_medians(train: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact training medians, and count the fills in ``imputed_count``.
 
@@ -161,8 +175,9 @@ class Preparation:
     def has_training_rows(self) -> bool:
         return any(self.code_counts.values())
 
-    def slots(self, one_hot: bool = True) -> DataFrame:
+    def slots(self, layout: Layout = Layout.ONE_HOT) -> DataFrame:
         """One row per slot; the one-hot slots also have their ``feature`` and ``training_rows``."""
+        one_hot = layout is not Layout.CATEGORICAL
         names = list(self.scales) if one_hot else [*self.scales, *self.slot_counts]
         spark, columns = self.vocabulary.sparkSession, record(slot_index=INT, slot_name=STRING)
         plain = small_frame(spark, enumerate(names), columns)
@@ -171,6 +186,14 @@ class Preparation:
         coded = self.vocabulary.groupBy("slot_index", "slot_name", "feature")
         return stack([plain, coded.agg(F.sum("training_rows").alias("training_rows"))])
 
+    def slot_pairs(self) -> list[tuple[int, int]]:
+        """Per position of a paired vector, the slots that its low and high values stand for."""
+        pairs = [(slot, slot) for slot in range(len(self.scales))]
+        for slots in self._slot_ranges().values():
+            lows = range(slots.start, slots.start + 2 * _pair_count(slots), 2)
+            pairs += [(low, low + 1) for low in lows]
+        return pairs
+
     def with_slot_lists(self, rows: DataFrame) -> DataFrame:
         """Add the vector as plain columns: ``vector_size``, ``slot_indices``, ``slot_values``."""
         code_slots = F.array_compact(F.array(*map(_slot_column, CODE_FEATURES)))
@@ -182,36 +205,52 @@ class Preparation:
             F.concat(F.array(*standardized(self.scales)), ones).alias("slot_values"),
         )
 
-    def with_vector(self, rows: DataFrame, one_hot: bool = True) -> DataFrame:
-        """Add the MLlib vector ``features``. Unless ``one_hot``, a code is one categorical slot."""
-        inputs = [*standardized(self.scales), *self._levels()]
-        encoded = self._with_code_slots(rows).select("*", *inputs)
-        numbers = [f"z_{name}" for name in self.scales]
-        levels = [f"_{feature}_level" for feature in self.slot_counts]
-        if not one_hot:
-            assembler = VectorAssembler(inputCols=numbers + levels, outputCol=VECTOR)
-            return assembler.transform(encoded).select(*rows.columns, VECTOR)
-
-        encoder = OneHotEncoder(inputCols=levels, outputCols=[f"{name}_slots" for name in levels])
-        assembler = VectorAssembler(inputCols=numbers + encoder.getOutputCols(), outputCol=VECTOR)
-        assembled = assembler.transform(encoder.fit(encoded).transform(encoded))
-        # Trees treat undescribed slots as numbers: the same 0/1 splits, in MLlib's faster loop.
-        size_only = {"ml_attr": {"num_attrs": self.vector_size}}
-        return assembled.select(*rows.columns, F.col(VECTOR).alias(VECTOR, metadata=size_only))
-
-    def _levels(self) -> list[Column]:
-        """Each code's place among its feature's slots.
-
-        Unseen codes take an extra last level, which the one-hot encoder leaves as all zeros.
-        Declaring the number of levels spares MLlib a pass over the rows.
-        """
-        levels, first_slot = [], len(self.scales)
+    def with_vector(self, rows: DataFrame, layout: Layout = Layout.ONE_HOT) -> DataFrame:
+        """Add the MLlib vector ``features``."""
+        encode = {
+            Layout.ONE_HOT: self._as_one_hot,
+            Layout.PAIRED: self._as_pairs,
+            Layout.CATEGORICAL: self._as_levels,
+        }[layout]
+        encoded = encode(self._with_code_slots(rows).select("*", *standardized(self.scales)))
+        inputs = [*(f"z_{name}" for name in self.scales), *map(_encoded_column, self.slot_counts)]
+        assembled = VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(encoded)
+        if layout is not Layout.CATEGORICAL:
+            # Trees treat undescribed slots as numbers: the same splits, in MLlib's faster loop.
+            size = assembled.schema[VECTOR].metadata["ml_attr"]["num_attrs"]
+            assembled = assembled.withMetadata(VECTOR, {"ml_attr": {"num_attrs": size}})
+        return assembled.select(*rows.columns, VECTOR)
+
+    def _as_levels(self, rows: DataFrame) -> DataFrame:
+        levels = [
+            _nominal(_level(feature, slots), _encoded_column(feature), len(slots) + 1)
+            for feature, slots in self._slot_ranges().items()
+        ]
+        return rows.select("*", *levels)
+
+    def _as_one_hot(self, rows: DataFrame) -> DataFrame:
+        """The encoder drops the last level, which leaves an unseen code as all zeros."""
+        levels = {_encoded_column(feature): f"_{feature}_level" for feature in self.slot_counts}
+        rows = self._as_levels(rows).withColumnsRenamed(levels)
+        encoder = OneHotEncoder(inputCols=list(levels.values()), outputCols=list(levels))
+        return encoder.fit(rows).transform(rows)
+
+    def _as_pairs(self, rows: DataFrame) -> DataFrame:
+        """No training row has the level of unseen codes, so every split treats it like zero."""
+        for feature, slots in self._slot_ranges().items():
+            level, factors = _level(feature, slots), [f"_{feature}_pair", f"_{feature}_sign"]
+            pair = _nominal(F.floor(level / 2), factors[0], _pair_count(slots))
+            signed = rows.select("*", pair, (level % 2 * 2 - 1).alias(factors[1]))
+            product = Interaction(inputCols=factors, outputCol=_encoded_column(feature))
+            rows = product.transform(signed)
+        return rows
+
+    def _slot_ranges(self) -> dict[str, range]:
+        ranges, first = {}, len(self.scales)
         for feature, slots in self.slot_counts.items():
-            level = F.coalesce(F.col(_slot_column(feature)) - first_slot, F.lit(slots))
-            declared = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
-            levels.append(level.alias(f"_{feature}_level", metadata=declared))
-            first_slot += slots
-        return levels
+            ranges[feature] = range(first, first + slots)
+            first += slots
+        return ranges
 
     def _with_code_slots(self, rows: DataFrame) -> DataFrame:
         for feature, codes in self.code_counts.items():
@@ -224,3 +263,22 @@ class Preparation:
 
 def _slot_column(feature: str) -> str:
     return f"_{feature}_slot"
+
+
+def _encoded_column(feature: str) -> str:
+    return f"_{feature}_encoded"
+
+
+def _level(feature: str, slots: range) -> Column:
+    """A code's place among its feature's slots. Unseen codes take an extra last level."""
+    return F.coalesce(F.col(_slot_column(feature)) - slots.start, F.lit(len(slots)))
+
+
+def _nominal(level: Column, name: str, levels: int) -> Column:
+    """Declaring the number of levels spares MLlib a pass over the rows."""
+    return level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
+
+
+def _pair_count(slots: range) -> int:
+    """Room for the slots and the unseen level. MLlib would take a single level for a number."""
+    return max(len(slots) // 2 + 1, 2)

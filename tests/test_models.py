@@ -13,12 +13,14 @@ from tarmac.ml.classifiers import (
     COMPACT_BOOSTED,
     FOREST,
     LOGISTIC,
+    MODEL_KINDS,
     MissingClassError,
     TrainingSet,
 )
 from tarmac.ml.experiments import validate_by_month
 from tarmac.ml.explanation import feature_importance
 from tarmac.ml.frame import LABEL, model_frame
+from tarmac.ml.preparation import Layout
 from tarmac.ml.sampling import stratified_split, train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore, NoSavedModelError
@@ -92,6 +94,36 @@ def test_each_model_learns_the_rule_and_survives_saving(spark, training, tmp_pat
         assert sum(row.importance for row in leading) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("origins", [5, 6])
+def test_paired_slots_grow_the_same_trees_as_one_hot_slots(spark, monkeypatch, origins):
+    rng = random.Random(origins)
+    risks = {f"O{number}": rng.random() for number in range(origins)}
+
+    def flight(airline: str, origin: str) -> dict:
+        hour = rng.randrange(5, 24)
+        risk = 0.6 * risks.get(origin, 0) + 0.15 * (airline == "XX") + hour / 100
+        codes = {"op_unique_carrier": airline, "origin": origin}
+        return feature_row(**codes, dep_hour=hour, is_arrival_delayed=rng.random() < risk)
+
+    def flights(airlines: list[str], airports: list[str], copies: int):
+        rows = [flight(a, o) for a in airlines for o in airports for _ in range(copies)]
+        return model_frame(frame(spark, rows, FLIGHT_FEATURES))
+
+    airlines = ["VV", "WW", "XX", "YY", "ZZ"]
+    training = TrainingSet(flights(airlines, list(risks), 100))
+    probes = flights([*airlines, "NEW"], [*risks, "NEW"], 3)
+
+    def scores_and_importances() -> tuple[list, list]:
+        model = training.fit(BOOSTED, maxIter=6, maxDepth=3)
+        importances = feature_importance(model).drop("importance_rank")
+        return model.score(probes).collect(), importances.collect()
+
+    paired = scores_and_importances()
+    monkeypatch.setitem(MODEL_KINDS, BOOSTED, MODEL_KINDS[BOOSTED]._replace(layout=Layout.ONE_HOT))
+    for found, wanted in zip(paired, scores_and_importances(), strict=True):
+        assert_same_rows(found, wanted)
+
+
 def test_training_saves_the_winner_with_a_report_on_all(spark, features, tmp_path):
     store = ModelStore(spark, tmp_path)
     metrics = modelling.train(features, store, CANDIDATES).toPandas().set_index("model_name")
