@@ -7,6 +7,7 @@ the same for one layout and for thousands, and large files are split across task
 
 import logging
 import re
+import string
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -129,7 +130,9 @@ def column_names(header: Column) -> Column:
     def normalized(field: Column) -> Column:
         unquoted = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
         trimmed = F.regexp_replace(unquoted, r"(?U)\A\s+|\s+\z", "")
-        return F.regexp_replace(F.lower(trimmed), r"(?U)\s+", "_")
+        # Our names are ASCII, and lower() would first spend seconds building its Unicode tables.
+        lower_case = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+        return F.regexp_replace(lower_case, r"(?U)\s+", "_")
 
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
     without_byte_order_mark = F.regexp_replace(header, r"\A\x{FEFF}", "")
