@@ -109,6 +109,15 @@ class Commands:
         features, database = self.tables.features.read(), self.options.database
         return publishing.publish_reports(features, self._path("reports"), database)
 
+    def explore(self) -> DataFrame:
+        """Publish the exploratory summaries, the drill-down cube and the delay patterns."""
+        features, database = self.tables.features.read(), self.options.database
+        return publishing.publish_exploration(features, self._path("exploration"), database)
+
+    def check(self) -> DataFrame:
+        """Publish repeated rows, contradictions and gaps in the flights and the weather."""
+        return publishing.publish_checks(self.tables, self._path("checks"), self.options.database)
+
     def dashboard(self) -> None:
         """Refresh the dashboard's data."""
         path, target = self.options.shown_airports, self._path("dashboard")
@@ -175,6 +184,8 @@ _COMMAND_ARGUMENTS = {
     Commands.refresh: ("folder", "delivery", *_WEATHER),
     Commands.sql: ("statement_file",),
     Commands.reports: ("--database",),
+    Commands.explore: ("--database",),
+    Commands.check: ("--database",),
     Commands.dashboard: ("--shown-airports", "--database"),
     Commands.train: ("--models", "--sample-size"),
     Commands.evaluate: ("--sample-size",),

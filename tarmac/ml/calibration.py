@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tarmac.joins import broadcast_if_small
+from tarmac.joins import broadcast_if_small, look_up
 from tarmac.ml.frame import PROBABILITY, is_delayed
 from tarmac.ml.metrics import score_counts
 from tarmac.operators.ordering import BAND, band_count, with_bands
@@ -75,6 +75,15 @@ def fit_sigmoids(scored: DataFrame) -> DataFrame:
     return small_frame(scored.sparkSession, map(result, profiles), _SIGMOIDS)
 
 
+def apply_sigmoids(scores: DataFrame, sigmoids: DataFrame, score: str = PROBABILITY) -> DataFrame:
+    """Add ``calibrated_probability`` from :func:`fit_sigmoids`; null for a model without a fit."""
+    curves = sigmoids.select("model_name", "slope", "intercept")
+    calibrated = _sigmoid(F.col("slope") * F.col(score) + F.col("intercept"))
+    return look_up(scores, curves, ["model_name"]).select(
+        *scores.columns, calibrated.alias("calibrated_probability")
+    )
+
+
 @dataclass
 class _NewtonSearch:
     """One model's search for ``(slope, intercept)`` on scores shifted and scaled to unit range."""
@@ -137,7 +146,7 @@ def _likelihood_sums(counts: DataFrame, searches: dict[str, _NewtonSearch]) -> D
         counts.join(broadcast_if_small(trials, len(searches)), "model_name")
         .withColumn("x", (F.col("score") - F.col("centre")) / F.col("unit"))
         .withColumn("log_odds", F.col("slope") * x + F.col("intercept"))
-        .withColumn("fitted", 1 / (1 + F.exp(-log_odds)))
+        .withColumn("fitted", _sigmoid(log_odds))
     )
     delayed, on_time = F.col("delayed"), F.col("on_time")
     residual = delayed - (delayed + on_time) * fitted
@@ -153,6 +162,10 @@ def _likelihood_sums(counts: DataFrame, searches: dict[str, _NewtonSearch]) -> D
     )
 
 
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _softplus(value: Column) -> Column:
     """``log(1 + exp(value))`` without overflow."""
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import minute_of_day
 from tarmac.joins import broadcast_if_small
 from tarmac.operators.cleaning import CLEANING_RULES
+from tarmac.operators.summaries import summarize
 from tarmac.runtime import materialize, stack
 from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
 
@@ -86,3 +87,21 @@ def contradictions_by_airline(clean: DataFrame) -> DataFrame:
         F.count("*").alias("total_flights"),
         *(F.count_if(found).alias(name) for name, found in contradictions.items()),
     )
+
+
+def reporting_gaps(clean: DataFrame) -> DataFrame:
+    """Each stretch of days without any flight between two days on which an airline flew.
+
+    For an airline that flies daily, this means that a delivery is missing. ``expected_flights``
+    assumes the smaller of the two bordering days' volumes, to show which gaps matter.
+    """
+    days = summarize(clean, "airline", "flight_date")
+    in_order = Window.partitionBy("airline").orderBy("flight_date")
+    missing_days = F.datediff(F.lead("flight_date").over(in_order), "flight_date") - 1
+    daily_volume = F.least("total_flights", F.lead("total_flights").over(in_order))
+    return days.select(
+        "airline",
+        F.date_add("flight_date", 1).alias("first_missing_date"),
+        missing_days.alias("missing_days"),
+        (missing_days * daily_volume).alias("expected_flights"),
+    ).where(F.col("missing_days") > 0)

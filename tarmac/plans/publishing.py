@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators import exploration, patterns, quality
 from tarmac.operators.dashboard import dashboard_sheets
 from tarmac.operators.reports import standard_reports
+from tarmac.operators.weather import weather_gaps
 from tarmac.runtime import run_side_by_side, stack
 from tarmac.sources.tables import publish
+from tarmac.sources.warehouse import Warehouse
 
 
 def publish_all(
@@ -38,6 +41,32 @@ def publish_reports(flights: DataFrame, folder: str, database: str | None = None
     return stack(contents(name, report) for name, report in published.items())
 
 
+def publish_exploration(features: DataFrame, folder: str, database: str | None = None) -> DataFrame:
+    """Store the analysts' views of the feature table, and list each with its rows."""
+    views = {
+        "delay_summaries": exploration.explore_delays(features),
+        "delay_drilldown": exploration.delay_drilldown(features),
+        "delay_by_weather": exploration.delay_by_weather(features),
+        "delay_distribution": patterns.delay_distribution(features),
+        "delay_correlations": patterns.delay_correlations(features),
+        "delay_by_hub_size": patterns.delay_by_hub_size(features),
+        "disrupted_days": patterns.disrupted_days(features),
+    }
+    return _row_counts(publish_all(views, folder, database))
+
+
+def publish_checks(warehouse: Warehouse, folder: str, database: str | None = None) -> DataFrame:
+    """Store what is doubled, contradictory or missing in the warehouse, and count the findings."""
+    clean = warehouse.clean.read()
+    findings = {
+        "repeated_flights": quality.repeated_rows(warehouse.raw.read()),
+        "contradictory_flights": quality.contradictions_by_airline(clean),
+        "reporting_gaps": quality.reporting_gaps(clean),
+        "weather_gaps": weather_gaps(warehouse.weather.read()),
+    }
+    return _row_counts(publish_all(findings, folder, database))
+
+
 def refresh_dashboard(
     flights: DataFrame,
     predictions: DataFrame,
@@ -47,3 +76,10 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace the dashboard's data. All sheets share one table, so they always change together."""
     return publish(dashboard_sheets(flights, predictions, shown_airports), path, database).read()
+
+
+def _row_counts(published: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in published.items()
+    )

@@ -83,6 +83,13 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_sigmoids(_outcomes(spark, data_dir))
 
 
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score beside its calibrated probability, also where the outcome is unknown."""
+    scores = Inputs(spark, data_dir).table("flight_scores")
+    sigmoids = calibration.fit_sigmoids(metrics.logged_outcomes(scores))
+    return calibration.apply_sigmoids(scores, sigmoids, "predicted_delay_probability")
+
+
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's best rising step function from score to observed delay rate."""
     return calibration.isotonic_steps(_outcomes(spark, data_dir))

@@ -95,6 +95,11 @@ def contradictory_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.contradictions_by_airline(Inputs(spark, data_dir).clean_flights())
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days for which an airline has no flights, as when a delivery is missing."""
+    return quality.reporting_gaps(Inputs(spark, data_dir).clean_flights())
+
+
 def rebuild_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean flight with its route and the weather at its scheduled departure."""
     inputs, features = Inputs(spark, data_dir), new_warehouse(spark).features

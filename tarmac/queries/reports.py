@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cascades, exploration, reports
+from tarmac.operators import cascades, exploration, patterns, reports
 from tarmac.plans.publishing import publish_reports
 from tarmac.queries.inputs import Inputs
 from tarmac.runtime import scratch_folder
@@ -104,6 +104,26 @@ def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.delay_by_weather(Inputs(spark, data_dir).flight_features())
 
 
+def arrival_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airline's arrivals spread from early to hours late."""
+    return patterns.delay_distribution(Inputs(spark, data_dir).clean_flights())
+
+
+def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the arrival delay follows the departure delay, hour, distance and weather."""
+    return patterns.delay_correlations(Inputs(spark, data_dir).flight_features())
+
+
+def delay_by_hub_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hubs or regional airports send out the more punctual flights."""
+    return patterns.delay_by_hub_size(Inputs(spark, data_dir).clean_flights())
+
+
+def disrupted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an airport was far worse than in its previous four weeks."""
+    return patterns.disrupted_days(Inputs(spark, data_dir).clean_flights())
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's typical and worst arrival delays, which a mean hides."""
     return exploration.delay_percentiles(Inputs(spark, data_dir).clean_flights())

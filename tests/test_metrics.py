@@ -16,6 +16,7 @@ from tarmac.ml.metrics import (
     with_rates,
 )
 from tarmac.queries import evaluation
+from tarmac.queries.inputs import Inputs
 from tests.helpers import assert_same_rows, frame, pairwise_auc, rows_of
 
 TEN_FLIGHTS = list(
@@ -140,6 +141,23 @@ def test_sigmoids_of_the_score_log(spark, data_dir):
         assert fit.brier_after < fit.brier_before
 
 
+@pytest.mark.parametrize("inputs", ["data_dir", "awkward_dir"])
+def test_calibrated_predictions_average_to_the_delay_rate(spark, request, inputs):
+    folder = request.getfixturevalue(inputs)
+    calibrated = evaluation.calibrated_predictions(spark, folder)
+    logged = Inputs(spark, folder).table("flight_scores")
+    assert_same_rows(calibrated.drop("calibrated_probability"), logged)
+
+    slopes = dict(evaluation.calibrate_scores(spark, folder)["model_name", "slope"].collect())
+    for model, rows in calibrated.toPandas().groupby("model_name"):
+        if slopes.get(model) is None:
+            assert rows.calibrated_probability.isna().all()
+            continue
+        known = rows.dropna(subset="actual_is_delayed")
+        assert rows.calibrated_probability.between(0, 1).all()
+        assert known.calibrated_probability.mean() == pytest.approx(known.actual_is_delayed.mean())
+
+
 def test_there_is_no_sigmoid_without_overlapping_classes(spark):
     models = {
         "one_class": [(0.0, 1), (1.0, 1)],

@@ -120,10 +120,14 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, februa
         ["features"],
         ["refresh", folder, "second"],
         ["sql", str(statement)],
+        ["explore"],
+        ["check"],
     ):
         main([root, *command])
     assert "wind 30.0" in capsys.readouterr().out
     assert Warehouse(spark, root).features.read().count() == 6
+    assert read_table(spark, f"{root}/exploration/delay_by_hub_size").first().total_flights == 6
+    assert read_table(spark, f"{root}/checks/reporting_gaps").first().missing_days == 30
 
     with pytest.raises(SystemExit, match="needs --pages"):
         main([root, "weather", *weather])
