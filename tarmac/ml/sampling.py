@@ -95,21 +95,21 @@ def _draw(distinct_rows: DataFrame, salt: str, stratum: Column, quotas_for: Quot
     """A condition that holds for exactly the quota of each of the two strata, or all its rows."""
     # Spark's hash skips nulls, so their positions are hashed too.
     identity = [*distinct_rows.columns, *(F.isnull(name) for name in distinct_rows.columns)]
-    drawn, undecided, quotas = F.lit(False), F.lit(True), None
-    position = 0
+    # A row is drawn below the cut and left above it. On the cut, the next digit decides.
+    by_side = F.lit([True, None, False])
+    verdict, quotas, position = F.lit(None).cast("boolean"), None, 0
     while quotas is None or any(quotas.values()):
         digit = F.pmod(F.xxhash64(F.lit(f"{salt}:{position}"), *identity), F.lit(_DIGIT_VALUES))
-        histograms = _histograms(distinct_rows.where(undecided), stratum, digit)
+        histograms = _histograms(distinct_rows.where(verdict.isNull()), stratum, digit)
         if quotas is None:
             quotas = quotas_for({name: sum(bins.values()) for name, bins in histograms.items()})
         cuts = {}
         for name in (True, False):
             cuts[name], quotas[name] = _fill(histograms[name], quotas.get(name, 0))
         cut = F.when(stratum, cuts[True]).otherwise(cuts[False])
-        drawn |= undecided & (digit < cut)
-        undecided &= digit == cut
+        verdict = F.coalesce(verdict, by_side[F.signum(digit - cut).cast("int") + 1])
         position += 1
-    return drawn
+    return F.coalesce(verdict, F.lit(False))
 
 
 def _histograms(rows: DataFrame, stratum: Column, digit: Column) -> dict[bool, dict[int, int]]:
