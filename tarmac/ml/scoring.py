@@ -5,24 +5,40 @@ from pyspark.sql import functions as F
 
 from tarmac.ml.classifiers import DelayModel
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY, scorable_flights
-from tarmac.operators.features import fill_typical_weather
-from tarmac.operators.ordering import SortKey, first_rows
+from tarmac.operators.features import build_features, fill_typical_weather
+from tarmac.operators.ordering import SortKey, first_rows, value_at_rank
+from tarmac.runtime import materialize
 from tarmac.schemas import DELAY_PREDICTIONS
 from tarmac.sources.metric_reports import DEFAULT_THRESHOLD
 
 RECENT_FLIGHTS = 200_000
 
+_NEWEST_FIRST = SortKey("flight_date", descending=True)
+_DESCRIPTION = (*CODE_FEATURES, "route", *NUMERIC_FEATURES, LABEL)
+
+
+def features_of_recent_days(
+    clean: DataFrame, weather: DataFrame, limit: int = RECENT_FLIGHTS
+) -> DataFrame:
+    """The input of :func:`recent_flights`, built for only the days that it will pick from.
+
+    Where no feature table is stored, this spares joining the whole history to its weather.
+    """
+    first_day = value_at_rank(clean, _NEWEST_FIRST, limit)
+    if first_day is not None:
+        clean = clean.where(F.col("flight_date") >= first_day)
+        weather = weather.where(F.col("obs_date") >= first_day)
+    return materialize(build_features(clean, weather).select("flight_date", *_DESCRIPTION))
+
 
 def recent_flights(features: DataFrame, limit: int = RECENT_FLIGHTS) -> DataFrame:
     """The newest flights with typical weather filled in.
 
     The other columns break ties on the oldest day, so a rerun picks the same flights.
     """
-    tie_breakers = (*CODE_FEATURES, "route", *NUMERIC_FEATURES, LABEL)
     dated = features.where(F.col("flight_date").isNotNull())
-    flights = fill_typical_weather(dated).select("flight_date", *tie_breakers)
-    newest_first = [SortKey("flight_date", descending=True), *map(SortKey, tie_breakers)]
-    return first_rows(flights, newest_first, limit)
+    flights = fill_typical_weather(dated).select("flight_date", *_DESCRIPTION)
+    return first_rows(flights, [_NEWEST_FIRST, *map(SortKey, _DESCRIPTION)], limit)
 
 
 def predict(

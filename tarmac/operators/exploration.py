@@ -79,7 +79,10 @@ def delay_drilldown(flights: DataFrame) -> DataFrame:
 
 
 def delay_by_weather(features: DataFrame) -> DataFrame:
-    """Punctuality when each weather measure is ``typical``, ``worse`` than that or ``unknown``."""
+    """Punctuality when each weather measure is ``typical``, ``worse`` than that or ``unknown``.
+
+    Takes feature rows, or a summary that has the weather measures.
+    """
 
     def band(measure: str) -> Column:
         value, typical = F.col(measure), TYPICAL_WEATHER[measure]

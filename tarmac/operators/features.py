@@ -17,14 +17,18 @@ def route() -> Column:
     return F.concat("origin", F.lit("-"), "dest").alias("route")
 
 
+def at_departure(weather: DataFrame) -> DataFrame:
+    """Weather rows under the flights' names for their key, each marked ``has_weather``."""
+    renamed = weather.withColumnsRenamed(dict(zip(WEATHER_KEY, DEPARTURE_KEY, strict=True)))
+    return renamed.withColumn("has_weather", F.lit(True))
+
+
 def join_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the origin's weather in the scheduled departure hour, and ``has_weather``.
 
     The weather key is unique, so every flight comes out exactly once.
     """
-    at_departure = weather.withColumnsRenamed(dict(zip(WEATHER_KEY, DEPARTURE_KEY, strict=True)))
-    observed = at_departure.withColumn("has_weather", F.lit(True))
-    return look_up(flights, observed, DEPARTURE_KEY).fillna({"has_weather": False})
+    return look_up(flights, at_departure(weather), DEPARTURE_KEY).fillna({"has_weather": False})
 
 
 def build_features(clean: DataFrame, weather: DataFrame) -> DataFrame:

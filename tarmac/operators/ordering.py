@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import literal
@@ -116,10 +116,9 @@ def first_rows(
     only the rows tied on it are sorted. While these are too many, equal ones are merged and the
     next key narrows the rest down.
     """
-    taken, tied, wanted = [], rows.withColumn("_copies", F.lit(1).cast("long")), limit
+    taken, tied, wanted = [], _counted_once(rows), limit
     for key in keys:
-        per_value = tied.groupBy(key.name).agg(_all_copies(), F.count("*").alias("_entries"))
-        cut = _leading(per_value, [key], wanted).where("_holds_cut").first()
+        cut = _find_cut(tied, key, wanted)
         if cut is None:
             return rows if limit > 0 else rows.limit(0)
         value = literal(cut[key.name])
@@ -132,6 +131,22 @@ def first_rows(
     return counted.select("*", F.explode(F.sequence(F.lit(1), "_copies"))).select(rows.columns)
 
 
+def value_at_rank(rows: DataFrame, key: SortKey, rank: int) -> Column | None:
+    """The key's value in the ``rank``-th row as a literal, or ``None`` if there are fewer rows."""
+    cut = _find_cut(_counted_once(rows), key, rank)
+    return None if cut is None else literal(cut[key.name])
+
+
+def _counted_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_copies", F.lit(1).cast("long"))
+
+
+def _find_cut(counted: DataFrame, key: SortKey, wanted: int) -> Row | None:
+    """The key value at which ``wanted`` copies are reached, with its entries and copies needed."""
+    per_value = counted.groupBy(key.name).agg(_all_copies(), F.count("*").alias("_entries"))
+    return _leading(per_value, [key], wanted).where("_holds_cut").first()
+
+
 def _leading(counted: DataFrame, keys: Sequence[SortKey], wanted: int) -> DataFrame:
     """The first entries that make up ``wanted`` copies, with the last one cut down to fit."""
     order = [key.order() for key in keys]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import month_start, months_spanned
 from tarmac.functions.ratios import percent
 from tarmac.joins import broadcast_if_small
-from tarmac.operators.features import join_weather
+from tarmac.operators.features import DEPARTURE_KEY, at_departure
+from tarmac.operators.summaries import summarize
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, WEATHER_KEY, WEATHER_MEASURES, record
 
 # The weather service's name for each of our measures.
@@ -143,13 +144,23 @@ def incomplete_downloads(progress: DataFrame) -> DataFrame:
     return months.where(F.coalesce(falls_short, F.col("unreadable_pages") > 0))
 
 
+def departure_hours(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """A summary of the flights per origin and hour, with that hour's weather and ``has_weather``.
+
+    Summing up first leaves one row per key on both sides of the join, however busy an hour is.
+    """
+    hours, observed = summarize(clean, *DEPARTURE_KEY), broadcast_if_small(at_departure(weather))
+    return hours.join(observed, list(DEPARTURE_KEY), "left").fillna({"has_weather": False})
+
+
 def weather_coverage(clean: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Per origin and month, how many flights found weather and whether more could be fetched."""
     origin = F.col("airport_code").alias("origin")
+    matched = F.when(F.col("has_weather"), F.col("total_flights")).otherwise(0)
     flights = (
-        join_weather(clean, weather)
+        departure_hours(clean, weather)
         .groupBy("origin", month_start("flight_date"))
-        .agg(F.count("*").alias("total_flights"), F.count_if("has_weather").alias("matched"))
+        .agg(F.sum("total_flights").alias("total_flights"), F.sum(matched).alias("matched"))
     )
     hours = weather.groupBy(origin, month_start("obs_date")).agg(F.count("*").alias("hours"))
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
+from tarmac.ml.scoring import features_of_recent_days
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.features import build_features
 from tarmac.runtime import scratch_folder
@@ -45,6 +46,9 @@ class Inputs:
     def flight_features(self) -> DataFrame:
         return build_features(self.clean_flights(), self.table("airport_weather"))
 
+    def recent_features(self) -> DataFrame:
+        return features_of_recent_days(self.clean_flights(), self.table("airport_weather"))
+
     def delivery_folder(self) -> str:
         """A new folder with the CSV files that ``flight_csv_lines`` holds."""
         folder = scratch_folder(self.spark, "delivery")

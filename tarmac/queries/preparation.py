@@ -92,4 +92,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200,000 newest flights, ready for scoring."""
-    return scoring.recent_flights(Inputs(spark, data_dir).flight_features())
+    return scoring.recent_flights(Inputs(spark, data_dir).recent_features())

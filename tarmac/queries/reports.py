@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cascades, exploration, patterns, reports
+from tarmac.operators import cascades, exploration, patterns, reports, weather
 from tarmac.plans.publishing import publish_reports
 from tarmac.queries.inputs import Inputs
 from tarmac.runtime import scratch_folder
@@ -101,7 +101,9 @@ def delay_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations in rain, low visibility and wind beside typical conditions."""
-    return exploration.delay_by_weather(Inputs(spark, data_dir).flight_features())
+    inputs = Inputs(spark, data_dir)
+    hours = weather.departure_hours(inputs.clean_flights(), inputs.table("airport_weather"))
+    return exploration.delay_by_weather(hours)
 
 
 def arrival_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

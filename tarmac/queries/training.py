@@ -85,9 +85,9 @@ def review_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then store its predictions for the newest flights."""
-    features = Inputs(spark, data_dir).flight_features()
-    predictions = new_warehouse(spark).predictions
-    return modelling.refresh_predictions(features, saved_baseline(features), predictions)
+    inputs, predictions = Inputs(spark, data_dir), new_warehouse(spark).predictions
+    store = saved_baseline(inputs.flight_features())
+    return modelling.refresh_predictions(inputs.recent_features(), store, predictions)
 
 
 def files_to_risky_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,15 @@ def test_only_small_weather_is_broadcast(spark, data_dir, monkeypatch):
     assert_same_rows(features, expected("rebuild_flight_features", data_dir))
 
 
+@pytest.mark.parametrize("query", [weather.weather_coverage, reports.delay_by_weather])
+def test_weather_reports_sum_up_flights_before_a_large_join(spark, data_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    result = query(spark, data_dir)
+    below_join = re.split(r"SortMergeJoin \[origin\S+ flight_date", executed_plan(result))[1]
+    assert re.search(r"HashAggregate\(keys=\[origin\S+ flight_date\S+ dep_hour", below_join)
+    assert_same_rows(result, expected(query.__name__, data_dir))
+
+
 def test_the_rows_of_a_hot_key_never_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     number = F.col("id")
