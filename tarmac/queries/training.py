@@ -72,15 +72,14 @@ def score_all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then give its confusion matrix at the default threshold."""
-    features = Inputs(spark, data_dir).flight_features()
-    folder = scratch_folder(spark, "evaluation")
-    return modelling.evaluate(features, saved_baseline(features), folder)
+    flights, folder = dated_model_frame(spark, data_dir), scratch_folder(spark, "evaluation")
+    return modelling.evaluate(flights, saved_baseline(flights), folder)
 
 
 def review_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then store its curves and sum it up at its tuned threshold."""
-    features = Inputs(spark, data_dir).flight_features()
-    return modelling.review(features, saved_baseline(features), scratch_folder(spark, "review"))
+    flights, folder = dated_model_frame(spark, data_dir), scratch_folder(spark, "review")
+    return modelling.review(flights, saved_baseline(flights), folder)
 
 
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
