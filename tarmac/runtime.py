@@ -19,9 +19,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_COLLECTED_ROWS = 200_000
 
-_shared_folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _shared_folder_lock:
+    with _settings_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
@@ -47,9 +48,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Nothing needs the shuffle files behind them afterwards, so Spark is asked to release those at
+    once instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with _settings_lock:
+        usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            tidy = rows.select("*")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+    return tidy.checkpoint()
 
 
 def shuffle_width(spark: SparkSession) -> int:
