@@ -6,6 +6,7 @@ belong to whole documents, so training treats each as a bag of windows: a toxic
 represented by the window that looks worst, and a clean one by all of its windows.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -28,6 +29,7 @@ _WINDOWS_AT_ONCE = 384
 _TELLING_FEATURES = 4_096
 _COMMON_WORDS = 256
 _EVIDENCE_FOR_EVEN_ODDS = 11.0
+_UNEXPLAINED_LABELS = 0.05
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,8 @@ class Training:
     embedding_size: int = 6
     hidden_size: int = 12
     attention_size: int = 8
-    passes: int = 3
-    steps_per_pass: int = 120
+    passes: int = 2
+    steps_per_pass: int = 100
     batch_size: int = 64
     learning_rate: float = 0.01
     seed: int = 0
@@ -78,19 +80,21 @@ class ToxicityModel:
         sample = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
-            .where(F.length("text") <= F.when(F.col("toxic").isNotNull(), training.max_characters))
+            .where(F.length("text") <= training.max_characters)
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
             .toArrow()
             .sort_by([("text", "ascending"), ("toxic", "ascending")])
         )
-        return cls.fit_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+        texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+        (prevalence,) = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()
+        return cls.fit_texts(texts, toxic, prevalence, training)
 
     @classmethod
     def fit_texts(
-        cls, texts: pa.Array, toxic: np.ndarray, training: Training = Training()
+        cls, texts: pa.Array, toxic: np.ndarray, prevalence: float, training: Training = Training()
     ) -> "ToxicityModel":
-        """Learn from a sample that is already in memory."""
+        """Learn from a sample in memory, for a corpus of which ``prevalence`` is toxic."""
         distinct = _one_of_each_copy(WordWindows(texts))
         batch, toxic = WordWindows(texts.take(distinct)), toxic[distinct].astype(bool)
         if toxic.all() or not toxic.any():
@@ -108,6 +112,7 @@ class ToxicityModel:
             weights[channel][:, 0] = leaning
         model = cls(known, weights)
         model._train(batch, toxic, training, random)
+        model._calibrate(batch, toxic, prevalence)
         return model
 
     def score(self, text: Column | str) -> Column:
@@ -180,10 +185,23 @@ class ToxicityModel:
                 words, targets = batch.windows(chosen), toxic[batch.owners[chosen]]
                 optimiser.step(self._gradients(words, targets, links, len(batch.words)))
 
+    def _calibrate(self, batch: WordWindows, toxic: np.ndarray, prevalence: float) -> None:
+        """Training saw balanced windows; shift the scores to average the corpus's toxic share."""
+        logits = self._window_logits(batch, self._embed(self._links(batch), len(batch.words)))
+        worst = np.maximum.reduceat(logits, batch.window_offsets[:-1]).astype(np.float64)
+        shares = np.where(toxic, prevalence / toxic.sum(), (1 - prevalence) / (~toxic).sum())
+        shifts = np.linspace(-8, 8, 321)
+        means = recurrent.sigmoid(worst + shifts[:, None]) @ shares
+        self._weights["output_bias"] += np.interp(prevalence, means, shifts)
+
     def _gradients(
         self, words: np.ndarray, targets: np.ndarray, links: dict[str, Features], n_words: int
     ) -> recurrent.Weights:
-        """Of the mean cross-entropy over some windows."""
+        """Of the mean cross-entropy over some windows.
+
+        A few toxic labels have no cause that the network can see. Allowing for them keeps it from
+        blaming those documents' ordinary words.
+        """
         used = np.unique(words[words != PADDING])
         renumbered = np.full(n_words + 1, PADDING)
         renumbered[used] = np.arange(len(used))
@@ -194,7 +212,9 @@ class ToxicityModel:
         logits, backward = recurrent.logits_for_training(
             self._weights, vectors[words], words != PADDING
         )
-        gradients, by_input = backward((recurrent.sigmoid(logits) - targets) / len(targets))
+        explained = recurrent.sigmoid(logits - math.log(_UNEXPLAINED_LABELS))
+        slope = (recurrent.sigmoid(logits) - targets * explained) / len(targets)
+        gradients, by_input = backward(slope)
         by_word = _sums(words.ravel() % len(vectors), by_input.reshape(words.size, -1), len(vectors))
         by_channel = np.split(by_word * (1 - vectors**2), len(links), axis=1)
         for (channel, (owners, rows)), slopes in zip(links.items(), by_channel, strict=True):

@@ -13,7 +13,7 @@ WINDOW_STRIDE = 40
 FEATURE_BITS = 22
 PADDING = -1
 
-_GRAM_LENGTHS = range(3, 7)
+_SHORTEST_RUN, _LONGEST_RUN, _LONGEST_STEM = 3, 6, 9
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -56,17 +56,19 @@ class WordWindows:
         return Features(np.arange(len(self.words)), slots.astype(np.int32))
 
     def character_features(self) -> Features:
-        """Runs of three to six characters, counting a mark at each end of the word."""
+        """Runs of characters, counting a mark at each end of the word; longer ones at its start."""
         data, offsets = arrays.utf8(self.words)
         spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace")
         points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
         owners = np.cumsum(points == ord(" "), dtype=np.int32) - 1
         words, slots, hashed = [], [], points * _ODD_MULTIPLIER
-        for length in range(2, _GRAM_LENGTHS.stop):
+        for length in range(2, _LONGEST_STEM + 1):
             hashed = ((hashed ^ (hashed >> 15))[:-1] + points[length - 1 :]) * _ODD_MULTIPLIER
-            if length in _GRAM_LENGTHS:
+            if length >= _SHORTEST_RUN:
                 firsts = owners[: len(hashed)]
-                in_one_word = firsts == owners[length - 2 :][: len(hashed)]
-                words.append(firsts[in_one_word])
-                slots.append((hashed[in_one_word] >> (32 - FEATURE_BITS)).view(np.int32))
+                counts = firsts == owners[length - 2 :][: len(hashed)]
+                if length > _LONGEST_RUN:
+                    counts &= points[: len(hashed)] == ord(" ")
+                words.append(firsts[counts])
+                slots.append((hashed[counts] >> (32 - FEATURE_BITS)).view(np.int32))
         return Features(np.concatenate(words), np.concatenate(slots))
