@@ -38,21 +38,20 @@ class BpeCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none for null. A special token's string gives its id."""
-        vocabulary, name = self._vocabulary, self.lexicon_path.rpartition("/")[2]
-
-        def encode(texts: pa.Array) -> pa.Array:
-            return encode_texts(texts, vocabulary.value, _mapped(SparkFiles.get(name)))
-
-        return arrow_function(encode, "array<int>")(text)
+        return arrow_function(self.encode_batch, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included; empty for null."""
-        vocabulary = self._vocabulary
+        return arrow_function(self.decode_batch, "string")(ids)
 
-        def decode(lists: pa.Array) -> pa.Array:
-            return vocabulary.value.decode(lists)
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """:meth:`encode` for code that already runs inside a task."""
+        lexicon = _mapped(SparkFiles.get(self.lexicon_path.rpartition("/")[2]))
+        return encode_texts(texts, self._vocabulary.value, lexicon)
 
-        return arrow_function(decode, "string")(ids)
+    def decode_batch(self, ids: pa.Array) -> pa.Array:
+        """:meth:`decode` for code that already runs inside a task."""
+        return self._vocabulary.value.decode(ids)
 
     def _frequent_words(self, docs: DataFrame, limit: int) -> pa.Array:
         """At most ``limit`` words: those more frequent than the first one that would not fit."""

@@ -1,9 +1,11 @@
 """The operators applied to a folder of corpus tables, each a function of ``(spark, data_dir)``."""
 
+import hashlib
 import zlib
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,13 +122,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     docs = table(spark, data_dir, "documents")
     codec = BpeCodec(docs, tokenizer_file(BYTE_TOKENIZER))
-    ids = F.explode(F.array(codec.encode("text")))
-    return docs.select("doc_id", ids.alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    def digests(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode_batch(texts)
+        listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+        return pa.StructArray.from_arrays(
+            [ids.value_lengths().cast(pa.int64()), _sha256(listed), _sha256(codec.decode_batch(ids))],
+            ["n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    checked = arrow_function(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", checked("text").alias("digests")).select("doc_id", "digests.*")
 
 
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -162,3 +168,7 @@ def _checksums(ids: pa.Array) -> pa.Array:
     values, offsets = arrays.flat(ids)
     values = values.astype("<u4")
     return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(offsets.tolist())], pa.int64())
+
+
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])

@@ -81,7 +81,9 @@ def test_odd_rows_and_very_long_words(spark):
 
 
 def test_the_lexicon_holds_the_most_frequent_words(spark):
-    codec = BpeCodec(documents(spark, [(1, " often" * 5 + " twice" * 2 + " once")]), PATH, 1)
+    docs = documents(spark, [(1, " often" * 5 + " twice" * 2 + " once")])
+    codec = BpeCodec(docs, PATH, lexicon_words=1)
+    assert_same_rows(docs.select(codec.decode(codec.encode("text"))), docs.select("text"))
     known, _ = Lexicon(codec.lexicon_path).look_up(pa.array([" often", " twice", " once"]))
     assert known.tolist() == [True, False, False]
 
@@ -95,10 +97,11 @@ def test_other_kinds_of_tokenizer_are_refused():
         Vocabulary(tokenizer_file(queries.WORD_TOKENIZER))
 
 
-def test_the_query_equals_the_library(spark, tiny_dir):
-    wanted = []
-    for doc_id, text in sample_texts(tiny_dir):
+def test_the_query_equals_the_library(spark, tiny_dir, tmp_path):
+    rows, wanted = [*sample_texts(tiny_dir), *enumerate(ODD_TEXTS, start=-20)], []
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    for doc_id, text in rows:
         ids = library_ids(text)
         contents = ",".join(map(str, ids)), LIBRARY.decode(ids, skip_special_tokens=False)
         wanted.append((doc_id, len(ids), *(sha256(c.encode()).hexdigest() for c in contents)))
-    assert_same_rows(queries.bpe_round_trip(spark, tiny_dir), wanted)
+    assert_same_rows(queries.bpe_round_trip(spark, str(tmp_path)), wanted)
