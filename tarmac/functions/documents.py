@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tarmac.schemas import BOOLEAN, STRING, record
 
@@ -20,21 +20,19 @@ def with_document(rows: DataFrame, text_column: str, schema: StructType) -> Data
     shape inside a valid object becomes null on its own and leaves its neighbours in place.
     """
     # Spark stops reading after the first complete value, so trailing text would go unnoticed.
-    # Inside an envelope it breaks the syntax or hides the closing marker.
-    envelope = F.concat(F.lit('{"document":'), F.col(text_column), F.lit(',"closed":true}'))
-    first_try = F.from_json(
-        envelope, record(document=schema, closed=BOOLEAN, misfit=STRING), _STRICT_JSON
-    )
+    # In a list before a closing marker, it breaks the syntax or moves the marker from its place.
+    envelope = F.concat(F.lit('{"items":['), F.col(text_column), F.lit(',{"closed":true}]}'))
+    items = ArrayType(StructType([*schema, *record(closed=BOOLEAN)]))
+    first_try = F.from_json(envelope, record(items=items, misfit=STRING), _STRICT_JSON)
     # from_json gives up a whole array for one bad element. The slower variant cast does not, so
     # it rereads just the texts that did not fit.
-    second_try = F.try_variant_get(
-        F.try_parse_json(envelope), "$", record(document=schema, closed=BOOLEAN).simpleString()
-    )
+    second_try = F.try_variant_get(F.try_parse_json(envelope), "$.items", items.simpleString())
     parsed = F.col("document")
-    fitted = F.when(parsed.misfit.isNull(), parsed.dropFields("misfit")).otherwise(second_try)
+    fitted = F.when(parsed["misfit"].isNull(), parsed["items"]).otherwise(second_try)
+    is_whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)["closed"]
     return (
         rows.withColumn("document", first_try)
         .withColumn("document", fitted)
-        .withColumn("document", F.when(parsed.closed, parsed.document))
+        .withColumn("document", F.when(is_whole, F.get(parsed, 0).dropFields("closed")))
         .drop(text_column)
     )

@@ -1,14 +1,25 @@
 """Text to typed values. Anything that does not fit becomes null, even in ANSI mode."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+
 # Spark's own casts also take "NaN", "1f", "0x1p3" or "2025-02", so the shape is checked first.
 _DECIMAL = r"\A *[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+ *\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_US_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)(?<y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+    "d": r"(?<d>\d\d?)",
+}
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
-_ZONE = r" ?(?:Z|UTC|GMT)?(?:[+-]\d\d(?::?\d\d)?)?"
+_ZONE_NAME = r"(?![AaPp][Mm]\b)[A-Za-z][\w/-]*"
+_ZONE = rf" ?(?:{_ZONE_NAME})?(?:[+-]\d\d?(?::?\d\d){{0,2}})?(?: ?\[[^\]]+\]| {_ZONE_NAME})?"
 _TIMESTAMP = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_TIME_OF_DAY}{_ZONE}\z"
 
 
@@ -27,13 +38,24 @@ def whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def parse_flight_date(text: Column) -> Column:
-    """``2025-02-01`` or ``2/1/2025``, ignoring everything from the first space on."""
+def parse_flight_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """A date in the first of the formats that fits, ignoring everything from the first space on.
+
+    A format is made of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, and punctuation.
+    """
     day = F.substring_index(text, " ", 1)
-    year_first = F.when(day.rlike(_ISO_DATE), day).when(
-        day.rlike(_US_DATE), F.regexp_replace(day, _US_DATE, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+    readings = [
+        F.when(day.rlike(pattern), F.regexp_replace(day, pattern, "${y}-${M}-${d}"))
+        for pattern in map(_date_pattern, formats)
+    ]
+    return F.coalesce(*(reading.try_cast("date") for reading in readings))
+
+
+def _date_pattern(date_format: str) -> str:
+    pieces = re.split("(y+|M+|d+)", date_format)
+    if sorted(field[0] for field in pieces if field in _DATE_FIELDS) != ["M", "d", "y"]:
+        raise ValueError(f"The date format {date_format!r} needs one year, one month and one day")
+    return rf"\A{''.join(_DATE_FIELDS.get(piece) or re.escape(piece) for piece in pieces)}\z"
 
 
 def is_timestamp(text: Column) -> Column:

@@ -42,7 +42,9 @@ def test_timestamps_keep_their_written_hour(spark):
     def hour(text):
         return F.when(parsing.is_timestamp(text), parsing.written_hour(text))
 
-    zones = {f"2025-01-03T23:54:00{zone}": 23 for zone in ("", "Z", "-06:00", "+0530", " UTC")}
+    suffixes = ("", "Z", "z", "-06:00", "+0530", " UTC", " EST", "-05:00[America/New_York]")
+    zones = {f"2025-01-03T23:54:00{zone}": 23 for zone in suffixes}
+    zones["2025-01-03 01:00:00 PM"] = None
     unreal = ["2025-01-03", "2025-01-03T24:00:00", "2025-01-03T01:60:00", "2025-02-29T01:00:00"]
     check(spark, hour, "t string", zones | {"2025-01-03 00:00:00": 0} | dict.fromkeys(unreal))
 
@@ -91,6 +93,7 @@ def test_rounding_is_exact_for_any_counts(spark, pairs):
 def test_only_whole_json_objects_are_documents(spark):
     # Deliberately broken JSON, made up for this test.
     broken = ['{"a": "x"', '{"a": "x"} x', '{"a": "x"}}', '{"a": "x"}{}', "{'a': 'x'}"]
+    broken += ['{"a": "x"},"n":1', '{"a": "x"},{}', '{"a": "x"}],"n":[1']
     cases = dict.fromkeys([*broken, '{"n": NaN}', "[]", "7", "null", "", None])
     cases['{"a": 1.5, "n": 2}'] = {"a": "1.5", "n": 2}
     cases[' {\n"a": "x",\n"n": [1]}\n'] = {"a": "x", "n": None}
