@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return tidy.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, of which readers fetch only the part they need."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a wide stage of this session is meant to have."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,24 +1,30 @@
 """Delivered CSV files of flights, each with its own header.
 
-Spark's CSV reader assumes that all files of a read share one column order. So the files are read
-by position, and a table with one row per file says which position holds which column. The plan is
-the same for one layout and for thousands, and large files are split across tasks as usual.
+Spark's CSV reader assumes that all files of a read share one column order. So only the start of
+each file is read ahead, for its header. The files are then read once, by position, and a table with
+one row per file says which position holds which column. The plan is the same for one layout and for
+thousands, and large files are split across tasks as usual.
 """
 
 import logging
 import re
-import string
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from dataclasses import dataclass, field
+from functools import cached_property, partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tarmac.functions.parsing import finite, parse_decimal, parse_flight_date, whole
+from tarmac.functions.parsing import DATE_FORMATS, finite, parse_decimal, parse_flight_date, whole
 from tarmac.joins import look_up
-from tarmac.runtime import empty_frame, materialize, small_frame
+from tarmac.runtime import empty_frame, scratch_folder, small_frame
 from tarmac.schemas import DATE, DOUBLE, FLIGHTS_RAW, FLIGHTS_RAW_BY_FILE, INT, STRING, record
+from tarmac.sources.storage import Files, is_hidden, literal_glob
 
 log = logging.getLogger(__name__)
 
@@ -28,145 +34,155 @@ CSV_FILES = "*.csv"
 HEADER_ALIASES = {"reporting_airline": "op_unique_carrier"}
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# The CSV reader needs room for all fields of a line, surplus ones too, and fails beyond it.
+MAX_FIELDS_PER_LINE = 250_000
+
+_HEADERS_READ_AT_ONCE = 8
+_BYTE_ORDER_MARK = chr(0xFEFF)
+_FIELD_AND_COMMA = r'("(?:[^"]|"")*"|[^,]*),'
+# The CSV reader takes a line for a record, not a blank, if it has such a character.
+_FILLED = r"[^\x00-\x20]"
 # A very large file may come as file_name=<name>/part=<n>/..., each part starting with the header.
-_PART_OF_FILE = r"/file_name=([^/]+)/part=[^/]+/[^/]+\z"
+_PART_OF_FILE = r"/file_name=([^/]+)/part=[^/]+/[^/]+\Z"
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """A supplier's other names for our columns, in normalised form, and its ways to write dates."""
+
+    header_aliases: Mapping[str, str] = field(default_factory=HEADER_ALIASES.copy)
+    date_formats: Sequence[str] = DATE_FORMATS
+
+    def column_names(self, header: str) -> list[str]:
+        """The names in a header line: unquoted, trimmed, lower case, with ``_`` for white space."""
+        fields = re.findall(_FIELD_AND_COMMA, header.removeprefix(_BYTE_ORDER_MARK) + ",")
+        unquoted = (re.sub(r'\A"(.*)"\Z', r"\1", text) for text in fields)
+        names = ("_".join(text.lower().split()) for text in unquoted)
+        return [self.header_aliases.get(name, name) for name in names]
+
+
+class _Layout(NamedTuple):
+    """One file: where Spark can read it, and the positions from 1 of our columns, 0 if absent."""
+
+    path: str
+    uri: str
+    file_name: str
+    positions: list[int]
+    has_header: bool
+    has_rows: bool
+
+    @property
+    def missing_columns(self) -> str:
+        placed = zip(FLIGHTS_RAW.names, self.positions, strict=True)
+        return ",".join(name for name, position in placed if not position)
+
+    @property
+    def is_loadable(self) -> bool:
+        return self.has_rows and any(self.positions)
 
 
 class FlightDelivery:
-    """A set of flight files, which can be audited before it is loaded."""
+    """A set of flight files, which can be audited before it is loaded.
 
-    def __init__(self, spark: SparkSession, patterns: Sequence[str]):
-        self._spark = spark
-        self._patterns = list(patterns)
-        self._lines = spark.read.text(self._patterns, recursiveFileLookup=True)
+    Spark refuses to read a file whose name starts with ``.`` or ``_``, so such a file is first
+    copied into the shared folder under another name.
+    """
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "FlightDelivery":
-        """The files named ``*.csv`` in a folder. It is an error if there are none.
-
-        As everywhere in Spark, a file whose name starts with ``.`` or ``_`` is hidden.
-        """
-        try:
-            return cls(spark, [f"{folder}/{CSV_FILES}"])
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise FileNotFoundError(f"No CSV file in {folder}") from error
-            raise
+    def __init__(self, spark: SparkSession, paths: Sequence[str], csv: CsvFormat = CsvFormat()):
+        self._spark, self._paths, self._csv = spark, list(paths), csv
+        self._files = Files(spark)
 
     @classmethod
-    def of_files(cls, spark: SparkSession, paths: Sequence[str]) -> "FlightDelivery":
-        """Exactly these files, even if their names contain wildcard characters."""
-        return cls(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    def in_folder(
+        cls, spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()
+    ) -> "FlightDelivery":
+        """All files named ``*.csv`` in a folder. It is an error if there are none."""
+        paths = Files(spark).matching(str(folder), CSV_FILES)
+        if not paths:
+            raise FileNotFoundError(f"No CSV file in {folder}")
+        return cls(spark, paths, csv)
+
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of every file, whether or not it holds flights."""
+        names = {_delivered_name(path) for path in self._paths}
+        return small_frame(self._spark, zip(names), record(file_name=STRING))
 
     def audit(self) -> DataFrame:
         """Per file: its non-blank data lines, the columns it lacks and whether loading skips it."""
-        # A file of zero bytes has no line to scan, so it shows up only in the listing.
-        listed = small_frame(self._spark, zip(self._lines.inputFiles()), record(path=STRING))
-        return _audit(self._layouts.unionByName(listed, allowMissingColumns=True))
+        lines = self._spark.read.text(_globs(self._layouts), recursiveFileLookup=True)
+        filled = lines.where(F.col("value").rlike(_FILLED)).groupBy(_uri()).count()
+        described = [
+            (layout.uri, layout.file_name, layout.missing_columns, int(layout.has_header))
+            for layout in self._layouts
+        ]
+        columns = record(uri=STRING, file_name=STRING, missing=STRING, headers=INT)
+        files = (
+            small_frame(self._spark, described, columns)
+            .join(filled, "uri", "left")
+            .groupBy("file_name")
+            .agg(
+                F.sum(F.coalesce("count", F.lit(0)) - F.col("headers")).alias("data_rows"),
+                F.max("missing").alias("missing_columns"),
+            )
+        )
+        knows_nothing = F.col("missing_columns") == ",".join(FLIGHTS_RAW.names)
+        return files.withColumn("is_skipped", (F.col("data_rows") == 0) | knows_nothing)
 
     def flights(self) -> DataFrame:
         """One typed landing row per data line, with its ``file_name``. Warns of flawed files."""
         self._warn_of_flaws()
-        last_position = F.array_max("positions")
-        loadable = self._layouts.where(last_position > 0)
-        sizes = loadable.agg(F.count("*"), F.max(last_position), F.max("longest_line"))
-        files, width, longest_line = sizes.first()
-        if not files:
+        loadable = [layout for layout in self._layouts if layout.is_loadable]
+        if not loadable:
             return empty_frame(self._spark, FLIGHTS_RAW_BY_FILE)
 
-        layouts = loadable.select("path", "positions", _file_name().alias("file_name"))
-        placed = look_up(self._fields(width, longest_line), layouts, ["path"], files)
-        return _typed_columns(placed.where(F.col("positions").isNotNull()))
-
-    def _fields(self, width: int, longest_line: int) -> DataFrame:
-        """The ``path`` and the first ``width`` ``fields`` of every data line."""
+        width = max(max(layout.positions) for layout in loadable)
         by_position = record(**{f"field_{index}": STRING for index in range(width)})
-        # Without room for them, one line with thousands of surplus fields would fail the read.
-        reader = self._spark.read.schema(by_position).option("maxColumns", longest_line + 1)
-        lines = reader.csv(self._patterns, header=True, escape='"', recursiveFileLookup=True)
-        return lines.select(
-            F.col("_metadata.file_path").alias("path"), F.array(by_position.names).alias("fields")
-        )
+        reader = self._spark.read.schema(by_position).option("maxColumns", MAX_FIELDS_PER_LINE)
+        lines = reader.csv(_globs(loadable), header=True, escape='"', recursiveFileLookup=True)
+        fields = lines.select(_uri(), F.array(by_position.names).alias("fields"))
+
+        columns = record(uri=STRING, file_name=STRING, positions=ArrayType(INT))
+        described = [(layout.uri, layout.file_name, layout.positions) for layout in loadable]
+        layouts = small_frame(self._spark, described, columns)
+        return _typed_columns(look_up(fields, layouts, ["uri"], len(loadable)), self._csv)
 
     @cached_property
-    def _layouts(self) -> DataFrame:
-        """Per path: ``data_rows``, and the ``positions`` from 1 of our columns, 0 where absent."""
-        # Ids rise as a task reads, so the lowest id of a file's first block marks its first line.
-        lines = self._lines.select(
-            F.col("_metadata.file_path").alias("path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-            F.monotonically_increasing_id().alias("read_order"),
-            "value",
-        )
-        in_first_block, line = F.col("in_first_block"), F.col("value")
-        files = lines.groupBy("path").agg(
-            F.min_by(line, F.when(in_first_block, F.col("read_order"))).alias("header"),
-            F.count_if(_is_filled(line)).alias("filled_lines"),
-            F.max(F.octet_length(line)).alias("longest_line"),
-        )
-        header = F.col("header")
-        positions = F.array([F.array_position("names", name) for name in FLIGHTS_RAW.names])
-        layouts = files.withColumn("names", column_names(header)).select(
-            "path",
-            positions.cast("array<int>").alias("positions"),
-            (F.col("filled_lines") - _is_filled(header).cast("long")).alias("data_rows"),
-            "longest_line",
-        )
-        return materialize(layouts)
+    def _layouts(self) -> list[_Layout]:
+        with ThreadPoolExecutor(_HEADERS_READ_AT_ONCE) as pool:
+            return list(pool.map(self._layout, self._paths))
+
+    def _layout(self, delivered: str) -> _Layout:
+        with closing(self._files.lines(delivered)) as lines:
+            header = next(lines, "")
+            has_rows = any(re.search(_FILLED, line) for line in lines)
+        names = self._csv.column_names(header)
+        positions = [names.index(name) + 1 if name in names else 0 for name in FLIGHTS_RAW.names]
+        has_header = bool(re.search(_FILLED, header.removeprefix(_BYTE_ORDER_MARK)))
+
+        path = delivered
+        if is_hidden(delivered):
+            path = self._files.copy(delivered, f"{scratch_folder(self._spark, 'unhidden')}.csv")
+        name = _delivered_name(delivered)
+        return _Layout(path, self._files.uri(path), name, positions, has_header, has_rows)
 
     def _warn_of_flaws(self) -> None:
-        flawed = self.audit().where(F.col("is_skipped") | (F.col("missing_columns") != ""))
-        for file in flawed.toLocalIterator():
-            if file.is_skipped:
-                log.warning("Skipping %s: it has no flights or no known column", file.file_name)
-            if file.missing_columns:
-                log.warning("%s lacks the columns %s", file.file_name, file.missing_columns)
-
-
-def column_names(header: Column) -> Column:
-    """The names in a header line: unquoted, trimmed, lower case, with ``_`` for white space."""
-
-    def normalized(field: Column) -> Column:
-        unquoted = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-        trimmed = F.regexp_replace(unquoted, r"(?U)\A\s+|\s+\z", "")
-        # Our names are ASCII, and lower() would first spend seconds building its Unicode tables.
-        lower_case = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-        return F.regexp_replace(lower_case, r"(?U)\s+", "_")
-
-    aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
-    without_byte_order_mark = F.regexp_replace(header, r"\A\x{FEFF}", "")
-    fields = F.regexp_extract_all(
-        F.concat(without_byte_order_mark, F.lit(",")), F.lit(_FIELD_AND_COMMA)
-    )
-    return F.transform(F.transform(fields, normalized), lambda n: F.coalesce(aliases[n], n))
-
-
-def _audit(layouts: DataFrame) -> DataFrame:
-    files = layouts.groupBy(_file_name().alias("file_name")).agg(
-        F.coalesce(F.sum("data_rows"), F.lit(0)).alias("data_rows"),
-        F.max("positions").alias("positions"),
-    )
-    positions = F.col("positions")
-    missing = F.filter(
-        F.lit(FLIGHTS_RAW.names), lambda _, index: positions.isNull() | (positions[index] == 0)
-    )
-    return files.select(
-        "file_name",
-        "data_rows",
-        F.array_join(missing, ",").alias("missing_columns"),
-        ((F.col("data_rows") == 0) | (F.size(missing) == len(FLIGHTS_RAW))).alias("is_skipped"),
-    )
-
-
-def _typed_columns(lines: DataFrame) -> DataFrame:
+        loaded = {layout.file_name for layout in self._layouts if layout.is_loadable}
+        for name, missing in sorted({(f.file_name, f.missing_columns) for f in self._layouts}):
+            if name not in loaded:
+                log.warning("Skipping %s: it has no flights or no known column", name)
+            if missing:
+                log.warning("%s lacks the columns %s", name, missing)
+
+
+def _typed_columns(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """Pick our columns out of each line's ``fields`` by its file's ``positions``, and type them."""
     texts = [
         F.get("fields", F.col("positions")[index] - 1).alias(name)
         for index, name in enumerate(FLIGHTS_RAW.names)
     ]
     rows = lines.select("file_name", *texts)
-    parsers = {INT: parse_decimal, DOUBLE: parse_decimal, DATE: parse_flight_date, STRING: _word}
+    parse_date = partial(parse_flight_date, formats=csv.date_formats)
+    parsers = {INT: parse_decimal, DOUBLE: parse_decimal, DATE: parse_date, STRING: _word}
     for step in (parsers, {INT: whole, DOUBLE: finite}):
         rows = rows.withColumns(
             {f.name: step[f.dataType](F.col(f.name)) for f in FLIGHTS_RAW if f.dataType in step}
@@ -180,18 +196,14 @@ def _word(text: Column) -> Column:
     return F.when(F.forall(F.lit(list(MISSING_VALUES)), lambda missing: text != missing), text)
 
 
-def _is_filled(line: Column) -> Column:
-    """Whether the CSV reader takes this line for a record rather than a blank."""
-    return line.rlike(r"[^\x00-\x20]")
+def _globs(layouts: Sequence[_Layout]) -> list[str]:
+    return [literal_glob(layout.path) for layout in layouts]
 
 
-def _file_name() -> Column:
-    """The delivered name behind the URI in ``path``."""
-    path = _percent_decoded(F.col("path"))
-    return F.when(
-        path.rlike(_PART_OF_FILE), _percent_decoded(F.regexp_extract(path, _PART_OF_FILE, 1))
-    ).otherwise(F.substring_index(path, "/", -1))
+def _uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _delivered_name(path: str) -> str:
+    part = re.search(_PART_OF_FILE, path)
+    return unquote(part[1]) if part else path.rpartition("/")[2]

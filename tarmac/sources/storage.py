@@ -1,7 +1,9 @@
-"""Small metadata files on any file system that Spark can reach (HDFS, object stores, local)."""
+"""Listings and small files on any file system that Spark can reach (HDFS, object stores, local)."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,55 @@ class Folder:
             raise ConcurrentWriteError(f"{self.path}/{name} already exists")
 
 
+class Files:
+    """Single files anywhere, including those whose names Spark's own listings hide."""
+
+    def __init__(self, spark: SparkSession):
+        hadoop, java = spark._jvm.org.apache.hadoop.fs, spark._jvm.java.io
+        self._path, self._utilities = hadoop.Path, hadoop.FileUtil
+        self._decoder, self._line_reader = java.InputStreamReader, java.BufferedReader
+        self._settings = spark._jsc.hadoopConfiguration()
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The files in a folder whose names match; a matching folder stands for its data files."""
+        wanted = self._path(f"{literal_glob(folder)}/{pattern}")
+        paths = []
+        for status in wanted.getFileSystem(self._settings).globStatus(wanted) or ():
+            path = status.getPath().toString()
+            paths += self.matching(path, "[!_.]*") if status.isDirectory() else [path]
+        return paths
+
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a text file, fetched only as far as they are asked for."""
+        source = self._path(path)
+        stream = source.getFileSystem(self._settings).open(source)
+        try:
+            yield from iter(self._line_reader(self._decoder(stream, "UTF-8")).readLine, None)
+        finally:
+            stream.close()
+
+    def copy(self, path: str, new_path: str) -> str:
+        """Stream a file to a new place, and return that place's full path."""
+        source, target = self._path(path), self._path(new_path)
+        here, there = (end.getFileSystem(self._settings) for end in (source, target))
+        self._utilities.copy(here, source, there, target, False, self._settings)
+        return there.makeQualified(target).toString()
+
+    def uri(self, path: str) -> str:
+        """A full path as Spark spells it in ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark may take the file for a marker and refuse to read it."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def literal_glob(path: str) -> str:
+    """The pattern that matches only this path, even if it holds wildcard characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Versions:
     """JSON files numbered from 1 without gaps, of which the highest is current.
 

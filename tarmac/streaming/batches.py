@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tarmac.sources.tables import Batch
 
@@ -44,3 +44,24 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def between_batches(spark: SparkSession, query: StreamingQuery, action: Callable[[], None]) -> None:
+    """Call ``action`` after each batch of a running stream, and now and then while it is idle."""
+
+    class Listener(StreamingQueryListener):
+        def onQueryStarted(self, event) -> None:
+            pass
+
+        def onQueryProgress(self, event) -> None:
+            self.onQueryIdle(event.progress)
+
+        def onQueryIdle(self, event) -> None:
+            if str(event.runId) == query.runId:
+                action()
+
+        def onQueryTerminated(self, event) -> None:
+            if str(event.runId) == query.runId:
+                spark.streams.removeListener(self)
+
+    spark.streams.addListener(Listener())

@@ -3,11 +3,16 @@
 Flight records arrive weeks late and all of them must count, so no stream sets a watermark.
 """
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.dates import literal
+from tarmac.joins import broadcast_if_small
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore
 from tarmac.operators.cleaning import clean_flights
@@ -20,41 +25,59 @@ from tarmac.operators.summaries import (
     delay_rate_pct,
     summarize,
 )
-from tarmac.runtime import materialize
+from tarmac.runtime import collect_summary, materialize
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, record
-from tarmac.sources.flight_files import CSV_FILES, FlightDelivery
+from tarmac.sources.flight_files import CSV_FILES, CsvFormat, FlightDelivery
+from tarmac.sources.storage import Files, is_hidden, literal_glob
 from tarmac.sources.tables import Batch, Table
-from tarmac.streaming.batches import Progress, for_each_batch
+from tarmac.streaming.batches import Progress, between_batches, for_each_batch
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _ORIGIN_DAY = ("flight_date", "origin")
 
 
 def load_files(
-    folder: str, landing: Table, progress: Progress, files_per_batch: int = 1000
+    folder: str,
+    landing: Table,
+    progress: Progress,
+    files_per_batch: int = 1000,
+    csv: CsvFormat = CsvFormat(),
 ) -> StreamingQuery:
     """Append each CSV file that appears in ``folder`` to the landing table, exactly once.
 
     The stream carries only the names of new files. Their contents go through the batch reader,
-    so each is read by its own header and large ones are split across tasks.
+    so each is read by its own header and large ones are split across tasks. Spark's source does not
+    see names that start with ``.`` or ``_``, so those are looked for at the start and between
+    batches, and the table itself remembers them.
     """
-    spark = landing.spark
+    spark, folder, writing = landing.spark, str(folder), threading.Lock()
     new_files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         # By default Spark would skip a file dated a week before the newest one it has seen.
         .option("maxFileAge", "36500d")
-        .load(f"{folder}/{CSV_FILES}")
+        .load(f"{literal_glob(folder)}/{CSV_FILES}")
         .select("path")
     )
 
+    def append(paths: list[str], batch: Batch) -> None:
+        with writing:
+            if paths and not landing.has(batch):
+                landing.append(FlightDelivery(spark, paths, csv).flights(), batch)
+
     def store(files: DataFrame, batch: Batch) -> None:
-        paths = [file.path for file in files.collect()]
-        if paths:
-            landing.append(FlightDelivery.of_files(spark, paths).flights(), batch)
+        append([file.path for file in files.collect() if not is_hidden(file.path)], batch)
+
+    def store_hidden() -> None:
+        for path in filter(is_hidden, Files(spark).matching(folder, f"[_.]{CSV_FILES}")):
+            append([path], Batch(f"{progress.folder}: {path}"))
 
-    return for_each_batch(new_files, store, progress)
+    store_hidden()
+    query = for_each_batch(new_files, store, progress)
+    if progress.interval:
+        between_batches(spark, query, store_hidden)
+    return query
 
 
 def append_features(
@@ -63,7 +86,8 @@ def append_features(
     """Clean a stream of landing rows, add the stored weather and append to the feature table."""
 
     def store(clean: DataFrame, batch: Batch) -> None:
-        features.append(_batch_features(clean, weather), batch)
+        with _batch_features(clean, weather) as rows:
+            features.append(rows, batch)
 
     return for_each_batch(clean_flights(raw), store, progress)
 
@@ -76,7 +100,8 @@ def append_predictions(
     threshold = saved.threshold()
 
     def store(clean: DataFrame, batch: Batch) -> None:
-        predictions.append(predict(_batch_features(clean, weather), saved.model, threshold), batch)
+        with _batch_features(clean, weather) as rows:
+            predictions.append(predict(rows, saved.model, threshold), batch)
 
     return for_each_batch(clean_flights(raw), store, progress)
 
@@ -145,7 +170,20 @@ class MonthlyAirlineRank:
         return self.table.read()
 
 
-def _batch_features(clean: DataFrame, weather: DataFrame) -> DataFrame:
-    """Join a batch to the weather of its own dates, not to the whole history."""
-    first, last = map(literal, clean.agg(F.min("flight_date"), F.max("flight_date")).first())
-    return build_features(clean, weather.where(F.col("obs_date").between(first, last)))
+def weather_for(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """The weather of these flights' origin-days, so that a late record adds only one of those."""
+    origin_days = flights.select(*_ORIGIN_DAY).distinct()
+    days = collect_summary(origin_days.select("flight_date").distinct(), "days")
+    of_those_days = weather.where(F.col("obs_date").isin([literal(day) for (day,) in days]))
+    keys = ["obs_date", "airport_code"]
+    return of_those_days.join(broadcast_if_small(origin_days.toDF(*keys)), keys, "left_semi")
+
+
+@contextmanager
+def _batch_features(clean: DataFrame, weather: DataFrame) -> Iterator[DataFrame]:
+    """A batch's feature rows. The batch is cached meanwhile, so that it is computed only once."""
+    clean.persist()
+    try:
+        yield build_features(clean, weather_for(clean, weather))
+    finally:
+        clean.unpersist()

@@ -9,11 +9,11 @@ import pytest
 
 from tarmac.plans.flights import append_delivery, ingest
 from tarmac.schemas import FLIGHT_CSV_LINES, FLIGHTS_RAW
-from tarmac.sources.flight_files import FlightDelivery
+from tarmac.sources.flight_files import CsvFormat, FlightDelivery
 from tarmac.sources.replay import restore_files
 from tarmac.sources.tables import Batch, Table
 from tests.awkward_inputs import BYTE_ORDER_MARK
-from tests.helpers import assert_same_rows, frame, settings_changed, write_files
+from tests.helpers import assert_same_rows, frame, jobs_started, settings_changed, write_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -126,3 +126,34 @@ def test_only_a_named_delivery_is_protected_from_loading_twice(spark, tmp_path):
     assert_same_rows(append_delivery(folder, landing, Batch("monday")), [(february, 0, 1, 1)])
     assert_same_rows(append_delivery(folder, landing, Batch("monday")), [(february, 1, 0, 1)])
     assert_same_rows(append_delivery(folder, landing), [(february, 1, 1, 2)])
+
+
+def test_names_that_spark_hides_are_loaded_and_audited(spark, tmp_path):
+    names = ["a.csv", "_late.csv", ".b.csv", "_x=1.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "dest\nB"))
+    delivery = FlightDelivery.in_folder(spark, folder)
+    assert_same_rows(delivery.flights().select("file_name", "dest"), [(n, "B") for n in names])
+    assert_same_rows(delivery.audit().select("file_name", "data_rows"), [(n, 1) for n in names])
+
+
+def test_a_folder_name_is_not_a_pattern(spark, tmp_path):
+    write_files(tmp_path / "d1", {"other.csv": "origin\nXXX"})
+    folder = write_files(tmp_path / "d[1]", {"a.csv": "origin\nA"})
+    delivery = FlightDelivery.in_folder(spark, folder)
+    assert_same_rows(delivery.flights().select("file_name", "origin"), [("a.csv", "A")])
+
+
+def test_a_supplier_may_have_its_own_names_and_dates(spark, tmp_path):
+    lines = ["Flug Datum", "3.2.2025", "20250204", "2025-02-05", "3x2x2025"]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(lines)})
+    supplier = CsvFormat({"flug_datum": "fl_date"}, ["d.M.yyyy", "yyyyMMdd"])
+    dates = FlightDelivery.in_folder(spark, folder, supplier).flights().select("fl_date")
+    assert_same_rows(dates, zip([date(2025, 2, 3), date(2025, 2, 4), None, None]))
+
+
+def test_loading_scans_the_files_once_and_sorts_nothing(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "origin\nAAA", "b.csv": "dest\nBBB"})
+    with jobs_started(spark) as jobs:
+        flights = FlightDelivery.in_folder(spark, folder).flights()
+    plan = flights._jdf.queryExecution().executedPlan().toString()
+    assert not jobs and plan.count("FileScan") == 1 and "Sort" not in plan

@@ -1,6 +1,7 @@
 """Each stream is stopped after it has stored a batch but before Spark has noted that."""
 
 import os
+import time
 from datetime import date
 
 import pytest
@@ -30,6 +31,7 @@ from tests.helpers import (
     page,
     raw_flight,
     reading,
+    settings_changed,
     stop_once_after_writing,
     write_files,
 )
@@ -167,3 +169,30 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, progres
     stream = replay_as_stream(spark.range(0, 100, numPartitions=1), str(tmp_path / "inbox"))
     for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), progress).awaitTermination()
     assert sorted(sizes) == [32, 34, 34]
+
+
+def test_a_stream_loads_hidden_names_once_from_a_folder_with_wildcards(spark, tmp_path, progress):
+    landing = Table(spark, tmp_path / "landing", FLIGHTS_RAW_BY_FILE)
+    write_files(tmp_path / "d1", {"other.csv": "origin\nXXX"})
+    inbox = write_files(tmp_path / "d[1]", dict.fromkeys(["a.csv", "_late.csv"], "origin\nAAA"))
+    flights.load_files(inbox, landing, progress).awaitTermination()
+
+    with settings_changed(spark, {"spark.sql.streaming.noDataProgressEventInterval": "100ms"}):
+        watching = flights.load_files(inbox, landing, Progress(progress.folder, "200 milliseconds"))
+        write_files(tmp_path, {"whole": "origin\nBBB"})
+        os.link(tmp_path / "whole", f"{inbox}/.b.csv")
+        deadline = time.monotonic() + 60
+        while len(landing.folders()) < 3 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        watching.stop()
+    assert_same_rows(landing.read().select("file_name"), zip(["a.csv", "_late.csv", ".b.csv"]))
+
+
+def test_a_late_record_adds_only_its_own_origin_day_of_weather(spark):
+    days = [JANUARY_6, date(2025, 3, 3), JUNE_2]
+    keys = [(code, day, 9) for code in ("AAA", "BBB") for day in days]
+    hours = frame(spark, keys, AIRPORT_WEATHER)
+    batch = [raw_flight(fl_date=JUNE_2), raw_flight(origin="BBB")]
+    needed = flights.weather_for(clean_flights(frame(spark, batch, FLIGHTS_RAW)), hours)
+    origin_days = needed.select("airport_code", "obs_date")
+    assert_same_rows(origin_days, [("AAA", JUNE_2), ("BBB", JANUARY_6)])
