@@ -93,23 +93,26 @@ def disrupted_days(
     """The days on which an airport had far more delayed departures than in the weeks before.
 
     A day stands out if its delays exceed what the earlier rate predicts by more than so many
-    binomial standard deviations. The day and its baseline each need ``min_flights``. The window
-    runs over daily sums, so it is no larger for a hub than for any other airport.
+    binomial standard deviations. A spotless past must not make one late flight look alarming, so
+    the baseline gets one imagined late and one punctual flight, and a deviation is at least one
+    flight. The day and its baseline each need ``min_flights``. The window runs over daily sums, so
+    it is no larger for a hub than for any other airport.
     """
     by_date = Window.partitionBy("origin").orderBy(F.unix_date("flight_date"))
     weeks_before = by_date.rangeBetween(-baseline_days, -1)
     total, usual = F.col("total_flights"), F.col("usual_delay_rate")
     earlier_flights = F.sum(total).over(weeks_before)
+    earlier_delays = F.sum("delayed_flights").over(weeks_before)
     days = summarize(flights, "origin", "flight_date").withColumns(
         {
             "baseline_flights": earlier_flights,
-            "usual_delay_rate": F.sum("delayed_flights").over(weeks_before) / earlier_flights,
+            "usual_delay_rate": (earlier_delays + 1) / (earlier_flights + 2),
         }
     )
     excess = F.col("delayed_flights") - total * usual
     return days.where(
         (F.least(total, "baseline_flights") >= min_flights)
-        & (excess > deviations * F.sqrt(total * usual * (1 - usual)))
+        & (excess > deviations * F.sqrt(F.greatest(F.lit(1), total * usual * (1 - usual))))
     ).select(
         "origin",
         "flight_date",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
 from tarmac.joins import broadcast_if_small
-from tarmac.operators.cleaning import CLEANING_RULES
+from tarmac.operators.cleaning import CLEANING_RULES, repair_dates
 from tarmac.operators.summaries import summarize
 from tarmac.runtime import materialize, stack
 from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
@@ -45,12 +45,13 @@ def delivery_overlap(delivered: DataFrame, raw: DataFrame) -> DataFrame:
     """Per delivered file, how many rows loading it would double.
 
     A row is ``already_stored`` if the landing table has an equal one, and otherwise
-    ``in_earlier_file`` if a file whose name sorts first has. Only the delivered days of the
-    landing table are shuffled, and repeats within a file are counted before rows are compared.
+    ``in_earlier_file`` if a file whose name sorts first has. Dates are repaired on both sides,
+    since a load may have done so. Only the delivered days of the landing table are shuffled, and
+    repeats within a file are counted before rows are compared.
     """
-    columns, delivered = FLIGHTS_RAW.names, materialize(delivered)
+    columns, delivered = FLIGHTS_RAW.names, materialize(repair_dates(delivered))
     days = broadcast_if_small(delivered.select(F.col("fl_date").alias("day")).distinct())
-    stored = raw.join(days, F.col("fl_date").eqNullSafe(F.col("day")), "left_semi")
+    stored = repair_dates(raw).join(days, F.col("fl_date").eqNullSafe(F.col("day")), "left_semi")
     both = stack([delivered, stored])
     counts = both.groupBy(*columns, "file_name").agg(F.count("*").alias("rows"))
     # Stored rows have no file name, and nulls sort first.
@@ -90,18 +91,22 @@ def contradictions_by_airline(clean: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(clean: DataFrame) -> DataFrame:
-    """Each stretch of days without any flight between two days on which an airline flew.
+    """Each stretch of days without a flight of an airline, from its first day to the table's last.
 
     For an airline that flies daily, this means that a delivery is missing. ``expected_flights``
-    assumes the smaller of the two bordering days' volumes, to show which gaps matter.
+    assumes the smaller of the bordering days' volumes, and the gaps that matter most come first.
     """
-    days = summarize(clean, "airline", "flight_date")
+    days = materialize(summarize(clean, "airline", "flight_date"))
+    after_the_last = days.agg(F.date_add(F.max("flight_date"), 1)).scalar()
     in_order = Window.partitionBy("airline").orderBy("flight_date")
-    missing_days = F.datediff(F.lead("flight_date").over(in_order), "flight_date") - 1
+    resumed = F.coalesce(F.lead("flight_date").over(in_order), after_the_last)
+    missing_days = F.datediff(resumed, "flight_date") - 1
     daily_volume = F.least("total_flights", F.lead("total_flights").over(in_order))
-    return days.select(
+    stretches = days.select(
         "airline",
         F.date_add("flight_date", 1).alias("first_missing_date"),
         missing_days.alias("missing_days"),
         (missing_days * daily_volume).alias("expected_flights"),
-    ).where(F.col("missing_days") > 0)
+    )
+    gaps = stretches.where(F.col("missing_days") > 0)
+    return gaps.orderBy(F.desc("expected_flights"), "airline", "first_missing_date")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import month_start, months_spanned
@@ -179,20 +179,28 @@ def weather_coverage(clean: DataFrame, weather: DataFrame, stations: DataFrame)
 
 
 def weather_gaps(weather: DataFrame) -> DataFrame:
-    """Each stretch of hours that is missing between two stored hours of an airport-month.
+    """Each stretch of hours that is missing in an airport-month with stored weather.
 
-    The backfill takes such a month for done, so only inserting new weather closes these gaps.
+    The backfill takes such a month for done, so only inserting new weather closes these gaps. They
+    include the hours before the month's first stored one and after its last.
     """
     hour_of_month = (F.dayofmonth("obs_date") - 1) * 24 + F.col("obs_hour")
-    hours = weather.select("airport_code", month_start("obs_date"), hour_of_month.alias("hour"))
-    following = F.lead("hour").over(Window.partitionBy(AIRPORT_MONTH).orderBy("hour"))
-    first_missing = F.col("hour") + 1
-    return hours.select(
+    months = weather.groupBy("airport_code", month_start("obs_date")).agg(
+        F.sort_array(F.collect_set(hour_of_month)).alias("hours")
+    )
+    stretches = F.zip_with(
+        F.array_prepend("hours", -1),
+        F.array_append("hours", F.dayofmonth(F.last_day("month_start")) * 24),
+        lambda before, after: F.struct((before + 1).alias("opens"), after.alias("closes")),
+    )
+    opens, closes = F.col("opens"), F.col("closes")
+    gaps = months.select(*AIRPORT_MONTH, F.inline(stretches)).where(opens < closes)
+    return gaps.select(
         "airport_code",
-        F.date_add("month_start", (first_missing / 24).cast("int")).alias("first_missing_date"),
-        (first_missing % 24).alias("first_missing_hour"),
-        (following - first_missing).alias("missing_hours"),
-    ).where(F.col("missing_hours") > 0)
+        F.date_add("month_start", (opens / 24).cast("int")).alias("first_missing_date"),
+        (opens % 24).alias("first_missing_hour"),
+        (closes - opens).alias("missing_hours"),
+    )
 
 
 def revised_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:

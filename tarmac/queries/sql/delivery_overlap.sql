@@ -1,12 +1,22 @@
 -- uses: stream_flight_files
-WITH delivered AS (
+WITH sides AS (
+    SELECT * FROM stream_flight_files UNION ALL BY NAME SELECT * FROM flights_raw
+), repaired AS (
+    SELECT * REPLACE (
+        ifnull(
+            fl_date, if(year BETWEEN 1 AND 9999, try(make_date(year, month, day_of_month)), NULL)
+        ) AS fl_date
+    )
+    FROM sides
+), contents AS (
     SELECT file_name, to_json(struct_pack(*COLUMNS(* EXCLUDE (file_name))))::VARCHAR AS content
-    FROM stream_flight_files
+    FROM repaired
 ), judged AS (
     SELECT file_name,
-        content IN (SELECT to_json(flights_raw)::VARCHAR FROM flights_raw) AS is_stored,
+        bool_or(file_name IS NULL) OVER (PARTITION BY content) AS is_stored,
         file_name > min(file_name) OVER (PARTITION BY content) AS is_resent
-    FROM delivered
+    FROM contents
+    QUALIFY file_name IS NOT NULL
 )
 SELECT file_name,
     count(*) AS data_rows,

@@ -51,14 +51,16 @@ def test_a_disrupted_day_is_judged_by_its_own_airports_recent_days(spark):
         *day_of_flights(28, 20, delayed=12, origin="BBB"),
         *day_of_flights(0, 100, origin="CCC"),
         *day_of_flights(1, 9, delayed=9, origin="CCC"),
+        *day_of_flights(0, 300, origin="DDD"),
+        *day_of_flights(1, 10, delayed=1, origin="DDD"),
     ]
     assert_same_rows(
         patterns.disrupted_days(frame(spark, rows, FLIGHT_FEATURES)),
-        [("AAA", date(2025, 1, 29), 20, 0, 0.6, 0.1, 10.0)],
+        [("AAA", date(2025, 1, 29), 20, 0, 0.6, 11 / 102, 12 - 20 * 11 / 102)],
     )
 
 
-def test_a_reporting_gap_belongs_to_one_airline(spark):
+def test_a_reporting_gap_belongs_to_one_airline_and_may_reach_the_last_day(spark):
     rows = [
         *day_of_flights(0, 9),
         *day_of_flights(1, 5),
@@ -66,4 +68,4 @@ def test_a_reporting_gap_belongs_to_one_airline(spark):
         *day_of_flights(3, 1, op_unique_carrier="YY"),
     ]
     gaps = quality.reporting_gaps(frame(spark, rows, FLIGHT_FEATURES))
-    assert_same_rows(gaps, [("ZZ", date(2025, 1, 3), 3, 15)])
+    assert gaps.collect() == [("ZZ", date(2025, 1, 3), 3, 15), ("YY", date(2025, 1, 5), 2, 2)]
