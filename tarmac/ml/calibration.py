@@ -202,22 +202,33 @@ def isotonic_steps(scored: DataFrame, bands_at_once: int = BANDS_MERGED_AT_ONCE)
 
 def _pool_within_bands(steps: DataFrame) -> DataFrame:
     def pool_adjacent_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, schema = [], None
-        for batch in batches:
-            schema = batch.schema
-            columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-            for model, band, low, high, flights, delayed in zip(*columns, strict=True):
-                while kept and kept[-1][:2] == (model, band):
-                    _, _, last_low, _, last_flights, last_delayed = kept[-1]
-                    if last_delayed * flights < delayed * last_flights:
-                        break
-                    kept.pop()
-                    low, flights, delayed = last_low, flights + last_flights, delayed + last_delayed
-                kept.append((model, band, low, high, flights, delayed))
-        if kept:
-            yield pa.record_batch(list(map(list, zip(*kept, strict=True))), schema=schema)
+        kept = []
+        for batch in filter(len, batches):
+            kept = [_pooled(pa.concat_batches([*kept, batch]))]
+        yield from kept
 
     ordered = steps.repartition("model_name", BAND).sortWithinPartitions(
         "model_name", BAND, "min_score"
     )
     return ordered.mapInArrow(pool_adjacent_violators, steps.schema)
+
+
+def _pooled(steps: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge every run of sorted steps whose rates do not rise, all at once, until none is left."""
+    model, band, _, _, flights, delayed = (c.to_numpy(zero_copy_only=False) for c in steps.columns)
+    opens_band = np.concatenate([[True], (model[1:] != model[:-1]) | (band[1:] != band[:-1])])
+    if flights.sum() >= 2**31:
+        # Rates are compared by cross-multiplying, which could overflow a long.
+        flights, delayed = flights.astype(object), delayed.astype(object)
+    firsts = np.arange(len(steps))
+    while True:
+        stays = opens_band[firsts]
+        stays[1:] |= delayed[:-1] * flights[1:] < delayed[1:] * flights[:-1]
+        if stays.all():
+            break
+        starts = np.flatnonzero(stays)
+        flights, delayed = np.add.reduceat(flights, starts), np.add.reduceat(delayed, starts)
+        firsts = firsts[starts]
+    max_scores = steps["max_score"].take(np.append(firsts[1:], len(steps)) - 1)
+    columns = [*steps.take(firsts).columns[:3], max_scores, flights, delayed]
+    return pa.record_batch(columns, schema=steps.schema)
