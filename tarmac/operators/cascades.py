@@ -7,7 +7,7 @@ or if more minutes are blamed than the arrival was late. An aircraft flies one l
 pairs form simple chains.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
@@ -59,16 +59,34 @@ def trace_cascades(
     )
 
 
-def cascades_by_airline(cascades: DataFrame) -> DataFrame:
-    """How far each airline's cascades reach, and how many minutes one late minute breeds."""
-    first_legs = cascades.where(F.col("leg") == 0)
-    return first_legs.groupBy("airline").agg(
-        F.count("*").alias("cascades"),
-        F.avg("downstream_flights").alias("avg_downstream_flights"),
+def cascades_by_airline(cascades: DataFrame, clean: DataFrame) -> DataFrame:
+    """How far each airline's cascades reach, and how many minutes one late minute breeds.
+
+    ``unlinked_flights`` counts the flights of ``clean`` that blame a late aircraft but follow no
+    other leg of a cascade, which shows how much of the knock-on delay these figures leave out.
+    """
+
+    def of_first_leg(name: str) -> Column:
+        return F.when(F.col("leg") == 0, F.col(name))
+
+    knock_on = F.sum(of_first_leg("knock_on_minutes"))
+    traced = cascades.groupBy("airline").agg(
+        F.count(of_first_leg("leg")).alias("cascades"),
+        F.avg(of_first_leg("downstream_flights")).alias("avg_downstream_flights"),
         F.max("downstream_flights").alias("max_downstream_flights"),
-        F.sum("knock_on_minutes").alias("knock_on_minutes"),
-        F.try_divide(F.sum("knock_on_minutes"), F.sum("arr_delay")).alias("knock_on_ratio"),
+        knock_on.alias("knock_on_minutes"),
+        F.try_divide(knock_on, F.sum(of_first_leg("arr_delay"))).alias("knock_on_ratio"),
+        F.count_if(F.col("leg") > 0).alias("linked_flights"),
+    )
+    flight = F.struct("flight_date", "crs_dep_time", "origin", "dest")
+    blaming = (
+        clean.where(~F.col("cancelled") & (F.col("late_aircraft_delay") > 0))
+        .groupBy(F.col("op_unique_carrier").alias("airline"))
+        .agg(F.count_distinct(flight).alias("blaming"))
     )
+    both = traced.join(blaming, "airline", "right").fillna(0, ["cascades", "linked_flights"])
+    unlinked = F.col("blaming") - F.col("linked_flights")
+    return both.withColumn("unlinked_flights", unlinked).drop("blaming")
 
 
 def _late_flights(clean: DataFrame) -> DataFrame:

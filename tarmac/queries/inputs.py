@@ -21,6 +21,8 @@ INPUT_TABLES = {
     "flight_scores": schemas.FLIGHT_SCORES,
     "metric_reports": schemas.METRIC_REPORTS,
     "dashboard_airports": schemas.DASHBOARD_AIRPORTS,
+    "flight_legs": schemas.FLIGHT_LEGS,
+    "airports": schemas.AIRPORTS,
 }
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cascades, exploration, patterns, reports, weather
+from tarmac.operators import aircraft, cascades, exploration, patterns, reports, weather
 from tarmac.plans.publishing import publish_reports
 from tarmac.queries.inputs import Inputs
 from tarmac.runtime import scratch_folder
@@ -143,4 +143,11 @@ def late_aircraft_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascades_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many later flights and minutes one late aircraft costs each airline."""
-    return cascades.cascades_by_airline(late_aircraft_cascades(spark, data_dir))
+    clean = Inputs(spark, data_dir).clean_flights()
+    return cascades.cascades_by_airline(cascades.trace_cascades(clean), clean)
+
+
+def aircraft_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flown leg with its aircraft's lateness in the week before its scheduled departure."""
+    table = Inputs(spark, data_dir).table
+    return aircraft.delay_history(aircraft.flown_legs(table("flight_legs"), table("airports")))

@@ -167,3 +167,23 @@ WEATHER_REQUESTS = record(
 METRIC_REPORTS = record(run_id=LONG, finished_at=TIMESTAMP, report_json=STRING)
 
 DASHBOARD_AIRPORTS = record(airport_code=STRING, sheet=STRING)
+
+FLIGHT_LEGS = record(
+    leg_id=LONG,
+    tail_number=STRING,
+    op_unique_carrier=STRING,
+    origin=STRING,
+    dest=STRING,
+    fl_date=DATE,
+    crs_dep_time=INT,
+    crs_arr_time=INT,
+    crs_elapsed_time=INT,
+    dep_delay=DOUBLE,
+    arr_delay=DOUBLE,
+    cancelled=DOUBLE,
+    diverted=DOUBLE,
+    distance=DOUBLE,
+    late_aircraft_delay=DOUBLE,
+)
+
+AIRPORTS = record(airport_code=STRING, time_zone=STRING)

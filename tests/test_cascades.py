@@ -45,7 +45,10 @@ def test_a_delay_is_followed_through_the_day(spark):
             ("A-B 0600", 2, "A", 25, 60.0),
         ],
     )
-    assert_same_rows(cascades_by_airline(cascades), [("ZZ", 1, 2.0, 2, 60.0, 1.0)])
+    assert_same_rows(
+        cascades_by_airline(cascades, clean_flights(frame(spark, chain + bystanders, FLIGHTS_RAW))),
+        [("ZZ", 1, 2.0, 2, 60.0, 1.0, 2, 7), ("YY", 0, None, None, None, None, 0, 1)],
+    )
 
 
 def test_long_chains_are_traced_to_their_start(spark):
@@ -106,6 +109,7 @@ def test_cascades_in_the_tables_are_connected_and_disjoint(spark, data_dir):
         assert list(legs.dest)[:-1] == list(legs.origin)[1:]
 
     per_airline = reports.cascades_by_airline(spark, data_dir).select("airline", "cascades")
+    per_airline = per_airline.where("cascades > 0")
     assert_same_rows(per_airline, Counter(rows[rows.leg == 0].airline).items())
 
 
