@@ -2,9 +2,9 @@
 
 import logging
 import math
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.ml.balance import ClassCounts
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY, is_delayed
 from tarmac.ml.preparation import VECTOR, Layout, Preparation
-from tarmac.ml.sampling import SEED
+from tarmac.ml.sampling import SEED, sample_rows
 from tarmac.runtime import materialize, run_side_by_side
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,12 @@ _CLASS_PROBABILITIES = "_class_probabilities"
 # MLlib takes split candidates from maxBins squared rows, which should include the small airports.
 _TREE_SETTINGS = {"seed": SEED, "maxBins": 256, "checkpointInterval": 5}
 
-# MLlib caches a task's rows at a few kilobytes each.
-_MAX_ROWS_PER_TASK = 500_000
+# A tree ensemble makes up to thousands of passes, and gains little from more rows than this.
+MAX_TREE_ROWS = 400_000
+
+# A fit is cut into tasks by its rows alone, so that a seed grows the same trees on any cluster.
+_USUAL_TASKS = 8
+_MAX_ROWS_PER_TASK = 250_000
 
 
 class MissingClassError(ValueError):
@@ -80,11 +84,12 @@ class DelayModel:
 class TrainingSet:
     """Training rows prepared once for any number of fits, which may run at the same time.
 
-    The vectors are stored in the shared folder, where MLlib also checkpoints the state of long
-    tree fits. A lost executor therefore costs a reread, not the work so far.
+    The logistic model learns from all rows. A tree ensemble learns from a uniform sample of
+    ``max_tree_rows``, or from all if that is ``None``. Its preparation comes from the same sample,
+    so the bound also limits how many airports get a slot.
     """
 
-    def __init__(self, train: DataFrame):
+    def __init__(self, train: DataFrame, max_tree_rows: int | None = MAX_TREE_ROWS):
         self.classes, self.preparation = run_side_by_side(
             train.sparkSession, lambda learn: learn(train), [ClassCounts.of, Preparation.fit]
         )
@@ -92,32 +97,43 @@ class TrainingSet:
         if not (self.classes.delayed and self.classes.on_time):
             raise MissingClassError(f"Cannot fit a classifier on {self.classes}")
         self._rows = train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL)
-        self._stored_vectors: dict[Layout, DataFrame] = {}
-        self._storing = threading.Lock()
+        self._tree_rows = min(max_tree_rows or self.classes.total, self.classes.total)
 
     def fit(self, name: str, balanced: bool = True, **mllib_params: object) -> DelayModel:
         """Fit one of :data:`MODEL_KINDS`; ``mllib_params`` override its standard settings."""
         kind = MODEL_KINDS[name]
-        estimator = kind.estimator(self).setProbabilityCol(_CLASS_PROBABILITIES)
+        fitted = self._tree_sample if kind.grows_trees else self
+        estimator = kind.estimator(fitted).setProbabilityCol(_CLASS_PROBABILITIES)
         estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT, **mllib_params)
 
         weight = F.lit(1.0)
         if balanced:
             delayed, on_time = (kind.class_weight(self.classes, label) for label in (True, False))
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
-        tasks = math.ceil(self.classes.total / kind.min_rows_per_task)
-        rows = self._vectors(kind.layout).coalesce(tasks).withColumn(_WEIGHT, weight)
-        return DelayModel(name, self.preparation, estimator.fit(rows))
-
-    def _vectors(self, layout: Layout) -> DataFrame:
-        with self._storing:
-            if layout not in self._stored_vectors:
-                # A fit makes up to thousands of passes, which repays one shuffle into even tasks.
-                cores = self._rows.sparkSession.sparkContext.defaultParallelism
-                even = self._rows.repartition(max(cores, self.classes.total // _MAX_ROWS_PER_TASK))
-                vectors = self.preparation.with_vector(even, layout).select(VECTOR, LABEL)
-                self._stored_vectors[layout] = materialize(vectors)
-            return self._stored_vectors[layout]
+        rows = fitted._vectors(kind).withColumn(_WEIGHT, weight)
+        return DelayModel(name, fitted.preparation, estimator.fit(rows))
+
+    @cached_property
+    def _tree_sample(self) -> "TrainingSet":
+        if self._tree_rows == self.classes.total:
+            return self
+        return TrainingSet(materialize(sample_rows(self._rows, self._tree_rows)))
+
+    def _vectors(self, kind: "ModelKind") -> DataFrame:
+        """Many passes repay one shuffle into even tasks.
+
+        MLlib caches its input while it fits and then lets it go. Only the trees' vectors are also
+        stored, in an order that follows from their values, because bagging draws by position.
+        """
+        total = self.classes.total
+        tasks = min(math.ceil(total / kind.min_rows_per_task), _USUAL_TASKS)
+        tasks = max(tasks, math.ceil(total / _MAX_ROWS_PER_TASK))
+        if not kind.grows_trees:
+            even = self._rows.repartition(tasks)
+            return self.preparation.with_vector(even, kind.layout).select(VECTOR, LABEL)
+        vectors, values = self.preparation.with_vector(self._rows, kind.layout), self._rows.columns
+        ordered = vectors.repartition(tasks, *values).sortWithinPartitions(values)
+        return materialize(ordered.select(VECTOR, LABEL))
 
 
 class ModelKind(NamedTuple):
@@ -127,6 +143,7 @@ class ModelKind(NamedTuple):
     class_weight: Callable[[ClassCounts, bool], float]
     min_rows_per_task: int
     layout: Layout = Layout.ONE_HOT
+    grows_trees: bool = True
 
 
 def _logistic_regression(training: TrainingSet) -> Estimator:
@@ -152,7 +169,9 @@ def _compact_boosted_trees(training: TrainingSet) -> Estimator:
 
 
 MODEL_KINDS = {
-    LOGISTIC: ModelKind(_logistic_regression, ClassCounts.balanced_weight, 100_000),
+    LOGISTIC: ModelKind(
+        _logistic_regression, ClassCounts.balanced_weight, 60_000, grows_trees=False
+    ),
     FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
     BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000, Layout.PAIRED),
     COMPACT_BOOSTED: ModelKind(

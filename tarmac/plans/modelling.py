@@ -1,17 +1,19 @@
 """The life of a model: training, evaluation, review and scoring."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.balance import class_balance
-from tarmac.ml.classifiers import DelayModel
+from tarmac.ml.classifiers import MAX_TREE_ROWS, DelayModel
 from tarmac.ml.experiments import STANDARD_MODELS, Candidates, compare_models
 from tarmac.ml.explanation import feature_importance
 from tarmac.ml.frame import model_frame
 from tarmac.ml.metrics import CONFUSION_COUNTS, ScoreCurve, confusion_counts, confusion_matrix
-from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
+from tarmac.ml.risk_lookup import risk_by_hour
+from tarmac.ml.sampling import SPLIT, stratified_split, train_and_test
 from tarmac.ml.scoring import RECENT_FLIGHTS, predict, recent_flights
 from tarmac.ml.store import ModelStore, NoSavedModelError
 from tarmac.operators.dashboard import top_risky_routes
@@ -19,35 +21,41 @@ from tarmac.plans.publishing import publish_all
 from tarmac.plans.runs import run_stages
 from tarmac.plans.warehouse import LoadInput, load_stages
 from tarmac.sources.metric_reports import reported_metrics
-from tarmac.sources.tables import Table
+from tarmac.sources.tables import Table, publish
 from tarmac.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def split_flights(features: DataFrame) -> DataFrame:
+    """The training and test rows that all jobs here agree on. They also accept it as input."""
+    return features if SPLIT in features.columns else stratified_split(model_frame(features))
+
+
 def train(
     features: DataFrame,
     store: ModelStore,
     candidates: Candidates = STANDARD_MODELS,
-    sample_size: int | None = None,
+    max_tree_rows: int | None = MAX_TREE_ROWS,
 ) -> DataFrame:
-    """Compare the candidates, save the winner with the report, and return everyone's metrics."""
-    winner, metrics = compare_models(sample_rows(model_frame(features), sample_size), candidates)
+    """Compare the candidates, save the winner with the report, and return everyone's metrics.
+
+    ``max_tree_rows`` bounds the training rows of the tree ensembles. All test rows are scored.
+    """
+    winner, metrics = compare_models(split_flights(features), candidates, max_tree_rows)
     store.save(winner, metrics)
     log.info("Saved %s as the best model in %s", winner.name, store.path)
     return metrics
 
 
-def evaluate(
-    features: DataFrame, store: ModelStore, folder: str, sample_size: int | None = None
-) -> DataFrame:
+def evaluate(features: DataFrame, store: ModelStore, folder: str) -> DataFrame:
     """The saved model's confusion matrix at the default threshold.
 
     It is stored under ``folder`` with the model's leading features, and the report is logged.
     """
     saved = store.load()
     _log_report(saved.report)
-    split = stratified_split(sample_rows(model_frame(features), sample_size))
+    split = split_flights(features)
     cells = confusion_matrix(confusion_counts(_test_scores(saved.model, split)))
     actual_total = F.sum("flights").over(Window.partitionBy("actual_class"))
     results = {
@@ -57,16 +65,14 @@ def evaluate(
     return publish_all(results, folder)["confusion_matrix"]
 
 
-def review(
-    features: DataFrame, store: ModelStore, folder: str, sample_size: int | None = None
-) -> DataFrame:
+def review(features: DataFrame, store: ModelStore, folder: str) -> DataFrame:
     """One row that sums up the saved model at its tuned threshold.
 
     The tables behind it are stored under ``folder``: class distribution, model comparison,
     precision-recall and ROC curves, and leading features.
     """
     saved = store.load()
-    split = stratified_split(sample_rows(model_frame(features), sample_size))
+    split = split_flights(features)
     scored = _test_scores(saved.model, split).withColumn("model_name", F.lit(saved.model.name))
     curve = ScoreCurve(scored)
     summary = curve.metrics_at(saved.threshold()).select(
@@ -112,19 +118,34 @@ def refresh_predictions(
     return predictions.read()
 
 
+def publish_risk_lookup(
+    features: DataFrame,
+    store: ModelStore,
+    travel_date: date,
+    path: str,
+    database: str | None = None,
+) -> DataFrame:
+    """Replace the table of the saved model's risk per airline, origin and hour on a given day."""
+    saved = store.load()
+    risks = risk_by_hour(model_frame(features), saved.model, saved.threshold(), travel_date)
+    return publish(risks, path, database).read()
+
+
 def files_to_risky_routes(
     warehouse: Warehouse,
     store: ModelStore,
     source: LoadInput,
     candidates: Candidates = STANDARD_MODELS,
+    max_tree_rows: int | None = MAX_TREE_ROWS,
 ) -> DataFrame:
     """Load, train and score in one resumable run, and rank the twenty riskiest routes."""
     features, predictions = warehouse.features, warehouse.predictions
     stages = load_stages(warehouse, source) | {
-        "train": lambda _: train(features.read(), store, candidates),
+        "train": lambda _: train(features.read(), store, candidates, max_tree_rows),
         "score": lambda _: refresh_predictions(features.read(), store, predictions),
     }
-    run_stages(warehouse.spark, f"{warehouse.root}/_runs", (source, store.path, candidates), stages)
+    settings = (source, store.path, candidates, max_tree_rows)
+    run_stages(warehouse.spark, f"{warehouse.root}/_runs", settings, stages)
     ranking = top_risky_routes(predictions.read())
     columns = ["risk_rank", "route", "scored_flights", "avg_predicted_risk"]
     return ranking.select(columns).orderBy("risk_rank")

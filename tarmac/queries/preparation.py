@@ -9,7 +9,7 @@ from tarmac.ml import balance, drift, frame, preparation, sampling, scoring
 from tarmac.ml.frame import CODE_FEATURES, LABEL
 from tarmac.ml.preparation import Preparation
 from tarmac.queries.inputs import Inputs
-from tarmac.runtime import materialize, scratch_folder
+from tarmac.runtime import scratch_folder, store
 from tarmac.schemas import WEATHER_MEASURES
 
 # Statistics are learned from the flights before this day and applied to all.
@@ -25,7 +25,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`model_frame` with ``flight_date``, stored so that the weather is joined only once."""
     features = Inputs(spark, data_dir).flight_features()
-    return materialize(frame.model_frame(features, keep=["flight_date"]))
+    return store(frame.model_frame(features, keep=["flight_date"]), "model-frame")
 
 
 def is_training() -> Column:

@@ -1,9 +1,15 @@
-"""Training delay models, and working with a saved one."""
+"""Training delay models, and working with a saved one.
+
+``max_tree_rows`` bounds only the rows that a tree ensemble is fitted on. The split, the test rows
+and the scoring always cover every flight.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.ml import experiments, explanation, frame
-from tarmac.ml.classifiers import BOOSTED, FOREST, LOGISTIC, DelayModel, TrainingSet
+from tarmac.ml.classifiers import BOOSTED, FOREST, LOGISTIC, MAX_TREE_ROWS, TrainingSet
 from tarmac.ml.sampling import train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore
@@ -12,7 +18,9 @@ from tarmac.plans import modelling
 from tarmac.queries.inputs import Inputs, new_warehouse
 from tarmac.queries.loading import FIRST_LOAD_WEATHER, delivered
 from tarmac.queries.preparation import dated_model_frame, is_training, model_frame, stratified_split
-from tarmac.runtime import scratch_folder
+from tarmac.runtime import scratch_folder, store
+
+TRAVEL_DATE = date(2025, 4, 1)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +28,34 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.fit_and_score(model_frame(spark, data_dir), LOGISTIC)
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(
+    spark: SparkSession, data_dir: str, max_tree_rows: int | None = MAX_TREE_ROWS
+) -> DataFrame:
     """Training and test flights as scored by the class-balanced random forest."""
-    return experiments.fit_and_score(model_frame(spark, data_dir), FOREST)
+    return experiments.fit_and_score(model_frame(spark, data_dir), FOREST, max_tree_rows)
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted(
+    spark: SparkSession, data_dir: str, max_tree_rows: int | None = MAX_TREE_ROWS
+) -> DataFrame:
     """Training and test flights as scored by the class-balanced boosted trees."""
-    return experiments.fit_and_score(model_frame(spark, data_dir), BOOSTED)
+    return experiments.fit_and_score(model_frame(spark, data_dir), BOOSTED, max_tree_rows)
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare_models(
+    spark: SparkSession, data_dir: str, max_tree_rows: int | None = MAX_TREE_ROWS
+) -> DataFrame:
     """Train all three models, tune their thresholds, and save the best with a metric report."""
-    return modelling.train(Inputs(spark, data_dir).flight_features(), _new_store(spark))
+    features = Inputs(spark, data_dir).flight_features()
+    return modelling.train(features, _new_store(spark), max_tree_rows=max_tree_rows)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, max_tree_rows: int | None = MAX_TREE_ROWS
+) -> DataFrame:
     """The twenty encoded features that the random forest relies on most."""
-    return explanation.feature_importance(_fitted(spark, data_dir, FOREST))
+    train, _ = train_and_test(stratified_split(spark, data_dir))
+    return explanation.feature_importance(TrainingSet(train, max_tree_rows).fit(FOREST))
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,51 +78,62 @@ def weather_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's quality in each month when it has only seen the months before."""
-    return experiments.validate_by_month(dated_model_frame(spark, data_dir))
+    features = Inputs(spark, data_dir).flight_features()
+    return experiments.validate_by_month(frame.model_frame(features, keep=["flight_date"]))
 
 
 def score_all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flight history, scored by a model that was saved and loaded again."""
-    store = _new_store(spark)
-    store.save(_fitted(spark, data_dir, LOGISTIC))
-    return predict(Inputs(spark, data_dir).flight_features(), store.load().model)
+    features = store(Inputs(spark, data_dir).flight_features(), "features")
+    train, _ = train_and_test(modelling.split_flights(features))
+    models = _new_store(spark)
+    models.save(TrainingSet(train).fit(LOGISTIC))
+    return predict(features, models.load().model)
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then give its confusion matrix at the default threshold."""
-    flights, folder = dated_model_frame(spark, data_dir), scratch_folder(spark, "evaluation")
-    return modelling.evaluate(flights, saved_baseline(flights), folder)
+    split, folder = stratified_split(spark, data_dir), scratch_folder(spark, "evaluation")
+    return modelling.evaluate(split, saved_baseline(split), folder)
 
 
 def review_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then store its curves and sum it up at its tuned threshold."""
-    flights, folder = dated_model_frame(spark, data_dir), scratch_folder(spark, "review")
-    return modelling.review(flights, saved_baseline(flights), folder)
+    split, folder = stratified_split(spark, data_dir), scratch_folder(spark, "review")
+    return modelling.review(split, saved_baseline(split), folder)
 
 
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline model, then store its predictions for the newest flights."""
     inputs, predictions = Inputs(spark, data_dir), new_warehouse(spark).predictions
-    store = saved_baseline(inputs.flight_features())
-    return modelling.refresh_predictions(inputs.recent_features(), store, predictions)
+    models = saved_baseline(inputs.flight_features())
+    return modelling.refresh_predictions(inputs.recent_features(), models, predictions)
+
 
+def delay_risk_lookup(
+    spark: SparkSession, data_dir: str, travel_date: date = TRAVEL_DATE
+) -> DataFrame:
+    """Save the baseline model, then store its risk for each airline, origin and hour of a day."""
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "risk-lookup")
+    models = saved_baseline(inputs.flight_features())
+    # The lookup assumes typical weather, so the clean flights need not be joined to theirs.
+    return modelling.publish_risk_lookup(inputs.clean_flights(), models, travel_date, path)
 
-def files_to_risky_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def files_to_risky_routes(
+    spark: SparkSession, data_dir: str, max_tree_rows: int | None = MAX_TREE_ROWS
+) -> DataFrame:
     """Go from delivered files and weather pages all the way to the twenty riskiest routes."""
     source = delivered(Inputs(spark, data_dir), FIRST_LOAD_WEATHER)
-    return modelling.files_to_risky_routes(new_warehouse(spark), _new_store(spark), source)
+    tables, models = new_warehouse(spark), _new_store(spark)
+    return modelling.files_to_risky_routes(tables, models, source, max_tree_rows=max_tree_rows)
 
 
 def saved_baseline(features: DataFrame) -> ModelStore:
     """A new store holding the logistic model of these flights and its report."""
-    store = _new_store(features.sparkSession)
-    modelling.train(features, store, experiments.BASELINE_ONLY)
-    return store
-
-
-def _fitted(spark: SparkSession, data_dir: str, name: str) -> DelayModel:
-    train, _ = train_and_test(stratified_split(spark, data_dir))
-    return TrainingSet(train).fit(name)
+    models = _new_store(features.sparkSession)
+    modelling.train(features, models, experiments.BASELINE_ONLY)
+    return models
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

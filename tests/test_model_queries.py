@@ -7,55 +7,67 @@ import pytest
 
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES
 from tarmac.queries import streams, training
+from tarmac.runtime import run_side_by_side
 from tarmac.schemas import DELAY_PREDICTIONS
 from tests.awkward_inputs import FLIGHTS
 from tests.helpers import assert_same_rows, expected, pairwise_auc, write_inputs
 
 
-def scored_sides(query, spark, data_dir):
-    scored = query(spark, data_dir)
-    assert_same_rows(scored.drop("split_name", "probability"), expected("model_frame", data_dir))
-    rows = scored.toPandas()
+@pytest.fixture(scope="module")
+def full_size(spark, data_dir):
+    """The results of the queries that fit whole tree ensembles, which mostly wait on tiny jobs."""
+    queries = [
+        training.train_forest,
+        training.feature_importance,
+        training.train_boosted,
+        training.train_and_compare_models,
+        training.files_to_risky_routes,
+    ]
+    results = run_side_by_side(spark, lambda query: query(spark, data_dir).toArrow(), queries)
+    return dict(zip(queries, results))
+
+
+def scored_sides(scored, data_dir):
+    flights = scored.drop_columns(["split_name", "probability"])
+    assert_same_rows(flights, expected("model_frame", data_dir))
+    rows = scored.to_pandas()
     assert rows.probability.between(0, 1).all()
     assert rows.groupby([*NUMERIC_FEATURES, *CODE_FEATURES]).probability.nunique().max() == 1
     return rows[rows.split_name == "train"], rows[rows.split_name == "test"]
 
 
 def test_the_logistic_model_is_balanced_and_beats_chance(spark, data_dir):
-    train, test = scored_sides(training.train_logistic, spark, data_dir)
+    train, test = scored_sides(training.train_logistic(spark, data_dir).toArrow(), data_dir)
     assert 0.62 < pairwise_auc(test[LABEL], test.probability) < 0.8
     assert train.groupby(LABEL).probability.mean().mean() == pytest.approx(0.5, abs=0.001)
 
 
-@pytest.mark.slow
-def test_the_full_forest(spark, data_dir):
-    _, test = scored_sides(training.train_forest, spark, data_dir)
+def test_the_full_forest(full_size, data_dir):
+    _, test = scored_sides(full_size[training.train_forest], data_dir)
     assert 0.6 < pairwise_auc(test[LABEL], test.probability) < 0.8
     assert 0.35 < test.probability.mean() < 0.6
 
-    leading = training.feature_importance(spark, data_dir).toPandas()
+    leading = full_size[training.feature_importance].to_pandas()
     assert list(leading.importance_rank) == list(range(1, 21))
     assert "dep_hour" in list(leading.feature[:5]) and 0 < leading.importance.sum() <= 1
 
 
-@pytest.mark.slow
-def test_the_full_boosted_trees(spark, data_dir):
-    _, test = scored_sides(training.train_boosted, spark, data_dir)
+def test_the_full_boosted_trees(full_size, data_dir):
+    _, test = scored_sides(full_size[training.train_boosted], data_dir)
     assert 0.58 < pairwise_auc(test[LABEL], test.probability) < 0.8
     assert 0.3 < test.probability.mean() < 0.6
 
 
-@pytest.mark.slow
-def test_comparing_the_full_models(spark, data_dir):
-    models = training.train_and_compare_models(spark, data_dir).toPandas()
+def test_comparing_the_full_models(full_size):
+    models = full_size[training.train_and_compare_models].to_pandas()
     assert len(models) == 3 and models.roc_auc.between(0.58, 0.8).all()
+    assert models.roc_auc.max() >= 0.62 and (models.recall >= 0.4).all()
     assert list(models.roc_auc[models.is_best]) == [models.roc_auc.max()]
     assert (models.true_positives + models.false_negatives).equals(models.test_delayed)
 
 
-@pytest.mark.slow
-def test_from_files_to_risky_routes_with_the_full_models(spark, data_dir):
-    ranking = training.files_to_risky_routes(spark, data_dir).toPandas()
+def test_from_files_to_risky_routes_with_the_full_models(full_size, data_dir):
+    ranking = full_size[training.files_to_risky_routes].to_pandas()
     delivered = expected("ingest_flight_files", data_dir)
     recent = expected("recent_flights", data_dir, flights_raw=delivered)
     flown = Counter(recent["route"].to_pylist())

@@ -141,8 +141,47 @@ def test_training_saves_the_winner_with_a_report_on_all(spark, features, tmp_pat
     assert best.roc_auc == pytest.approx(pairwise_auc(scores[LABEL], scores.probability))
     assert best.true_positives == scores[LABEL][scores.probability >= best.threshold].sum()
 
-    retrained = modelling.train(features, store, {LOGISTIC: {}}, sample_size=1000).first()
-    assert (retrained.train_rows, retrained.threshold) == (800, store.load().threshold())
+    retrained = modelling.train(features, store, {LOGISTIC: {}}).first()
+    assert (retrained.train_rows, retrained.threshold) == (2400, store.load().threshold())
+
+
+def test_the_standard_ensembles_have_their_full_size(training):
+    forest, boosted = (MODEL_KINDS[name].estimator(training) for name in (FOREST, BOOSTED))
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 15, 42)
+    assert forest.getFeatureSubsetStrategy() == "sqrt"
+    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (400, 6, 0.1)
+
+
+def test_the_row_bound_applies_only_to_what_trees_are_fitted_on(spark, features, tmp_path):
+    store, one_tree = ModelStore(spark, tmp_path), {FOREST: {"numTrees": 1}}
+    metrics = modelling.train(features, store, one_tree, max_tree_rows=500).first()
+    assert (metrics.train_rows, metrics.test_rows) == (2400, 600)
+
+    training = TrainingSet(model_frame(features), max_tree_rows=500)
+    models = training.fit(FOREST, numTrees=1), training.fit(LOGISTIC)
+    assert [model.classifier.summary.predictions.count() for model in models] == [500, 3000]
+
+
+def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(features, training):
+    shuffled = TrainingSet(model_frame(features).repartition(3))
+    one, other = (rows.fit(FOREST, numTrees=3).classifier for rows in (training, shuffled))
+    assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
+
+
+def test_the_risk_lookup_averages_over_each_pairs_flights(spark, features, forest_store, tmp_path):
+    trips = [("BBB", 500.0, 9), ("BBB", 500.0, 9), ("NEW", 90.0, 24)]
+    past = [feature_row(dest=dest, distance=miles, dep_hour=hour) for dest, miles, hour in trips]
+    lookup = modelling.publish_risk_lookup(
+        frame(spark, past, FLIGHT_FEATURES), forest_store, date(2025, 4, 1), tmp_path
+    )
+
+    moved = [row | {"month": 4, "day_of_week": 2, "dep_hour": h} for row in past for h in range(24)]
+    saved = forest_store.load()
+    scores = predict(frame(spark, moved, FLIGHT_FEATURES), saved.model)
+    threshold = saved.threshold()
+    risks = scores.toPandas().groupby("dep_hour").predicted_delay_probability.mean()
+    wanted = [("ZZ", "AAA", h, 3, 2 * (h == 9), p, p >= threshold) for h, p in risks.items()]
+    assert_same_rows(lookup, wanted)
 
 
 def test_training_needs_both_classes(features):
