@@ -1,21 +1,25 @@
 """The jobs as commands: ``python -m tarmac WAREHOUSE COMMAND``, or via spark-submit."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.ml.classifiers import MODEL_KINDS, STANDARD_KINDS, MissingClassError
+from tarmac.functions.parsing import DATE_FORMATS
+from tarmac.ml.classifiers import MAX_TREE_ROWS, MODEL_KINDS, STANDARD_KINDS, MissingClassError
 from tarmac.ml.experiments import Candidates
 from tarmac.ml.scoring import RECENT_FLIGHTS
 from tarmac.ml.store import ModelStore
 from tarmac.plans import flights, modelling, publishing, warehouse
+from tarmac.plans.load_report import load_with_report
 from tarmac.plans.weather import WeatherWindow
 from tarmac.schemas import DASHBOARD_AIRPORTS
-from tarmac.sources.flight_files import FlightDelivery
+from tarmac.sources.flight_files import HEADER_ALIASES, CsvFormat, FlightDelivery
 from tarmac.sources.tables import Batch
 from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.batches import Progress
@@ -25,6 +29,8 @@ _ARGUMENTS = {
     "folder": {"help": "folder of flight CSV files"},
     "delivery": {"help": "a name for this delivery; the same name is never loaded twice"},
     "statement_file": {"type": Path, "help": "local file with one Spark SQL statement"},
+    "database": {"help": "catalog database in which to keep views of the five tables"},
+    "travel_date": {"type": date.fromisoformat, "help": "the day to predict for"},
     "--delivery": {"help": "a name for this delivery; the same name is never loaded twice"},
     "--pages": {"help": "Parquet table of saved weather pages"},
     "--stations": {"help": "Parquet table of airports and their weather stations"},
@@ -35,9 +41,21 @@ _ARGUMENTS = {
     "--database": {"help": "catalog database in which to keep views of the results"},
     "--interval": {"help": 'keep watching at this interval, such as "5 minutes"'},
     "--models": {"nargs": "+", "choices": MODEL_KINDS, "default": STANDARD_KINDS},
-    "--sample-size": {"type": int, "help": "use this many flights instead of all"},
+    "--max-tree-rows": {
+        "type": int,
+        "default": MAX_TREE_ROWS,
+        "help": "fit tree ensembles on at most this many training rows; 0 for all",
+    },
+    "--header-aliases": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "NAME=COLUMN",
+        "help": "further header names for landing columns, such as flightdate=fl_date",
+    },
+    "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "such as dd.MM.yyyy"},
     "--limit": {"type": int, "default": RECENT_FLIGHTS, "help": "how many flights to score"},
 }
+_FILES = ("folder", "--header-aliases", "--date-formats")
 _WEATHER = ("--pages", "--stations", "--start", "--end", "--airports")
 
 
@@ -53,19 +71,28 @@ class Commands:
         """Start the five tables again, empty."""
         self.tables.create_empty()
 
+    def expose(self) -> None:
+        """Give the five tables catalog views that follow every later load and rebuild."""
+        self.tables.expose(self.options.database)
+
     def audit(self) -> DataFrame:
         """Show each file's rows and missing columns without loading it."""
-        return FlightDelivery.in_folder(self.spark, self.options.folder).audit()
+        return FlightDelivery.in_folder(self.spark, self.options.folder, self._csv()).audit()
 
     def ingest(self) -> DataFrame:
         """Append CSV files to the landing table."""
         batch = Batch(self.options.delivery) if self.options.delivery else None
-        return flights.append_delivery(self.options.folder, self.tables.raw, batch)
+        return flights.append_delivery(self.options.folder, self.tables.raw, batch, self._csv())
+
+    def load(self) -> DataFrame:
+        """Append CSV files and weather, and report what each file and airport-month added."""
+        return load_with_report(self.tables, self._load_input())
 
     def watch(self) -> None:
         """Append the CSV files that have appeared in a folder since the last look."""
         progress = Progress(self._path("_watch"), self.options.interval)
-        load_files(self.options.folder, self.tables.raw, progress).awaitTermination()
+        stream = load_files(self.options.folder, self.tables.raw, progress, csv=self._csv())
+        stream.awaitTermination()
 
     def diagnose(self) -> DataFrame:
         """Count the landing rows that pass each cleaning rule."""
@@ -77,9 +104,8 @@ class Commands:
 
     def clean(self) -> None:
         """Rebuild the clean table and the quarantine."""
-        raw = self.tables.raw.read()
-        flights.rebuild_clean(raw, self.tables.clean)
-        flights.rebuild_quarantine(raw, self.tables.quarantine)
+        warehouse.rebuild_clean(self.tables)
+        flights.rebuild_quarantine(self.tables.raw.read(), self.tables.quarantine)
 
     def weather(self) -> DataFrame | None:
         """Load the airport-months that the weather table lacks, and show those still missing."""
@@ -87,8 +113,7 @@ class Commands:
 
     def features(self) -> None:
         """Rebuild the feature table."""
-        tables = self.tables
-        flights.rebuild_features(tables.clean.read(), tables.weather.read(), tables.features)
+        warehouse.rebuild_features(self.tables)
 
     def build(self) -> DataFrame:
         """Run the whole load from empty tables, or resume it."""
@@ -102,7 +127,8 @@ class Commands:
     def sql(self) -> DataFrame:
         """Run your own SQL over the five tables."""
         statement = self.options.statement_file.read_text(encoding="utf-8")
-        return warehouse.run_sql(self.spark, self.tables.read_all(), statement)
+        readers = {name: table.read for name, table in self.tables.tables.items()}
+        return warehouse.run_sql(self.spark, readers, statement)
 
     def reports(self) -> DataFrame:
         """Publish the ten standard reports."""
@@ -127,28 +153,36 @@ class Commands:
 
     def train(self) -> DataFrame:
         """Compare the models and save the best."""
-        features, size = self.tables.features.read(), self.options.sample_size
-        return modelling.train(features, self.models, self._candidates(), size)
+        features, tree_rows = self.tables.features.read(), self.options.max_tree_rows
+        return modelling.train(features, self.models, self._candidates(), tree_rows)
 
     def evaluate(self) -> DataFrame:
         """Publish the saved model's confusion matrix and leading features."""
-        features, size = self.tables.features.read(), self.options.sample_size
-        return modelling.evaluate(features, self.models, self._path("evaluation"), size)
+        features = self.tables.features.read()
+        return modelling.evaluate(features, self.models, self._path("evaluation"))
 
     def review(self) -> DataFrame:
         """Publish the saved model's curves and its figures at the tuned threshold."""
-        features, size = self.tables.features.read(), self.options.sample_size
-        return modelling.review(features, self.models, self._path("review"), size)
+        features = self.tables.features.read()
+        return modelling.review(features, self.models, self._path("review"))
 
     def score(self) -> None:
         """Replace the predictions by those for the newest flights."""
         features, predictions = self.tables.features.read(), self.tables.predictions
         modelling.refresh_predictions(features, self.models, predictions, self.options.limit)
 
+    def risk_lookup(self) -> None:
+        """Publish the saved model's risk for each airline, origin and hour of a day."""
+        features, path = self.tables.features.read(), self._path("delay_risk")
+        day, database = self.options.travel_date, self.options.database
+        modelling.publish_risk_lookup(features, self.models, day, path, database)
+
     def run_all(self) -> DataFrame:
         """Build, train and score, then show the riskiest routes."""
         source, candidates = self._load_input(), self._candidates()
-        return modelling.files_to_risky_routes(self.tables, self.models, source, candidates)
+        return modelling.files_to_risky_routes(
+            self.tables, self.models, source, candidates, self.options.max_tree_rows
+        )
 
     def _path(self, name: str) -> str:
         return f"{self.tables.root}/{name}"
@@ -157,7 +191,12 @@ class Commands:
         return {name: {} for name in self.options.models}
 
     def _load_input(self) -> warehouse.LoadInput:
-        return warehouse.LoadInput(self.options.folder, self._weather_input(required=False))
+        weather = self._weather_input(required=False)
+        return warehouse.LoadInput(self.options.folder, weather, self._csv())
+
+    def _csv(self) -> CsvFormat:
+        aliases = dict(pair.split("=", 1) for pair in self.options.header_aliases)
+        return CsvFormat(HEADER_ALIASES | aliases, tuple(self.options.date_formats))
 
     def _weather_input(self, required: bool) -> warehouse.WeatherInput | None:
         options = self.options
@@ -172,32 +211,36 @@ class Commands:
 
 _COMMAND_ARGUMENTS = {
     Commands.create_tables: (),
-    Commands.audit: ("folder",),
-    Commands.ingest: ("folder", "--delivery"),
-    Commands.watch: ("folder", "--interval"),
+    Commands.expose: ("database",),
+    Commands.audit: _FILES,
+    Commands.ingest: (*_FILES, "--delivery"),
+    Commands.load: (*_FILES, *_WEATHER),
+    Commands.watch: (*_FILES, "--interval"),
     Commands.diagnose: (),
     Commands.repair: (),
     Commands.clean: (),
     Commands.weather: _WEATHER,
     Commands.features: (),
-    Commands.build: ("folder", *_WEATHER),
-    Commands.refresh: ("folder", "delivery", *_WEATHER),
+    Commands.build: (*_FILES, *_WEATHER),
+    Commands.refresh: (*_FILES, "delivery", *_WEATHER),
     Commands.sql: ("statement_file",),
     Commands.reports: ("--database",),
     Commands.explore: ("--database",),
     Commands.check: ("--database",),
     Commands.dashboard: ("--shown-airports", "--database"),
-    Commands.train: ("--models", "--sample-size"),
-    Commands.evaluate: ("--sample-size",),
-    Commands.review: ("--sample-size",),
+    Commands.train: ("--models", "--max-tree-rows"),
+    Commands.evaluate: (),
+    Commands.review: (),
     Commands.score: ("--limit",),
-    Commands.run_all: ("folder", *_WEATHER, "--models"),
+    Commands.risk_lookup: ("travel_date", "--database"),
+    Commands.run_all: (*_FILES, *_WEATHER, "--models", "--max-tree-rows"),
 }
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tarmac", description="Airline punctuality on Spark")
     parser.add_argument("warehouse", help="root folder of the tables")
+    parser.add_argument("--output", help="write the result to this new Parquet folder, not as CSV")
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, names in _COMMAND_ARGUMENTS.items():
         command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
@@ -219,4 +262,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (FileNotFoundError, MissingClassError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
-        result.show(100, truncate=False)
+        _hand_over(result, options.output)
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    """Store the whole result, or print it one partition at a time."""
+    if output:
+        result.write.parquet(output)
+        return
+    printer = csv.writer(sys.stdout, lineterminator="\n")
+    printer.writerow(result.columns)
+    printer.writerows(result.toLocalIterator())

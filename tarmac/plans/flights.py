@@ -1,6 +1,7 @@
 """The flight stages of the load. Each can run alone, and each write is all or nothing."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,20 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import month_start
 from tarmac.operators import cleaning, quality
 from tarmac.operators.features import build_features
-from tarmac.runtime import empty_frame
-from tarmac.sources.flight_files import FlightDelivery
+from tarmac.runtime import empty_frame, stack
+from tarmac.sources.flight_files import CsvFormat, FlightDelivery
 from tarmac.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
 
 def ingest(
-    folder: str, landing: Table, batch: Batch | None = None, *, repair: bool = False
+    folder: str,
+    landing: Table,
+    batch: Batch | None = None,
+    csv: CsvFormat = CsvFormat(),
+    *,
+    repair: bool = False,
 ) -> DataFrame:
     """Append a folder of CSV files to the landing table, and return the rows that this added.
 
@@ -26,20 +32,24 @@ def ingest(
     if landing.has(batch):
         log.info("%s is already loaded", batch)
         return empty_frame(landing.spark, landing.schema)
-    flights = FlightDelivery.in_folder(landing.spark, folder).flights()
+    flights = FlightDelivery.in_folder(landing.spark, folder, csv).flights()
     return landing.append(cleaning.repair_dates(flights) if repair else flights, batch)
 
 
-def append_delivery(folder: str, landing: Table, batch: Batch | None = None) -> DataFrame:
-    """:func:`ingest` a delivery, and count each month's landing rows before and after."""
-    before = landing.read().withColumn("is_added", F.lit(False))
-    added = ingest(folder, landing, batch).withColumn("is_added", F.lit(True))
-    months = before.unionByName(added).groupBy(month_start("fl_date"))
-    return months.agg(
-        F.count_if(~F.col("is_added")).alias("rows_before"),
-        F.count_if("is_added").alias("rows_added"),
-        F.count("*").alias("rows_after"),
+def append_delivery(
+    folder: str, landing: Table, batch: Batch | None = None, csv: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """:func:`ingest` a delivery, and count each month's landing rows as read before and after."""
+    counted = {
+        "rows_before": landing.read(),
+        "rows_added": ingest(folder, landing, batch, csv),
+        "rows_after": landing.read(),
+    }
+    months = stack(
+        rows.select(month_start("fl_date"), F.lit(True).alias(name))
+        for name, rows in counted.items()
     )
+    return months.groupBy("month_start").agg(*(F.count(name).alias(name) for name in counted))
 
 
 def repair_dates(raw: DataFrame, landing: Table) -> DataFrame:
@@ -50,9 +60,9 @@ def repair_dates(raw: DataFrame, landing: Table) -> DataFrame:
     return stored
 
 
-def rebuild_clean(raw: DataFrame, clean: Table) -> DataFrame:
-    """Replace the clean table by the clean flights of ``raw``."""
-    return _rebuild(clean, cleaning.clean_flights(raw))
+def rebuild_clean(raw: DataFrame, clean: Table, covers: Collection[Batch] = ()) -> DataFrame:
+    """Replace the clean table by the clean flights of ``raw``, which holds the given batches."""
+    return _rebuild(clean, cleaning.clean_flights(raw), covers)
 
 
 def rebuild_quarantine(raw: DataFrame, quarantine: Table) -> DataFrame:
@@ -60,9 +70,11 @@ def rebuild_quarantine(raw: DataFrame, quarantine: Table) -> DataFrame:
     return _rebuild(quarantine, cleaning.rejected_flights(raw))
 
 
-def rebuild_features(clean: DataFrame, weather: DataFrame, features: Table) -> DataFrame:
-    """Replace the feature table by the clean flights joined to their weather."""
-    return _rebuild(features, build_features(clean, weather))
+def rebuild_features(
+    clean: DataFrame, weather: DataFrame, features: Table, covers: Collection[Batch] = ()
+) -> DataFrame:
+    """Replace the feature table by the clean flights, of the given batches, with their weather."""
+    return _rebuild(features, build_features(clean, weather), covers)
 
 
 def diagnose(raw: DataFrame) -> DataFrame:
@@ -73,8 +85,8 @@ def diagnose(raw: DataFrame) -> DataFrame:
     return quality.rule_pass_counts(raw)
 
 
-def _rebuild(table: Table, rows: DataFrame) -> DataFrame:
-    table.replace(rows)
+def _rebuild(table: Table, rows: DataFrame, covers: Collection[Batch] = ()) -> DataFrame:
+    table.replace(rows, covers=covers)
     stored = table.read()
     log.info("%s now holds %d rows", table.path, stored.count())
     return stored

@@ -1,7 +1,8 @@
 """Jobs over the whole warehouse: the full load, the incremental refresh and analysts' SQL."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tarmac.plans.runs import Stage, run_stages
 from tarmac.plans.weather import WeatherWindow, backfill
 from tarmac.runtime import stack
 from tarmac.schemas import WEATHER_MEASURES, WEATHER_STATIONS
+from tarmac.sources.flight_files import CsvFormat
 from tarmac.sources.tables import Batch, months_in
 from tarmac.sources.warehouse import Warehouse
 from tarmac.sources.weather_pages import read_pages
@@ -26,6 +28,9 @@ class WeatherInput:
     stations: str
     window: WeatherWindow
 
+    def read_stations(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(WEATHER_STATIONS).parquet(self.stations)
+
 
 @dataclass(frozen=True)
 class LoadInput:
@@ -33,6 +38,7 @@ class LoadInput:
 
     flight_folder: str
     weather: WeatherInput | None = None
+    csv: CsvFormat = field(default_factory=CsvFormat)
 
 
 def build_warehouse(warehouse: Warehouse, source: LoadInput) -> DataFrame:
@@ -44,17 +50,26 @@ def build_warehouse(warehouse: Warehouse, source: LoadInput) -> DataFrame:
 
 def load_stages(warehouse: Warehouse, source: LoadInput) -> dict[str, Stage]:
     """The stages from empty tables to the feature table."""
-    folder, raw, clean = source.flight_folder, warehouse.raw, warehouse.clean
-    weather, features = warehouse.weather, warehouse.features
     return {
         "create tables": lambda _: warehouse.create_empty(),
-        "ingest and repair": lambda batch: flights.ingest(folder, raw, batch, repair=True),
-        "clean": lambda _: flights.rebuild_clean(raw.read(), clean),
+        "ingest and repair": lambda batch: _ingest(warehouse, source, batch),
+        "clean": lambda _: rebuild_clean(warehouse),
         "weather": lambda batch: load_weather(warehouse, source.weather, batch),
-        "features": lambda _: flights.rebuild_features(clean.read(), weather.read(), features),
+        "features": lambda _: rebuild_features(warehouse),
     }
 
 
+def rebuild_clean(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the clean table, noting the deliveries in it so that no refresh adds them again."""
+    return flights.rebuild_clean(warehouse.raw.read(), warehouse.clean, warehouse.raw.batches())
+
+
+def rebuild_features(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the feature table, noting the deliveries in it so that no refresh adds them again."""
+    clean, weather = warehouse.clean, warehouse.weather.read()
+    return flights.rebuild_features(clean.read(), weather, warehouse.features, clean.batches())
+
+
 def load_weather(
     warehouse: Warehouse, source: WeatherInput | None, batch: Batch | None = None
 ) -> DataFrame | None:
@@ -62,29 +77,31 @@ def load_weather(
     if source is None:
         return None
     pages = read_pages(warehouse.spark, source.pages)
-    stations = warehouse.spark.read.schema(WEATHER_STATIONS).parquet(source.stations)
+    stations = source.read_stations(warehouse.spark)
     return backfill(pages, stations, warehouse.weather, source.window, batch)
 
 
 def refresh_incrementally(warehouse: Warehouse, source: LoadInput, batch: Batch) -> DataFrame:
     """Take in a delivery and late weather, and return the feature table as a rebuild would.
 
-    New flights are appended, and only the months that gained weather are rewritten. Each step
-    reads what the one before it stored under ``batch``, so running the same batch again finishes
-    a stopped refresh and adds nothing twice. Do that before any other job writes to the tables.
+    New flights are appended, and only the months that gained weather are rewritten. Each table
+    knows which batches it holds, whether a refresh or a rebuild brought them. Running the same
+    batch again therefore finishes a stopped refresh and adds nothing twice.
     """
     features, weather = warehouse.features, warehouse.weather
-    if features.has(batch):
-        return features.read()
-    flights.ingest(source.flight_folder, warehouse.raw, batch, repair=True)
-    warehouse.clean.append(clean_flights(warehouse.raw.rows_of(batch)), batch)
+    _ingest(warehouse, source, batch)
     load_weather(warehouse, source.weather, batch)
 
-    new_flights = warehouse.clean.rows_of(batch)
-    stale_months = months_in(weather.rows_of(batch), "obs_date") if source.weather else []
-    added = build_features(new_flights, weather.read(months_in(new_flights, "flight_date")))
-    renewed = renew_weather(features.read(stale_months), weather.read(stale_months))
-    features.replace_months(stale_months, renewed.unionByName(added), batch)
+    renewal = Batch(f"weather of {batch.source}", batch.number)
+    if weather.has(batch) and not features.has(renewal):
+        stale = months_in(weather.rows_of(batch), "obs_date")
+        renewed = renew_weather(features.read(stale), weather.read(stale))
+        features.replace_months(stale, renewed, renewal)
+    if not features.has(batch):
+        new_flights = clean_flights(warehouse.raw.rows_of(batch))
+        warehouse.clean.append(new_flights, batch)
+        their_weather = weather.read(months_in(new_flights, "flight_date"))
+        features.append(build_features(new_flights, their_weather), batch)
     return features.read()
 
 
@@ -108,8 +125,14 @@ def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return per_table.agg(*(F.sum(name).alias(name) for name in per_table.columns))
 
 
-def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """Expose the tables as temporary views under their names and run a Spark SQL statement."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+def run_sql(
+    spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]], statement: str
+) -> DataFrame:
+    """Run a Spark SQL statement, after reading the tables that it names into temporary views."""
+    for name in readers.keys() & set(re.findall(r"\w+", statement.lower())):
+        readers[name]().createOrReplaceTempView(name)
     return spark.sql(statement)
+
+
+def _ingest(warehouse: Warehouse, source: LoadInput, batch: Batch) -> None:
+    flights.ingest(source.flight_folder, warehouse.raw, batch, source.csv, repair=True)

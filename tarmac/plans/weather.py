@@ -19,13 +19,12 @@ from tarmac.operators.weather import (
     without_stored_months,
 )
 from tarmac.runtime import materialize
-from tarmac.sources.tables import Batch, Table, months_in
+from tarmac.schemas import WEATHER_KEY
+from tarmac.sources.tables import Batch, Table, months_in, publish
 from tarmac.sources.weather_pages import page_records
 
 log = logging.getLogger(__name__)
 
-_EXAMPLES_IN_LOG = 20
-
 
 @dataclass(frozen=True)
 class WeatherWindow:
@@ -53,7 +52,8 @@ def backfill(
     """Load the airport-months in the window that have no stored row, and return those still empty.
 
     All new rows are stored in one step, so a month is never left half loaded and a rerun adds
-    nothing. Pages of stations with nothing pending are not parsed.
+    nothing. Pages of stations with nothing pending are not parsed. The months that stay empty are
+    also stored, in a table beside ``weather`` whose name ends in ``_missing``.
     """
     served = resolve_stations(stations, window.airports)
     _warn_of_unknown_airports(served, window.airports)
@@ -68,8 +68,10 @@ def backfill(
     weather.append(hours.join(lookup, AIRPORT_MONTH, "left_semi"), batch)
 
     still_empty = without_stored_months(pending, weather.read(window.months()))
-    _warn_of_empty_months(still_empty)
-    return still_empty
+    report = publish(still_empty, f"{weather.path}_missing")
+    if count := report.read().count():
+        log.warning("No weather records for %d airport-months, listed in %s", count, report.path)
+    return report.read()
 
 
 def insert_new(incoming: DataFrame, weather: Table) -> DataFrame:
@@ -78,9 +80,9 @@ def insert_new(incoming: DataFrame, weather: Table) -> DataFrame:
     Unlike :func:`backfill` this also closes gaps in months that already have rows.
     """
     incoming = materialize(incoming)
-    before = weather.read().withColumn("is_new", F.lit(False))
     added = weather.append(unseen_hours(incoming, weather.read(months_in(incoming, "obs_date"))))
-    return before.unionByName(added.withColumn("is_new", F.lit(True)))
+    new_keys = broadcast_if_small(added.select(*WEATHER_KEY, F.lit(True).alias("is_new")))
+    return weather.read().join(new_keys, list(WEATHER_KEY), "left").fillna({"is_new": False})
 
 
 def _warn_of_unknown_airports(served: DataFrame, airports: Sequence[str]) -> None:
@@ -88,12 +90,3 @@ def _warn_of_unknown_airports(served: DataFrame, airports: Sequence[str]) -> Non
         known = {row.airport_code for row in served.select("airport_code").distinct().collect()}
         for airport in sorted(set(airports) - known):
             log.warning("Skipping airport %s: it has no weather station", airport)
-
-
-def _warn_of_empty_months(still_empty: DataFrame) -> None:
-    examples = still_empty.orderBy(AIRPORT_MONTH).take(_EXAMPLES_IN_LOG + 1)
-    names = [f"{row.airport_code} {row.month_start:%Y-%m}" for row in examples]
-    if len(names) > _EXAMPLES_IN_LOG:
-        names[-1] = "and more"
-    if names:
-        log.warning("No weather records for %s", ", ".join(names))

@@ -1,20 +1,28 @@
 """Loading, repairing and cleaning flights, and checking what was loaded."""
 
+import uuid
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.ml.classifiers import BOOSTED
 from tarmac.operators import cleaning, quality
 from tarmac.plans import flights, warehouse
+from tarmac.plans.load_report import load_with_report
 from tarmac.plans.weather import WeatherWindow
 from tarmac.queries.inputs import Inputs, new_warehouse
-from tarmac.runtime import empty_frame
+from tarmac.runtime import empty_frame, materialize, stack
 from tarmac.schemas import DELAY_PREDICTIONS
-from tarmac.sources.flight_files import FlightDelivery
+from tarmac.sources.flight_files import HEADER_ALIASES, CsvFormat, FlightDelivery
+from tarmac.sources.metric_reports import DEFAULT_THRESHOLD
 from tarmac.sources.tables import Batch
+from tarmac.sources.warehouse import Warehouse
 
 FIRST_LOAD_WEATHER = WeatherWindow(date(2025, 1, 1), date(2025, 2, 28))
 LATE_WEATHER = WeatherWindow(date(2025, 2, 1), date(2025, 3, 31))
+WITH_CAMEL_CASE_DATE = CsvFormat(HEADER_ALIASES | {"flightdate": "fl_date"})
 
 CANCELLATION_REASONS = """
 WITH reasons AS (
@@ -122,9 +130,38 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFr
     return warehouse.refresh_incrementally(tables, source, Batch("deliveries", 1))
 
 
+def load_report(
+    spark: SparkSession, data_dir: str, csv: CsvFormat = WITH_CAMEL_CASE_DATE
+) -> DataFrame:
+    """Add the delivery and weather to stored copies, and list what each file and month added."""
+    inputs = Inputs(spark, data_dir)
+    return load_with_report(_stocked_warehouse(inputs), delivered(inputs, FIRST_LOAD_WEATHER, csv))
+
+
+def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the five tables catalog names, and sum up what those show before and after a load."""
+    inputs, database = Inputs(spark, data_dir), f"tarmac_{uuid.uuid4().hex}"
+    tables = _stocked_warehouse(inputs)
+    tables.expose(database)
+
+    def rebuilt(phase: str) -> DataFrame:
+        warehouse.rebuild_clean(tables)
+        warehouse.rebuild_features(tables)
+        return materialize(stack(_seen_as(spark, phase, database, name) for name in tables.tables))
+
+    before = rebuilt("before")
+    source = delivered(inputs, FIRST_LOAD_WEATHER)
+    flights.ingest(source.flight_folder, tables.raw)
+    warehouse.load_weather(tables, source.weather)
+    scores = inputs.table("flight_scores").where(F.col("model_name") == BOOSTED)
+    flagged = F.col("predicted_delay_probability") >= DEFAULT_THRESHOLD
+    tables.predictions.replace(scores.withColumn("predicted_is_delayed", flagged))
+    return before.union(rebuilt("after"))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the landing rows reach each later table, without storing any."""
-    tables = _warehouse_views(Inputs(spark, data_dir))
+    tables = {name: read() for name, read in _table_readers(Inputs(spark, data_dir)).items()}
     repaired = cleaning.repair_dates(tables["flights_raw"])
     return warehouse.stage_counts(tables | {"flights_raw": repaired})
 
@@ -133,21 +170,42 @@ def sql_over_tables(
     spark: SparkSession, data_dir: str, statement: str = CANCELLATION_REASONS
 ) -> DataFrame:
     """Run SQL over the five warehouse tables; by default, cancellation reasons by month."""
-    return warehouse.run_sql(spark, _warehouse_views(Inputs(spark, data_dir)), statement)
+    return warehouse.run_sql(spark, _table_readers(Inputs(spark, data_dir)), statement)
 
 
-def delivered(inputs: Inputs, window: WeatherWindow) -> warehouse.LoadInput:
+def delivered(
+    inputs: Inputs, window: WeatherWindow, csv: CsvFormat = CsvFormat()
+) -> warehouse.LoadInput:
     """The flight files and weather pages that have arrived but are not loaded yet."""
     pages, stations = inputs.path("weather_pages"), inputs.path("weather_stations")
     weather = warehouse.WeatherInput(pages, stations, window)
-    return warehouse.LoadInput(inputs.delivery_folder(), weather)
+    return warehouse.LoadInput(inputs.delivery_folder(), weather, csv)
 
 
-def _warehouse_views(inputs: Inputs) -> dict[str, DataFrame]:
+def _table_readers(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "flights_raw": inputs.table("flights_raw"),
-        "flights_clean": inputs.clean_flights(),
-        "airport_weather": inputs.table("airport_weather"),
-        "flight_features": inputs.flight_features(),
-        "delay_predictions": empty_frame(inputs.spark, DELAY_PREDICTIONS),
+        "flights_raw": lambda: inputs.table("flights_raw"),
+        "flights_clean": inputs.clean_flights,
+        "airport_weather": lambda: inputs.table("airport_weather"),
+        "flight_features": inputs.flight_features,
+        "delay_predictions": lambda: empty_frame(inputs.spark, DELAY_PREDICTIONS),
     }
+
+
+def _stocked_warehouse(inputs: Inputs) -> Warehouse:
+    tables = new_warehouse(inputs.spark)
+    tables.raw.replace(inputs.table("flights_raw"))
+    tables.weather.replace(inputs.table("airport_weather"))
+    return tables
+
+
+def _seen_as(spark: SparkSession, phase: str, database: str, name: str) -> DataFrame:
+    rows = spark.table(f"{database}.{name}")
+    (day,) = (column for column, kind in rows.dtypes if kind == "date")
+    return rows.agg(
+        F.lit(phase).alias("phase"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.max(day).alias("latest_date"),
+    )

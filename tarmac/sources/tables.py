@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from tarmac.functions.dates import month_start
 from tarmac.runtime import collect_summary, empty_frame
-from tarmac.sources.storage import Folder, Versions
+from tarmac.sources.storage import Folder, Versions, literal_glob
 
 _WRITE_FOLDER = "write-"
 _MONTH_FOLDER = "calendar_month"
+_PARTS_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,10 @@ class Table:
         """Whether this batch, or a later one of its source, is already stored."""
         return _is_stored(batch, self._current()[1])
 
+    def batches(self) -> list[Batch]:
+        """The latest stored batch of each source."""
+        return [Batch(name, seen["number"]) for name, seen in self._current()[1]["batches"].items()]
+
     def rows_of(self, batch: Batch) -> DataFrame:
         """The rows written by the latest batch of this batch's source."""
         folder = self._current()[1]["batches"][batch.source]["folder"]
@@ -74,9 +79,11 @@ class Table:
         """Add rows by column name without touching the stored ones, and read back those added."""
         return self._scan(self._write(rows, batch, supersedes=lambda folder: False))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Swap all stored rows for ``rows``."""
-        self._write(rows, batch, supersedes=lambda folder: True)
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, covers: Collection[Batch] = ()
+    ) -> None:
+        """Swap all stored rows for ``rows``, which already hold the batches in ``covers``."""
+        self._write(rows, batch, supersedes=lambda folder: True, covers=covers)
 
     def replace_months(
         self, months: Collection[date], rows: DataFrame, batch: Batch | None = None
@@ -96,7 +103,16 @@ class Table:
 
     def clear(self) -> None:
         """Start again as an empty table that has seen no batch."""
-        self._versions.publish(self._current()[0] + 1, self._version([], {}))
+        number, version = self._current()
+        self._publish(number + 1, version | {"folders": [], "batches": {}})
+
+    def expose(self, database: str) -> None:
+        """Give the table a view in a catalog database, named like its folder, for SQL clients.
+
+        The name is kept with the table, so whichever job writes next moves the view along.
+        """
+        number, version = self._current()
+        self._publish(number + 1, version | {"database": database})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove.
@@ -109,31 +125,55 @@ class Table:
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, supersedes: Callable[[str], bool]
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        supersedes: Callable[[str], bool],
+        covers: Collection[Batch] = (),
     ) -> list[str]:
         """Store rows in place of the superseded folders, and return the new folders."""
         number, version = self._current()
         if _is_stored(batch, version):
+            self._move_view(version)
             return []
         name = f"{_WRITE_FOLDER}{number + 1}-{uuid.uuid4().hex[:12]}"
         kept = [folder for folder in version["folders"] if not supersedes(folder)]
         written = self._write_parquet(conform(rows, self.schema), name)
-        batches = version["batches"]
-        if batch:
-            batches[batch.source] = {"number": batch.number, "folder": name}
-        self._versions.publish(number + 1, self._version(kept + written, batches))
+        for held in filter(None, [*covers, batch]):
+            version["batches"][held.source] = {"number": held.number, "folder": name}
+        self._publish(number + 1, version | {"folders": kept + written})
         return [f"{self.path}/{folder}" for folder in written]
 
+    def _publish(self, number: int, version: dict) -> None:
+        self._versions.publish(number, version | {"schema": self.schema.jsonValue()})
+        self._move_view(version)
+
+    def _move_view(self, version: dict) -> None:
+        if "database" not in version:
+            return
+        types = {_quoted(field.name): field.dataType.simpleString() for field in self.schema}
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        query = f"SELECT {nulls} WHERE false"
+        if version["folders"]:
+            folders = f"{literal_glob(self.path)}/{{{','.join(version['folders'])}}}"
+            query = f"SELECT {', '.join(types)} FROM parquet.{_quoted(folders)}"
+        database = _quoted(version["database"])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{_quoted(self.name)} AS {query}")
+
     def _write_parquet(self, rows: DataFrame, name: str) -> list[str]:
         target = f"{self.path}/{name}"
         if self.monthly_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers each day into few files, and splits a day too large for a task.
+        # Rebalancing gathers each day into few files. A busy day is dealt out by where its rows
+        # come from, however well they compress, and is split further if it is still too large.
         # The writer sorts by month anyway; adding the day lets date filters skip row groups.
         (
             rows.withColumn(_MONTH_FOLDER, month_start(self.monthly_by))
-            .hint("rebalance", self.monthly_by)
+            .withColumn("_part", F.spark_partition_id() % _PARTS_PER_DAY)
+            .hint("rebalance", self.monthly_by, "_part")
+            .drop("_part")
             .sortWithinPartitions(_MONTH_FOLDER, self.monthly_by)
             .write.partitionBy(_MONTH_FOLDER)
             .parquet(target)
@@ -154,10 +194,7 @@ class Table:
 
     def _current(self) -> tuple[int, dict]:
         number, version = self._versions.current()
-        return number, version or self._version([], {})
-
-    def _version(self, folders: list[str], batches: dict) -> dict:
-        return {"schema": self.schema.jsonValue(), "folders": folders, "batches": batches}
+        return number, version or {"folders": [], "batches": {}}
 
 
 def publish(rows: DataFrame, path: str, database: str | None = None) -> Table:
@@ -169,10 +206,7 @@ def publish(rows: DataFrame, path: str, database: str | None = None) -> Table:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     if database:
-        (folder,), name = table.folders(), table.name
-        rows.sparkSession.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}`"
-        )
+        table.expose(database)
     return table
 
 
@@ -198,6 +232,10 @@ def months_in(rows: DataFrame, date_column: str) -> list[date]:
     return sorted(row.month_start for row in collect_summary(months, "calendar months"))
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _is_stored(batch: Batch | None, version: dict) -> bool:
     latest = version["batches"].get(batch.source) if batch else None
     return latest is not None and latest["number"] >= batch.number

@@ -33,6 +33,11 @@ class Warehouse:
     def read_all(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}
 
+    def expose(self, database: str) -> None:
+        """Give the five tables views in a catalog database that follow every later write."""
+        for table in self.tables.values():
+            table.expose(database)
+
     def create_empty(self) -> None:
         """Drop whatever the five tables hold and start them again, typed and empty."""
         for table in self.tables.values():

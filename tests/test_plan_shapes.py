@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac import joins
 from tarmac.queries import dashboard, evaluation, loading, reports, weather
 from tarmac.queries.inputs import Inputs
-from tests.helpers import assert_same_rows, expected, settings_changed
+from tests.helpers import assert_same_rows, expected, jobs_started, settings_changed
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -100,3 +100,10 @@ def test_the_rows_of_a_hot_key_never_meet_in_one_task(spark, monkeypatch):
         joined = joins.look_up(rows, lookup, ["key"])
         assert_same_rows(joined, rows.join(lookup, "key", "left"))
         assert max(joined.rdd.glom().map(len).collect()) < 6_000
+
+
+def test_sql_prepares_only_the_tables_that_it_names(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with jobs_started(spark) as jobs:
+        loading.sql_over_tables(spark, data_dir, "SELECT 1")
+    assert not jobs

@@ -21,6 +21,7 @@ from tarmac.runtime import run_side_by_side
 from tests.awkward_inputs import MARCH
 from tests.helpers import arrow_table, assert_same_rows, expected, raw_flight, rows_of, write_inputs
 
+JANUARY_TO_FEBRUARY = date(2025, 1, 1), date(2025, 2, 28)
 STATED_QUERIES = {
     name: getattr(module, name)
     for module in (dashboard, evaluation, loading, preparation, reports, streams, weather)
@@ -102,3 +103,41 @@ def test_incremental_refresh_equals_a_full_rebuild(on_all_inputs):
 def test_preparation_of_a_single_flight_after_the_training_period(spark, tmp_path, name):
     inputs = write_inputs(tmp_path, flights_raw=[raw_flight(**MARCH, arr_delay=20.0)])
     assert_same_rows(STATED_QUERIES[name](spark, inputs), expected(name, inputs))
+
+
+def test_catalog_names_show_the_tables_before_and_after_a_load(on_all_inputs):
+    def check(spark, inputs):
+        late = between(expected("weather_of_missing_months", inputs), *JANUARY_TO_FEBRUARY)
+        arrived = {"flights_raw": expected("ingest_flight_files", inputs), "airport_weather": late}
+        stored = {name: Inputs(spark, inputs).table(name) for name in arrived}
+        scores = Inputs(spark, inputs).table("flight_scores").toArrow()
+        scores, wanted = scores.filter(pc.field("model_name") == "boosted_trees"), []
+        for phase, added in (("before", 0), ("after", 1)):
+            tables = {
+                name: arrow_table(rows_of(rows) + added * rows_of(arrived[name]), rows.schema)
+                for name, rows in stored.items()
+            }
+            tables |= {
+                "flights_clean": expected("rebuild_clean_flights", inputs, **tables),
+                "flight_features": expected("rebuild_flight_features", inputs, **tables),
+                "delay_predictions": scores if added else scores.slice(0, 0),
+            }
+            for name, rows in tables.items():
+                (days,) = (column for column in rows.columns if column.type == pa.date32())
+                wanted.append((phase, name, len(rows), rows.num_columns, pc.max(days).as_py()))
+        assert_same_rows(loading.publish_warehouse_tables(spark, inputs), wanted)
+
+    on_all_inputs(check)
+
+
+def test_the_load_report_adds_up_to_what_the_tables_gained(on_all_inputs):
+    def check(spark, inputs):
+        report = loading.load_report(spark, inputs).toPandas()
+        files, months = (report[report.kind == kind] for kind in ("flight_file", "weather_month"))
+        late = between(expected("weather_of_missing_months", inputs), *JANUARY_TO_FEBRUARY)
+        assert len(files) == len(expected("audit_flight_files", inputs))
+        assert files.rows_added.sum() == len(expected("ingest_flight_files", inputs))
+        assert len(months) == 2 * Inputs(spark, inputs).table("weather_stations").count()
+        assert months.rows_added.sum() == len(late)
+
+    on_all_inputs(check)

@@ -7,10 +7,13 @@ import pytest
 from tarmac.cli import main
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.features import build_features
+from tarmac.operators.quality import delivery_overlap
+from tarmac.plans.load_report import load_with_report
 from tarmac.plans.runs import run_stages
 from tarmac.plans.warehouse import LoadInput, WeatherInput, build_warehouse, refresh_incrementally
 from tarmac.plans.weather import WeatherWindow
 from tarmac.queries.inputs import Inputs
+from tarmac.sources.flight_files import CsvFormat, FlightDelivery
 from tarmac.sources.tables import Batch, read_table
 from tarmac.sources.warehouse import Warehouse
 from tests.helpers import (
@@ -102,6 +105,80 @@ def test_a_stopped_refresh_ends_like_a_rebuild_and_spares_other_months(
     assert set(untouched) <= set(warehouse.features.folders())
 
 
+def test_a_refresh_does_not_add_what_a_rebuild_already_holds(spark, tmp_path, february_weather):
+    warehouse, folder = Warehouse(spark, tmp_path / "warehouse"), delivery(tmp_path / "in", 1, 2, 3)
+    for command in (["ingest", folder, "--delivery", "march"], ["clean"], ["features"]):
+        main([warehouse.root, *command])
+    features = refresh_incrementally(warehouse, LoadInput(folder, february_weather), Batch("march"))
+    assert_same_rows(features.select("month", "wind_speed_mph"), [(1, None), (2, 30.0), (3, None)])
+    assert warehouse.raw.read().count() == warehouse.clean.read().count() == 3
+
+
+@pytest.mark.parametrize("table, rebuilt", [("raw", "clean features"), ("clean", "features")])
+def test_a_rebuild_may_come_between_a_stopped_refresh_and_its_restart(
+    spark, tmp_path, monkeypatch, table, rebuilt
+):
+    warehouse = Warehouse(spark, tmp_path / "out")
+    source = LoadInput(delivery(tmp_path / "in", 1, 2))
+    stop_once_after_writing(monkeypatch, getattr(warehouse, table))
+    with pytest.raises(Stopped):
+        refresh_incrementally(warehouse, source, Batch("march"))
+    for command in rebuilt.split():
+        main([warehouse.root, command])
+    assert refresh_incrementally(warehouse, source, Batch("march")).count() == 2
+    assert warehouse.clean.read().count() == 2
+
+
+def test_a_delivery_that_a_build_loaded_has_no_new_rows(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, tmp_path / "out"), delivery(tmp_path / "in", 1, 2, 13)
+    build_warehouse(warehouse, LoadInput(folder))
+    again = FlightDelivery.in_folder(spark, folder).flights()
+    assert rows_of(delivery_overlap(again, warehouse.raw.read())) == [("flights.csv", 3, 3, 0, 0)]
+
+
+def test_catalog_names_follow_every_write_and_survive_a_failed_one(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    main([root, "expose", "flight_desk"])
+    shown = spark.table("flight_desk.flight_features")
+    assert shown.isEmpty() and shown.dtypes == Warehouse(spark, root).features.read().dtypes
+
+    main([root, "build", delivery(tmp_path / "old", 1, 2)])
+    main([root, "refresh", delivery(tmp_path / "new", 2, 3), "march"])
+    features = Warehouse(spark, root).features
+    with pytest.raises(Exception, match="made-up failure"):
+        features.replace(features.read().selectExpr("int(raise_error('made-up failure')) AS month"))
+    assert_same_rows(spark.table("flight_desk.flight_features"), features.read())
+    main([root, "features"])
+    for name in ("flights_raw", "flights_clean", "flight_features"):
+        assert spark.table(f"flight_desk.{name}").count() == 4
+
+
+def test_a_load_reports_each_file_and_month(spark, tmp_path, february_weather):
+    files = {"a.csv": "Day\n2025-02-06\nnever\n", "_empty.csv": ""}
+    folder = write_files(tmp_path / "in", files)
+    source = LoadInput(folder, february_weather, CsvFormat({"day": "fl_date"}))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    for february in [("loaded", 1), ("already_present", 0)]:
+        months = enumerate([("empty", 0), february, ("empty", 0)], 1)
+        assert_same_rows(
+            load_with_report(warehouse, source),
+            [
+                ("flight_file", "a.csv", None, "loaded", 2, 1),
+                ("flight_file", "_empty.csv", None, "empty", 0, 0),
+                *(("weather_month", "AAA", date(2025, m, 1), *got, None) for m, got in months),
+            ],
+        )
+
+
+def test_a_command_hands_over_its_whole_result(spark, tmp_path, capsys):
+    statement, output = tmp_path / "many.sql", str(tmp_path / "result")
+    statement.write_text("SELECT id FROM range(500)")
+    main([str(tmp_path), "sql", str(statement)])
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(500))]
+    main([str(tmp_path), "--output", output, "sql", str(statement)])
+    assert spark.read.parquet(output).count() == 500
+
+
 def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, february_weather, capsys):
     root, folder = str(tmp_path / "warehouse"), delivery(tmp_path / "in", 1, 2, 13)
     statement = tmp_path / "wind.sql"
@@ -145,4 +222,4 @@ def test_everything_runs_from_one_command(spark, tiny_dir, tmp_path, capsys):
     assert_same_rows(Warehouse(spark, root).predictions.read().select("route"), flights)
     sheets = read_table(spark, tmp_path / "dashboard")
     riskiest = sheets.where("sheet = 'top_risky_routes' AND display_order = 1").first()
-    assert f"|1        |{riskiest.item}" in capsys.readouterr().out
+    assert f"\n1,{riskiest.item}," in capsys.readouterr().out

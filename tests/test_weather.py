@@ -5,6 +5,7 @@ import pytest
 from tarmac.operators.weather import hourly_weather, month_windows, weather_gaps
 from tarmac.plans.weather import WeatherWindow, backfill, insert_new
 from tarmac.schemas import AIRPORT_WEATHER, WEATHER_PAGES, WEATHER_STATIONS
+from tarmac.sources.tables import read_table
 from tarmac.sources.warehouse import Warehouse
 from tarmac.sources.weather_pages import page_records, read_pages
 from tests.helpers import assert_same_rows, frame, page, reading
@@ -72,7 +73,14 @@ def test_a_backfill_loads_only_pending_months_and_reports_the_rest(
         assert_same_rows(weather.read(), [STORED, *added])
         assert_same_rows(still_empty, [("AAA", "S1", date(2025, 2, 1), date(2025, 2, 28))])
     assert "Skipping airport aaa" in caplog.text
-    assert "No weather records for AAA 2025-02" in caplog.text
+    assert "No weather records for 1 airport-months" in caplog.text
+
+
+def test_every_month_that_stays_empty_is_stored(spark, weather):
+    stations = frame(spark, [(f"A{n}", f"S{n}") for n in range(30)], WEATHER_STATIONS)
+    window = WeatherWindow(date(2025, 1, 1), date(2025, 2, 28))
+    backfill(frame(spark, [], WEATHER_PAGES), stations, weather, window)
+    assert read_table(spark, f"{weather.path}_missing").count() == 60
 
 
 def test_inserting_never_updates_and_never_stores_nan(spark, weather):
@@ -84,7 +92,16 @@ def test_inserting_never_updates_and_never_stores_nan(spark, weather):
         assert_same_rows(weather.read(), [STORED, added])
 
 
-def test_a_gap_can_begin_at_midnight(spark):
-    hours = [("AAA", DAY, 22), ("AAA", DAY, 23), ("AAA", date(2025, 1, 8), 1), ("BBB", DAY, 0)]
-    gaps = weather_gaps(frame(spark, hours, AIRPORT_WEATHER))
-    assert_same_rows(gaps, [("AAA", date(2025, 1, 7), 0, 25)])
+def test_stored_and_missing_hours_fill_each_month(spark):
+    hours = [("AAA", DAY, 22), ("AAA", DAY, 23), ("AAA", date(2025, 1, 8), 1)]
+    hours += [("BBB", date(2024, 2, 1), 0), ("BBB", date(2024, 3, 31), 23)]
+    assert_same_rows(
+        weather_gaps(frame(spark, hours, AIRPORT_WEATHER)),
+        [
+            ("AAA", date(2025, 1, 1), 0, 142),
+            ("AAA", date(2025, 1, 7), 0, 25),
+            ("AAA", date(2025, 1, 8), 2, 31 * 24 - 142 - 25 - 3),
+            ("BBB", date(2024, 2, 1), 1, 29 * 24 - 1),
+            ("BBB", date(2024, 3, 1), 0, 31 * 24 - 1),
+        ],
+    )
