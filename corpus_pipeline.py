@@ -28,7 +28,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that match an earlier one, and documents that lose all theirs; recount the rest."""
+    """Drop lines that match an earlier one and documents that lose them all; recount the rest."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
