@@ -1 +1 @@
-"""Operators that prepare text for training language models. The rest of tarmac does not use them."""
+"""Operators that prepare text for language-model training, apart from the rest of tarmac."""

@@ -63,7 +63,7 @@ def joined_lists(entries: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray)
 
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's number, and each text's offset."""
+    """Split at ASCII white space: the distinct words, each word's number, each text's offset."""
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = split.flatten().dictionary_encode()
     numbers, offsets = coded.indices.to_numpy(), split.offsets.to_numpy()

@@ -79,7 +79,8 @@ def encode_documents(
     table gives no rows.
     """
     ids = BpeCodec(docs, tokenizer_path, lexicon_words).encode("text")
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = docs.select("doc_id", ids.alias("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:

@@ -88,9 +88,9 @@ def format_conversations(
     """Each chosen path of each reply tree as one conversation.
 
     The columns are ``conv_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``. See
-    :func:`tarmac.llm.reply_trees.best_paths` for the input and for how paths are chosen. A null role
-    or text is empty, and texts of any length are kept whole. One path becomes one row, so it is the
-    only thing that has to fit into a task.
+    :func:`tarmac.llm.reply_trees.best_paths` for the input and for how paths are chosen. A null
+    role or text is empty, and texts of any length are kept whole. One path becomes one row, so it
+    is the only thing that has to fit into a task.
     """
     turn = F.struct("depth", "role", "text")
     paths = (

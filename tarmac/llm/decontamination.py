@@ -60,8 +60,9 @@ def find_leaks(
     do not hide a leak. A text shorter than one shingle has its whole word sequence as one; an item
     such as "yes" thus flags only documents that say nothing else.
 
-    Only ``doc_id``, ``item_id`` and the two ``text`` columns are read. Null and wordless texts match
-    nothing. Null ids are reported as null. Repeated rows count once. An empty table gives no rows.
+    Only ``doc_id``, ``item_id`` and the two ``text`` columns are read. Null and wordless texts
+    match nothing. Null ids are reported as null. Repeated rows count once. An empty table gives no
+    rows.
     """
     return _leaks(docs, items, threshold, shingle_words).drop("doc_key")
 
@@ -106,11 +107,8 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
     share = exact_share(threshold)
     texts = docs.select(_row_key("doc_id").alias("doc_key"), "doc_id", "text")
-    item_sets = materialize(
-        items.select("item_id", "text")
-        .distinct()
-        .select(_row_key("item_id").alias("item_key"), "item_id", _shingles(width).alias("shingles"))
-    )
+    item_columns = _row_key("item_id").alias("item_key"), "item_id", _shingles(width)
+    item_sets = materialize(items.select("item_id", "text").distinct().select(*item_columns))
     candidates = materialize(_candidates(texts, _signatures(item_sets, share), width))
 
     # Each candidate document is read once, and keeps only the shingles that its items ask about.
@@ -148,7 +146,7 @@ def _signatures(item_sets: DataFrame, share: Fraction) -> DataFrame:
     minima = F.lit([p.minima for p in partitions])[partition]
     misses = F.lit([p.misses for p in partitions])[partition]
     needed = F.ceil(size * share.numerator / share.denominator)
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " "))))
+    hashes = F.sort_array(F.transform("shingles", lambda text: F.xxhash64(F.split(text, " "))))
     sized = item_sets.where(size > 0).withColumn(
         "partition", F.when(size > 1, F.length(F.bin(size - 1))).otherwise(0)
     )
@@ -164,7 +162,7 @@ def _signatures(item_sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """``doc_key`` and ``item_key`` wherever a document's sketch holds enough of an item's minima."""
+    """``doc_key`` and ``item_key`` wherever a sketch holds enough of an item's minima."""
     partitions = signatures.groupBy("partition").agg(F.min("needed"), F.max("hash"))
     size = _shingle_count(F.col("words"), width)
     ceiling = reduce(
@@ -210,7 +208,7 @@ def _shingles(width: int) -> Column:
         starts = indices(_shingle_count(words, width))
         return F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, width), " "))
 
-    return F.array_distinct(F.coalesce(let(_words(), spelled_out), F.array()))
+    return F.array_distinct(F.coalesce(let(_words(), spelled_out), F.array())).alias("shingles")
 
 
 def _chance_of_too_few(minima: int, share: Fraction) -> float:

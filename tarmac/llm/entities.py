@@ -79,7 +79,10 @@ _DETECTORS = (
         str.lower,
     ),
     _detector(
-        "iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban
+        "iban",
+        "[A-Z]{2}[0-9]{2}",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
+        _iban,
     ),
     _detector(
         "card",
@@ -119,8 +122,8 @@ def find_mentions(texts: pa.Array) -> Iterator[list[Mention]]:
     """The mentions in each text, in order and without overlaps.
 
     A person is a known given name or a title, followed by capitalised words. Each word of the name
-    is an entity of its own and is then found all over that text, so "Ms. Keller" and a bare "Keller"
-    refer to the same one as "Anna Keller".
+    is an entity of its own and is then found all over that text, so "Ms. Keller" and a bare
+    "Keller" refer to the same one as "Anna Keller".
     """
     texts = texts.fill_null("")
     hinted = np.array([pc.match_substring_regex(texts, d.hint) for d in _DETECTORS], bool).T

@@ -42,7 +42,7 @@ def near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = arrow_function(method.sketch, SKETCH, _SKETCHED_BYTES)
-    sketches = materialize(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
+    sketches = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "sketch.*"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     is_original = F.col("doc_id") == F.col("lowest")

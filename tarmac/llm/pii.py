@@ -60,8 +60,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Each distinct ``kind`` and ``value`` with its ``surrogate`` and the ``attempt`` that gave it.
 
-    Entities propose in turns. A proposal fails if it is a real value, was granted before, or is also
-    wanted by a smaller value; whoever fails proposes again.
+    Entities propose in turns. A proposal fails if it is a real value, was granted before, or is
+    also wanted by a smaller value; whoever fails proposes again.
     """
     proposal = arrow_function(partial(_proposals, key), "struct<surrogate string, safe boolean>")
     waiting = materialize(entities.select(_ENTITY).distinct())

@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, and its training, in NumPy.
 
-Inputs have the shape (steps, sequences, features). Inside, sequences lie along the last axis and the
-two directions along the first, so that each step is a few operations on contiguous arrays.
+Inputs have the shape (steps, sequences, features). Inside, sequences lie along the last axis and
+the two directions along the first, so that each step is a few operations on contiguous arrays.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,9 @@ Weights = dict[str, np.ndarray]
 _MASKED = np.float32(-1e9)
 
 
-def initial_weights(random: np.random.Generator, inputs: int, hidden: int, attention: int) -> Weights:
+def initial_weights(
+    random: np.random.Generator, inputs: int, hidden: int, attention: int
+) -> Weights:
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
 

@@ -15,8 +15,8 @@ _NODE = ["tree", "message_id"]
 def thread_by_turn(turns: DataFrame) -> DataFrame:
     """Linear conversations as trees: each row of a ``conv_id`` replies to the one before it.
 
-    Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Rows go by turn, with null turns last
-    and ties by role and text. Repeated rows are all kept, and every score is 0.
+    Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Rows go by turn, with null turns
+    last and ties by role and text. Repeated rows are all kept, and every score is 0.
     """
     order = F.asc_nulls_last("turn"), "role", "text"
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
@@ -30,13 +30,13 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
     other columns are ignored. The result has ``conv_id``, ``branch`` (1 is best), ``branch_score``,
-    ``depth`` (0 at the root), ``message_id``, ``role`` and ``text``. Branches rank by the mean score
-    of their messages, then longer first, then by the id of their leaf.
+    ``depth`` (0 at the root), ``message_id``, ``role`` and ``text``. Branches rank by the mean
+    score of their messages, then longer first, then by the id of their leaf.
 
     A message whose parent is null or missing is a root. A null or NaN score counts as 0. Messages
-    with a null ``conv_id`` form one conversation, and those with a null id are ignored. Of rows that
-    repeat an id, the least by parent, score, role and text stands for all. Replies that lead into a
-    cycle reach no root and give no path. An empty table gives no rows.
+    with a null ``conv_id`` form one conversation, and those with a null id are ignored. Of rows
+    that repeat an id, the least by parent, score, role and text stands for all. Replies that lead
+    into a cycle reach no root and give no path. An empty table gives no rows.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     content = F.struct("parent_id", score.alias("score"), "role", "text")

@@ -1,4 +1,4 @@
-"""Simple-8b coding of integers, after Anh and Moffat, "Index Compression Using 64-bit Words" (2010).
+"""Simple-8b integer coding, after Anh and Moffat, "Index Compression Using 64-bit Words" (2010).
 
 The top 4 bits of a word select how many values share its other 60. A value that needs more than 60
 bits, as every negative one does, is escaped: an escape word holds its top 4 bits, and the next word

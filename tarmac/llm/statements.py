@@ -12,7 +12,8 @@ WITH texts AS (
     )) AS shingle
     FROM words WHERE len(words) > 0
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
+    FROM shingles WHERE is_item
 ), leaks AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
     FROM shingles JOIN items USING (shingle) WHERE NOT is_item

@@ -44,13 +44,13 @@ def top_k(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's highest inner products.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller
-    ``vec_id``, and a query with fewer than ``k`` candidates gets them all. Scores are exact longs if
-    both inputs hold integers, and doubles otherwise. Scale vectors to unit length to rank by cosine
-    or Euclidean distance.
+    ``vec_id``, and a query with fewer than ``k`` candidates gets them all. Scores are exact longs
+    if both inputs hold integers, and doubles otherwise. Scale vectors to unit length to rank by
+    cosine or Euclidean distance.
 
     A row takes no part if its id or vector is null, or if a component is null or not finite. A
-    shorter vector counts as padded with zeros. Of rows that repeat an id, the greatest vector stands
-    for all. An empty input gives no rows.
+    shorter vector counts as padded with zeros. Of rows that repeat an id, the greatest vector
+    stands for all. An empty input gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -121,7 +121,8 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int, skip_own_id: bool)
 
 def _vertical(values: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndarray:
     """One contiguous row per dimension, and one column per vector."""
-    matrix, owners = np.zeros((dimensions, len(offsets) - 1), values.dtype), arrays.owners_of(offsets)
+    matrix = np.zeros((dimensions, len(offsets) - 1), values.dtype)
+    owners = arrays.owners_of(offsets)
     matrix[np.arange(len(values)) - offsets[owners], owners] = values
     return matrix
 
@@ -174,8 +175,8 @@ def _survivors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The query and candidate numbers of the pairs whose score may reach the query's bar.
 
-    While many pairs are in the running they are scored as a matrix. Once few are, they are compacted
-    into a list, which shrinks further with every block.
+    While many pairs are in the running they are scored as a matrix. Once few are, they are
+    compacted into a list, which shrinks further with every block.
     """
     steps = zip(blocks, queries.remaining, chunk.remaining, strict=True)
     partial = 0

@@ -65,13 +65,14 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
     ) -> "ToxicityModel":
-        """Learn from ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` of ``labels``.
+        """Learn from the ``text`` of ``docs`` and the ``toxic`` of ``labels``, by ``doc_id``.
 
-        Labels that are null or belong to no text with words are ignored, and a document with several
-        is toxic if any says so. Unless both classes remain there is nothing to learn, and the model
-        scores every text 0.
+        Labels that are null or belong to no text with words are ignored, and a document with
+        several is toxic if any says so. Unless both classes remain there is nothing to learn, and
+        the model scores every text 0.
         """
-        verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        any_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+        verdicts = labels.groupBy("doc_id").agg(any_toxic)
         verdicts = materialize(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
         toxic_quota = training.max_documents // 3
         chosen = bounded_sample(verdicts.where("toxic"), "doc_id", toxic_quota).union(
@@ -215,7 +216,8 @@ class ToxicityModel:
         explained = recurrent.sigmoid(logits - math.log(_UNEXPLAINED_LABELS))
         slope = (recurrent.sigmoid(logits) - targets * explained) / len(targets)
         gradients, by_input = backward(slope)
-        by_word = _sums(words.ravel() % len(vectors), by_input.reshape(words.size, -1), len(vectors))
+        by_place = by_input.reshape(words.size, -1)
+        by_word = _sums(words.ravel() % len(vectors), by_place, len(vectors))
         by_channel = np.split(by_word * (1 - vectors**2), len(links), axis=1)
         for (channel, (owners, rows)), slopes in zip(links.items(), by_channel, strict=True):
             trust = self._known[channel][1]
@@ -227,8 +229,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for each row of ``docs``.
 
     Only ``doc_id`` and ``text`` are read, and each row gives one, whether or not its id is null or
-    repeated. Texts of any length are read whole, and a null or wordless one scores 0. An empty table
-    gives no rows.
+    repeated. Texts of any length are read whole, and a null or wordless one scores 0. An empty
+    table gives no rows.
     """
     return docs.select("doc_id", model.score("text").alias("score"))
 

@@ -4,9 +4,9 @@ After Mihov and Maurel, "Direct Construction of Minimal Acyclic Subsequential Tr
 Each arc emits the ids that all words through it agree on, as early as possible, and states with the
 same arcs are stored once, so words share their endings as well as their beginnings.
 
-The file holds little-endian 32-bit integers: the start state and the number of arcs; each arc's key,
-``state * 257 + label``, in ascending order; each arc's target; the offsets of the arcs' outputs; and
-the outputs. A label is a byte, or 256 for the end of the word.
+The file holds little-endian 32-bit integers: the start state and the number of arcs; each arc's
+key, ``state * 257 + label``, in ascending order; each arc's target; the offsets of the arcs'
+outputs; and the outputs. A label is a byte, or 256 for the end of the word.
 """
 
 from collections.abc import Mapping, Sequence

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 
 PATH = tokenizer_file(queries.BYTE_TOKENIZER)
 LIBRARY, VOCABULARY = Tokenizer.from_file(PATH), Vocabulary(PATH)
-PIECES = [*" \n\t'sdl1!\x1c\x85\xa0\u3000", "  ", "'re", "'ll", " the", "aaa", "<|endoftext|>", "<|"]
+PIECES = [*" \n\t'sdl1!<\x1c\x85\xa0\u3000", "  ", "'re", "'ll", " the", "aaa", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)
 
 

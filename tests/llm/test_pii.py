@@ -95,7 +95,8 @@ def test_a_text_uses_the_later_attempt_when_the_first_is_a_real_value(spark):
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     long_text = f"😀 {prose(random.Random(8), 100_000)} "
     untouched = [*enumerate(ODD_TEXTS), (4, "x")]
-    *rest, (_, text, count, spans) = sorted(replaced(spark, [*untouched, (99, long_text + "192.0.2.17")]))
+    rows = replaced(spark, [*untouched, (99, long_text + "192.0.2.17")])
+    *rest, (_, text, count, spans) = sorted(rows)
     assert rest == [(*row, 0, []) for row in sorted(untouched)]
     assert text.startswith(long_text) and not text.endswith("192.0.2.17") and count == 1
     assert spans == [{"kind": "ipv4", "start": len(long_text), "end": len(text)}]

@@ -35,7 +35,8 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in recurrent.initial_weights(draw, 3, 4, 2).items()}
-    inputs, present, slope = draw.normal(size=(5, 2, 3)), np.ones((5, 2), bool), np.array([1.0, -2.0])
+    inputs, slope = draw.normal(size=(5, 2, 3)), np.array([1.0, -2.0])
+    present = np.ones((5, 2), bool)
     present[3:, 1] = False
     gradients, by_input = recurrent.logits_for_training(weights, inputs, present)[1](slope)
     for values, gradient in [*((weights[k], gradients[k]) for k in weights), (inputs, by_input)]:
@@ -74,7 +75,8 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_both_classes_every_score_is_zero(spark, rows):
     docs, labels = documents(spark, rows), frame(spark, [(1, 0)], LABELS)
-    assert rows_of(score_documents(docs, ToxicityModel.fit(docs, labels))) == [(1, 0.0)][: len(rows)]
+    scores = score_documents(docs, ToxicityModel.fit(docs, labels))
+    assert rows_of(scores) == [(doc_id, 0.0) for doc_id, _ in rows]
 
 
 def test_the_query_learns_only_from_its_training_fold(spark, data_dir, monkeypatch):
