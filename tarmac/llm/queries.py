@@ -1,15 +1,12 @@
 """The operators applied to a folder of corpus tables, each a function of ``(spark, data_dir)``."""
 
 import hashlib
-import zlib
-from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import arrays
 from tarmac.llm.bpe import BpeCodec
 from tarmac.llm.chat import ChatTemplate, format_conversations, text_under_mask
 from tarmac.llm.decontamination import contamination_report
@@ -56,11 +53,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     tokenize = library_tokenizer(spark, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     write_token_files(table(spark, data_dir, "documents"), folder, tokenize)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        arrow_function(_checksums, "long")("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -84,8 +81,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced.
 
-    The key comes from the session's ``spark.tarmac.surrogate.secret``. Without it a public trial key
-    is used, under which anyone can test guesses at the originals.
+    The key comes from the session's ``spark.tarmac.surrogate.secret``. Without it a public trial
+    key is used, under which anyone can test guesses at the originals.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, "trial key")
     return replace_personal_data(table(spark, data_dir, "documents"), key.encode())
@@ -126,10 +123,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     def digests(texts: pa.Array) -> pa.StructArray:
         ids = codec.encode_batch(texts)
         listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
-        return pa.StructArray.from_arrays(
-            [ids.value_lengths().cast(pa.int64()), _sha256(listed), _sha256(codec.decode_batch(ids))],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _sha256(listed),
+            "decoded_sha256": _sha256(codec.decode_batch(ids)),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     checked = arrow_function(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     return docs.select("doc_id", checked("text").alias("digests")).select("doc_id", "digests.*")
@@ -164,11 +163,5 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    values, offsets = arrays.flat(ids)
-    values = values.astype("<u4")
-    return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(offsets.tolist())], pa.int64())
-
-
 def _sha256(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])

@@ -7,50 +7,49 @@ A file holds, all as little-endian 64-bit numbers:
 - each document's id, and the id offset of each document and of the end;
 - the numbers of blocks, of documents and of leading documents without an id, and ``MAGIC``.
 
-The Parquet table ``index`` beside the files lists them with their place in the whole id stream. Each
-task attempt writes under new names and Spark commits the index, so files that a lost or repeated
-task left behind are never read.
+The Parquet table ``index`` beside the files lists them with their place in the whole id stream.
+Each task attempt writes under new names and Spark commits the index, so files that a lost or
+repeated task left behind are never read.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays, simple8b
 from tarmac.llm.simple8b import BLOCK_VALUES
-from tarmac.llm.tasks import ship_library
+from tarmac.llm.tasks import SLICE_BYTES, ship_library
 from tarmac.operators.ordering import BAND, running_totals
 from tarmac.runtime import materialize, shuffle_width
 
 MAGIC = int.from_bytes(b"TOKS8B01", "little")
 IDS_PER_FILE = 1 << 26
 
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _PARTS_PER_BAND = 1024
 _WRITTEN = "part int, number int, file string, n_docs long, n_ids long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
+
+Tokenize = Callable[[pa.Array], pa.ListArray]
 
 
 def write_token_files(
-    docs: DataFrame,
-    folder: str,
-    tokenize: Callable[[Column], Column],
-    ids_per_file: int = IDS_PER_FILE,
+    docs: DataFrame, folder: str, tokenize: Tokenize, ids_per_file: int = IDS_PER_FILE
 ) -> None:
-    """Write ``tokenize(text)``, an array of ints, for all documents in ascending ``doc_id`` order.
+    """Write the 32-bit ids that ``tokenize`` gives all documents, in ascending ``doc_id`` order.
 
     ``folder`` must be new and shared by all executors. A file ends soon after ``ids_per_file`` ids,
     and never inside a document.
 
     Only ``doc_id`` and ``text`` are read. Every row is written, repeated ones too; those that share
-    an id are ordered by a hash of their text, and those without an id come first. A null array is
-    an empty one. An empty table gives an empty index and no files.
+    an id are ordered by a hash of their text, and those without an id come first. A null list of
+    ids is empty. An empty table gives an empty index and no files.
     """
     ship_library(docs.sparkSession)
     folder = folder.rstrip("/")
@@ -59,12 +58,10 @@ def write_token_files(
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(shuffle_width(docs.sparkSession), *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", tokenize(F.col("text")).alias("ids"))
         .withColumn("part", F.spark_partition_id())
     )
-    written = materialize(
-        ordered.mapInArrow(lambda batches: _write_part(batches, folder, ids_per_file), _WRITTEN)
-    )
+    write_part = partial(_write_part, folder, tokenize, ids_per_file)
+    written = materialize(ordered.mapInArrow(write_part, _WRITTEN))
     placed = written.withColumns(
         {BAND: F.floor(F.col("part") / _PARTS_PER_BAND), "place": F.struct("part", "number")}
     )
@@ -73,18 +70,23 @@ def write_token_files(
     index.select("file", start.alias("start"), "n_docs", "n_ids").write.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the whole id stream, and its ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, its ``start`` in the whole id stream, and its ``ids``.
+
+    ``as_bytes`` gives the ids as little-endian 32-bit numbers, which Spark moves faster than
+    arrays.
+    """
     ship_library(spark)
     folder = folder.rstrip("/")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with TokenFile(f"{folder}/{entry['file']}") as file:
-                yield from file.documents(entry["start"])
+                yield from file.documents(entry["start"], as_bytes)
 
     index = spark.read.schema("file string, start long").parquet(f"{folder}/index")
-    return index.repartitionByRange(shuffle_width(spark), "start").mapInArrow(read, _DOCUMENTS)
+    columns = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return index.repartitionByRange(shuffle_width(spark), "start").mapInArrow(read, columns)
 
 
 class TokenFile:
@@ -116,10 +118,14 @@ class TokenFile:
         values = simple8b.decode(self._numbers(first_word, last_word - first_word).view(np.uint64))
         return values[start - first * BLOCK_VALUES : stop - first * BLOCK_VALUES].astype(np.int32)
 
-    def documents(self, ids_before: int = 0) -> Iterator[pa.RecordBatch]:
+    def documents(self, ids_before: int = 0, as_bytes: bool = False) -> Iterator[pa.RecordBatch]:
         for first, last in arrays.slice_bounds(np.diff(self.doc_offsets), _IDS_AT_ONCE):
             offsets = self.doc_offsets[first : last + 1]
-            ids = arrays.lists(self.ids(offsets[0], offsets[-1]), offsets - offsets[0])
+            values, ends = self.ids(offsets[0], offsets[-1]), offsets - offsets[0]
+            if as_bytes:
+                ids = arrays.binaries(values.astype("<i4").view(np.uint8), 4 * ends)
+            else:
+                ids = arrays.lists(values, ends)
             yield pa.record_batch(
                 {"doc_id": self.doc_ids[first:last], "start": offsets[:-1] + ids_before, "ids": ids}
             )
@@ -140,9 +146,10 @@ class _Writer:
         self._held, self._block_words, self._doc_ids, self._lengths = np.int32([]), [], [], []
         self.n_ids = 0
 
-    def add(self, docs: pa.RecordBatch) -> None:
-        ids, offsets = arrays.flat(docs["ids"])
-        self._doc_ids.append(pa.concat_arrays([docs["doc_id"]]))
+    def add(self, doc_ids: pa.Array, id_lists: pa.ListArray) -> None:
+        ids, offsets = arrays.flat(id_lists)
+        # A copy, since a slice would keep its whole batch of texts alive.
+        self._doc_ids.append(pa.concat_arrays([doc_ids]))
         self._lengths.append(np.diff(offsets))
         self.n_ids += len(ids)
         ids = np.concatenate([self._held, ids])
@@ -170,14 +177,14 @@ class _Writer:
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, ids_per_file: int
+    folder: str, tokenize: Tokenize, ids_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     writer, number = None, 0
-    for batch in batches:
-        limit = 4 * min(ids_per_file, _IDS_AT_ONCE)
-        for first, last in arrays.slice_bounds(arrays.byte_sizes(batch["ids"]), limit):
-            writer = writer or _Writer(folder, batch["part"][0].as_py(), number)
-            writer.add(batch[first:last])
+    for docs in (piece for batch in batches for piece in _pieces(batch, "text", SLICE_BYTES)):
+        encoded = docs.append_column("ids", tokenize(docs["text"]))
+        for piece in _pieces(encoded, "ids", 4 * min(ids_per_file, _IDS_AT_ONCE)):
+            writer = writer or _Writer(folder, piece["part"][0].as_py(), number)
+            writer.add(piece["doc_id"], piece["ids"])
             if writer.n_ids >= ids_per_file:
                 yield writer.finish()
                 writer, number = None, number + 1
@@ -185,6 +192,11 @@ def _write_part(
         yield writer.finish()
 
 
+def _pieces(batch: pa.RecordBatch, column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    bounds = arrays.slice_bounds(arrays.byte_sizes(batch[column]), n_bytes)
+    return (batch[first:last] for first, last in bounds)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Spark spells it."""
     address = urlparse(path)

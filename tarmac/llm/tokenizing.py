@@ -1,27 +1,25 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from tokenizers import AddedToken, Tokenizer
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from tarmac.llm import arrays
-from tarmac.llm.tasks import arrow_function
 
-MAX_REMEMBERED_WORDS = 1 << 21
+MAX_REMEMBERED_BYTES = 160 << 20
 
-_BYTES_AT_ONCE = 4 << 20
-_WORDS_PER_CALL = 2_000
-_MAX_REMEMBERED_IDS = 6 * MAX_REMEMBERED_WORDS
-_WORD_SEPARATOR = "\n"
-_PROBE_WORDS = ["Two", "wörds,", "it's", "12", "\u0301x", "ΟΔΟΣ", "!"]
+_BYTES_PER_ENTRY = 140
+_BRACKETED = re.compile(r"[<\[]\S*[>\]]")
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_PROBE = " Two\twörds, it's\n12\v\u0301x\fΟΔΟΣ\r! The quick brown fox jumps over a lazy dog. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,22 +29,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def library_tokenizer(
     spark: SparkSession, path: str, end_id: int | None = None
-) -> Callable[[Column], Column]:
-    """A column function from a whole text to its ids without special tokens, plus ``end_id``.
+) -> Callable[[pa.Array], pa.ListArray]:
+    """A function for tasks, from whole texts to their ids without special tokens, plus ``end_id``.
 
-    A null text is empty. If the tokenizer drops white space, each word is encoded once and then
-    remembered, which gives the same ids several times faster.
+    A null text is empty.
     """
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
-    def tokenize(texts: pa.Array) -> pa.Array:
+    def tokenize(texts: pa.Array) -> pa.ListArray:
         ids = _encoder(definition.value).encode(texts)
         if end_id is None:
             return ids
         values, offsets = arrays.flat(ids)
-        return arrays.lists(np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        ended = np.insert(values, offsets[1:], end_id)
+        return arrays.lists(ended, offsets + np.arange(len(offsets)))
 
-    return arrow_function(tokenize, "array<int>", _BYTES_AT_ONCE)
+    return tokenize
 
 
 @lru_cache(maxsize=1)
@@ -54,58 +52,71 @@ def _encoder(definition: str) -> "_Encoder":
     return _Encoder(definition)
 
 
-class _Encoder:
-    """One worker's tokenizer, with a bounded memory of words that is sorted by their hashes."""
+class _Encoder(dict):
+    """One worker's tokenizer, with a bounded memory from words to their packed ids.
+
+    A tokenizer that drops white space and case treats each word on its own, so encoding each once
+    gives the same ids many times faster. A probe text tells whether this one does.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._size = Tokenizer.from_str(definition), 0
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spaced = "".join(f" {word}{gap}" for word, gap in zip(_PROBE_WORDS, " \t\n\v\f\r "))
-        self._by_word = self._ids(spaced) == list(chain(*map(self._ids, _PROBE_WORDS)))
-        if self._by_word:
-            self._tokenizer.add_special_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
-        self._forget()
+        self._spellings = {ord(c): s for c in _LATIN_LETTERS if (s := self._spelling_of(c))}
+        self._plain_letters = frozenset(map(chr, self._spellings))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        agrees = self._word_by_word(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
+        self.by_word = agrees and all(_BRACKETED.fullmatch(token.content) for token in added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return pa.array([self._ids(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
-        words, numbers, offsets = arrays.split_at_spaces(texts)
-        entries = self._entries_of(words)
-        return arrays.joined_lists(self._word_ids.take(entries), numbers, offsets)
-
-    def _entries_of(self, words: pa.Array) -> np.ndarray:
-        """Where each of these distinct words is remembered, after encoding those that were not."""
-        if len(self._words) > MAX_REMEMBERED_WORDS or len(self._word_ids.values) > _MAX_REMEMBERED_IDS:
-            self._forget()
-        hashes = arrays.hashes(words)
-        order = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[order])
-        entries = np.empty(len(words), np.int32)
-        entries[order] = self._entries.take(places, mode="clip")
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
-
-        new = order[is_new]
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
-        self._entries = np.insert(self._entries, places[is_new], entries[new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        return entries
-
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        """Many words go into one call, with a separator token that none of them can contain."""
-        spelled, pieces = words.to_numpy(zero_copy_only=False), [np.int32([])]
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            joined = _WORD_SEPARATOR.join([*spelled[first : first + _WORDS_PER_CALL], ""])
-            pieces.append(np.array(self._ids(joined), np.int32))
-        ids = np.concatenate(pieces)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_SEPARATOR))
-        return arrays.lists(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+        if self.by_word:
+            return self._word_by_word(texts)
+        return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def __missing__(self, word: str) -> bytes:
+        if self._plain_letters.issuperset(word):
+            # Normalising and splitting, the slow part of the library, only respell such a word.
+            ids = [t.id for t in self._tokenizer.model.tokenize(word.translate(self._spellings))]
+        else:
+            ids = self._ids(word)
+        if self._size > MAX_REMEMBERED_BYTES:
+            self.clear()
+            self._size = 0
+        self[word] = packed = array("i", ids).tobytes()
+        self._size += _BYTES_PER_ENTRY + len(word) + len(packed)
+        return packed
+
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        spellings, *of_texts = arrays.split_at_spaces(texts)
+        words, *of_spellings = arrays.split_at_spaces(_plain_forms(spellings))
+        packed = pa.array(map(self.__getitem__, words.to_numpy(zero_copy_only=False)), pa.binary())
+        data, offsets = arrays.utf8(packed)
+        word_ids = arrays.lists(data.view(np.int32), offsets // 4)
+        return arrays.joined_lists(arrays.joined_lists(word_ids, *of_spellings), *of_texts)
+
+    def _spelling_of(self, letter: str) -> str | None:
+        """What the tokenizer's model gets to see of a letter, unless the letter splits its word."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normaliser is None or splitter is None:
+            return None
+        pieces = splitter.pre_tokenize_str(normaliser.normalize_str(f"a{letter}a"))
+        return pieces[0][0][1:-1] if len(pieces) == 1 else None
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
-        self._hashes, self._entries = arrays.hashes(self._words), np.zeros(1, np.int32)
+
+def _plain_forms(spellings: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,`` where the letters at that end are ASCII, to share entries."""
+    data, offsets = arrays.utf8(spellings)
+    longer = np.diff(offsets) > 1
+    firsts, lasts, data = offsets[:-1][longer], offsets[1:][longer] - 1, data.copy()
+
+    def is_letter(at: np.ndarray) -> np.ndarray:
+        return (data[at] | 0x20) - np.uint8(ord("a")) < 26
+
+    data[firsts[is_letter(firsts) & is_letter(firsts + 1)]] |= 0x20
+    cuts = lasts[is_letter(lasts - 1) & np.isin(data[lasts], list(b".,:;!?"))]
+    spaced = np.insert(data, cuts, ord(" "))
+    return arrays.binaries(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.string())

@@ -47,8 +47,11 @@ def test_files_hold_all_rows_in_order_and_allow_random_access(spark, tmp_path):
     rows = [(None, [7]), *rows, rows[-1], (2**62, None)]
     as_json = [(doc_id, json.dumps(ids)) for doc_id, ids in draw.sample(rows, len(rows))]
 
+    def parse(texts):
+        return pa.array(map(json.loads, texts.to_pylist()), pa.list_(pa.int32()))
+
     folder = str(tmp_path / "tokens")
-    write_token_files(documents(spark, as_json), folder, lambda t: F.from_json(t, "array<int>"), 2_000)
+    write_token_files(documents(spark, as_json), folder, parse, ids_per_file=2_000)
     (tmp_path / "tokens" / "tokens-left-by-a-lost-task.s8b").write_bytes(b"cut off")
     starts = accumulate((len(ids or []) for _, ids in rows), initial=0)
     wanted = [(doc_id, start, ids or []) for (doc_id, ids), start in zip(rows, starts)]
@@ -63,16 +66,18 @@ def test_files_hold_all_rows_in_order_and_allow_random_access(spark, tmp_path):
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path), lambda text: F.array(F.length(text)))
+    tokenize = tokenizing.library_tokenizer(spark, tokenizer_file(queries.BYTE_TOKENIZER))
+    write_token_files(documents(spark, []), str(tmp_path), tokenize)
     assert rows_of(read_token_files(spark, str(tmp_path))) == []
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_remembered_words_give_the_librarys_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 9_000)
     library = Tokenizer.from_file(tokenizer_file(name))
     encoder = tokenizing._Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    pieces = [" ", "\n", "\x1c", "\x85", "\u0301", "'s", "Σ", "İ", ".", ",", "<|endoftext|>"]
+    assert encoder.by_word == (name == queries.WORD_TOKENIZER)
+    pieces = [*" \n\x1c\x85\u0301\u030cJΣİ.,", "'s", "Th", "e", "<|endoftext|>", "<|Endoftext|>"]
     texts = st.lists(st.sampled_from(pieces) | st.text(max_size=4)).map("".join)
 
     @given(st.lists(st.none() | texts, min_size=1, max_size=4))
