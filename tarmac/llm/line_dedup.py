@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.joins import broadcast_if_small
-from tarmac.llm.expressions import exact_share, let
+from tarmac.llm.expressions import exact_share, indices, let
+from tarmac.llm.groups import part_of
 from tarmac.runtime import materialize
 
 RARITY_SLOTS = 1 << 20
-CROWD = 8
 
+_MAX_CROWD_MARKS = 200_000
+_LINES_PER_SCOUT = 16
+_SCOUTS_PER_PART = 64
 _WORDS_PER_EXTRA_MATCH = 64
 _WORDS_FOR_SECOND_BITMAP = 72
 _POSITION = ["doc_id", "line_no"]
@@ -33,19 +36,17 @@ def deduplicate_lines(
     Lines end at ``\\n`` and are numbered from 0. A line's set holds its distinct lower-cased words,
     which ASCII white space separates. A line goes if any earlier line, by ``doc_id`` and then by
     number, has a set whose Jaccard similarity with it reaches ``threshold``, whether or not that
-    line stays. ``rarity_slots`` sizes the table of word counts and affects only speed.
+    line stays. ``rarity_slots``, a power of two, sizes the word counts and affects only speed.
 
     Only ``doc_id`` and ``text`` are read, and each row gives one. Blank lines stay. A null text
     stays null and has no lines. A row without an id is left as it is and removes nothing. Rows that
     repeat an id are taken for copies of one document. An empty table gives no rows.
     """
     rows = _with_decisions(docs.select("doc_id", "text"), threshold, rarity_slots)
-    numbers = F.transform("lines", lambda line, number: F.when(~_stays(line, number), number))
-    removed = F.coalesce(F.array_compact(numbers), F.array())
-    return rows.withColumn("removed_lines", removed).select(
-        "row.doc_id",
+    return rows.select(
+        "doc_id",
         _remaining_text().alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
+        F.size("numbers").alias("n_lines"),
         F.size("removed_lines").alias("n_removed"),
         "removed_lines",
     )
@@ -65,39 +66,57 @@ def drop_repeated_lines(
 
 
 def _with_decisions(docs: DataFrame, threshold: float, rarity_slots: int) -> DataFrame:
-    """Each whole ``row`` beside its ``lines`` and the numbers of those with words that are ``kept``."""
+    """Each whole ``row``, its ``lines`` and their ``numbers``, and which are kept and removed."""
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     survivors = _surviving_lines(texts, exact_share(threshold), rarity_slots)
     kept = materialize(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(kept.hint("merge"), "doc_id", "left")
-    return joined.withColumn("lines", F.split("row.text", "\n"))
-
-
-def _stays(line: Column, number: Column) -> Column:
-    was_kept = F.array_contains("kept", number).eqNullSafe(True)
-    return was_kept | F.col("doc_id").isNull() | ~_has_words(line)
+    unlisted = F.array_except("numbers", F.coalesce("kept", F.array()))
+    goes = F.filter(unlisted, lambda n: F.col("doc_id").isNotNull() & _has_words(F.get("lines", n)))
+    return (
+        rows.join(kept.hint("merge"), "doc_id", "left")
+        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("numbers", F.coalesce(indices(F.array_size("lines")), F.array()))
+        .withColumn("removed_lines", goes)
+    )
 
 
 def _remaining_text() -> Column:
-    return F.array_join(F.filter("lines", _stays), "\n")
+    staying = F.transform(F.array_except("numbers", "removed_lines"), lambda n: F.get("lines", n))
+    return F.when(F.size("removed_lines") > 0, F.array_join(staying, "\n")).otherwise(
+        F.col("row.text")
+    )
 
 
 def _surviving_lines(texts: DataFrame, share: Fraction, rarity_slots: int) -> DataFrame:
     """The positions of the lines with words that match no earlier line."""
     lines = materialize(_first_of_each_set(texts, share, rarity_slots))
-    followers = _verified(_crowd_candidates(lines, share), texts, share)
+    followers = _matched_within_crowds(lines, texts, share)
     others = _verified(_prefix_candidates(lines, followers, share), texts, share)
-    matched = broadcast_if_small(followers.union(others))
-    return lines.select(_POSITION).join(matched, _POSITION, "left_anti")
+    unmatched = lines.select(_POSITION).join(broadcast_if_small(followers), _POSITION, "left_anti")
+    return unmatched.join(broadcast_if_small(others), _POSITION, "left_anti")
 
 
 def _has_words(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _pieces(text: Column | str) -> Column:
+    """The words, and an empty string wherever white space is not between two of them."""
+    return F.split(F.lower(text), r"\s")
+
+
+def _word_set(line: str) -> Column:
+    return F.array_except(_pieces(line), F.lit([""]))
+
+
+def _are_similar(words: Column, other_words: Column, share: Fraction) -> Column:
+    shared = F.size(F.array_intersect(words, other_words))
+    return _reaches(shared, F.size(words) + F.size(other_words), share / (1 + share))
+
+
+def _slot(word: Column, slots: int) -> Column:
+    return F.hash(word).bitwiseAND(slots - 1)
 
 
 def _rarity_table(texts: DataFrame, slots: int) -> Column:
@@ -106,11 +125,13 @@ def _rarity_table(texts: DataFrame, slots: int) -> Column:
     Words that share a slot look commoner than they are. That costs some speed but no matches,
     since the filters hold under any one order of the words.
     """
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    hits = words.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-    counts = hits.union(texts.sparkSession.range(slots)).groupBy("slot").count()
+    # Splitting at one plain character is much faster, and other white space hardly shifts a count.
+    words = F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " "))
+    used = texts.select(words.alias("word")).groupBy(_slot(F.col("word"), slots).alias("slot"))
+    every_slot = texts.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    counts = every_slot.join(used.count().hint("merge"), "slot", "left").fillna(1)
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    in_slot_order = F.sort_array(F.collect_list(F.col("slot") * 128 + level))
+    in_slot_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + level))
     table = F.transform(in_slot_order, lambda entry: (entry % 128).cast("byte"))
     return materialize(counts.agg(table.alias("levels"))).scalar()
 
@@ -118,10 +139,9 @@ def _rarity_table(texts: DataFrame, slots: int) -> Column:
 def _first_of_each_set(texts: DataFrame, share: Fraction, rarity_slots: int) -> DataFrame:
     """The first position of each distinct word set, with what the filters need to know of it."""
 
-    def token(hashed: Column) -> Column:
-        level = F.get("levels", F.pmod(hashed, F.lit(rarity_slots)).cast("int")).cast("long")
-        ranked = F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-        return F.coalesce(ranked, F.lit(0))
+    def token(word: Column) -> Column:
+        level = F.coalesce(F.get("levels", _slot(word, rarity_slots)).cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     def summary(tokens: Column) -> Column:
         size = F.size(tokens)
@@ -136,8 +156,8 @@ def _first_of_each_set(texts: DataFrame, share: Fraction, rarity_slots: int) ->
         )
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashed, token)))
+    words = F.array_remove(_pieces("line"), "")
+    tokens = F.sort_array(F.array_distinct(F.transform(words, token)))
     ranked = lines.withColumn("levels", _rarity_table(texts, rarity_slots)).select(
         F.struct(*_POSITION).alias("position"), tokens.alias("tokens")
     )
@@ -164,24 +184,41 @@ def _parity_bitmap(tokens: Column) -> Column:
     )
 
 
-def _crowd_candidates(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Pair each line in a crowd of variants with the crowd's first line.
+def _matched_within_crowds(lines: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
+    """The lines that match an earlier one in their own crowd of near copies.
 
-    One match is enough to remove a line, so a line that is verified here need not look for more in
-    the join. That keeps the work on a large group of near copies linear. A crowd is recognised by
-    two neighbouring words at the end of the prefix, just past the rare words in which its lines
-    differ.
+    One match is enough to remove a line, so this search stops at the first, and a line that it
+    settles need not probe in the join. That keeps the work on a large crowd linear. It is only a
+    shortcut: whatever it overlooks, the join finds.
+
+    A crowd is marked by two neighbouring rare words that recur among a share of scouting lines, and
+    is cut into parts of about a thousand lines.
     """
-    end = _prefix_length(F.col("size"), share)
-    marks = [F.xxhash64(F.get("rarest", end + step - 1), F.get("rarest", end + step)) for step in (-1, 1)]
-    line = F.struct(*_POSITION, "size", "bitmap", "odd_bitmap").alias("line")
-    marked = lines.where(F.col("size") > 2).select(F.explode(F.array(*marks)).alias("mark"), line)
-    crowded = materialize(marked.groupBy("mark").count().where(F.col("count") >= CROWD).drop("count"))
-    members = materialize(marked.join(broadcast_if_small(crowded), "mark", "left_semi"))
-    firsts = materialize(members.groupBy("mark").agg(F.min("line").alias("first")))
-    line, first = F.col("line"), F.col("first")
-    pairs = members.join(broadcast_if_small(firsts), "mark")
-    return _in_order(pairs.where((line != first) & _could_match(line, first, share)), line, first)
+    rank, position = F.col("rank"), F.struct(*_POSITION)
+    marked = lines.withColumn("rank", F.explode(indices(F.size("rarest") - 1))).withColumn(
+        "mark", F.xxhash64(F.get("rarest", rank), F.get("rarest", rank + 1))
+    )
+    scouted = marked.where(F.hash(position) % _LINES_PER_SCOUT == 0).groupBy("mark").count()
+    crowds = scouted.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_MAX_CROWD_MARKS)
+    part = part_of(position, F.ceil(F.col("count") / _SCOUTS_PER_PART))
+    members = materialize(
+        marked.join(F.broadcast(crowds), "mark")
+        .groupBy(lines.drop("rarest").columns)
+        .agg(F.min_by(F.xxhash64("mark", part), "rank").alias("crowd"))
+    )
+
+    spelled = members.join(_fetch_lines(members, texts), _POSITION)
+    sets = spelled.withColumn("words", _word_set("line")).drop("line")
+    later, earlier = _Side("later"), _Side("earlier")
+    matched = sets.alias("later").join(
+        sets.alias("earlier").hint("merge"),
+        (later["crowd"] == earlier["crowd"])
+        & _precedes(earlier, later)
+        & _could_match(later, earlier, share)
+        & _are_similar(later["words"], earlier["words"], share),
+        "left_semi",
+    )
+    return materialize(matched.select(_POSITION))
 
 
 def _prefix_candidates(lines: DataFrame, followers: DataFrame, share: Fraction) -> DataFrame:
@@ -215,13 +252,15 @@ def _prefix_candidates(lines: DataFrame, followers: DataFrame, share: Fraction)
         & _reaches(words_left + extra, probe["size"] + entry["size"], share / (1 + share))
         & F.when(entry["goes"], entry_is_earlier).otherwise(entry_is_smaller),
     )
-    counted = _in_order(matches, probe, entry, extra.alias("extra"))
+    later = [F.when(entry_is_earlier, probe[n]).otherwise(entry[n]) for n in _POSITION]
+    earlier = [F.when(entry_is_earlier, entry[n]).otherwise(probe[n]) for n in _POSITION]
+    counted = matches.select(*later, *earlier, extra).toDF(*_POSITION, *_EARLIER, "extra")
     enough = counted.groupBy(counted.columns).count().where(F.col("count") > F.col("extra"))
     return enough.select(*_POSITION, *_EARLIER)
 
 
 class _Side:
-    """The columns of one side of a join, addressed like the fields of a struct."""
+    """The columns of one side of a self-join."""
 
     def __init__(self, alias: str):
         self._alias = alias
@@ -250,7 +289,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 
 
-def _could_match(one: Column | _Side, other: Column | _Side, share: Fraction) -> Column:
+def _could_match(one: _Side, other: _Side, share: Fraction) -> Column:
     """The length filter and the bitmap filter."""
     odd = F.coalesce(one["odd_bitmap"].bitwiseXOR(other["odd_bitmap"]), F.lit(0))
     even = one["bitmap"].bitwiseXOR(other["bitmap"]).bitwiseXOR(odd)
@@ -262,41 +301,31 @@ def _could_match(one: Column | _Side, other: Column | _Side, share: Fraction) ->
     )
 
 
-def _precedes(one: Column | _Side, other: Column | _Side) -> Column:
+def _precedes(one: _Side, other: _Side) -> Column:
     same_doc = one["doc_id"] == other["doc_id"]
     return (one["doc_id"] < other["doc_id"]) | (same_doc & (one["line_no"] < other["line_no"]))
 
 
-def _in_order(
-    pairs: DataFrame, one: Column | _Side, other: Column | _Side, *more: Column
-) -> DataFrame:
-    """The positions of each pair's later and earlier line."""
-    swap = _precedes(one, other)
-    later = [F.when(swap, other[n]).otherwise(one[n]).alias(n) for n in _POSITION]
-    earlier = [F.when(swap, one[n]).otherwise(other[n]).alias(f"earlier_{n}") for n in _POSITION]
-    return pairs.select(*later, *earlier, *more)
-
-
 def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     """The later lines of the pairs whose actual word sets reach the threshold."""
     pairs = materialize(candidates)
-    ends = pairs.select(_POSITION).union(pairs.select(_EARLIER))
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    ends = materialize(pairs.select(_POSITION).union(pairs.select(_EARLIER)).distinct())
+    lines = _fetch_lines(ends, texts).hint("merge")
+    both = pairs.join(lines, _POSITION).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+    sets = F.array(_word_set("line"), _word_set("earlier_line"))
+    is_match = let(sets, lambda pair: _are_similar(pair[0], pair[1], share))
+    return materialize(both.where(is_match).select(_POSITION).distinct())
+
+
+def _fetch_lines(positions: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` at each of these distinct positions."""
+    wanted = positions.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
 
     def picked(lines: Column) -> Column:
         return F.transform(
             "numbers", lambda n: F.struct(n.alias("line_no"), F.get(lines, n).alias("line"))
         )
 
-    fetched = texts.join(broadcast_if_small(wanted, 2 * pairs.count()), "doc_id").select(
-        "doc_id", F.inline(let(F.split("text", "\n"), picked))
-    )
-    lines = materialize(fetched.distinct()).hint("merge")
-    both = pairs.join(lines, _POSITION).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-
-    def similar(words: Column) -> Column:
-        shared, either = F.array_intersect(words[0], words[1]), F.array_union(words[0], words[1])
-        return _reaches(F.size(shared), F.size(either), share)
-
-    is_match = let(F.array(_words(F.col("line")), _words(F.col("earlier_line"))), similar)
-    return materialize(both.where(is_match).select(_POSITION).distinct())
+    holders = texts.join(broadcast_if_small(wanted, positions.count()), "doc_id")
+    fetched = holders.select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
+    return materialize(fetched.distinct())
