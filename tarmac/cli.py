@@ -25,6 +25,10 @@ from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.batches import Progress
 from tarmac.streaming.flights import load_files
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 _ARGUMENTS = {
     "folder": {"help": "folder of flight CSV files"},
     "delivery": {"help": "a name for this delivery; the same name is never loaded twice"},
@@ -254,7 +258,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tarmac").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("tarmac").config(map=_SESSION_SETTINGS).getOrCreate()
     # Spark would warn about every CSV header, because the files are read by position.
     spark.sparkContext.setLogLevel("ERROR")
     try:

@@ -8,6 +8,7 @@ from tarmac.joins import look_up
 from tarmac.operators.cleaning import DELAY_MINUTES
 
 HISTORY_HOURS = 168
+MAX_HOURS_BETWEEN_LEGS = 24
 
 
 def flown_legs(legs: DataFrame, airports: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def flown_legs(legs: DataFrame, airports: DataFrame) -> DataFrame:
     zones = airports.where(F.col("time_zone").isin(_known_zones(airports))).select(
         F.col("airport_code").alias("origin"), "time_zone"
     )
-    tidy = legs.withColumns({name: F.upper(F.trim(name)) for name in ("tail_number", "origin")})
+    codes = ("tail_number", "origin", "dest")
+    tidy = legs.withColumns({name: F.upper(F.trim(name)) for name in codes})
     minutes = minute_of_day(F.col("crs_dep_time"))
     clock = F.timestamp_add("MINUTE", minutes, F.col("fl_date").cast("timestamp_ntz"))
     parts = (part(clock) for part in (F.year, F.month, F.dayofmonth, F.hour, F.minute))
@@ -78,6 +80,42 @@ def delay_history(flown: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
     return history.where(~is_landing).drop("is_landing")
 
 
+def knock_on_chains(flown: DataFrame) -> DataFrame:
+    """One row per leg of each chain along which an aircraft carried a delay; ``leg`` 0 started it.
+
+    A leg continues a chain if it blames a late aircraft, and the aircraft's previous leg did come
+    in late, at that airport and within a day. It inherits no more minutes than that leg was late.
+    """
+    in_order = Window.partitionBy("tail_number").orderBy("scheduled_departure")
+    due = F.unix_seconds("scheduled_departure").alias("due")
+    inbound = F.lag(F.struct(due, "dest", "arr_delay", "diverted")).over(in_order)
+    continues = (
+        (F.col("late_aircraft_delay") > 0)
+        & (inbound["arr_delay"] > 0)
+        & (F.coalesce(inbound["diverted"], F.lit(0)) == 0)
+        & (inbound["dest"] == F.col("origin"))
+        & (due - inbound["due"] <= 3600 * MAX_HOURS_BETWEEN_LEGS)
+    )
+    inherited = F.when(continues, F.least("late_aircraft_delay", inbound["arr_delay"]))
+    chained = flown.withColumn("inherited_minutes", inherited).withColumn(
+        "chain", F.count_if(F.col("inherited_minutes").isNull()).over(in_order)
+    )
+    chain = Window.partitionBy("tail_number", "chain")
+    along_chain = chain.orderBy("scheduled_departure")
+    return chained.select(
+        F.first("leg_id").over(along_chain).alias("cascade_id"),
+        (F.row_number().over(along_chain) - 1).alias("leg"),
+        "leg_id",
+        "tail_number",
+        "scheduled_departure",
+        "origin",
+        "dest",
+        "arr_delay",
+        "inherited_minutes",
+        F.sum("inherited_minutes").over(chain).alias("knock_on_minutes"),
+    ).where(F.col("knock_on_minutes").isNotNull())
+
+
 def _known_zones(rows: DataFrame) -> list[str]:
     """Spark raises on any other name, and it is the JVM that decides which there are."""
     java = rows.sparkSession._jvm.java

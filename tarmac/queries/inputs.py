@@ -14,6 +14,7 @@ from tarmac.sources.weather_pages import read_pages
 INPUT_TABLES = {
     "flights_raw": schemas.FLIGHTS_RAW,
     "flight_csv_lines": schemas.FLIGHT_CSV_LINES,
+    "redelivered_csv_lines": schemas.FLIGHT_CSV_LINES,
     "airport_weather": schemas.AIRPORT_WEATHER,
     "weather_stations": schemas.WEATHER_STATIONS,
     "weather_pages": schemas.WEATHER_PAGES,
@@ -51,10 +52,10 @@ class Inputs:
     def recent_features(self) -> DataFrame:
         return features_of_recent_days(self.clean_flights(), self.table("airport_weather"))
 
-    def delivery_folder(self) -> str:
-        """A new folder with the CSV files that ``flight_csv_lines`` holds."""
+    def delivery_folder(self, archive: str = "flight_csv_lines") -> str:
+        """A new folder with the CSV files that a table of lines holds."""
         folder = scratch_folder(self.spark, "delivery")
-        restore_files(self.table("flight_csv_lines"), folder)
+        restore_files(self.table(archive), folder)
         return folder
 
 

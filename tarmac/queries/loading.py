@@ -98,6 +98,13 @@ def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_overlap(delivery.flights(), inputs.table("flights_raw"))
 
 
+def redelivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`delivery_overlap` for the files exported again for days that are already loaded."""
+    inputs = Inputs(spark, data_dir)
+    delivery = FlightDelivery.in_folder(spark, inputs.delivery_folder("redelivered_csv_lines"))
+    return quality.delivery_overlap(delivery.flights(), inputs.table("flights_raw"))
+
+
 def contradictory_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airlines report flights that pass cleaning but contradict themselves."""
     return quality.contradictions_by_airline(Inputs(spark, data_dir).clean_flights())

@@ -151,3 +151,9 @@ def aircraft_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flown leg with its aircraft's lateness in the week before its scheduled departure."""
     table = Inputs(spark, data_dir).table
     return aircraft.delay_history(aircraft.flown_legs(table("flight_legs"), table("airports")))
+
+
+def aircraft_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chains of legs along which an aircraft, known by its tail number, passed a delay on."""
+    table = Inputs(spark, data_dir).table
+    return aircraft.knock_on_chains(aircraft.flown_legs(table("flight_legs"), table("airports")))

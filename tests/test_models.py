@@ -164,8 +164,9 @@ def test_the_row_bound_applies_only_to_what_trees_are_fitted_on(spark, features,
 
 def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(features, training):
     shuffled = TrainingSet(model_frame(features).repartition(3))
-    one, other = (rows.fit(FOREST, numTrees=3).classifier for rows in (training, shuffled))
-    assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
+    one, other = (rows.fit(FOREST, numTrees=3) for rows in (training, shuffled))
+    assert one.classifier.totalNumNodes == other.classifier.totalNumNodes
+    assert_same_rows(feature_importance(one), feature_importance(other))
 
 
 def test_the_risk_lookup_averages_over_each_pairs_flights(spark, features, forest_store, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.queries import (
     dashboard,
@@ -135,9 +136,20 @@ def test_the_load_report_adds_up_to_what_the_tables_gained(on_all_inputs):
         report = loading.load_report(spark, inputs).toPandas()
         files, months = (report[report.kind == kind] for kind in ("flight_file", "weather_month"))
         late = between(expected("weather_of_missing_months", inputs), *JANUARY_TO_FEBRUARY)
+        aliased = F.regexp_replace("line_text", "(?i)flightdate", "fl_date")
+        lines = Inputs(spark, inputs).table("flight_csv_lines").withColumn("line_text", aliased)
+        loaded = expected("ingest_flight_files", inputs, flight_csv_lines=lines.toArrow())
         assert len(files) == len(expected("audit_flight_files", inputs))
-        assert files.rows_added.sum() == len(expected("ingest_flight_files", inputs))
+        assert files.rows_added.sum() == len(loaded)
+        assert files.rows_without_date.sum() == loaded["fl_date"].null_count
         assert len(months) == 2 * Inputs(spark, inputs).table("weather_stations").count()
         assert months.rows_added.sum() == len(late)
 
     on_all_inputs(check)
+
+
+def test_a_redelivery_is_judged_like_any_delivery(spark, data_dir):
+    lines = Inputs(spark, data_dir).table("redelivered_csv_lines").toArrow()
+    wanted = expected("delivery_overlap", data_dir, flight_csv_lines=lines)
+    assert pc.sum(wanted["already_stored"]).as_py() > 0
+    assert_same_rows(loading.redelivery_overlap(spark, data_dir), wanted)
