@@ -52,7 +52,7 @@ def impute_weather_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing weather filled with the training period's medians instead of fixed values."""
     features = Inputs(spark, data_dir).flight_features()
     departure = ("flight_date", "origin", "dep_hour", is_training().alias("is_training"))
-    flights = materialize(features.select(*departure, *WEATHER_MEASURES))
+    flights = store(features.select(*departure, *WEATHER_MEASURES), "departures")
     return preparation.impute_medians(flights.where(is_training()), flights, WEATHER_MEASURES)
 
 

@@ -1,21 +1,21 @@
 """The modelling queries on the sample tables, judged by held-out accuracy and plain NumPy."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
 from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES
 from tarmac.queries import streams, training
-from tarmac.runtime import run_side_by_side
 from tarmac.schemas import DELAY_PREDICTIONS
 from tests.awkward_inputs import FLIGHTS
 from tests.helpers import assert_same_rows, expected, pairwise_auc, write_inputs
 
 
-@pytest.fixture(scope="module")
-def full_size(spark, data_dir):
-    """The results of the queries that fit whole tree ensembles, which mostly wait on tiny jobs."""
+@pytest.fixture(scope="module", autouse=True)
+def full_size(spark, data_dir, request):
+    """The queries that fit whole ensembles. They take minutes, so they run beside the others."""
     queries = [
         training.train_forest,
         training.feature_importance,
@@ -23,8 +23,10 @@ def full_size(spark, data_dir):
         training.train_and_compare_models,
         training.files_to_risky_routes,
     ]
-    results = run_side_by_side(spark, lambda query: query(spark, data_dir).toArrow(), queries)
-    return dict(zip(queries, results))
+    if not any("the_full_" in test.name for test in request.session.items):
+        queries = []
+    with ThreadPoolExecutor() as pool:
+        yield {q: pool.submit(lambda query: query(spark, data_dir).toArrow(), q) for q in queries}
 
 
 def scored_sides(scored, data_dir):
@@ -42,40 +44,6 @@ def test_the_logistic_model_is_balanced_and_beats_chance(spark, data_dir):
     assert train.groupby(LABEL).probability.mean().mean() == pytest.approx(0.5, abs=0.001)
 
 
-def test_the_full_forest(full_size, data_dir):
-    _, test = scored_sides(full_size[training.train_forest], data_dir)
-    assert 0.6 < pairwise_auc(test[LABEL], test.probability) < 0.8
-    assert 0.35 < test.probability.mean() < 0.6
-
-    leading = full_size[training.feature_importance].to_pandas()
-    assert list(leading.importance_rank) == list(range(1, 21))
-    assert "dep_hour" in list(leading.feature[:5]) and 0 < leading.importance.sum() <= 1
-
-
-def test_the_full_boosted_trees(full_size, data_dir):
-    _, test = scored_sides(full_size[training.train_boosted], data_dir)
-    assert 0.58 < pairwise_auc(test[LABEL], test.probability) < 0.8
-    assert 0.3 < test.probability.mean() < 0.6
-
-
-def test_comparing_the_full_models(full_size):
-    models = full_size[training.train_and_compare_models].to_pandas()
-    assert len(models) == 3 and models.roc_auc.between(0.58, 0.8).all()
-    assert models.roc_auc.max() >= 0.62 and (models.recall >= 0.4).all()
-    assert list(models.roc_auc[models.is_best]) == [models.roc_auc.max()]
-    assert (models.true_positives + models.false_negatives).equals(models.test_delayed)
-
-
-def test_from_files_to_risky_routes_with_the_full_models(full_size, data_dir):
-    ranking = full_size[training.files_to_risky_routes].to_pandas()
-    delivered = expected("ingest_flight_files", data_dir)
-    recent = expected("recent_flights", data_dir, flights_raw=delivered)
-    flown = Counter(recent["route"].to_pylist())
-    assert list(ranking.risk_rank) == list(range(1, 21))
-    assert list(ranking.scored_flights) == [flown[route] for route in ranking.route]
-    assert ranking.avg_predicted_risk.is_monotonic_decreasing
-
-
 @pytest.mark.parametrize("inputs", ["data_dir", "awkward_dir"])
 def test_odds_ratios_match_newtons_method(spark, request, inputs):
     folder = request.getfixturevalue(inputs)
@@ -164,3 +132,37 @@ def test_scoring_keeps_every_flight(spark, data_dir, query):
     risk = rows.predicted_delay_probability
     assert pairwise_auc(rows.actual_is_delayed, risk) > 0.58
     assert risk[rows.predicted_is_delayed].min() > risk[~rows.predicted_is_delayed].max()
+
+
+def test_the_full_forest(full_size, data_dir):
+    _, test = scored_sides(full_size[training.train_forest].result(), data_dir)
+    assert 0.6 < pairwise_auc(test[LABEL], test.probability) < 0.8
+    assert 0.35 < test.probability.mean() < 0.6
+
+    leading = full_size[training.feature_importance].result().to_pandas()
+    assert list(leading.importance_rank) == list(range(1, 21))
+    assert "dep_hour" in list(leading.feature[:5]) and 0 < leading.importance.sum() <= 1
+
+
+def test_the_full_boosted_trees(full_size, data_dir):
+    _, test = scored_sides(full_size[training.train_boosted].result(), data_dir)
+    assert 0.58 < pairwise_auc(test[LABEL], test.probability) < 0.8
+    assert 0.3 < test.probability.mean() < 0.6
+
+
+def test_comparing_the_full_models(full_size):
+    models = full_size[training.train_and_compare_models].result().to_pandas()
+    assert len(models) == 3 and models.roc_auc.between(0.58, 0.8).all()
+    assert models.roc_auc.max() >= 0.62 and (models.recall >= 0.4).all()
+    assert list(models.roc_auc[models.is_best]) == [models.roc_auc.max()]
+    assert (models.true_positives + models.false_negatives).equals(models.test_delayed)
+
+
+def test_from_files_to_risky_routes_with_the_full_models(full_size, data_dir):
+    ranking = full_size[training.files_to_risky_routes].result().to_pandas()
+    delivered = expected("ingest_flight_files", data_dir)
+    recent = expected("recent_flights", data_dir, flights_raw=delivered)
+    flown = Counter(recent["route"].to_pylist())
+    assert list(ranking.risk_rank) == list(range(1, 21))
+    assert list(ranking.scored_flights) == [flown[route] for route in ranking.route]
+    assert ranking.avg_predicted_risk.is_monotonic_decreasing
