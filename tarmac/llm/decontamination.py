@@ -25,6 +25,8 @@ from tarmac.runtime import collect_summary, materialize
 MISS_PROBABILITY = 1e-9
 _MATCHING_MINIMA = 4
 _SIZE_PARTITIONS = 32
+# Were it null, Spark would infer a filter on the ceiling that splits each text many times over.
+_BELOW_EVERY_HASH = -(2**63)
 
 
 class SizePartition(NamedTuple):
@@ -171,7 +173,7 @@ def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFram
             F.when(size >= needed, highest)
             for _, needed, highest in collect_summary(partitions, "size partitions")
         ],
-        F.lit(None).cast("long"),
+        F.lit(_BELOW_EVERY_HASH),
     )
     shingle_hash = F.xxhash64(*(F.get("words", F.col("start") + step) for step in range(width)))
     sketches = (
