@@ -7,6 +7,7 @@ represented by the window that looks worst, and a clean one by all of its window
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -19,13 +20,22 @@ from pyspark.sql import functions as F
 from tarmac.llm import arrays, recurrent
 from tarmac.llm.groups import bounded_sample
 from tarmac.llm.tasks import arrow_function
-from tarmac.llm.word_windows import FEATURE_BITS, PADDING, Features, WordWindows
+from tarmac.llm.word_windows import (
+    FEATURE_BITS,
+    PADDING,
+    Features,
+    WordWindows,
+    character_features,
+    word_features,
+)
 from tarmac.runtime import materialize
 
 THRESHOLD = 0.5
 
-_CHANNELS = {"words": WordWindows.word_features, "characters": WordWindows.character_features}
+_CHANNELS = {"words": word_features, "characters": character_features}
 _WINDOWS_AT_ONCE = 384
+_WORDS_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 256 << 10
 _TELLING_FEATURES = 4_096
 _COMMON_WORDS = 256
 _EVIDENCE_FOR_EVEN_ODDS = 11.0
@@ -96,8 +106,8 @@ class ToxicityModel:
         cls, texts: pa.Array, toxic: np.ndarray, prevalence: float, training: Training = Training()
     ) -> "ToxicityModel":
         """Learn from a sample in memory, for a corpus of which ``prevalence`` is toxic."""
-        distinct = _one_of_each_copy(WordWindows(texts))
-        batch, toxic = WordWindows(texts.take(distinct)), toxic[distinct].astype(bool)
+        distinct = _one_of_each_copy(texts)
+        texts, toxic = texts.take(distinct), toxic[distinct].astype(bool)
         if toxic.all() or not toxic.any():
             return cls({}, {})
 
@@ -106,12 +116,12 @@ class ToxicityModel:
         known, weights = {}, recurrent.initial_weights(random, *sizes, training.attention_size)
         for channel, features_of in _CHANNELS.items():
             common = _COMMON_WORDS if channel == "words" else 0
-            slots, trust, leaning = _choose_features(batch, features_of(batch), toxic, common)
+            slots, trust, leaning = _choose_features(texts, features_of, toxic, common)
             known[channel] = slots, trust
             shape = len(slots), training.embedding_size
             weights[channel] = random.normal(0, 0.02, shape).astype(np.float32)
             weights[channel][:, 0] = leaning
-        model = cls(known, weights)
+        model, batch = cls(known, weights), WordWindows(texts)
         model._train(batch, toxic, training, random)
         model._calibrate(batch, toxic, prevalence)
         return model
@@ -145,9 +155,12 @@ class ToxicityModel:
         """Each word's known features, as rows of the embeddings."""
         links = {}
         for channel, features_of in _CHANNELS.items():
-            words, slots = features_of(batch)
-            rows = self._rows[channel].take(slots)
-            links[channel] = Features(words[rows >= 0], rows[rows >= 0])
+            parts = []
+            for first in range(0, len(batch.words) + 1, _WORDS_AT_ONCE):
+                words, slots = features_of(batch.words.slice(first, _WORDS_AT_ONCE))
+                rows = self._rows[channel].take(slots)
+                parts.append((first + words[rows >= 0], rows[rows >= 0]))
+            links[channel] = Features(*map(np.concatenate, zip(*parts, strict=True)))
         return links
 
     def _embed(self, links: dict[str, Features], n_words: int) -> np.ndarray:
@@ -240,19 +253,44 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _one_of_each_copy(batch: WordWindows) -> np.ndarray:
+def _in_batches(texts: pa.Array) -> Iterator[tuple[int, WordWindows]]:
+    """A few texts at a time, each batch with the number of its first."""
+    for first, last in arrays.slice_bounds(arrays.byte_sizes(texts), _BYTES_AT_ONCE):
+        yield first, WordWindows(texts[first:last])
+
+
+def _one_of_each_copy(texts: pa.Array) -> np.ndarray:
     """The texts with words, less near copies, whose ordinary words would look like evidence."""
-    hashed, firsts = arrays.hashes(batch.words)[batch.numbers], {}
-    for number, (start, end) in enumerate(pairwise(batch.word_offsets)):
-        if end > start:
-            words = hashed[start:end]
-            triples = words + 3 * np.roll(words, 1) + 5 * np.roll(words, 2)
-            firsts.setdefault(np.sort(triples)[:2].tobytes(), number)
-    return np.array(list(firsts.values()), np.int64)
+    kept = {}
+    for first, batch in _in_batches(texts):
+        hashed = arrays.hashes(batch.words)[batch.numbers]
+        for number, (start, end) in enumerate(pairwise(batch.word_offsets), first):
+            if end > start:
+                words = hashed[start:end]
+                triples = words + 3 * np.roll(words, 1) + 5 * np.roll(words, 2)
+                kept.setdefault(np.sort(triples)[:2].tobytes(), number)
+    return np.array(list(kept.values()), np.int64)
+
+
+def _count_holders(
+    texts: pa.Array, features_of: Callable[[pa.Array], Features], toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, and for each the numbers of clean and of toxic texts that have it."""
+    holders = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for first, batch in _in_batches(texts):
+        owners, slots = features_of(batch.words)
+        slots = slots[np.argsort(owners, kind="stable")]
+        per_word = np.bincount(owners, minlength=len(batch.words))
+        starts = arrays.offsets_of(per_word)
+        for number, (start, end) in enumerate(pairwise(batch.word_offsets), first):
+            words = np.unique(batch.numbers[start:end])
+            holders[int(toxic[number]), slots[arrays.ranges(starts[words], per_word[words])]] += 1
+    used = np.flatnonzero(holders.any(0))
+    return used, holders[:, used].astype(np.float32)
 
 
 def _choose_features(
-    batch: WordWindows, features: Features, toxic: np.ndarray, n_common: int
+    texts: pa.Array, features_of: Callable[[pa.Array], Features], toxic: np.ndarray, n_common: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slots worth an embedding, how far to trust each, and the value to start it from.
 
@@ -260,15 +298,8 @@ def _choose_features(
     they share. So a feature's embedding is scaled by how unlikely its lean towards toxic documents
     is to be chance (a G-test). The commonest words are trusted anyway, to give context.
     """
-    order = np.argsort(features.words, kind="stable")
-    slots, numbers = np.unique(features.slots[order], return_inverse=True)
-    per_word = np.bincount(features.words, minlength=len(batch.words))
-    firsts, holders = arrays.offsets_of(per_word), np.zeros((2, len(slots)))
-    for is_toxic, (start, end) in zip(toxic.tolist(), pairwise(batch.word_offsets), strict=True):
-        words = np.unique(batch.numbers[start:end])
-        holders[int(is_toxic), numbers[arrays.ranges(firsts[words], per_word[words])]] += 1
-
-    sizes = np.bincount(toxic)[:, None]
+    slots, holders = _count_holders(texts, features_of, toxic)
+    sizes = np.bincount(toxic)[:, None].astype(np.float32)
     rates = (holders + 0.5 * sizes / len(toxic)) / (sizes + sizes / len(toxic))
     overall = (holders.sum(0) + 0.5) / (len(toxic) + 1)
     surprise = holders * np.log(rates / overall)

@@ -51,24 +51,26 @@ class WordWindows:
         inside = at < self.word_offsets[self.owners[chosen] + 1]
         return np.where(inside, self.numbers.take(at, mode="clip"), PADDING)
 
-    def word_features(self) -> Features:
-        slots = arrays.hashes(self.words) >> np.uint64(64 - FEATURE_BITS)
-        return Features(np.arange(len(self.words)), slots.astype(np.int32))
-
-    def character_features(self) -> Features:
-        """Runs of characters, counting a mark at each end of the word; longer ones at its start."""
-        data, offsets = arrays.utf8(self.words)
-        spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace")
-        points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
-        owners = np.cumsum(points == ord(" "), dtype=np.int32) - 1
-        words, slots, hashed = [], [], points * _ODD_MULTIPLIER
-        for length in range(2, _LONGEST_STEM + 1):
-            hashed = ((hashed ^ (hashed >> 15))[:-1] + points[length - 1 :]) * _ODD_MULTIPLIER
-            if length >= _SHORTEST_RUN:
-                firsts = owners[: len(hashed)]
-                counts = firsts == owners[length - 2 :][: len(hashed)]
-                if length > _LONGEST_RUN:
-                    counts &= points[: len(hashed)] == ord(" ")
-                words.append(firsts[counts])
-                slots.append((hashed[counts] >> (32 - FEATURE_BITS)).view(np.int32))
-        return Features(np.concatenate(words), np.concatenate(slots))
+
+def word_features(words: pa.Array) -> Features:
+    slots = arrays.hashes(words) >> np.uint64(64 - FEATURE_BITS)
+    return Features(np.arange(len(words)), slots.astype(np.int32))
+
+
+def character_features(words: pa.Array) -> Features:
+    """Runs of characters, counting a mark at each end of the word; longer ones at its start."""
+    data, offsets = arrays.utf8(words)
+    spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace")
+    points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
+    owners = np.cumsum(points == ord(" "), dtype=np.int32) - 1
+    holders, slots, hashed = [], [], points * _ODD_MULTIPLIER
+    for length in range(2, _LONGEST_STEM + 1):
+        hashed = ((hashed ^ (hashed >> 15))[:-1] + points[length - 1 :]) * _ODD_MULTIPLIER
+        if length >= _SHORTEST_RUN:
+            firsts = owners[: len(hashed)]
+            counts = firsts == owners[length - 2 :][: len(hashed)]
+            if length > _LONGEST_RUN:
+                counts &= points[: len(hashed)] == ord(" ")
+            holders.append(firsts[counts])
+            slots.append((hashed[counts] >> (32 - FEATURE_BITS)).view(np.int32))
+    return Features(np.concatenate(holders), np.concatenate(slots))
