@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -82,7 +83,7 @@ class MinHash:
             ["n_shingles", "fingerprint", "signature"],
         )
 
-    def screen(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    def screen(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Compare the signatures of each tile's hosts with those of its guests of a higher team.
 
         Gives a row for each document whose full set is needed, with the guests of each host. A
@@ -109,9 +110,9 @@ class MinHash:
             needed.extend(invited)
             partners.extend([[]] * len(invited))
         chosen = tiles.select(["tile", "doc_id", "team"]).take(pa.array(needed, pa.int64()))
-        return chosen.append_column("partners", pa.array(partners, pa.list_(pa.int64())))
+        yield chosen.append_column("partners", pa.array(partners, pa.list_(pa.int64())))
 
-    def confirm(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    def confirm(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Check screened pairs on their full sets, and give just enough links to join the teams."""
         doc_id, team, partners = (tiles[n].to_pylist() for n in ("doc_id", "team", "partners"))
         offsets = arrays.run_offsets(tiles["tile"].to_numpy())
@@ -123,7 +124,7 @@ class MinHash:
                 rows = [(doc_id[i], team[i], partners[i], next(sets)) for i in range(start, end)]
                 links.extend(self._spanning_links(rows))
         ends = np.array(links, np.int64).reshape(-1, 2)
-        return pa.record_batch({"doc_id": ends[:, 0], "partner": ends[:, 1]})
+        yield pa.record_batch({"doc_id": ends[:, 0], "partner": ends[:, 1]})
 
     def _spanning_links(self, rows: list[tuple]) -> list[tuple[int, int]]:
         by_id = defaultdict(list)

@@ -2,8 +2,9 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +37,10 @@ def arrow_function(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    returns: str,
 ) -> DataFrame:
     """Call ``function`` on batches of whole groups, sorted by their non-null integer key.
 
@@ -46,7 +50,7 @@ def map_groups(
     ship_library(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(function, _whole_groups(batches, key))
+        return chain.from_iterable(map(function, _whole_groups(batches, key)))
 
     together = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key)
     return together.mapInArrow(on_partition, returns)

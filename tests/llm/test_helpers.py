@@ -30,7 +30,7 @@ def test_a_bounded_sample_is_the_same_on_any_layout(spark):
 
 def test_groups_are_whole_across_batch_edges(spark):
     def sizes(batch):
-        return pa.RecordBatch.from_struct_array(batch["key"].value_counts())
+        yield pa.RecordBatch.from_struct_array(batch["key"].value_counts())
 
     rows = spark.range(300).select((F.col("id") % 30).alias("key"))
     with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
