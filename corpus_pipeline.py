@@ -9,6 +9,8 @@ Rows without an id are filtered on their text but not deduplicated, and rows tha
 or go together. Of equal documents, the one with the smallest id stays. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of raw documents into token ids")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    spark = SparkSession.builder.appName("corpus pipeline").config(map=settings).getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
