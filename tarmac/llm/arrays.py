@@ -77,6 +77,13 @@ def hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(words))
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers scrambled one to one, so that every bit affects all others."""
+    for shift in (32, 29):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(32))
+
+
 def byte_sizes(values: pa.Array) -> np.ndarray:
     """The size of each string or list of numbers."""
     if pa.types.is_list(values.type):

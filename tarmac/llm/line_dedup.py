@@ -1,10 +1,10 @@
 """Removal of repeated and nearly repeated lines by an exact set-similarity join.
 
-The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With
-words ordered rarest first, two similar lines must share a word in their short prefixes, and must
-have close sizes and enough words left after it. A parity bitmap of each line bounds their
-difference as well. None of these filters loses a match, and the pairs that pass them are verified
-on the words themselves. Everything is a DataFrame expression.
+Lines with equal word sets collapse onto the first, and crowds of near copies are settled among
+themselves. A prefix join then finds all other candidates, which are verified on their words.
+
+By default everything is a DataFrame expression. ``use_numpy`` moves the two heavy steps into Python
+workers, which gives the same result for much less CPU time.
 """
 
 from fractions import Fraction
@@ -13,8 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.joins import broadcast_if_small
+from tarmac.llm import line_join, line_join_numpy
 from tarmac.llm.expressions import exact_share, indices, let
 from tarmac.llm.groups import part_of
+from tarmac.llm.line_join import (
+    EARLIER,
+    POSITION,
+    WORDS_PER_EXTRA_MATCH,
+    Side,
+    could_match,
+    precedes,
+    prefix_length,
+    reaches,
+    words_of,
+)
 from tarmac.runtime import materialize
 
 RARITY_SLOTS = 1 << 20
@@ -22,14 +34,13 @@ RARITY_SLOTS = 1 << 20
 _MAX_CROWD_MARKS = 200_000
 _LINES_PER_SCOUT = 16
 _SCOUTS_PER_PART = 64
-_WORDS_PER_EXTRA_MATCH = 64
-_WORDS_FOR_SECOND_BITMAP = 72
-_POSITION = ["doc_id", "line_no"]
-_EARLIER = ["earlier_doc_id", "earlier_line_no"]
 
 
 def deduplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = RARITY_SLOTS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    rarity_slots: int = RARITY_SLOTS,
+    use_numpy: bool = False,
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
@@ -42,7 +53,7 @@ def deduplicate_lines(
     stays null and has no lines. A row without an id is left as it is and removes nothing. Rows that
     repeat an id are taken for copies of one document. An empty table gives no rows.
     """
-    rows = _with_decisions(docs.select("doc_id", "text"), threshold, rarity_slots)
+    rows = _with_decisions(docs.select("doc_id", "text"), threshold, rarity_slots, use_numpy)
     return rows.select(
         "doc_id",
         _remaining_text().alias("text"),
@@ -53,22 +64,27 @@ def deduplicate_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = RARITY_SLOTS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    rarity_slots: int = RARITY_SLOTS,
+    use_numpy: bool = False,
 ) -> DataFrame:
     """``docs`` with all their columns and the text that :func:`deduplicate_lines` leaves.
 
     A document that had words and loses them all is dropped.
     """
-    rows = _with_decisions(docs, threshold, rarity_slots)
+    rows = _with_decisions(docs, threshold, rarity_slots, use_numpy)
     emptied = F.col("doc_id").isNotNull() & F.col("kept").isNull() & _has_words(F.col("row.text"))
     edited = F.col("row").withField("text", _remaining_text())
     return rows.where(~emptied.eqNullSafe(True)).select(edited.alias("row")).select("row.*")
 
 
-def _with_decisions(docs: DataFrame, threshold: float, rarity_slots: int) -> DataFrame:
+def _with_decisions(
+    docs: DataFrame, threshold: float, rarity_slots: int, use_numpy: bool
+) -> DataFrame:
     """Each whole ``row``, its ``lines`` and their ``numbers``, and which are kept and removed."""
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    survivors = _surviving_lines(texts, exact_share(threshold), rarity_slots)
+    survivors = _surviving_lines(texts, exact_share(threshold), rarity_slots, use_numpy)
     kept = materialize(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     unlisted = F.array_except("numbers", F.coalesce("kept", F.array()))
@@ -88,100 +104,40 @@ def _remaining_text() -> Column:
     )
 
 
-def _surviving_lines(texts: DataFrame, share: Fraction, rarity_slots: int) -> DataFrame:
+def _surviving_lines(texts: DataFrame, share: Fraction, slots: int, use_numpy: bool) -> DataFrame:
     """The positions of the lines with words that match no earlier line."""
-    lines = materialize(_first_of_each_set(texts, share, rarity_slots))
+    steps = line_join_numpy if use_numpy else line_join
+    rare_share = 1 - share + share / WORDS_PER_EXTRA_MATCH
+    lines = materialize(_first_of_each_set(steps.summaries(texts, rare_share, slots)))
     followers = _matched_within_crowds(lines, texts, share)
-    others = _verified(_prefix_candidates(lines, followers, share), texts, share)
-    unmatched = lines.select(_POSITION).join(broadcast_if_small(followers), _POSITION, "left_anti")
-    return unmatched.join(broadcast_if_small(others), _POSITION, "left_anti")
+
+    matches = steps.prefix_matches(_with_prefixes(lines, followers, share), share)
+    often_enough = matches.groupBy(matches.columns).count().where(F.col("count") > F.col("extra"))
+    others = _verified(often_enough.select(*POSITION, *EARLIER), texts, share)
+    unmatched = lines.select(POSITION).join(broadcast_if_small(followers), POSITION, "left_anti")
+    return unmatched.join(broadcast_if_small(others), POSITION, "left_anti")
 
 
 def _has_words(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def _pieces(text: Column | str) -> Column:
-    """The words, and an empty string wherever white space is not between two of them."""
-    return F.split(F.lower(text), r"\s")
-
-
 def _word_set(line: str) -> Column:
-    return F.array_except(_pieces(line), F.lit([""]))
+    return F.array_distinct(words_of(line))
 
 
 def _are_similar(words: Column, other_words: Column, share: Fraction) -> Column:
     shared = F.size(F.array_intersect(words, other_words))
-    return _reaches(shared, F.size(words) + F.size(other_words), share / (1 + share))
+    return reaches(shared, F.size(words) + F.size(other_words), share / (1 + share))
 
 
-def _slot(word: Column, slots: int) -> Column:
-    return F.hash(word).bitwiseAND(slots - 1)
-
-
-def _rarity_table(texts: DataFrame, slots: int) -> Column:
-    """An array with the logarithm of the corpus count of the words that hash to each slot.
-
-    Words that share a slot look commoner than they are. That costs some speed but no matches,
-    since the filters hold under any one order of the words.
-    """
-    # Splitting at one plain character is much faster, and other white space hardly shifts a count.
-    words = F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " "))
-    used = texts.select(words.alias("word")).groupBy(_slot(F.col("word"), slots).alias("slot"))
-    every_slot = texts.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    counts = every_slot.join(used.count().hint("merge"), "slot", "left").fillna(1)
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    in_slot_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + level))
-    table = F.transform(in_slot_order, lambda entry: (entry % 128).cast("byte"))
-    return materialize(counts.agg(table.alias("levels"))).scalar()
-
-
-def _first_of_each_set(texts: DataFrame, share: Fraction, rarity_slots: int) -> DataFrame:
-    """The first position of each distinct word set, with what the filters need to know of it."""
-
-    def token(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", _slot(word, rarity_slots)).cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
-
-    def summary(tokens: Column) -> Column:
-        size = F.size(tokens)
-        prefix = F.slice(tokens, 1, _prefix_length(size, share) + 2)
-        odd = F.filter(tokens, lambda t: t.bitwiseAND(64) != 0)
-        return F.struct(
-            F.xxhash64(tokens).alias("fingerprint"),
-            size.alias("size"),
-            F.transform(prefix, lambda t: F.hash(t)).alias("rarest"),
-            _parity_bitmap(tokens).alias("bitmap"),
-            F.when(size >= _WORDS_FOR_SECOND_BITMAP, _parity_bitmap(odd)).alias("odd_bitmap"),
-        )
-
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_remove(_pieces("line"), "")
-    tokens = F.sort_array(F.array_distinct(F.transform(words, token)))
-    ranked = lines.withColumn("levels", _rarity_table(texts, rarity_slots)).select(
-        F.struct(*_POSITION).alias("position"), tokens.alias("tokens")
-    )
-    sets = ranked.select("position", summary(F.col("tokens")).alias("set")).select(
-        "position", "set.*"
-    )
-    firsts = sets.groupBy(sets.drop("position", "size").columns).agg(
-        F.min("position").alias("position"), F.max("size").alias("size")
-    )
-    return firsts.where(F.col("size") > 0).select(
-        "position.*", "size", "rarest", "bitmap", "odd_bitmap"
-    )
-
-
-def _parity_bitmap(tokens: Column) -> Column:
-    """Each token flips one of 64 bits, so sets differ in at least as many tokens as bits."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    return F.aggregate(
-        tokens,
-        zero,
-        lambda bits, t: bits.bitwiseXOR(
-            F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))
-        ),
+def _first_of_each_set(summaries: DataFrame) -> DataFrame:
+    """Of lines with the same words only the first can stay, so only that one enters the join."""
+    firsts = summaries.groupBy("fingerprint", "rarest", "bitmap", "odd_bitmap").agg(
+        F.min(F.struct(*POSITION)).alias("position"), F.max("size").alias("size")
     )
+    with_words = firsts.where(F.col("size") > 0)
+    return with_words.select("position.*", "size", "rarest", "bitmap", "odd_bitmap")
 
 
 def _matched_within_crowds(lines: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
@@ -194,7 +150,7 @@ def _matched_within_crowds(lines: DataFrame, texts: DataFrame, share: Fraction)
     A crowd is marked by two neighbouring rare words that recur among a share of scouting lines, and
     is cut into parts of about a thousand lines.
     """
-    rank, position = F.col("rank"), F.struct(*_POSITION)
+    rank, position = F.col("rank"), F.struct(*POSITION)
     marked = lines.withColumn("rank", F.explode(indices(F.size("rarest") - 1))).withColumn(
         "mark", F.xxhash64(F.get("rarest", rank), F.get("rarest", rank + 1))
     )
@@ -207,114 +163,46 @@ def _matched_within_crowds(lines: DataFrame, texts: DataFrame, share: Fraction)
         .agg(F.min_by(F.xxhash64("mark", part), "rank").alias("crowd"))
     )
 
-    spelled = members.join(_fetch_lines(members, texts), _POSITION)
+    spelled = members.join(_fetch_lines(members, texts), POSITION)
     sets = spelled.withColumn("words", _word_set("line")).drop("line")
-    later, earlier = _Side("later"), _Side("earlier")
+    later, earlier = Side("later"), Side("earlier")
     matched = sets.alias("later").join(
         sets.alias("earlier").hint("merge"),
         (later["crowd"] == earlier["crowd"])
-        & _precedes(earlier, later)
-        & _could_match(later, earlier, share)
+        & precedes(earlier, later)
+        & could_match(later, earlier, share)
         & _are_similar(later["words"], earlier["words"], share),
         "left_semi",
     )
-    return materialize(matched.select(_POSITION))
+    return materialize(matched.select(POSITION))
 
 
-def _prefix_candidates(lines: DataFrame, followers: DataFrame, share: Fraction) -> DataFrame:
-    """Every pair that passes the filters and whose later line is not yet known to go."""
-    flags = broadcast_if_small(followers.withColumn("goes", F.lit(True)))
-    flagged = lines.join(flags, _POSITION, "left").fillna(False, "goes")
-
-    def postings(rows: DataFrame, length: Column, name: str) -> DataFrame:
-        entries = F.posexplode(F.slice("rarest", 1, length)).alias("rank", "token")
-        return rows.select("*", entries).drop("rarest").alias(name)
-
-    # The smaller line of a pair needs only a shorter prefix. A line that goes does not probe, so it
-    # keeps the long one, to be found by later lines of any size.
-    size = F.col("size")
-    long_prefix = _prefix_length(size, share)
-    short_prefix = _prefix_length(size, 2 * share / (1 + share))
-    probes = postings(flagged.where(~F.col("goes")).drop("goes"), long_prefix, "probe")
-    index = postings(flagged, F.when(F.col("goes"), long_prefix).otherwise(short_prefix), "entry")
-
-    probe, entry = _Side("probe"), _Side("entry")
-    entry_is_earlier = _precedes(entry, probe)
-    entry_is_smaller = (entry["size"] < probe["size"]) | (
-        (entry["size"] == probe["size"]) & entry_is_earlier
-    )
-    extra = _extra_matches(F.least(probe["size"], entry["size"]), share)
-    words_left = F.least(probe["size"] - probe["rank"], entry["size"] - entry["rank"])
-    matches = probes.join(
-        index.hint("merge"),
-        (probe["token"] == entry["token"])
-        & _could_match(probe, entry, share)
-        & _reaches(words_left + extra, probe["size"] + entry["size"], share / (1 + share))
-        & F.when(entry["goes"], entry_is_earlier).otherwise(entry_is_smaller),
-    )
-    later = [F.when(entry_is_earlier, probe[n]).otherwise(entry[n]) for n in _POSITION]
-    earlier = [F.when(entry_is_earlier, entry[n]).otherwise(probe[n]) for n in _POSITION]
-    counted = matches.select(*later, *earlier, extra).toDF(*_POSITION, *_EARLIER, "extra")
-    enough = counted.groupBy(counted.columns).count().where(F.col("count") > F.col("extra"))
-    return enough.select(*_POSITION, *_EARLIER)
-
-
-class _Side:
-    """The columns of one side of a self-join."""
-
-    def __init__(self, alias: str):
-        self._alias = alias
-
-    def __getitem__(self, name: str) -> Column:
-        return F.col(f"{self._alias}.{name}")
-
-
-def _prefix_length(size: Column, overlap: Fraction) -> Column:
-    """How many first words must hold a match if at least ``overlap`` of all words are shared."""
-    unshared = _floor_of(size, 1 - overlap)
-    return unshared + 1 + _extra_matches(size, overlap)
-
-
-def _extra_matches(size: Column, overlap: Fraction) -> Column:
-    """Long lines, whose bitmaps say little, lengthen their prefix and must match that much more."""
-    return _floor_of(size, overlap / _WORDS_PER_EXTRA_MATCH)
+def _with_prefixes(lines: DataFrame, followers: DataFrame, share: Fraction) -> DataFrame:
+    """Add whether each line ``goes`` anyway, its ``prefix``, and how much of that is indexed.
 
-
-def _floor_of(count: Column, share: Fraction) -> Column:
-    scaled = count.cast("long") * share.numerator
-    return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
-
-
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
-
-
-def _could_match(one: _Side, other: _Side, share: Fraction) -> Column:
-    """The length filter and the bitmap filter."""
-    odd = F.coalesce(one["odd_bitmap"].bitwiseXOR(other["odd_bitmap"]), F.lit(0))
-    even = one["bitmap"].bitwiseXOR(other["bitmap"]).bitwiseXOR(odd)
-    total, unshared = one["size"] + other["size"], F.bit_count(odd) + F.bit_count(even)
+    The smaller line of a pair needs only a shorter prefix. A line that goes does not probe, so it
+    keeps the long one, to be found by later lines of any size.
+    """
+    flags = broadcast_if_small(followers.withColumn("goes", F.lit(True)))
+    long, short = (prefix_length(F.col("size"), part) for part in (share, 2 * share / (1 + share)))
     return (
-        _reaches(one["size"], other["size"], share)
-        & _reaches(other["size"], one["size"], share)
-        & _reaches(total - unshared, total, 2 * share / (1 + share))
+        lines.join(flags, POSITION, "left")
+        .fillna(False, "goes")
+        .withColumn("prefix", F.slice("rarest", 1, long))
+        .withColumn("n_indexed", F.when(F.col("goes"), long).otherwise(short))
+        .drop("rarest")
     )
 
 
-def _precedes(one: _Side, other: _Side) -> Column:
-    same_doc = one["doc_id"] == other["doc_id"]
-    return (one["doc_id"] < other["doc_id"]) | (same_doc & (one["line_no"] < other["line_no"]))
-
-
 def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     """The later lines of the pairs whose actual word sets reach the threshold."""
     pairs = materialize(candidates)
-    ends = materialize(pairs.select(_POSITION).union(pairs.select(_EARLIER)).distinct())
+    ends = materialize(pairs.select(POSITION).union(pairs.select(EARLIER)).distinct())
     lines = _fetch_lines(ends, texts).hint("merge")
-    both = pairs.join(lines, _POSITION).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+    both = pairs.join(lines, POSITION).join(lines.toDF(*EARLIER, "earlier_line"), EARLIER)
     sets = F.array(_word_set("line"), _word_set("earlier_line"))
     is_match = let(sets, lambda pair: _are_similar(pair[0], pair[1], share))
-    return materialize(both.where(is_match).select(_POSITION).distinct())
+    return materialize(both.where(is_match).select(POSITION).distinct())
 
 
 def _fetch_lines(positions: DataFrame, texts: DataFrame) -> DataFrame:

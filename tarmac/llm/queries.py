@@ -90,7 +90,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat, or nearly repeat, an earlier one."""
-    return deduplicate_lines(table(spark, data_dir, "documents"))
+    return deduplicate_lines(table(spark, data_dir, "documents"), use_numpy=True)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

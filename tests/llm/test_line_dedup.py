@@ -42,6 +42,14 @@ def crowded_corpus():
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_numpy_gives_the_same_removals_even_from_swollen_buckets(spark, monkeypatch, threshold):
+    monkeypatch.setattr("tarmac.llm.line_join_numpy.POSTINGS_PER_BUCKET", 20)
+    rows = crowded_corpus()
+    found = deduplicate_lines(documents(spark, rows), threshold, FEW_SLOTS, use_numpy=True)
+    assert_same_rows(found, brute_force(rows, threshold))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_removals_equal_brute_force(spark, native_only, threshold):
     rows = crowded_corpus()
@@ -58,8 +66,9 @@ def test_dropping_keeps_all_columns_and_handles_odd_ids(spark):
     assert_same_rows(kept.select("doc_id", "text"), wanted)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(deduplicate_lines(documents(spark, []), rarity_slots=FEW_SLOTS)) == []
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_an_empty_table_gives_no_rows(spark, use_numpy):
+    assert rows_of(deduplicate_lines(documents(spark, []), 0.8, FEW_SLOTS, use_numpy)) == []
 
 
 def test_the_query_equals_brute_force(spark, tiny_dir):
