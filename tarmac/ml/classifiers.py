@@ -111,7 +111,12 @@ class TrainingSet:
             delayed, on_time = (kind.class_weight(self.classes, label) for label in (True, False))
             weight = F.when(is_delayed(), delayed).otherwise(on_time)
         rows = fitted._vectors(kind).withColumn(_WEIGHT, weight)
-        return DelayModel(name, fitted.preparation, estimator.fit(rows))
+        if not kind.grows_trees:
+            rows.persist()
+        try:
+            return DelayModel(name, fitted.preparation, estimator.fit(rows))
+        finally:
+            rows.unpersist()
 
     @cached_property
     def _tree_sample(self) -> "TrainingSet":
@@ -122,8 +127,8 @@ class TrainingSet:
     def _vectors(self, kind: "ModelKind") -> DataFrame:
         """Many passes repay one shuffle into even tasks.
 
-        MLlib caches its input while it fits and then lets it go. Only the trees' vectors are also
-        stored, in an order that follows from their values, because bagging draws by position.
+        The trees' vectors are stored, in an order that follows from their values, because bagging
+        draws by position. The logistic model's are only cached while it is fitted.
         """
         total = self.classes.total
         tasks = min(math.ceil(total / kind.min_rows_per_task), _USUAL_TASKS)
@@ -170,7 +175,7 @@ def _compact_boosted_trees(training: TrainingSet) -> Estimator:
 
 MODEL_KINDS = {
     LOGISTIC: ModelKind(
-        _logistic_regression, ClassCounts.balanced_weight, 60_000, grows_trees=False
+        _logistic_regression, ClassCounts.balanced_weight, 100_000, grows_trees=False
     ),
     FOREST: ModelKind(_random_forest, ClassCounts.balanced_weight, 1_000),
     BOOSTED: ModelKind(_boosted_trees, ClassCounts.boosting_weight, 10_000, Layout.PAIRED),
