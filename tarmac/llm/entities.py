@@ -1,5 +1,6 @@
 """Finding personal data in a text, and the value that all mentions of one entity share."""
 
+import ipaddress
 import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -9,7 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tarmac.llm.person_names import ABBREVIATED_TITLES, GIVEN_NAMES, SPELLED_OUT_TITLES
+from tarmac.llm.person_names import (
+    ABBREVIATED_TITLES,
+    GIVEN_NAMES,
+    INTRODUCTIONS,
+    PARTICLES,
+    SPELLED_OUT_TITLES,
+)
 
 
 class Mention(NamedTuple):
@@ -48,6 +55,19 @@ def _ipv4(found: str) -> str | None:
     return ".".join(map(str, octets)) if max(octets) < 256 else None
 
 
+def _ipv6(found: str) -> str | None:
+    """With fewer than three groups in use it is a well-known address, or a scope in source code."""
+    try:
+        groups = ipaddress.IPv6Address(found).exploded.split(":")
+    except ValueError:
+        return None
+    return ":".join(groups) if groups.count("0000") <= 5 else None
+
+
+def _mac(found: str) -> str:
+    return found.replace(found[2], "").lower()
+
+
 def _phone(found: str) -> str | None:
     return _digits(found) if 7 <= len(_digits(found)) <= 14 else None
 
@@ -68,7 +88,10 @@ def _detector(kind: str, hint: str, pattern: str, value: Callable) -> _Detector:
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(ABBREVIATED_TITLES)})\.?|{'|'.join(SPELLED_OUT_TITLES)}"
 _NAME = r"\p{Lu}\p{L}{0,40}(?:['’-]\p{Lu}\p{L}{1,40})?(?<=\p{L}{2})"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_LINK = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _NAME_WORD = regex.compile(r"\b\p{Lu}\p{L}+\b")
+_HEX_PAIR, _HEX_GROUP = "[0-9A-Fa-f]{2}", "[0-9A-Fa-f]{0,4}"
 
 # Where mentions overlap, the earlier kind wins. A phone's country code is not part of the mention.
 _DETECTORS = (
@@ -96,6 +119,18 @@ _DETECTORS = (
         r"(?<!\w|\d\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.\d)",
         _ipv4,
     ),
+    _detector(
+        "ipv6",
+        f":{_HEX_GROUP}:",
+        rf"(?<![\w:]){_HEX_GROUP}(?::{_HEX_GROUP}){{2,7}}(?<![^:]:)(?!:?\w)",
+        _ipv6,
+    ),
+    _detector(
+        "mac",
+        f"[:-]{_HEX_PAIR}[:-]",
+        rf"(?<!\w|\b{_HEX_PAIR}[:-]){_HEX_PAIR}([:-])(?:{_HEX_PAIR}\1){{4}}{_HEX_PAIR}(?![:-]?\w)",
+        _mac,
+    ),
     _detector("ssn", r"-\p{Nd}{2}-", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!\w|-\d)", _digits),
     _detector(
         "phone",
@@ -111,8 +146,9 @@ _DETECTORS = (
     ),
     _detector(
         "name",
-        rf"(?:{_TITLE}|{_GIVEN}) ",
-        rf"\b(?:(?:{_TITLE}) )+\K{_NAME}(?: {_NAME}){{0,2}}|\b(?:{_GIVEN})(?: {_NAME}){{1,2}}",
+        rf"(?:{_TITLE}|{_INTRODUCTION}|{_GIVEN}) ",
+        rf"\b(?:(?:{_TITLE}|{_INTRODUCTION}) )+\K{_LINK}{_NAME}(?: {_LINK}{_NAME}){{0,2}}"
+        rf"|\b(?:{_GIVEN})(?: {_LINK}{_NAME}){{1,2}}",
         str.lower,
     ),
 )
@@ -121,9 +157,10 @@ _DETECTORS = (
 def find_mentions(texts: pa.Array) -> Iterator[list[Mention]]:
     """The mentions in each text, in order and without overlaps.
 
-    A person is a known given name or a title, followed by capitalised words. Each word of the name
-    is an entity of its own and is then found all over that text, so "Ms. Keller" and a bare
-    "Keller" refer to the same one as "Anna Keller".
+    A person is a known given name, a title or a phrase such as "my name is", followed by
+    capitalised words. Initials and particles such as "van" may stand between, but are no mentions.
+    Each word of the name is an entity of its own and is then found all over that text, so
+    "Ms. Keller" and a bare "Keller" refer to the same one as "Anna Keller".
     """
     texts = texts.fill_null("")
     hinted = np.array([pc.match_substring_regex(texts, d.hint) for d in _DETECTORS], bool).T

@@ -1,4 +1,4 @@
-"""The given names and titles by which people are recognised."""
+"""The given names, titles and phrases by which people are recognised."""
 
 # Common given names by script and gender. Surrogates come from the same list as the original.
 GIVEN_NAMES = {
@@ -28,6 +28,21 @@ GIVEN_NAMES = {
 ABBREVIATED_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
 SPELLED_OUT_TITLES = "Frau Herr Madame Miss Monsieur Señor Señora".split()
 
+# Phrases with which people introduce themselves, in any case.
+INTRODUCTIONS = (
+    "ich heiße",
+    "je m'appelle",
+    "je m’appelle",
+    "me llamo",
+    "mein name ist",
+    "mi nombre es",
+    "my name is",
+    "меня зовут",
+)
+
+# Small words that join the parts of a name.
+PARTICLES = "bin da de del della den der di dos du la le van von".split()
+
 # Endings by which a surname shows its bearer's gender.
 GENDERED_ENDINGS = (
     "dóttir son ová ova ov ska ski ова ов ева ев ина ин ская ский πούλου πουλος"

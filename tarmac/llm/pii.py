@@ -23,7 +23,7 @@ _REWRITTEN = "struct<text string, spans array<struct<kind string, start long, en
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, the rewritten ``text``, ``n_replaced`` and the ``spans`` of its surrogates.
 
-    Names, e-mail addresses, phone, card, account and social security numbers and IPv4 addresses are
+    Names, phone, card, account and social security numbers and e-mail, IP and MAC addresses are
     replaced. Under one ``key``, which must stay secret, all mentions of an entity get the same
     surrogate, each in its own format. No two entities share a surrogate, and none is given a value
     that the corpus really holds, except that listed given names trade places. Spans count code

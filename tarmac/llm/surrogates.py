@@ -23,6 +23,8 @@ _LETTER_CLASSES = (
 )
 _NAME_LISTS = {name.lower(): group for group, names in GIVEN_NAMES.items() for name in names}
 _NUMERIC_KINDS = ("card", "phone", "ssn")
+# The area numbers under which social security numbers are issued.
+_SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -42,13 +44,23 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{_scrambled(mailbox + '0' * extra, draw)}@{host}.{top_level}"
     if kind == "ipv4":
         return _address(value, draw, extra)
+    if kind == "ipv6":
+        return ":".join(_hex_group(group, draw, extra) for group in value.split(":"))
+    if kind == "mac":
+        signs = value + "0" * extra
+        return "".join(draw.choice("abcdef" if s.isalpha() else string.digits) for s in signs)
     if kind == "iban":
         account = _scrambled(value[4:].lower() + "0" * extra, draw).upper()
         return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02d}{account}"
     if kind == "card":
         number = value[0] + _scrambled(value[2:] + "0" * extra, draw)
         return number + str(-luhn_remainder(number + "0") % 10)
-    return _scrambled(value + "0" * extra, draw)
+    if kind == "ssn":
+        area, group, serial = draw.choice(_SSN_AREAS), draw.randint(1, 99), draw.randint(1, 9999)
+        return f"{area:03d}{group:02d}{serial:04d}{_scrambled('0' * extra, draw)}"
+    # A phone's leading 0 or 1 is a dialling prefix, which no other number starts with.
+    lead = value[0] if value[0] in "01" else draw.choice(string.digits[2:])
+    return lead + _scrambled(value[1:] + "0" * extra, draw)
 
 
 def is_listed_name(kind: str, value: str) -> bool:
@@ -60,6 +72,8 @@ def dressed_like(mention: str, kind: str, surrogate: str) -> str:
     """The surrogate in the mention's own case, digit script and punctuation."""
     if kind == "ipv4":
         return surrogate
+    if kind == "ipv6":
+        return _abbreviated_like(mention, surrogate)
     if kind in ("name", "email"):
         cases = mention.ljust(len(surrogate), mention[-1])
         return "".join(_cased_like(old, new) for old, new in zip(cases, surrogate, strict=False))
@@ -68,7 +82,7 @@ def dressed_like(mention: str, kind: str, surrogate: str) -> str:
         new = next(signs) if old.isalnum() else old
         if kind in _NUMERIC_KINDS and old.isdecimal():
             new = chr(ord(old) - unicodedata.decimal(old) + int(new))
-        dressed.append(new)
+        dressed.append(_cased_like(old, new))
     return "".join([*dressed, *signs])
 
 
@@ -103,6 +117,20 @@ def _address(value: str, draw: random.Random, extra: int) -> str:
     return ".".join(str(draw.randrange(*bounds[len(octet)])) for octet in value.split("."))
 
 
+def _hex_group(group: str, draw: random.Random, extra: int) -> str:
+    """Zero stays zero. Others keep their number of digits, unless those values are used up."""
+    if not (digits := len(group.lstrip("0"))):
+        return group
+    return f"{draw.randrange(16 ** (digits - 1), 16 ** min(digits + extra, 4)):04x}"
+
+
+def _abbreviated_like(mention: str, address: str) -> str:
+    """An IPv6 address that leaves out the same zeros as the mention, in the mention's case."""
+    used = iter(group.lstrip("0") for group in address.split(":") if group != "0000")
+    groups = (next(used).zfill(len(old)) if old.strip("0") else old for old in mention.split(":"))
+    return _cased_like(mention, ":".join(groups))
+
+
 def _scrambled(text: str, draw: random.Random) -> str:
     return "".join(draw.choice(_stand_ins(sign)) for sign in text)
 

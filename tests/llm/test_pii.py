@@ -2,6 +2,7 @@
 
 import random
 import re
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,7 @@ EXAMPLES = [
     ("card", "378282246310005"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("ipv4", "192.0.2.17"),
+    ("mac", "00:00:5E:00:53:af"),
     ("ssn", "078-05-1120"),
     ("phone", "(212) 555-0187"),
     ("phone", "٢١٢-٥٥٥-٠١٨٧"),
@@ -54,6 +56,43 @@ def test_lookalikes_are_left_alone():
     assert mentioned("4111111111111112 v1.2.3.4.5 300.1.1.1 2025-01-06 Anna went. Dr. who") == []
 
 
+def test_times_scopes_and_key_digests_are_no_addresses():
+    assert mentioned("12:34:56 add::bad ::1 std::vector 0a:1b:2c:3d:4e:5f:60:71:82:93") == []
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("John F. Quillby spoke.", ["John", "Quillby"]),
+        ("Ask Dr. J.R. Quillby.", ["Quillby"]),
+        ("Anna van der Quill wrote", ["Anna", "Quill"]),
+        ("My name is Zorba Quillby. Call me ZORBA.", ["Zorba", "Quillby", "ZORBA"]),
+        ("Меня зовут Зорина", ["Зорина"]),
+        ("my name is not known, said Anna de facto", []),
+    ],
+)
+def test_names_with_initials_particles_and_introductions(text, names):
+    assert mentioned(text) == [("name", name) for name in names]
+
+
+def test_surrogate_numbers_are_of_a_sort_that_gets_issued():
+    for key in (bytes([n]) for n in range(256)):
+        ssn = propose(key, "ssn", "078051120")
+        assert re.fullmatch(r"(?!000|666|9)\d{3}(?!00)\d{2}(?!0000)\d{4}", ssn)
+        assert propose(key, "phone", "2125550187")[0] not in "01"
+        assert propose(key, "phone", "02079460958")[0] == "0"
+
+
+def test_all_spellings_of_a_network_address_corefer(spark):
+    spellings = ["2001:db8::a:17", "2001:0DB8:0:0:0000:0:000A:17", "00:00:5e:00:53:af"]
+    spellings += ["00-00-5E-00-53-AF"]
+    ((_, text, count, _),) = replaced(spark, [(1, ": ".join(spellings))])
+    short, long, colons, dashes = new = text.split(": ")
+    assert count == 4 and list(map(len, new)) == list(map(len, spellings))
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address(spellings[0])
+    assert colons == dashes.lower().replace("-", ":") != spellings[2]
+
+
 def test_a_country_code_is_kept():
     assert mentioned("+44 20 7946 0958, +12125550187") == [
         ("phone", "20 7946 0958"),
