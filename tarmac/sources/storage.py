@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 

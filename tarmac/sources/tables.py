@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tarmac.sources.storage import Folder, Versions, literal_glob
 _WRITE_FOLDER = "write-"
 _MONTH_FOLDER = "calendar_month"
 _PARTS_PER_DAY = 8
+_WRITES_PER_COMPACTION = 16
+_SMALL_WRITE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -101,6 +104,25 @@ class Table:
         months = months_in(changes, self.monthly_by)
         self.replace_months(months, combine(self.read(months).unionByName(changes)), batch)
 
+    def compact(self) -> None:
+        """Rewrite the latest run of small writes as one, once there are enough of them.
+
+        Called after each append, this lets the folders grow with the data rather than with the
+        appends. Large writes are never read, and the latest batch of each source stays as it is.
+        """
+
+        def is_small(write: str) -> bool:
+            return Folder(self.spark, f"{self.path}/{write}").size() < _SMALL_WRITE_BYTES
+
+        version = self._current()[1]
+        latest_batches = {seen["folder"] for seen in version["batches"].values()}
+        newest_first = dict.fromkeys(map(_write_of, reversed(version["folders"])))
+        small = set(takewhile(is_small, (w for w in newest_first if w not in latest_batches)))
+        if len(small) >= _WRITES_PER_COMPACTION:
+            merged = [folder for folder in version["folders"] if _write_of(folder) in small]
+            rows = self._scan([f"{self.path}/{folder}" for folder in merged])
+            self._write(rows, None, supersedes=lambda folder: _write_of(folder) in small)
+
     def clear(self) -> None:
         """Start again as an empty table that has seen no batch."""
         number, version = self._current()
@@ -120,7 +142,7 @@ class Table:
         A write that is still running is listed too, so ask while the table's writer is idle.
         """
         version = self._current()[1]
-        used = {folder.split("/")[0] for folder in version["folders"]}
+        used = set(map(_write_of, version["folders"]))
         writes = [n for n in Folder(self.spark, self.path).names() if n.startswith(_WRITE_FOLDER)]
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
@@ -232,6 +254,10 @@ def months_in(rows: DataFrame, date_column: str) -> list[date]:
     return sorted(row.month_start for row in collect_summary(months, "calendar months"))
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

@@ -65,6 +65,7 @@ def load_files(
         with writing:
             if paths and not landing.has(batch):
                 landing.append(FlightDelivery(spark, paths, csv).flights(), batch)
+                landing.compact()
 
     def store(files: DataFrame, batch: Batch) -> None:
         append([file.path for file in files.collect() if not is_hidden(file.path)], batch)
@@ -88,6 +89,7 @@ def append_features(
     def store(clean: DataFrame, batch: Batch) -> None:
         with _batch_features(clean, weather) as rows:
             features.append(rows, batch)
+        features.compact()
 
     return for_each_batch(clean_flights(raw), store, progress)
 
@@ -102,6 +104,7 @@ def append_predictions(
     def store(clean: DataFrame, batch: Batch) -> None:
         with _batch_features(clean, weather) as rows:
             predictions.append(predict(rows, saved.model, threshold), batch)
+        predictions.compact()
 
     return for_each_batch(clean_flights(raw), store, progress)
 

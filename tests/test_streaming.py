@@ -111,6 +111,17 @@ def test_streamed_features_equal_the_batch(spark, tmp_path, feed, progress, weat
     assert_same_rows(table.read(), all_features)
 
 
+def test_a_stream_merges_its_small_appends(
+    spark, tmp_path, feed, progress, weather, all_features, monkeypatch
+):
+    monkeypatch.setattr("tarmac.sources.tables._WRITES_PER_COMPACTION", 2)
+    table = Warehouse(spark, tmp_path).features
+    batches = [FIRST_FLIGHTS, LATE_FLIGHTS[:1], LATE_FLIGHTS[1:]]
+    feed(lambda raw: flights.append_features(raw, weather, table, progress), table, batches)
+    assert len(table.folders([JANUARY_6])) == 2
+    assert_same_rows(table.read(), all_features)
+
+
 def test_streamed_predictions_equal_the_batch(
     spark, tiny_dir, tmp_path, feed, progress, weather, all_features
 ):

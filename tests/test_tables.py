@@ -64,6 +64,30 @@ def test_a_batch_is_stored_once(spark, table):
     assert table.read().isEmpty() and not table.has(Batch("a"))
 
 
+def test_compacting_bounds_the_folders_and_keeps_rows_and_batches(spark, table, monkeypatch):
+    monkeypatch.setattr("tarmac.sources.tables._WRITES_PER_COMPACTION", 3)
+    for n in range(6):
+        table.append(frame(spark, [(JANUARY, n)], SCHEMA), Batch("stream", n))
+        table.compact()
+        assert len(table.folders()) <= 3
+    table.append(frame(spark, [(JANUARY, 2)], SCHEMA), Batch("stream", 2))
+    assert_same_rows(table.read(), [(JANUARY, n) for n in range(6)])
+    assert_same_rows(table.rows_of(Batch("stream", 5)), [(JANUARY, 5)])
+
+
+def test_compacting_spares_large_writes_and_revives_no_replaced_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tarmac.sources.tables._WRITES_PER_COMPACTION", 2)
+    monkeypatch.setattr("tarmac.sources.tables._SMALL_WRITE_BYTES", 20_000)
+    table = Table(spark, tmp_path / "table", SCHEMA, monthly_by="day")
+    table.append(spark.range(20_000).select(F.lit(MARCH).alias("day"), F.hash("id").alias("n")))
+    large = table.folders()
+    table.append(frame(spark, [(JANUARY, 1), (FEBRUARY, 2)], SCHEMA))
+    table.replace_months([FEBRUARY], frame(spark, [(JANUARY, 3)], SCHEMA))
+    table.compact()
+    assert table.folders([MARCH]) == large and len(table.folders([JANUARY])) == 1
+    assert_same_rows(table.read([JANUARY, FEBRUARY]), [(JANUARY, 1), (JANUARY, 3)])
+
+
 def test_replacing_months_leaves_the_others_files_alone(spark, monthly):
     january_folders = monthly.folders([JANUARY])
     monthly.replace_months([FEBRUARY], frame(spark, [(MARCH, 3)], SCHEMA))
