@@ -7,7 +7,7 @@ from tarmac.functions.dates import minute_of_day
 from tarmac.joins import broadcast_if_small
 from tarmac.operators.cleaning import CLEANING_RULES, repair_dates
 from tarmac.operators.summaries import summarize
-from tarmac.runtime import materialize, stack
+from tarmac.runtime import materialize, stack, width_for
 from tarmac.schemas import CAUSE_COLUMNS, FLIGHTS_RAW
 
 # The columns that the cleaning rules look at, and the cancellation flag.
@@ -23,6 +23,9 @@ INSPECTED_COLUMNS = (
     "diverted",
 )
 
+# A task that compares whole landing rows holds about 300 bytes for each.
+COMPARED_ROWS_PER_TASK = 250_000
+
 
 def rule_pass_counts(raw: DataFrame) -> DataFrame:
     """All rows, and the rows that pass each cleaning rule on its own, counted in one scan."""
@@ -46,16 +49,26 @@ def delivery_overlap(delivered: DataFrame, raw: DataFrame) -> DataFrame:
 
     A row is ``already_stored`` if the landing table has an equal one, and otherwise
     ``in_earlier_file`` if a file whose name sorts first has. Dates are repaired on both sides,
-    since a load may have done so. Only the delivered days of the landing table are shuffled, and
-    repeats within a file are counted before rows are compared.
+    since a load may have done so. Only the delivered days of the landing table are shuffled.
+
+    One split of compressed Parquet can hold many millions of distinct rows, so rows are dealt into
+    tasks of a fixed size before they are grouped. The copies within each split are counted first,
+    which keeps those of a very common row from meeting in one task.
     """
     columns, delivered = FLIGHTS_RAW.names, materialize(repair_dates(delivered))
     days = broadcast_if_small(delivered.select(F.col("fl_date").alias("day")).distinct())
     stored = repair_dates(raw).join(days, F.col("fl_date").eqNullSafe(F.col("day")), "left_semi")
     both = stack([delivered, stored])
-    counts = both.groupBy(*columns, "file_name").agg(F.count("*").alias("rows"))
+    tasks, content = width_for(both, COMPARED_ROWS_PER_TASK), ["row_hash", *columns]
+    counts = (
+        both.withColumns({"row_hash": F.xxhash64(*columns), "split": F.spark_partition_id()})
+        .repartition(tasks, "row_hash", "split")
+        .groupBy(*content, "split", "file_name")
+        .agg(F.count("*").alias("rows"))
+        .repartition(tasks, "row_hash")
+    )
     # Stored rows have no file name, and nulls sort first.
-    first_source = F.first("file_name").over(Window.partitionBy(columns).orderBy("file_name"))
+    first_source = F.first("file_name").over(Window.partitionBy(content).orderBy("file_name"))
     sourced = counts.withColumn("source", first_source).where(F.col("file_name").isNotNull())
 
     def rows_where(condition: Column) -> Column:

@@ -7,7 +7,7 @@ from tarmac.operators.quality import delivery_overlap
 from tarmac.plans.flights import diagnose
 from tarmac.queries.inputs import Inputs
 from tarmac.schemas import FLIGHTS_CLEAN, FLIGHTS_RAW, FLIGHTS_RAW_BY_FILE
-from tests.helpers import assert_same_rows, frame, raw_flight, rows_of
+from tests.helpers import assert_same_rows, frame, jobs_started, raw_flight, rows_of
 
 
 def test_repair_fills_only_missing_dates_and_can_be_repeated(spark):
@@ -56,3 +56,23 @@ def test_overlap_prefers_stored_rows_to_earlier_files(spark):
         frame(spark, delivered, FLIGHTS_RAW_BY_FILE), frame(spark, [stored] * 2, FLIGHTS_RAW)
     )
     assert_same_rows(overlap, [("a.csv", 3, 1, 0, 2), ("b.csv", 3, 1, 1, 1)])
+
+
+def test_overlap_is_compared_in_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("tarmac.operators.quality.COMPARED_ROWS_PER_TASK", 10)
+    stored = [raw_flight(distance=float(miles)) for miles in range(300)]
+    files = {"a.csv": [-0.0, *range(250, 350)], "b.csv": [349] * 98 + [350]}
+    delivered = [
+        raw_flight(distance=float(miles)) | {"file_name": name}
+        for name, distances in files.items()
+        for miles in distances
+    ]
+    with jobs_started(spark) as jobs:
+        overlap = delivery_overlap(
+            frame(spark, delivered, FLIGHTS_RAW_BY_FILE).repartition(3),
+            frame(spark, stored, FLIGHTS_RAW),
+        )
+        assert_same_rows(overlap, [("a.csv", 101, 51, 0, 50), ("b.csv", 99, 0, 98, 1)])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) >= 50
