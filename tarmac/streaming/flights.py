@@ -3,9 +3,8 @@
 Flight records arrive weeks late and all of them must count, so no stream sets a watermark.
 """
 
+import math
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from tarmac.operators.summaries import (
     delay_rate_pct,
     summarize,
 )
-from tarmac.runtime import collect_summary, materialize
+from tarmac.runtime import collect_summary, materialize, shuffle_width
 from tarmac.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tarmac.sources.flight_files import CSV_FILES, CsvFormat, FlightDelivery
 from tarmac.sources.storage import Files, is_hidden, literal_glob
@@ -34,6 +33,7 @@ from tarmac.streaming.batches import Progress, between_batches, for_each_batch
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _ORIGIN_DAY = ("flight_date", "origin")
+_FLIGHTS_PER_TASK = 500_000
 
 
 def load_files(
@@ -87,8 +87,7 @@ def append_features(
     """Clean a stream of landing rows, add the stored weather and append to the feature table."""
 
     def store(clean: DataFrame, batch: Batch) -> None:
-        with _batch_features(clean, weather) as rows:
-            features.append(rows, batch)
+        features.append(build_features(clean, _prepare_batch(clean, weather)), batch)
         features.compact()
 
     return for_each_batch(clean_flights(raw), store, progress)
@@ -102,8 +101,8 @@ def append_predictions(
     threshold = saved.threshold()
 
     def store(clean: DataFrame, batch: Batch) -> None:
-        with _batch_features(clean, weather) as rows:
-            predictions.append(predict(rows, saved.model, threshold), batch)
+        rows = build_features(clean, _prepare_batch(clean, weather))
+        predictions.append(predict(rows, saved.model, threshold), batch)
         predictions.compact()
 
     return for_each_batch(clean_flights(raw), store, progress)
@@ -182,11 +181,14 @@ def weather_for(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return of_those_days.join(broadcast_if_small(origin_days.toDF(*keys)), keys, "left_semi")
 
 
-@contextmanager
-def _batch_features(clean: DataFrame, weather: DataFrame) -> Iterator[DataFrame]:
-    """A batch's feature rows. The batch is cached meanwhile, so that it is computed only once."""
-    clean.persist()
-    try:
-        yield build_features(clean, weather_for(clean, weather))
-    finally:
-        clean.unpersist()
+def _prepare_batch(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """Size a batch's shuffles by its rows, and return the weather that it needs.
+
+    A stream runs in its own copy of the session and would keep the width of its first start,
+    however large a backlog gets. The batch is not cached: reading its files again costs less.
+    """
+    origin_days = materialize(clean.groupBy(*_ORIGIN_DAY).count())
+    flights = origin_days.agg(F.sum("count")).first()[0] or 0
+    width = max(shuffle_width(weather.sparkSession), math.ceil(flights / _FLIGHTS_PER_TASK))
+    clean.sparkSession.conf.set("spark.sql.shuffle.partitions", width)
+    return weather_for(origin_days, weather)

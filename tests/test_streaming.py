@@ -12,6 +12,7 @@ from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.features import build_features
 from tarmac.queries.inputs import Inputs
 from tarmac.queries.training import saved_baseline
+from tarmac.runtime import shuffle_width
 from tarmac.schemas import (
     AIRPORT_WEATHER,
     FLIGHTS_RAW,
@@ -207,3 +208,30 @@ def test_a_late_record_adds_only_its_own_origin_day_of_weather(spark):
     needed = flights.weather_for(clean_flights(frame(spark, batch, FLIGHTS_RAW)), hours)
     origin_days = needed.select("airport_code", "obs_date")
     assert_same_rows(origin_days, [("AAA", JUNE_2), ("BBB", JANUARY_6)])
+
+
+def test_a_large_batch_comes_in_small_files_and_is_not_cached(
+    spark, tmp_path, progress, monkeypatch
+):
+    monkeypatch.setattr("tarmac.sources.replay.MAX_ROWS_PER_FILE", 5)
+    raw = frame(spark, [raw_flight(distance=1.0 + n) for n in range(60)], FLIGHTS_RAW).coalesce(1)
+    hours = frame(spark, [("AAA", JANUARY_6, 9)], AIRPORT_WEATHER)
+    stream = replay_as_stream(raw, str(tmp_path / "inbox"), batches=2)
+    assert len(list((tmp_path / "inbox").glob("*.parquet"))) == 12
+
+    cached, features = [], Warehouse(spark, tmp_path).features
+    monkeypatch.setattr(type(raw), "persist", lambda rows: cached.append(rows))
+    flights.append_features(stream, hours, features, progress).awaitTermination()
+    assert not cached
+    assert_same_rows(features.read(), build_features(clean_flights(raw), hours))
+
+
+def test_a_batch_is_shuffled_in_more_tasks_as_it_grows(spark, tmp_path, progress, monkeypatch):
+    monkeypatch.setattr(flights, "_FLIGHTS_PER_TASK", 1)
+    raw = frame(spark, [raw_flight()] * 300, FLIGHTS_RAW)
+    stream = replay_as_stream(raw, str(tmp_path / "inbox"), batches=1)
+    usual, widths, features = shuffle_width(spark), [], Warehouse(spark, tmp_path).features
+    features.append = lambda rows, _: widths.append(shuffle_width(rows.sparkSession))
+    hours = frame(spark, [], AIRPORT_WEATHER)
+    flights.append_features(stream, hours, features, progress).awaitTermination()
+    assert (widths, shuffle_width(spark)) == ([300], usual)
