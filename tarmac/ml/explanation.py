@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.classifiers import LOGISTIC, DelayModel, MissingClassError, TrainingSet
+from tarmac.ml.ensembles import saved_nodes
 from tarmac.ml.preparation import Layout
-from tarmac.runtime import empty_frame, scratch_folder, small_frame
+from tarmac.runtime import empty_frame, small_frame
 from tarmac.schemas import DOUBLE, INT, STRING, record
 
 # Rankings settle long before the coefficients of rarely seen codes do.
@@ -60,9 +61,7 @@ def _gain_shares(model: DelayModel) -> Iterable[float]:
 def _unpaired_gain_shares(model: DelayModel) -> np.ndarray:
     """MLlib sums the gain per position. In the saved trees, a threshold's sign tells the slot."""
     spark = model.preparation.vocabulary.sparkSession
-    folder = scratch_folder(spark, "trees")
-    model.classifier.save(folder)
-    splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    splits = saved_nodes(spark, model.classifier).where("leftChild >= 0")
     is_high, weight = F.col("split.leftCategoriesOrThreshold")[0] > 0, F.col("impurityStats")[0]
     sides = splits.groupBy("split.featureIndex", is_high).agg(F.sum(F.col("gain") * weight))
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from tarmac.ml.classifiers import (
     BOOSTED,
@@ -254,3 +255,26 @@ def test_monthly_validation_never_sees_the_month_it_scores(spark):
     assert (march.train_rows, march.test_rows, april.train_rows) == (320, 300, 620)
     assert march.roc_auc > 0.7 and april.roc_auc < 0.4
     assert validate_by_month(dated.limit(0)).isEmpty()
+
+
+def assert_scores_like_mllib_without_vectors(spark, monkeypatch, model):
+    strangers = [feature_row(**{code: "NEW"}) for code in ("op_unique_carrier", "origin", "dest")]
+    flights = model_frame(frame(spark, [*invented_flights(700, 7), *strangers], FLIGHT_FEATURES))
+    scored = model.classifier.transform(model.preparation.with_vector(flights, model.layout))
+    probability = vector_to_array(scored[model.classifier.getProbabilityCol()])[1]
+    wanted = scored.select(*flights.columns, probability).collect()
+
+    monkeypatch.delattr(type(model.preparation), "with_vector")
+    assert_same_rows(model.score(flights), wanted, tolerance=1e-12)
+
+
+@pytest.mark.parametrize(
+    "name, params",
+    [
+        (FOREST, {"numTrees": 10}),
+        (FOREST, {"numTrees": 2, "maxDepth": 0}),
+        (BOOSTED, {"maxIter": 5}),
+    ],
+)
+def test_trees_score_whole_batches_as_mllib_scores_rows(spark, training, monkeypatch, name, params):
+    assert_scores_like_mllib_without_vectors(spark, monkeypatch, training.fit(name, **params))
