@@ -22,10 +22,11 @@ from tarmac.ml.experiments import validate_by_month
 from tarmac.ml.explanation import feature_importance
 from tarmac.ml.frame import LABEL, model_frame
 from tarmac.ml.preparation import Layout
-from tarmac.ml.sampling import stratified_split, train_and_test
+from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore, NoSavedModelError
 from tarmac.plans import modelling
+from tarmac.runtime import run_side_by_side
 from tarmac.schemas import FLIGHT_FEATURES
 from tarmac.sources.metric_reports import REPORTED_METRICS
 from tarmac.sources.tables import read_table
@@ -278,3 +279,17 @@ def assert_scores_like_mllib_without_vectors(spark, monkeypatch, model):
 )
 def test_trees_score_whole_batches_as_mllib_scores_rows(spark, training, monkeypatch, name, params):
     assert_scores_like_mllib_without_vectors(spark, monkeypatch, training.fit(name, **params))
+
+
+def test_ensembles_fitted_side_by_side_share_one_sample(spark, features, monkeypatch):
+    draws = []
+
+    def noted(rows, size):
+        draws.append(size)
+        return sample_rows(rows, size)
+
+    monkeypatch.setattr("tarmac.ml.classifiers.sample_rows", noted)
+    training = TrainingSet(model_frame(features), max_tree_rows=500)
+    smallest = {FOREST: {"numTrees": 1}, BOOSTED: {"maxIter": 1}}
+    run_side_by_side(spark, lambda name: training.fit(name, maxDepth=1, **smallest[name]), smallest)
+    assert draws == [500]
