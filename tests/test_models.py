@@ -293,3 +293,7 @@ def test_ensembles_fitted_side_by_side_share_one_sample(spark, features, monkeyp
     smallest = {FOREST: {"numTrees": 1}, BOOSTED: {"maxIter": 1}}
     run_side_by_side(spark, lambda name: training.fit(name, maxDepth=1, **smallest[name]), smallest)
     assert draws == [500]
+
+
+def test_the_logistic_model_scores_as_mllib_does_without_vectors(spark, training, monkeypatch):
+    assert_scores_like_mllib_without_vectors(spark, monkeypatch, training.fit(LOGISTIC))
