@@ -297,3 +297,9 @@ def test_ensembles_fitted_side_by_side_share_one_sample(spark, features, monkeyp
 
 def test_the_logistic_model_scores_as_mllib_does_without_vectors(spark, training, monkeypatch):
     assert_scores_like_mllib_without_vectors(spark, monkeypatch, training.fit(LOGISTIC))
+
+
+def test_rows_are_not_sorted_to_deal_them_out_for_a_logistic_fit(training, capsys, monkeypatch):
+    monkeypatch.setattr("tarmac.ml.classifiers._MAX_ROWS_PER_TASK", 1000)
+    training.fit(LOGISTIC, maxIter=1).classifier.summary.predictions.explain()
+    assert "RoundRobinPartitioning" not in capsys.readouterr().out
