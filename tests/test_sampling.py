@@ -76,3 +76,15 @@ def test_samples_of_the_tables_are_uniform(spark, data_dir):
         for value, share in shares[shares >= 0.01].items():
             error = abs((small[column] == value).mean() - share)
             assert error <= 5 * math.sqrt(share * (1 - share) / len(small))
+
+
+def test_a_split_is_read_again_from_columnar_files(spark):
+    files = stratified_split(frame(spark, ROWS, COLUMNS)).inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
+
+
+def test_the_hashes_of_a_split_are_not_fused_into_one_generated_method(spark, capsys):
+    flights = spark.range(50_000).withColumn(LABEL, (F.col("id") % 5 == 0).cast("int"))
+    stratified_split(flights).where("split_name = 'test'").select("id").explain()
+    (hashing,) = (line for line in capsys.readouterr().out.splitlines() if "xxhash64" in line)
+    assert hashing.lstrip(" +-").startswith("Filter")
