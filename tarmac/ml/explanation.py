@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tarmac.ml.classifiers import LOGISTIC, DelayModel, MissingClassError, TrainingSet
 from tarmac.ml.ensembles import saved_nodes
+from tarmac.ml.frame import CODE_FEATURES, LABEL, NUMERIC_FEATURES
 from tarmac.ml.preparation import Layout
-from tarmac.runtime import empty_frame, small_frame
+from tarmac.runtime import empty_frame, small_frame, store
 from tarmac.schemas import DOUBLE, INT, STRING, record
 
 # Rankings settle long before the coefficients of rarely seen codes do.
@@ -41,9 +42,13 @@ def odds_ratios(model: DelayModel) -> DataFrame:
 
 
 def converged_odds_ratios(train: DataFrame) -> DataFrame:
-    """:func:`odds_ratios` of the fully converged logistic model; none without both classes."""
+    """:func:`odds_ratios` of the fully converged logistic model; none without both classes.
+
+    Preparing and fitting read the rows several times, so they are computed and stored first.
+    """
+    rows = store(train.select(*NUMERIC_FEATURES, *CODE_FEATURES, LABEL), "training-rows")
     try:
-        training = TrainingSet(train)
+        training = TrainingSet(rows)
     except MissingClassError:
         columns = record(slot_index=INT, slot_name=STRING, odds_ratio=DOUBLE)
         return empty_frame(train.sparkSession, columns)

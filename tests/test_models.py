@@ -19,7 +19,7 @@ from tarmac.ml.classifiers import (
     TrainingSet,
 )
 from tarmac.ml.experiments import validate_by_month
-from tarmac.ml.explanation import feature_importance
+from tarmac.ml.explanation import converged_odds_ratios, feature_importance
 from tarmac.ml.frame import LABEL, model_frame
 from tarmac.ml.preparation import Layout
 from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
@@ -303,3 +303,16 @@ def test_rows_are_not_sorted_to_deal_them_out_for_a_logistic_fit(training, capsy
     monkeypatch.setattr("tarmac.ml.classifiers._MAX_ROWS_PER_TASK", 1000)
     training.fit(LOGISTIC, maxIter=1).classifier.summary.predictions.explain()
     assert "RoundRobinPartitioning" not in capsys.readouterr().out
+
+
+def test_odds_ratios_compute_their_training_rows_once(spark, features):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    train = model_frame(features)
+    assert not converged_odds_ratios(train.mapInArrow(counted, train.schema)).isEmpty()
+    assert computed.value == 3000
