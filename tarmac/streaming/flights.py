@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.dates import literal
 from tarmac.joins import broadcast_if_small
+from tarmac.ml.frame import LABEL, REQUIRED_FEATURES
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore
 from tarmac.operators.cleaning import clean_flights
-from tarmac.operators.features import build_features
+from tarmac.operators.features import build_features, join_weather, route
 from tarmac.operators.reports import monthly_airline_rank
 from tarmac.operators.summaries import (
     MEASURE_INPUTS,
@@ -101,11 +102,12 @@ def append_predictions(
     threshold = saved.threshold()
 
     def store(clean: DataFrame, batch: Batch) -> None:
-        rows = build_features(clean, _prepare_batch(clean, weather))
+        rows = join_weather(clean, _prepare_batch(clean, weather)).withColumn("route", route())
         predictions.append(predict(rows, saved.model, threshold), batch)
         predictions.compact()
 
-    return for_each_batch(clean_flights(raw), store, progress)
+    needed = clean_flights(raw).select("flight_date", *REQUIRED_FEATURES, LABEL)
+    return for_each_batch(needed, store, progress)
 
 
 class DailyOriginDelays:

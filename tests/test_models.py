@@ -20,17 +20,18 @@ from tarmac.ml.classifiers import (
 )
 from tarmac.ml.experiments import validate_by_month
 from tarmac.ml.explanation import converged_odds_ratios, feature_importance
-from tarmac.ml.frame import LABEL, model_frame
+from tarmac.ml.frame import LABEL, REQUIRED_FEATURES, model_frame
 from tarmac.ml.preparation import Layout
 from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore, NoSavedModelError
 from tarmac.plans import modelling
 from tarmac.runtime import run_side_by_side
-from tarmac.schemas import FLIGHT_FEATURES
+from tarmac.schemas import FLIGHT_FEATURES, FLIGHTS_RAW
 from tarmac.sources.metric_reports import REPORTED_METRICS
 from tarmac.sources.tables import read_table
 from tarmac.sources.warehouse import Warehouse
+from tarmac.streaming.flights import append_predictions
 from tests.helpers import assert_same_rows, feature_row, frame, pairwise_auc
 
 # The rule is simple enough for small ensembles; test_model_queries fits them at full size.
@@ -316,3 +317,9 @@ def test_odds_ratios_compute_their_training_rows_once(spark, features):
     train = model_frame(features)
     assert not converged_odds_ratios(train.mapInArrow(counted, train.schema)).isEmpty()
     assert computed.value == 3000
+
+
+def test_a_scoring_stream_carries_only_what_predictions_need(spark, forest_store, monkeypatch):
+    monkeypatch.setattr("tarmac.streaming.flights.for_each_batch", lambda rows, *_: rows.columns)
+    carried = append_predictions(frame(spark, [], FLIGHTS_RAW), None, forest_store, None, None)
+    assert carried == ["flight_date", *REQUIRED_FEATURES, LABEL]
