@@ -74,3 +74,9 @@ def test_an_empty_table_gives_no_rows(spark, use_numpy):
 def test_the_query_equals_brute_force(spark, tiny_dir):
     wanted = brute_force(sample_texts(tiny_dir))
     assert_same_rows(queries.deduplicated_lines(spark, tiny_dir), wanted)
+
+
+def test_the_query_needs_no_python_on_the_executors(spark, native_only, tmp_path):
+    rows = [(1, "a b c d"), (2, "A B C D e\nnew")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.deduplicated_lines(spark, tmp_path), brute_force(rows))
