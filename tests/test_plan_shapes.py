@@ -107,3 +107,16 @@ def test_sql_prepares_only_the_tables_that_it_names(spark, data_dir, monkeypatch
     with jobs_started(spark) as jobs:
         loading.sql_over_tables(spark, data_dir, "SELECT 1")
     assert not jobs
+
+
+def test_a_large_lookup_is_joined_in_bounded_pieces_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "HASHED_ROWS_PER_TASK", 100, raising=False)
+    number = F.col("id")
+    rows = spark.range(40_000).select("id", F.nullif(number % 8000, F.lit(3)).alias("key"))
+    lookup = spark.range(5000).select(number.alias("key"), (number * 2).alias("value"))
+
+    joined = joins.look_up(rows, lookup, ["key"])
+    assert "Sort" not in executed_plan(joined)
+    assert joined.rdd.getNumPartitions() >= 50
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
