@@ -21,7 +21,7 @@ from tarmac.ml.classifiers import (
 from tarmac.ml.experiments import validate_by_month
 from tarmac.ml.explanation import converged_odds_ratios, feature_importance
 from tarmac.ml.frame import LABEL, REQUIRED_FEATURES, model_frame
-from tarmac.ml.preparation import Layout
+from tarmac.ml.preparation import Layout, Preparation
 from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore, NoSavedModelError
@@ -323,3 +323,15 @@ def test_a_scoring_stream_carries_only_what_predictions_need(spark, forest_store
     monkeypatch.setattr("tarmac.streaming.flights.for_each_batch", lambda rows, *_: rows.columns)
     carried = append_predictions(frame(spark, [], FLIGHTS_RAW), None, forest_store, None, None)
     assert carried == ["flight_date", *REQUIRED_FEATURES, LABEL]
+
+
+def test_trees_fitted_on_a_sample_prepare_only_that_sample(features, monkeypatch):
+    prepared, prepare = [], Preparation.fit
+
+    def noted(rows, **options):
+        prepared.append(rows.count())
+        return prepare(rows, **options)
+
+    monkeypatch.setattr(Preparation, "fit", noted)
+    TrainingSet(model_frame(features), max_tree_rows=500).fit(BOOSTED, maxIter=1, maxDepth=1)
+    assert prepared == [500]

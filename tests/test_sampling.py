@@ -88,3 +88,20 @@ def test_the_hashes_of_a_split_are_not_fused_into_one_generated_method(spark, ca
     stratified_split(flights).where("split_name = 'test'").select("id").explain()
     (hashing,) = (line for line in capsys.readouterr().out.splitlines() if "xxhash64" in line)
     assert hashing.lstrip(" +-").startswith("Filter")
+
+
+def test_a_small_sample_stores_few_rows_and_equals_a_draw_from_all(spark, monkeypatch):
+    rows = spark.range(30_000).select(F.nullif(F.col("id") % 20_000, F.lit(7)).alias("a"))
+
+    def stored_rows(sample) -> int:
+        return spark.read.parquet(*sample.inputFiles()).count()
+
+    narrowed = sample_rows(rows, 300)
+    assert stored_rows(narrowed) < 600
+
+    far_too_many, too_few = 10_000, -10
+    for margin in (far_too_many, too_few):
+        monkeypatch.setattr("tarmac.ml.sampling._SPARE_DEVIATIONS", margin)
+        from_all = sample_rows(rows, 300)
+        assert stored_rows(from_all) == 20_000
+        assert_same_rows(narrowed, from_all)
