@@ -335,3 +335,20 @@ def test_trees_fitted_on_a_sample_prepare_only_that_sample(features, monkeypatch
     monkeypatch.setattr(Preparation, "fit", noted)
     TrainingSet(model_frame(features), max_tree_rows=500).fit(BOOSTED, maxIter=1, maxDepth=1)
     assert prepared == [500]
+
+
+@pytest.mark.parametrize("balanced", [True, False])
+def test_a_large_logistic_fit_equals_mllibs_without_vectors(
+    spark, features, training, monkeypatch, tmp_path, balanced
+):
+    wanted, flights = training.fit(LOGISTIC, balanced), model_frame(features)
+    with monkeypatch.context() as large:
+        large.setattr("tarmac.ml.classifiers._MIN_ROWS_FOR_BLOCKS", 1000, raising=False)
+        large.delattr(Preparation, "with_vector")
+        ModelStore(spark, tmp_path).save(training.fit(LOGISTIC, balanced))
+    found = ModelStore(spark, tmp_path).load().model
+
+    coefficients = [model.classifier.coefficients.toArray() for model in (found, wanted)]
+    assert coefficients[0] == pytest.approx(coefficients[1], abs=1e-7)
+    assert_same_rows(found.score(flights), wanted.score(flights), tolerance=1e-7)
+    assert_scores_like_mllib_without_vectors(spark, monkeypatch, found)
