@@ -25,6 +25,7 @@ from tarmac.ml.preparation import Layout, Preparation
 from tarmac.ml.sampling import sample_rows, stratified_split, train_and_test
 from tarmac.ml.scoring import predict
 from tarmac.ml.store import ModelStore, NoSavedModelError
+from tarmac.operators.features import TYPICAL_WEATHER
 from tarmac.plans import modelling
 from tarmac.runtime import run_side_by_side
 from tarmac.schemas import FLIGHT_FEATURES, FLIGHTS_RAW
@@ -32,7 +33,7 @@ from tarmac.sources.metric_reports import REPORTED_METRICS
 from tarmac.sources.tables import read_table
 from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.flights import append_predictions
-from tests.helpers import assert_same_rows, feature_row, frame, pairwise_auc
+from tests.helpers import assert_same_rows, feature_row, frame, jobs_started, pairwise_auc
 
 # The rule is simple enough for small ensembles; test_model_queries fits them at full size.
 CANDIDATES = {
@@ -352,3 +353,15 @@ def test_a_large_logistic_fit_equals_mllibs_without_vectors(
     assert coefficients[0] == pytest.approx(coefficients[1], abs=1e-7)
     assert_same_rows(found.score(flights), wanted.score(flights), tolerance=1e-7)
     assert_scores_like_mllib_without_vectors(spark, monkeypatch, found)
+
+
+def test_fixing_the_weather_needs_no_second_preparation(spark, features, training, monkeypatch):
+    afresh = TrainingSet(model_frame(features.drop(*TYPICAL_WEATHER))).fit(LOGISTIC)
+    monkeypatch.setattr("tarmac.ml.classifiers._MIN_ROWS_FOR_BLOCKS", 1000)
+    training.fit(LOGISTIC, maxIter=1)
+    with jobs_started(spark) as jobs:
+        typical = training.with_constants(TYPICAL_WEATHER)
+    assert not jobs
+
+    flights = model_frame(features)
+    assert_same_rows(typical.fit(LOGISTIC).score(flights), afresh.score(flights), tolerance=1e-7)
