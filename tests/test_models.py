@@ -365,3 +365,19 @@ def test_fixing_the_weather_needs_no_second_preparation(spark, features, trainin
 
     flights = model_frame(features)
     assert_same_rows(typical.fit(LOGISTIC).score(flights), afresh.score(flights), tolerance=1e-7)
+
+
+def test_classes_and_scales_are_learned_in_one_pass(spark, features):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    train = model_frame(features)
+    training = TrainingSet(train.mapInArrow(counted, train.schema))
+    hours = train.toPandas().dep_hour
+    scale = training.preparation.scales["dep_hour"]
+    assert scale == pytest.approx((hours.mean(), hours.std(ddof=0)))
+    assert (training.classes.total, computed.value) == (3000, 2 * 3000)
