@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -105,3 +106,33 @@ def test_stored_and_missing_hours_fill_each_month(spark):
             ("BBB", date(2024, 3, 1), 0, 31 * 24 - 1),
         ],
     )
+
+
+def test_a_backfill_parses_only_pages_that_can_touch_its_window(
+    spark, stations, weather, monkeypatch
+):
+    escaped = json.dumps({"results": [reading("2025-02-06T07:00:00", 3)]}).replace("-", "\\u002d")
+    pages = [
+        page(1, [reading("2025-01-06T05:00:00", 1)]),
+        page(2, [reading("2025-01-31T23:00:00", 1), reading("2025-02-01T00:00:00", 2)]),
+        page(3, escaped),
+        page(4, None),
+    ]
+    parsed = []
+
+    def noted(some_pages):
+        parsed.extend(row.page_id for row in some_pages.collect())
+        return page_records(some_pages)
+
+    monkeypatch.setattr("tarmac.plans.weather.page_records", noted)
+    february = WeatherWindow(date(2025, 2, 1), date(2025, 2, 28))
+    backfill(frame(spark, pages, WEATHER_PAGES), stations, weather, february)
+    assert sorted(parsed) == [2, 3]
+    assert_same_rows(
+        weather.read(),
+        [
+            STORED,
+            ("AAA", date(2025, 2, 1), 0, None, None, 2.0),
+            ("AAA", date(2025, 2, 6), 7, None, None, 3.0),
+        ],
+    )
