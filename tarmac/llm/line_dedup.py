@@ -34,6 +34,7 @@ RARITY_SLOTS = 1 << 20
 _MAX_CROWD_MARKS = 200_000
 _LINES_PER_SCOUT = 16
 _SCOUTS_PER_PART = 64
+_SMALLEST_SHARE = Fraction(1, 1 << 30)
 
 
 def deduplicate_lines(
@@ -84,7 +85,8 @@ def _with_decisions(
 ) -> DataFrame:
     """Each whole ``row``, its ``lines`` and their ``numbers``, and which are kept and removed."""
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    survivors = _surviving_lines(texts, exact_share(threshold), rarity_slots, use_numpy)
+    share = exact_share(threshold) or _SMALLEST_SHARE
+    survivors = _surviving_lines(texts, share, rarity_slots, use_numpy)
     kept = materialize(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     unlisted = F.array_except("numbers", F.coalesce("kept", F.array()))
@@ -108,7 +110,7 @@ def _surviving_lines(texts: DataFrame, share: Fraction, slots: int, use_numpy: b
     """The positions of the lines with words that match no earlier line."""
     steps = line_join_numpy if use_numpy else line_join
     rare_share = 1 - share + share / WORDS_PER_EXTRA_MATCH
-    lines = materialize(_first_of_each_set(steps.summaries(texts, rare_share, slots)))
+    lines = materialize(steps.summaries(texts, rare_share, slots))
     followers = _matched_within_crowds(lines, texts, share)
 
     matches = steps.prefix_matches(_with_prefixes(lines, followers, share), share)
@@ -131,15 +133,6 @@ def _are_similar(words: Column, other_words: Column, share: Fraction) -> Column:
     return reaches(shared, F.size(words) + F.size(other_words), share / (1 + share))
 
 
-def _first_of_each_set(summaries: DataFrame) -> DataFrame:
-    """Of lines with the same words only the first can stay, so only that one enters the join."""
-    firsts = summaries.groupBy("fingerprint", "rarest", "bitmap", "odd_bitmap").agg(
-        F.min(F.struct(*POSITION)).alias("position"), F.max("size").alias("size")
-    )
-    with_words = firsts.where(F.col("size") > 0)
-    return with_words.select("position.*", "size", "rarest", "bitmap", "odd_bitmap")
-
-
 def _matched_within_crowds(lines: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     """The lines that match an earlier one in their own crowd of near copies.
 

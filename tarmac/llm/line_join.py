@@ -5,8 +5,9 @@ words ordered rarest first, two similar lines must share a word in their short p
 have close sizes and enough words left after it. A parity bitmap of each line bounds their
 difference as well. None of these filters loses a match.
 
-Rarity is the corpus count of the slot that a word hashes to. Words that share a slot look commoner
-than they are. That costs some speed but no matches, since the filters hold under any one order.
+Rarity is the count, over all distinct word sets, of the slot that a word hashes to. Words that
+share a slot look commoner than they are, and the few that share a 32-bit token look equal. That
+costs some speed but no matches: the filters hold under any one order, and each word keeps a token.
 """
 
 from fractions import Fraction
@@ -14,14 +15,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.runtime import materialize
-
 POSITION = ["doc_id", "line_no"]
 EARLIER = ["earlier_doc_id", "earlier_line_no"]
 SPARE_WORDS = 3
 WORDS_FOR_SECOND_BITMAP = 72
 WORDS_PER_EXTRA_MATCH = 64
 
+_BLOCK_BITS = 4
+
 
 class Side:
     """The columns of one side of a self-join."""
@@ -34,34 +35,48 @@ class Side:
 
 
 def words_of(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s"), "")
+    return F.array_remove(_pieces_of(line), "")
+
+
+def _pieces_of(line: str) -> Column:
+    return F.split(F.lower(line), r"\s")
+
+
+def first_of_each_set(lines: DataFrame, size: Column) -> DataFrame:
+    """Of lines that differ only in position just the first can stay, so only that enters the join.
+
+    Lines of no ``size`` are left out.
+    """
+    first = F.min(F.when(size > 0, F.struct(*POSITION))).alias("position")
+    described = lines.drop(*POSITION).columns
+    firsts = lines.groupBy(described).agg(first).where(F.col("position").isNotNull())
+    return firsts.select("position.*", *described)
 
 
 def summaries(texts: DataFrame, rare_share: Fraction, slots: int) -> DataFrame:
-    """What the filters need to know of each line.
+    """What the filters need to know of the first line with each set of words.
 
-    That is its position, a ``fingerprint`` and the ``size`` of its word set, hashes of the given
-    share of its ``rarest`` words and a few more, and parity bitmaps of all words and of half.
+    That is its position, the ``size`` of its word set, hashes of the given share of its ``rarest``
+    words and a few more, and parity bitmaps of all words and of half.
+
+    The texts are split only once: counting and ranking both read the shuffle of the word sets.
     """
+    sets, slot_bits = _hashed_sets(texts), max((slots - 1).bit_length(), _BLOCK_BITS)
 
-    def token(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", _slot(word, slots)).cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def token(word_hash: Column) -> Column:
+        mask = F.get("masks", _slot(word_hash, slot_bits))
+        return word_hash.bitwiseXOR(F.coalesce(mask, F.lit(0)))
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rarest_first = F.sort_array(F.array_distinct(F.transform(words_of("line"), token)))
-    ranked = lines.withColumn("levels", _rarity_levels(texts, slots)).select(
-        "doc_id", "line_no", rarest_first.alias("tokens")
+    ranked = sets.withColumn("masks", _rarity_masks(sets, slot_bits)).select(
+        *POSITION, F.sort_array(F.transform("hashes", token)).alias("tokens")
     )
     tokens, size = F.col("tokens"), F.size("tokens")
     rarest = F.slice(tokens, 1, F.ceil(size * float(rare_share)).cast("int") + SPARE_WORDS)
-    odd = F.filter(tokens, lambda t: t.bitwiseAND(64) != 0)
+    odd = F.filter(tokens, lambda t: t.bitwiseAND(64) == 64)
     return ranked.select(
-        "doc_id",
-        "line_no",
-        F.xxhash64(tokens).alias("fingerprint"),
+        *POSITION,
         size.alias("size"),
-        F.transform(rarest, lambda t: F.hash(t)).alias("rarest"),
+        rarest.alias("rarest"),
         _parity_bitmap(tokens).alias("bitmap"),
         F.when(size >= WORDS_FOR_SECOND_BITMAP, _parity_bitmap(odd)).alias("odd_bitmap"),
     )
@@ -71,15 +86,18 @@ def prefix_matches(lines: DataFrame, share: Fraction) -> DataFrame:
     """Both positions and the ``extra`` matches needed, per shared word that passes all filters.
 
     A line probes with its ``prefix`` unless it ``goes`` anyway, and can be found by the first
-    ``n_indexed`` words of it.
+    ``n_indexed`` words of it. The key holds the probe's size class beside the word, so lines of
+    very different sizes never meet.
     """
 
-    def postings(rows: DataFrame, tokens: Column, name: str) -> DataFrame:
-        entries = F.posexplode(tokens).alias("rank", "token")
-        return rows.select("*", entries).drop("prefix", "n_indexed").alias(name)
+    def postings(rows: DataFrame, tokens: Column, size_class: Column, name: str) -> DataFrame:
+        entries = rows.select("*", F.posexplode(tokens).alias("rank", "token"))
+        keyed = entries.withColumn("class", size_class).withColumn("key", F.hash("token", "class"))
+        return keyed.drop("prefix", "n_indexed", "token", "class").alias(name)
 
-    probes = postings(lines.where(~F.col("goes")).drop("goes"), F.col("prefix"), "probe")
-    index = postings(lines, F.slice("prefix", 1, F.col("n_indexed")), "entry")
+    probing, indexed = lines.where(~F.col("goes")), F.slice("prefix", 1, F.col("n_indexed"))
+    probes = postings(probing.drop("goes"), F.col("prefix"), _size_class(F.col("size")), "probe")
+    index = postings(lines, indexed, F.explode(_classes_in_reach(share)), "entry")
 
     probe, entry = Side("probe"), Side("entry")
     entry_is_earlier = precedes(entry, probe)
@@ -90,7 +108,7 @@ def prefix_matches(lines: DataFrame, share: Fraction) -> DataFrame:
     words_left = F.least(probe["size"] - probe["rank"], entry["size"] - entry["rank"])
     matches = probes.join(
         index.hint("merge"),
-        (probe["token"] == entry["token"])
+        (probe["key"] == entry["key"])
         & could_match(probe, entry, share)
         & reaches(words_left + extra, probe["size"] + entry["size"], share / (1 + share))
         & F.when(entry["goes"], entry_is_earlier).otherwise(entry_is_smaller),
@@ -100,10 +118,23 @@ def prefix_matches(lines: DataFrame, share: Fraction) -> DataFrame:
     return matches.select(*later, *earlier, extra).toDF(*POSITION, *EARLIER, "extra")
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
+def _classes_in_reach(share: Fraction) -> Column:
+    """The size classes of all probes that pass the length and positional filters with an entry."""
+    size = F.col("size")
+    most_shared = F.least(size, size - F.col("rank") + _extra_matches(size, share))
+    smallest = F.when(F.col("goes"), size - _floor_of(size, 1 - share)).otherwise(size)
+    largest = F.greatest(smallest, _floor_of(most_shared, 1 + 1 / share) - size)
+    return F.sequence(_size_class(smallest), _size_class(largest))
+
+
 def prefix_length(size: Column, overlap: Fraction) -> Column:
     """How many first words must hold a match if at least ``overlap`` of all words are shared."""
     unshared = _floor_of(size, 1 - overlap)
-    return unshared + 1 + _extra_matches(size, overlap)
+    return (unshared + 1 + _extra_matches(size, overlap)).cast("int")
 
 
 def _extra_matches(size: Column, overlap: Fraction) -> Column:
@@ -113,7 +144,7 @@ def _extra_matches(size: Column, overlap: Fraction) -> Column:
 
 def _floor_of(count: Column, share: Fraction) -> Column:
     scaled = count.cast("long") * share.numerator
-    return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
+    return F.call_function("div", scaled, F.lit(share.denominator))
 
 
 def reaches(part: Column, whole: Column, share: Fraction) -> Column:
@@ -121,14 +152,16 @@ def reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def could_match(one: Side, other: Side, share: Fraction) -> Column:
-    """The length filter and the bitmap filter."""
+    """The bitmap filter and the length filter, after a cheap bound that follows from the two."""
+    differing = one["bitmap"].bitwiseXOR(other["bitmap"])
     odd = F.coalesce(one["odd_bitmap"].bitwiseXOR(other["odd_bitmap"]), F.lit(0))
-    even = one["bitmap"].bitwiseXOR(other["bitmap"]).bitwiseXOR(odd)
+    even = differing.bitwiseXOR(odd)
     total, unshared = one["size"] + other["size"], F.bit_count(odd) + F.bit_count(even)
     return (
-        reaches(one["size"], other["size"], share)
-        & reaches(other["size"], one["size"], share)
+        (F.bit_count(differing) < one["size"] * float(1 / share - 1) + 0.5)
         & reaches(total - unshared, total, 2 * share / (1 + share))
+        & reaches(one["size"], other["size"], share)
+        & reaches(other["size"], one["size"], share)
     )
 
 
@@ -137,30 +170,65 @@ def precedes(one: Side, other: Side) -> Column:
     return (one["doc_id"] < other["doc_id"]) | (same_doc & (one["line_no"] < other["line_no"]))
 
 
-def _slot(word: Column, slots: int) -> Column:
-    return F.hash(word).bitwiseAND(slots - 1)
+def _hashed_sets(texts: DataFrame) -> DataFrame:
+    """The first position of each distinct word set, and 32-bit ``hashes`` of its words.
+
+    Words and sets are told apart by 64 bits before the hashes are shortened.
+    """
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    pieces = F.array_distinct(F.transform(_pieces_of("line"), lambda piece: F.xxhash64(piece)))
+    words = F.sort_array(F.array_remove(pieces, F.xxhash64(F.lit(""))))
+    hashed = lines.select(*POSITION, words.alias("words")).select(
+        *POSITION,
+        F.xxhash64("words").alias("fingerprint"),
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+    )
+    return first_of_each_set(hashed, F.size("hashes"))
+
+
+def _slot(word_hash: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 32 - slot_bits)
+
+
+def _slot_counts(sets: DataFrame, slot_bits: int) -> DataFrame:
+    """Every ``slot`` and the ``count`` of the words that hash to it.
+
+    Neighbouring slots are counted in one row, so a task has far fewer rows to find and to shuffle.
+    """
+    width = 1 << _BLOCK_BITS
+    place = F.col("slot").bitwiseAND(width - 1)
+    # A plain explode would push a filter below the shuffle, which could then not be shared.
+    used = (
+        sets.select(F.explode_outer("hashes").alias("hash"))
+        .select(_slot(F.col("hash"), slot_bits).alias("slot"))
+        .groupBy(F.shiftright("slot", _BLOCK_BITS).cast("long").alias("block"))
+        .agg(F.array([F.count(F.when(place == at, 1)) for at in range(width)]).alias("counts"))
+    )
+    every_block = sets.sparkSession.range((1 << slot_bits) // width).toDF("block")
+    counts = F.coalesce("counts", F.array_repeat(F.lit(0), width))
+    return (
+        every_block.join(used.hint("merge"), "block", "left")
+        .select("block", F.posexplode(counts).alias("place", "count"))
+        .select((F.col("block") * width + F.col("place")).alias("slot"), "count")
+    )
+
+
+def _rarity_masks(sets: DataFrame, slot_bits: int) -> Column:
+    """For each slot, the bits to flip in a hash so that it starts with the slot's rank by count."""
+    counts, slots = _slot_counts(sets, slot_bits), 1 << slot_bits
+    by_count = F.sort_array(F.collect_list(F.col("count") * slots + F.col("slot")))
+    by_slot = F.sort_array(F.transform(by_count, lambda entry, rank: entry % slots * slots + rank))
 
+    def mask(entry: Column, slot: Column) -> Column:
+        signed_rank = (entry % slots - slots // 2).cast("int")
+        return F.shiftleft(signed_rank.bitwiseXOR(slot), 32 - slot_bits)
 
-def _rarity_levels(texts: DataFrame, slots: int) -> Column:
-    """An array with the logarithm of each slot's count."""
-    # Splitting at one plain character is much faster, and other white space hardly shifts a count.
-    words = F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " "))
-    used = texts.select(words.alias("word")).groupBy(_slot(F.col("word"), slots).alias("slot"))
-    every_slot = texts.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    counts = every_slot.join(used.count().hint("merge"), "slot", "left").fillna(1)
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    in_slot_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + level))
-    table = F.transform(in_slot_order, lambda entry: (entry % 128).cast("byte"))
-    return materialize(counts.agg(table.alias("levels"))).scalar()
+    return counts.agg(F.transform(by_slot, mask).alias("table")).scalar()
 
 
 def _parity_bitmap(tokens: Column) -> Column:
     """Each token flips one of 64 bits, so sets differ in at least as many tokens as bits."""
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     return F.aggregate(
-        tokens,
-        zero,
-        lambda bits, t: bits.bitwiseXOR(
-            F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))
-        ),
+        tokens, zero, lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t))
     )

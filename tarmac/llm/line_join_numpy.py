@@ -26,6 +26,7 @@ from tarmac.llm.line_join import (
     SPARE_WORDS,
     WORDS_FOR_SECOND_BITMAP,
     WORDS_PER_EXTRA_MATCH,
+    first_of_each_set,
 )
 from tarmac.llm.tasks import map_groups, ship_library
 
@@ -69,7 +70,8 @@ def summaries(texts: DataFrame, rare_share: Fraction, slots: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (words.summaries(levels.value, rare_share) for words in _word_batches(batches))
 
-    return docs.withColumn("text", F.lower("text")).mapInArrow(summarize, _SUMMARY)
+    lines = docs.withColumn("text", F.lower("text")).mapInArrow(summarize, _SUMMARY)
+    return first_of_each_set(lines, F.col("size")).drop("fingerprint")
 
 
 def prefix_matches(lines: DataFrame, share: Fraction) -> DataFrame:

@@ -1,10 +1,11 @@
+import math
 import random
 import re
 from fractions import Fraction
 
 import pytest
 
-from tarmac.llm import queries
+from tarmac.llm import line_join, queries
 from tarmac.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_texts
@@ -57,6 +58,43 @@ def test_removals_equal_brute_force(spark, native_only, threshold):
     assert_same_rows(found, brute_force(rows, threshold))
 
 
+@pytest.mark.parametrize("threshold", [0.00001, 0.2, 0.8, 1.0])
+def test_lines_match_across_size_classes(spark, threshold):
+    texts = []
+    for size in (4, 5, 8, 9, 16, 19, 32, 38, 64, 78, 128, 158, 256):
+        least = math.ceil(size * Fraction(str(threshold)))
+        for sizes in ((size, least), (least, size), (size, least - 1), (least - 1, size)):
+            words = [f"w{len(texts)}-{n}" for n in range(size)]
+            texts.append("\n".join(" ".join(words[:n]) for n in sizes))
+    rows = list(enumerate(texts))
+    found = deduplicate_lines(documents(spark, rows), threshold, FEW_SLOTS)
+    assert_same_rows(found, brute_force(rows, threshold))
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    gaps = [" ", "  ", "\t", "\v", "\f", "\r", " \t ", "\x1c", "\x85", "\xa0", "\u2003"]
+    rows = list(enumerate(f"{gap}a{gap}B{gap}c" for gap in gaps))
+    assert_same_rows(deduplicate_lines(documents(spark, rows), rarity_slots=1), brute_force(rows))
+
+
+def test_words_are_ordered_by_the_number_of_distinct_sets_that_hold_them(spark):
+    texts = ["a", "b", "c", "c b a", "b x", "c x", "c y"] + ["a a a"] * 50
+    lines = line_join.summaries(documents(spark, list(enumerate(texts))), Fraction(1), 1 << 16)
+    a, b, c, together, *_ = (row["rarest"] for row in sorted(lines.collect()))
+    assert together == a + b + c
+
+
+def test_counting_and_ranking_share_one_pass_over_the_texts(spark, tmp_path):
+    folder = str(tmp_path / "documents")
+    documents(spark, [(1, "a b a\nc"), (2, "b a")]).write.parquet(folder)
+    texts = spark.read.parquet(folder).where("doc_id is not null")
+    lines = line_join.summaries(texts, Fraction(1), FEW_SLOTS)
+    assert len(lines.collect()) == 2
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[fingerprint", plan)
+    assert not re.search(r"\[id=#\d+\] AS masks", plan)
+
+
 def test_dropping_keeps_all_columns_and_handles_odd_ids(spark):
     rows = [(1, "a b c d"), (2, "A B C D e\nnew"), (2, "A B C D e\nnew"), (3, "d c b a\n")]
     docs = documents(spark, [*rows, (4, None), (5, ""), (None, "a b c d")])
