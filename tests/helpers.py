@@ -138,6 +138,13 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def rows_read(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How many rows these jobs read from storage."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -6,10 +6,10 @@ import pytest
 from tarmac.operators.weather import hourly_weather, month_windows, weather_gaps
 from tarmac.plans.weather import WeatherWindow, backfill, insert_new
 from tarmac.schemas import AIRPORT_WEATHER, WEATHER_PAGES, WEATHER_STATIONS
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import Batch, read_table
 from tarmac.sources.warehouse import Warehouse
 from tarmac.sources.weather_pages import page_records, read_pages
-from tests.helpers import assert_same_rows, frame, page, reading
+from tests.helpers import assert_same_rows, frame, jobs_started, page, reading, rows_read
 
 DAY = date(2025, 1, 6)
 STORED = ("AAA", DAY, 9, None, None, None)
@@ -84,6 +84,23 @@ def test_every_month_that_stays_empty_is_stored(spark, weather):
     assert read_table(spark, f"{weather.path}_missing").count() == 60
 
 
+def test_a_backfill_reads_the_stored_weather_once_even_when_repeated(spark, stations, weather):
+    days = [date(2025, 1, day) for day in range(10, 30)]
+    hours = [("AAA", day, hour) for day in days for hour in range(24)]
+    weather.append(frame(spark, hours, AIRPORT_WEATHER))
+    pages = frame(spark, [page(1, [reading("2025-02-06T01:00:00", 5)])], WEATHER_PAGES)
+    window = WeatherWindow(date(2025, 1, 1), date(2025, 2, 28))
+
+    for _ in range(2):
+        with jobs_started(spark) as jobs:
+            still_empty = backfill(pages, stations, weather, window, Batch("late"))
+        assert len(hours) < rows_read(spark, jobs) < 2 * len(hours)
+        assert_same_rows(
+            still_empty.select("airport_code", "month_start"),
+            [("BBB", month) for month in window.months()],
+        )
+
+
 def test_inserting_never_updates_and_never_stores_nan(spark, weather):
     rows = [("AAA", DAY, 9, 1.0, 1.0, 1.0), ("AAA", DAY, 10, float("nan"), None, 5.0)]
     added = ("AAA", DAY, 10, None, None, 5.0)
