Shuffle fewer and narrower rows in aircraft_delay_history

Symptom: aircraft_delay_history shuffled about ten times the size of its input.
Evidence: the profiler on the large input shows 348 MB written and read: 168 MB to pick each leg's last version, with unused columns, and 181 MB for 5,997,677 rows because legs were split into departure and landing before the shuffle by aircraft.
Fix: Shuffle only what the history needs. Legs travel to their aircraft as six columns and are split there, and flown_legs can leave out details that neither the caller nor a tie needs. Copies are still removed first, so a busy tail number stays bounded.
Effect: at 1 GB of input CPU 1618 -> 1756 s, shuffle 3.69 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.31 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 10295 -> 7884 s, shuffle 22.18 -> 14.16 GB, spill 8.37 -> 0.00 GB, read 2.14 -> 1.86 GB, longest task 67 -> 52 s, peak JVM execution memory of a task 1008 -> 907 MB; with hot keys, at 1 GB of input CPU 1835 -> 1613 s, shuffle 3.67 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 571 -> 537 MB.

@@ -1,22 +1,30 @@
 """What each aircraft has been through lately, from flight legs that carry its tail number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
 from tarmac.joins import look_up
 from tarmac.operators.cleaning import DELAY_MINUTES
+from tarmac.runtime import shuffle_width
 
 HISTORY_HOURS = 168
+HISTORY_DETAILS = ("crs_elapsed_time", "dep_delay", "arr_delay", "diverted")
 MAX_HOURS_BETWEEN_LEGS = 24
 
 
-def flown_legs(legs: DataFrame, airports: DataFrame) -> DataFrame:
+def flown_legs(
+    legs: DataFrame, airports: DataFrame, needed: Sequence[str] | None = None
+) -> DataFrame:
     """The legs that a known aircraft flew, with their ``scheduled_departure`` as an instant.
 
     Tail numbers and airport codes are trimmed and upper-cased. A leg needs a tail number, a date, a
     real clock time and an origin with a known time zone. Of the legs that share an aircraft and a
     departure, the one loaded last corrects the others; it counts unless it was cancelled.
+
+    If the ``needed`` details of a leg are named, others may be left out instead of being shuffled.
     """
     zones = airports.where(F.col("time_zone").isin(_known_zones(airports))).select(
         F.col("airport_code").alias("origin"), "time_zone"
@@ -31,6 +39,9 @@ def flown_legs(legs: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
     details = [name for name in legs.columns if name not in ("leg_id", "tail_number")]
+    # A repeated leg_id is settled by the details in order, so only the trailing ones can go.
+    while needed is not None and details[-1] not in (*needed, "cancelled"):
+        details.pop()
     return (
         timed.where(F.col("scheduled_departure").isNotNull())
         .groupBy("tail_number", "scheduled_departure")
@@ -50,9 +61,18 @@ def delay_history(flown: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
     due = F.floor(F.unix_seconds("scheduled_departure") / 60)
     duration = F.floor(F.col("crs_elapsed_time") + F.col("arr_delay"))
     arrived = (F.coalesce("diverted", F.lit(0)) == 0) & (duration > 0)
-    lands = F.when(arrived, F.try_add(due, duration))
+    # A leg is shuffled once, and only then split into its departure and its landing. The width is
+    # given because Spark would merge these small rows into tasks with far more events to sort.
+    by_aircraft = flown.select(
+        "leg_id",
+        "tail_number",
+        "scheduled_departure",
+        "arr_delay",
+        F.when(arrived, duration).alias("duration"),
+        (F.col("dep_delay") >= DELAY_MINUTES).eqNullSafe(True).alias("is_departure_delayed"),
+    ).repartition(shuffle_width(flown.sparkSession), "tail_number")
     events = (
-        flown.withColumn("lands", lands)
+        by_aircraft.withColumn("lands", F.try_add(due, "duration"))
         .select("*", F.posexplode(F.array(due, "lands")).alias("is_landing", "minute"))
         .where(F.col("minute").isNotNull())
     )
@@ -75,7 +95,7 @@ def delay_history(flown: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
         last["arr_delay"].alias("last_arr_delay"),
         (minute - last["minute"]).alias("minutes_since_landing"),
         (awaited > minute).eqNullSafe(True).alias("inbound_outstanding"),
-        (F.col("dep_delay") >= DELAY_MINUTES).eqNullSafe(True).alias("is_departure_delayed"),
+        "is_departure_delayed",
     )
     return history.where(~is_landing).drop("is_landing")
 

@@ -150,7 +150,8 @@ def cascades_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flown leg with its aircraft's lateness in the week before its scheduled departure."""
     table = Inputs(spark, data_dir).table
-    return aircraft.delay_history(aircraft.flown_legs(table("flight_legs"), table("airports")))
+    flown = aircraft.flown_legs(table("flight_legs"), table("airports"), aircraft.HISTORY_DETAILS)
+    return aircraft.delay_history(flown)
 
 
 def aircraft_cascades(spark: SparkSession, data_dir: str) -> DataFrame:

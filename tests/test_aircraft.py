@@ -1,6 +1,8 @@
 from datetime import date, datetime, timezone
 
-from tarmac.operators.aircraft import delay_history, flown_legs, knock_on_chains
+import pytest
+
+from tarmac.operators.aircraft import HISTORY_DETAILS, delay_history, flown_legs, knock_on_chains
 from tarmac.schemas import AIRPORTS, FLIGHT_LEGS
 from tests.helpers import assert_same_rows, frame
 
@@ -13,8 +15,8 @@ def leg(leg_id, leaves, origin="EAST", day=date(2025, 1, 6), **changes):
     return names | times | changes
 
 
-def flown(spark, legs):
-    return flown_legs(frame(spark, legs, FLIGHT_LEGS), frame(spark, ZONES, AIRPORTS))
+def flown(spark, legs, **options):
+    return flown_legs(frame(spark, legs, FLIGHT_LEGS), frame(spark, ZONES, AIRPORTS), **options)
 
 
 def test_only_the_last_version_of_a_placeable_leg_is_flown(spark):
@@ -43,6 +45,23 @@ def test_history_holds_only_the_landings_of_the_past_week(spark):
     )
 
 
+@pytest.mark.parametrize("options", [{}, {"needed": HISTORY_DETAILS}], ids=["all", "needed"])
+def test_history_copes_with_repeated_ids_nulls_and_no_legs(spark, options):
+    legs = [leg(1, 600, dest="WEST", arr_delay=5.0), leg(1, 600, arr_delay=40.0)]
+    legs += [leg(2, 800, arr_delay=None, distance=miles) for miles in (1.0, 1.0, 2.0)]
+    legs += [leg(None, 1000, arr_delay=15.0), leg(1, 1200), leg(3, 900, tail_number=None), {}]
+    assert_same_rows(
+        delay_history(flown(spark, legs, **options)).drop("tail_number", "scheduled_departure"),
+        [
+            (1, 0, 0, None, None, None, False, False),
+            (2, 1, 0, 5.0, 5.0, 55, False, False),
+            (None, 1, 0, 5.0, 5.0, 175, False, False),
+            (1, 2, 1, 10.0, 15.0, 45, False, False),
+        ],
+    )
+    assert delay_history(flown(spark, [], **options)).isEmpty()
+
+
 def test_a_chain_needs_a_late_inbound_leg_at_the_same_airport(spark):
     blames = {"arr_delay": 20.0, "late_aircraft_delay": 25.0}
     legs = [leg(1, 600), leg(2, 800, **blames), leg(3, 1000, **blames), leg(4, 1200, **blames)]

@@ -70,6 +70,15 @@ def test_curves_never_pass_through_one_partition(spark, data_dir):
     assert "SinglePartition" not in executed_plan(evaluation.roc_curve(spark, data_dir))
 
 
+def test_legs_are_shuffled_narrow_and_before_they_are_split_into_events(spark, data_dir):
+    plan = executed_plan(reports.aircraft_delay_history(spark, data_dir))
+    events, legs = plan.split("Generate posexplode")
+    assert "Exchange" not in events
+    assert not re.search("distance|late_aircraft_delay", legs)
+    # The copies of a busy aircraft's legs are still removed before those meet in one task.
+    assert re.search(r"hashpartitioning\(tail_number\S+ scheduled_departure", legs)
+
+
 def test_only_small_weather_is_broadcast(spark, data_dir, monkeypatch):
     inputs = Inputs(spark, data_dir)
     assert "BroadcastHashJoin" in executed_plan(inputs.flight_features())
