@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tarmac import joins
 from tarmac.cli import main
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.features import build_features
@@ -13,6 +14,7 @@ from tarmac.plans.runs import run_stages
 from tarmac.plans.warehouse import LoadInput, WeatherInput, build_warehouse, refresh_incrementally
 from tarmac.plans.weather import WeatherWindow
 from tarmac.queries.inputs import Inputs
+from tarmac.schemas import AIRPORT_WEATHER
 from tarmac.sources.flight_files import CsvFormat, FlightDelivery
 from tarmac.sources.tables import Batch, read_table
 from tarmac.sources.warehouse import Warehouse
@@ -20,9 +22,12 @@ from tests.helpers import (
     Stopped,
     assert_same_rows,
     expected,
+    frame,
+    jobs_started,
     page,
     reading,
     rows_of,
+    rows_read,
     stop_once_after_writing,
     write_files,
     write_inputs,
@@ -105,6 +110,32 @@ def test_a_stopped_refresh_ends_like_a_rebuild_and_spares_other_months(
     assert set(untouched) <= set(warehouse.features.folders())
 
 
+def test_new_flights_and_late_weather_share_one_weather_join(spark, tmp_path, february_weather):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    hours = [("CCC", date(2025, 2, day), hour) for day in range(1, 29) for hour in range(24)]
+    warehouse.weather.replace(frame(spark, hours, AIRPORT_WEATHER))
+    source = LoadInput(delivery(tmp_path / "new", 2), february_weather)
+    with jobs_started(spark) as jobs:
+        refresh_incrementally(warehouse, source, Batch("march"))
+    # The stored hours are read to plan the backfill, to size the join and for the join itself.
+    assert len(hours) < rows_read(spark, jobs) < 4 * len(hours)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10], ids=["shuffled", "broadcast"])
+def test_a_refresh_copes_with_repeats_nulls_and_no_flights(
+    spark, tmp_path, february_weather, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    refresh_incrementally(warehouse, LoadInput(delivery(tmp_path / "old", 2, 2)), Batch("old"))
+    for name, months in {"odd": (1, 1, "", 13), "empty": ()}.items():
+        source = LoadInput(delivery(tmp_path / name, *months), february_weather)
+        assert_same_rows(
+            refresh_incrementally(warehouse, source, Batch(name)).select("month", "wind_speed_mph"),
+            [(1, None), (1, None), (2, 30.0), (2, 30.0)],
+        )
+
+
 def test_a_refresh_does_not_add_what_a_rebuild_already_holds(spark, tmp_path, february_weather):
     warehouse, folder = Warehouse(spark, tmp_path / "warehouse"), delivery(tmp_path / "in", 1, 2, 3)
     for command in (["ingest", folder, "--delivery", "march"], ["clean"], ["features"]):
